@@ -1,0 +1,29 @@
+"""Ridge regression whose weights are plain data, so that scoring is a column expression."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+
+
+def fit_weights(
+    rows: DataFrame, features: Sequence[str], label: str, ridge: float
+) -> list[float] | None:
+    """The intercept and then each feature's weight, or None without rows.
+
+    Features and label are SQL expressions. The normal equations take one distributed pass.
+    """
+    if rows.isEmpty():
+        return None
+    names = [f"x{position}" for position in range(len(features))]
+    examples = rows.selectExpr(*features, label).toDF(*names, "label")
+    assembled = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
+    fitted = LinearRegression(solver="normal", regParam=ridge).fit(assembled)
+    return [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+
+
+def weighted_sum_sql(features: Sequence[str], weights: str = "weights") -> str:
+    """The prediction, from an array column that holds the result of `fit_weights`."""
+    terms = (f"{weights}[{at}] * ({feature})" for at, feature in enumerate(features, start=1))
+    return f"({weights}[0] + {' + '.join(terms)})"

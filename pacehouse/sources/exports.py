@@ -1,0 +1,63 @@
+"""The lake of dated exports: headerless, pipe-delimited UTF-8 files.
+
+An export is a folder of part files, so that any number of tasks can write and read it. Each record
+holds the 24 activity fields and then the athlete's id.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pacehouse.schema import ACTIVITY, TEXT
+from pacehouse.sources.versioned import Batch, VersionedTable, stored_partition
+
+EXPORT_NAME = "export_name"
+
+# Names may hold line breaks, so a file is read by one task; this keeps files near 100 MB.
+RECORDS_PER_FILE = 500_000
+
+_DIALECT = {
+    "sep": "|",
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
+
+
+def export_name(export_date: Column) -> Column:
+    """The name of a date's export, such as ``2021_04_11_export_file.csv``."""
+    day = F.translate(export_date.cast("string"), "-", "_")
+    return F.concat(F.coalesce(day, F.lit("undated")), F.lit("_export_file.csv"))
+
+
+class ExportLake(VersionedTable):
+    """Exports by name. An export becomes visible when it is complete, replacing an earlier one."""
+
+    def export(
+        self, activities: DataFrame, export_date: Column, batch: Batch | None = None
+    ) -> "ExportLake":
+        """Write each activity to the export of its date."""
+        fields = [
+            f"nullif({field.name}, '') AS {field.name}" if field.dataType == TEXT else field.name
+            for field in ACTIVITY
+        ]
+        named = activities.withColumn(EXPORT_NAME, export_name(export_date))
+        self.replace_partitions(named.selectExpr(*fields, EXPORT_NAME), EXPORT_NAME, batch)
+        return self
+
+    def read_with_names(self) -> DataFrame:
+        """Every exported activity, with the name of the export that holds it."""
+        return self.read().select(stored_partition(EXPORT_NAME).alias(EXPORT_NAME), "*")
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+
+    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).options(**_DIALECT)
+        return reader.csv(list(folders), multiLine=True, mode="FAILFAST")

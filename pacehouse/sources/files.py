@@ -1,0 +1,66 @@
+"""Small bookkeeping files, on whichever Hadoop file system holds the data."""
+
+import json
+import uuid
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder in shared storage. Names passed to its methods are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def exists(self, name: str) -> bool:
+        """Whether a file or folder of that name is there."""
+        return self._fs.exists(self._at(name))
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """The sorted entries of a subfolder, without hidden ones; none if it is missing."""
+        if not self.exists(subfolder):
+            return []
+        entries = (entry.getPath().getName() for entry in self._fs.listStatus(self._at(subfolder)))
+        return sorted(name for name in entries if not name.startswith((".", "_")))
+
+    def last_number(self, file_name: Callable[[int], str], known: int) -> int:
+        """The end of a gapless series of numbered files, found without listing a long folder."""
+        step = 1
+        while step:
+            if self.exists(file_name(known + step)):
+                known, step = known + step, step * 2
+            else:
+                step //= 2
+        return known
+
+    def read_json(self, name: str) -> Any:
+        """The content of a JSON file."""
+        stream = self._fs.open(self._at(name))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def claim_json(self, name: str, content: Any) -> bool:
+        """Make a JSON file appear complete or not at all; false if the name is already taken."""
+        draft, target = self._at(f".draft-{uuid.uuid4().hex}"), self._at(name)
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        if not self._fs.exists(target) and self._fs.rename(draft, target):
+            return True
+        self._fs.delete(draft, False)
+        return False
+
+    def remove_at_exit(self) -> None:
+        """Have a folder that this application has just made removed when the application ends."""
+        self._fs.deleteOnExit(self._at(""))

@@ -1,0 +1,56 @@
+"""Keeps a second attempt out of a warehouse while one is active.
+
+Attempts take numbered leases. The next number is free once the previous lease has been released
+or, after a crash, has run out, so nobody ever has to remove a lock file.
+"""
+
+import time
+from datetime import timedelta
+
+from pyspark.sql import SparkSession
+
+from pacehouse.sources.files import Folder
+
+DEFAULT_TERM = timedelta(hours=6)
+
+
+class WarehouseBusy(RuntimeError):
+    """Another attempt holds the lease."""
+
+
+class Lease:
+    """A context manager that holds the lease in ``path`` for ``term`` at a time."""
+
+    def __init__(self, spark: SparkSession, path: str, term: timedelta = DEFAULT_TERM):
+        self._folder = Folder(spark, path)
+        self._holder = spark.sparkContext.applicationId
+        self._term = term
+        self._number = -1
+
+    def __enter__(self) -> "Lease":
+        self._number = self._folder.last_number(_lease_file, -1)
+        if self._number >= 0:
+            last = self._folder.read_json(_lease_file(self._number))
+            if last["until"] > time.time():
+                raise WarehouseBusy(f"{last['holder']} holds the lease in {self._folder.path}")
+        self.renew()
+        return self
+
+    def renew(self) -> None:
+        """Start a new term. It fails if the lease ran out and another attempt has taken it."""
+        if not self._claim_next(time.time() + self._term.total_seconds()):
+            raise WarehouseBusy(f"another attempt took the lease in {self._folder.path}")
+
+    def __exit__(self, *_) -> None:
+        self._claim_next(until=0)
+
+    def _claim_next(self, until: float) -> bool:
+        entry = {"holder": self._holder, "until": until}
+        claimed = self._folder.claim_json(_lease_file(self._number + 1), entry)
+        if claimed:
+            self._number += 1
+        return claimed
+
+
+def _lease_file(number: int) -> str:
+    return f"{number:010d}.json"

@@ -1,0 +1,113 @@
+"""A stored table of activities, and the ways to replace its rows by id.
+
+A load rewrites what it has to: the whole table, or only the months that lose rows if the table is
+kept by month. A stream cannot afford that for every micro-batch. It publishes its rows as an
+overlay instead, which readers apply on the fly until the next load merges it.
+"""
+
+from collections import Counter
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pacehouse.functions.dates import month_start
+from pacehouse.operators.joins import stacked
+from pacehouse.operators.upsert import latest_per_key, replaced_rows, upsert
+from pacehouse.sources.versioned import Batch, Version, VersionedTable, partition_of
+
+MONTH = "month"
+OVERLAY = "overlay"
+# A month that only gains rows gains a folder; at this many folders it is rewritten as one.
+MAX_FOLDERS_PER_MONTH = 16
+MAX_OVERLAYS = 16
+
+
+class PreparedLoad(NamedTuple):
+    """A load whose files are written, but which no reader sees yet."""
+
+    table: VersionedTable
+    base: Version
+    kept: list[str]
+    written: list[str]
+
+    def publish(self, batch: Batch | None) -> Version:
+        """Make the deletes and inserts visible together."""
+        return self.table.publish(self.base, self.kept + self.written, "load", batch)
+
+
+def month_label() -> Column:
+    """The name of the partition that an activity belongs to."""
+    return F.coalesce(month_start("start_date").cast("string"), F.lit("undated"))
+
+
+def split_overlays(folders: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The overlays among some folders, oldest first, and the other folders."""
+    overlays = [folder for folder in folders if partition_of(folder, OVERLAY)]
+    return overlays, [folder for folder in folders if folder not in overlays]
+
+
+class ProductionTable(VersionedTable):
+    """A versioned table with an ``id`` and a ``start_date``."""
+
+    def store_by_month(self, activities: DataFrame) -> None:
+        """Make ``activities`` the content, laid out so that loads rewrite single months."""
+        self.replace(activities.withColumn(MONTH, month_label()), partition_by=MONTH)
+
+    def load(self, incoming: DataFrame, batch: Batch | None = None) -> None:
+        """Upsert and publish at once. A batch that is already published changes nothing."""
+        if not self.has_applied(batch):
+            self.prepare_load(incoming).publish(batch)
+
+    def prepare_load(self, incoming: DataFrame) -> PreparedLoad:
+        """Write the outcome of deleting the incoming ids and inserting all incoming rows."""
+        base = self.latest()
+        rewritten, kept = self.folders_to_rewrite(base, incoming)
+        rows = upsert(self.read_folders(rewritten, base.schema), incoming.to(base.schema))
+        return PreparedLoad(self, base, kept, self.write_in_layout(base, rows))
+
+    def prepare_overlay(self, newest: DataFrame) -> PreparedLoad:
+        """Like `prepare_load` for one row per non-null id, but it writes only those rows."""
+        if len(split_overlays(self.latest().folders)[0]) >= MAX_OVERLAYS:
+            self.load(self.read_folders([], self.latest().schema))
+        base = self.latest()
+        folder = self.write_partition(newest.to(base.schema), OVERLAY, str(base.number + 1))
+        return PreparedLoad(self, base, base.folders, [folder])
+
+    def folders_to_rewrite(self, base: Version, incoming: DataFrame) -> tuple[list[str], list[str]]:
+        """The folders that a load has to rewrite, and those that it can keep.
+
+        The months that lose rows are looked up by id, not taken from the incoming dates: an edit
+        may have moved an activity out of the month that holds it. Only month names are collected.
+        """
+        overlays, months = split_overlays(base.folders)
+        if base.partitioned_by != MONTH or not months:
+            return base.folders, []
+        ids = stacked(incoming.select("id"), super().read_folders(overlays, base.schema))
+        replaced = replaced_rows(super().read_folders(months, base.schema), ids)
+        losing = {month for (month,) in replaced.select(month_label()).distinct().collect()}
+        sizes = Counter(partition_of(folder, MONTH) for folder in months)
+        scattered = {month for month, size in sizes.items() if size >= MAX_FOLDERS_PER_MONTH}
+        rewritten, others = base.split(losing | scattered)
+        return rewritten + overlays, split_overlays(others)[1]
+
+    def write_in_layout(self, base: Version, rows: DataFrame, *also_by: str) -> list[str]:
+        """Write activities the way the table is laid out, without publishing them."""
+        if base.partitioned_by == MONTH:
+            return self.write(rows.withColumn(MONTH, month_label()), [*also_by, MONTH])
+        return self.write(rows, also_by)
+
+    def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of some folders, with the overlays among them applied."""
+        overlays, others = split_overlays(folders)
+        rows = super().read_folders(others, schema)
+        if not overlays:
+            return rows
+        layers = [
+            self._load([folder], schema).withColumn("_layer", F.lit(position))
+            for position, folder in enumerate(overlays)
+        ]
+        newest = latest_per_key(stacked(*layers), ["id"], ["_layer"]) if layers[1:] else layers[0]
+        return upsert(rows, newest)

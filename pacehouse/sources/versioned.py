@@ -1,0 +1,263 @@
+"""Atomic publishing on plain files.
+
+Spark writes each set of rows to a new folder under ``data/``, and nothing there is ever changed
+or removed. A version is a small numbered file under ``versions/`` that lists folders. Readers
+follow only those lists, so they see a change whole or not at all and never see an abandoned write.
+Appends, partition rewrites and rollbacks list the folders they keep again instead of copying them.
+"""
+
+import uuid
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pacehouse.session import small_table
+from pacehouse.sources.files import Folder
+
+# The partition column of tables that keep their rows by batch.
+BATCH = "batch"
+
+
+class Batch(NamedTuple):
+    """Names a change, so that it is applied once. A stream counts ``number`` up under one name."""
+
+    name: str
+    number: int = 0
+
+
+class PublishConflict(RuntimeError):
+    """Another writer published first; the change has to be prepared again."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """One published state of a table. Number -1 stands for a table that does not exist yet."""
+
+    number: int = -1
+    operation: str | None = None
+    batch: str | None = None
+    columns: dict | None = None
+    partitioned_by: str | None = None
+    folders: list[str] = field(default_factory=list)
+    applied: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def schema(self) -> StructType:
+        """The table's columns in this version."""
+        return StructType.fromJson(self.columns)
+
+    def has_applied(self, batch: Batch | None) -> bool:
+        """Whether this version or an earlier one published the batch."""
+        return batch is not None and self.applied.get(batch.name, -1) >= batch.number
+
+    def split(self, partitions: Collection[str]) -> tuple[list[str], list[str]]:
+        """The folders that belong to the given partitions, and all others."""
+        inside, outside = [], []
+        for folder in self.folders:
+            belongs = partition_of(folder, self.partitioned_by) in partitions
+            (inside if belongs else outside).append(folder)
+        return inside, outside
+
+
+def partition_of(folder: str, column: str | None) -> str | None:
+    """The value that a folder's rows have in a partition column, if it was written with one."""
+    parts = (part.partition("=") for part in folder.split("/"))
+    return {name: value for name, is_label, value in parts if is_label}.get(column)
+
+
+def stored_partition(column: str) -> Column:
+    """For rows read straight from a table, the partition in which each one is stored."""
+    return F.substring_index(F.substring_index(F.input_file_name(), f"/{column}=", -1), "/", 1)
+
+
+class VersionedTable:
+    """A Parquet table in which every change is a new, numbered version.
+
+    Partition columns only label folders: they are not part of the schema, and their values must
+    be plain text that needs no escaping in a path.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._data = Folder(spark, f"{self.path}/data")
+        self._versions = Folder(spark, f"{self.path}/versions")
+        self._latest = Version()
+
+    def latest(self) -> Version:
+        """The newest published version."""
+        known = self._latest.number
+        if self._versions.exists(_file_name(known + 1)):
+            self._latest = self.version(self._versions.last_number(_file_name, known + 1))
+        return self._latest
+
+    def version(self, number: int) -> Version:
+        """A published version."""
+        if not self._versions.exists(_file_name(number)):
+            raise LookupError(f"{self.path} has no version {number}")
+        return Version(**self._versions.read_json(_file_name(number)))
+
+    def history(self) -> list[Version]:
+        """All published versions, oldest first."""
+        return [self.version(number) for number in range(self.latest().number + 1)]
+
+    def exists(self) -> bool:
+        """Whether any version is published."""
+        return self.latest().number >= 0
+
+    def has_applied(self, batch: Batch | None) -> bool:
+        """Whether the batch is published."""
+        return self.latest().has_applied(batch)
+
+    def again(self, batch: Batch) -> Batch:
+        """The batch's next attempt, for a change that is meant to be redone."""
+        return Batch(batch.name, self.latest().applied.get(batch.name, -1) + 1)
+
+    def before(self, batch: Batch) -> Version:
+        """The table as it stood before the batch was published; as it is now, if it never was."""
+        version = self.latest()
+        while version.has_applied(batch):
+            version = self.version(version.number - 1) if version.number else Version()
+        return version
+
+    def read(self, number: int | None = None) -> DataFrame:
+        """The rows of a version, by default the newest. Later changes do not affect the result."""
+        version = self.latest() if number is None else self.version(number)
+        if version.number < 0:
+            raise LookupError(f"{self.path} has no published version")
+        return self.read_folders(version.folders, version.schema)
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The newest rows of some partitions; the other folders are not even listed."""
+        version = self.latest()
+        return self.read_folders(version.split(partitions)[0], version.schema)
+
+    def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of some written folders."""
+        if not folders:
+            return small_table(self.spark, [], schema)
+        return self._load(folders, schema)
+
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> list[str]:
+        """Write rows to new folders, which no reader sees until they are published."""
+        names = [uuid.uuid4().hex]
+        if partition_by:
+            # Few files for small partitions, and several tasks for large ones.
+            rows = rows.hint("rebalance", *partition_by)
+        self._save(rows.write.partitionBy(*partition_by), f"{self._data.path}/{names[0]}")
+        for _ in partition_by:
+            names = [f"{name}/{child}" for name in names for child in self._data.names(name)]
+        return [f"{self._data.path}/{name}" for name in names]
+
+    def write_partition(self, rows: DataFrame, column: str, value: str) -> str:
+        """Like `write` for rows that all belong to one partition, which needs no shuffle."""
+        folder = f"{self._data.path}/{uuid.uuid4().hex}/{column}={value}"
+        self._save(rows.write, folder)
+        return folder
+
+    def publish(
+        self, base: Version, folders: Iterable[str], operation: str, batch: Batch | None = None
+    ) -> Version:
+        """Make ``folders`` the version after ``base``, unless another writer has got there first."""
+        version = replace(
+            base,
+            number=base.number + 1,
+            operation=operation,
+            batch=batch.name if batch else None,
+            folders=list(folders),
+            applied=base.applied | ({batch.name: batch.number} if batch else {}),
+        )
+        if not self._versions.claim_json(_file_name(version.number), asdict(version)):
+            raise PublishConflict(f"version {version.number} of {self.path} is already published")
+        self._latest = version
+        return version
+
+    def create(
+        self, schema: StructType, partitioned_by: str | None = None, adopt: Sequence[str] = ()
+    ) -> "VersionedTable":
+        """Create the table unless it exists: empty, or over existing files that stay in place."""
+        if not self.exists():
+            missing = Version(columns=schema.jsonValue(), partitioned_by=partitioned_by)
+            self.publish(missing, adopt, "initial")
+        return self
+
+    def replace(
+        self, rows: DataFrame, batch: Batch | None = None, partition_by: str | None = None
+    ) -> "VersionedTable":
+        """Make ``rows`` the table's whole content."""
+        labels = [partition_by] if partition_by else []
+        base = _shaped_like(self.latest(), rows.drop(*labels), partition_by)
+        if not base.has_applied(batch):
+            self.publish(base, self.write(rows, labels), "replace", batch)
+        return self
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add rows without touching the stored ones. Returns what was added, as stored."""
+        base = self.latest()
+        if base.number < 0:
+            base = _shaped_like(base, rows, None)
+        added = []
+        if not base.has_applied(batch):
+            added = self.write(rows.to(base.schema))
+            self.publish(base, base.folders + added, "append", batch)
+        return self.read_folders(added, base.schema)
+
+    def replace_partitions(
+        self, rows: DataFrame, column: str, batch: Batch | None = None, drop: Collection[str] = ()
+    ) -> "VersionedTable":
+        """Replace the partitions that ``rows`` fall in, and empty those in ``drop``, together."""
+        base = _shaped_like(self.latest(), rows.drop(column), column)
+        if not base.has_applied(batch):
+            written = self.write(rows, [column])
+            _, kept = base.split({*drop, *(partition_of(folder, column) for folder in written)})
+            self.publish(base, kept + written, "replace", batch)
+        return self
+
+    def replace_batch(self, rows: DataFrame, batch: Batch) -> "VersionedTable":
+        """Store the rows that belong to a batch, in place of those of its earlier attempts."""
+        base = _shaped_like(self.latest(), rows, BATCH)
+        folder = self.write_partition(rows, BATCH, batch.name)
+        self.publish(base, [*base.split({batch.name})[1], folder], "replace")
+        return self
+
+    def read_batch(self, batch: Batch) -> DataFrame:
+        """The rows that `replace_batch` stored for a batch."""
+        return self.read_partitions({batch.name})
+
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows in the newest version."""
+        version = self.latest()
+        labels = {partition_of(folder, version.partitioned_by) for folder in version.folders}
+        return sorted(labels - {None})
+
+    def drop(self) -> None:
+        """Withdraw all rows. Their files stay for readers that have already begun."""
+        base = self.latest()
+        if base.folders:
+            self.publish(base, [], "drop")
+
+    def roll_back(self, number: int) -> Version:
+        """Publish an earlier version's content again. The undone batches may be loaded anew."""
+        earlier = self.version(number)
+        return self.publish(
+            replace(earlier, number=self.latest().number), earlier.folders, "rollback"
+        )
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.parquet(path)
+
+    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders)
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _shaped_like(base: Version, rows: DataFrame, partitioned_by: str | None) -> Version:
+    columns = rows.schema.toNullable().jsonValue()
+    return replace(base, columns=columns, partitioned_by=partitioned_by)

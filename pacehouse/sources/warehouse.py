@@ -1,0 +1,93 @@
+"""The stored tables of one warehouse, under one folder."""
+
+from datetime import timedelta
+from functools import cached_property
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pacehouse.schema import ACTIVITY, WATERMARK_LOG
+from pacehouse.session import new_work_folder
+from pacehouse.sources.exports import ExportLake
+from pacehouse.sources.inputs import input_path
+from pacehouse.sources.lease import DEFAULT_TERM, Lease
+from pacehouse.sources.production import ProductionTable
+from pacehouse.sources.versioned import VersionedTable
+
+
+class Warehouse:
+    """Names the tables under ``root``. All state lives in storage, none in this object."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = str(root).rstrip("/")
+
+    @classmethod
+    def fresh(cls, spark: SparkSession) -> "Warehouse":
+        """An empty warehouse in the session's shared working folder."""
+        return cls(spark, new_work_folder(spark, "warehouse"))
+
+    def adopt_production(self, sf_dir: str) -> "Warehouse":
+        """Start production from a source folder's ``activities``, without copying them."""
+        self.production.create(ACTIVITY, adopt=[input_path(sf_dir, "activities")])
+        return self
+
+    def adopt_watermark_log(self, sf_dir: str) -> "Warehouse":
+        """Start the log from a source folder's ``last_extracted``, without copying it."""
+        self.watermark_log.create(WATERMARK_LOG, adopt=[input_path(sf_dir, "last_extracted")])
+        return self
+
+    def table(self, name: str) -> VersionedTable:
+        """Any table by name; it need not exist yet."""
+        return VersionedTable(self.spark, f"{self.root}/{name}")
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table's rows, creating it if it is missing, and return it as stored."""
+        return self.table(name).replace(rows).read()
+
+    def quarantine(self, name: str) -> VersionedTable:
+        """A table of rows that were set aside."""
+        return self.table(f"quarantine/{name}")
+
+    def model(self, name: str) -> VersionedTable:
+        """A user's model. Whatever its name holds, it stays inside the models folder."""
+        return self.table(f"models/model-{quote(name, safe='').replace('%', '+')}")
+
+    def lease(self, term: timedelta = DEFAULT_TERM) -> Lease:
+        """The right to be the only active load."""
+        return Lease(self.spark, f"{self.root}/leases", term)
+
+    @cached_property
+    def production(self) -> ProductionTable:
+        """The activities that reports read."""
+        return ProductionTable(self.spark, f"{self.root}/production")
+
+    @cached_property
+    def staging(self) -> VersionedTable:
+        """The batch that waits to be loaded."""
+        return self.table("staging")
+
+    @cached_property
+    def watermark_log(self) -> VersionedTable:
+        """When each athlete's activities were extracted."""
+        return self.table("watermark_log")
+
+    @cached_property
+    def extracted_runs(self) -> VersionedTable:
+        """For each batch, the runs that gave rows."""
+        return self.table("extracted_runs")
+
+    @cached_property
+    def monthly_summary(self) -> VersionedTable:
+        """The dashboard's running summary."""
+        return self.table("monthly_summary")
+
+    @cached_property
+    def check_results(self) -> VersionedTable:
+        """A pass or fail message for every check that has run."""
+        return self.table("check_results")
+
+    @cached_property
+    def exports(self) -> ExportLake:
+        """The dated exports."""
+        return ExportLake(self.spark, f"{self.root}/exports")

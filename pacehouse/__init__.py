@@ -3,9 +3,10 @@
 It extracts activities from landed API pages, stages and validates each batch, publishes it
 atomically to production and builds reports and models on top, weekly or as a stream.
 
-Every ready-made job is a function of ``(spark, sf_dir)``, where ``sf_dir`` is the source folder
-that holds the input tables. The work behind each job is a function of DataFrames or stored
-tables, which can be used on its own.
+Every job is a function ``job(spark, sf_dir, root=None)`` that returns a DataFrame. ``sf_dir`` is
+the source folder with the input tables, which is only ever read. ``root`` is the folder of the
+warehouse that the job works on; without it the job gets a new one. The work behind each job is a
+function of DataFrames or stored tables, which can be used on its own.
 """
 
 __version__ = "0.1.0"

@@ -1,5 +1,7 @@
 """Calendar arithmetic on zone-less UTC timestamps; none of it depends on the session's zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3600
 
 
-def utc_time(text: str) -> Column:
+def utc_time(moment: date | str) -> Column:
     """A zone-less timestamp literal."""
-    return F.lit(text).cast("timestamp_ntz")
+    return F.lit(str(moment)).cast("timestamp_ntz")
 
 
 def month_start(moment: Column | str) -> Column:
@@ -49,5 +51,5 @@ def epoch_micros(moment: Column) -> Column:
 
 def in_year(moment: str, year: int) -> Column:
     """A calendar year as a range, which unlike ``year(moment) == year`` reaches the scan."""
-    start, end = utc_time(f"{year:04d}-01-01"), utc_time(f"{year + 1:04d}-01-01")
+    start, end = utc_time(date(year, 1, 1)), utc_time(date(year + 1, 1, 1))
     return (F.col(moment) >= start) & (F.col(moment) < end)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pacehouse.functions.dates import SECONDS_PER_HOUR
 
 METRES_PER_MILE = 1609
+KUDOS_PARTS = ("activity_count", "kudos_values", "kudos_sum")
 
 
 def is_run() -> Column:
@@ -15,12 +16,17 @@ def is_run() -> Column:
 
 def is_dated() -> Column:
     """The activity has a start."""
-    return F.col("start_date").isNotNull()
+    return F.isnotnull("start_date")
 
 
 def has_id() -> Column:
     """The activity has an id."""
-    return F.col("id").isNotNull()
+    return F.isnotnull("id")
+
+
+def has_kudos() -> Column:
+    """The activity has a kudos count, even if it is 0."""
+    return F.isnotnull("kudos_count")
 
 
 def total_miles() -> Column:
@@ -54,7 +60,7 @@ def kudos_parts() -> list[Column]:
 
 def summed_kudos_parts() -> list[Column]:
     """`kudos_parts` of a coarser grain, from those of a finer one."""
-    return [F.sum(part).alias(part) for part in ("activity_count", "kudos_values", "kudos_sum")]
+    return [F.sum(part).alias(part) for part in KUDOS_PARTS]
 
 
 def mean_of_kudos_parts() -> Column:

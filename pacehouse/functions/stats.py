@@ -14,10 +14,10 @@ def denoised(value: Column, noise: float = NOISE) -> Column:
     return F.when(F.abs(value) < noise, 0.0).otherwise(value)
 
 
-def z_score(value: str, mean: str, deviation: str, noise: float = NOISE) -> Column:
+def z_score(value: str, mean: str, deviation: str) -> Column:
     """How many deviations a value lies from the mean; null without a usable deviation."""
-    usable = F.when(F.col(deviation) >= noise, F.col(deviation))
-    return denoised(F.try_divide(F.abs(F.col(value) - F.col(mean)), usable), noise)
+    usable = F.when(F.col(deviation) >= NOISE, F.col(deviation))
+    return denoised(F.abs(F.col(value) - F.col(mean)) / usable)
 
 
 def within_limit(score: str, limit: Column | float = Z_LIMIT) -> Column:
@@ -26,17 +26,20 @@ def within_limit(score: str, limit: Column | float = Z_LIMIT) -> Column:
 
 
 def to_whole(value: Column) -> Column:
-    """Round to a bigint, halves away from zero."""
-    return F.round(value).cast("bigint")
+    """Round to a bigint, halves away from zero, also where noise hides an exact half.
+
+    A value too large for a bigint gives null, so that one absurd row cannot stop a job.
+    """
+    return F.round(F.round(value, 9)).try_cast("bigint")
 
 
 def to_tenths(value: Column) -> Column:
-    """Round to one decimal, halves away from zero, also where noise hides an exact half."""
+    """Round to one decimal in the same way."""
     return F.round(F.round(value, 12), 1)
 
 
 def whole_percent(part: Column, whole: Column) -> Column:
-    """100 * part / whole for integers, rounded exactly, halves away from zero; null for whole 0."""
+    """100 * part / whole of integers, rounded exactly, halves away from zero; null for whole 0."""
     size, base = F.abs(part).cast("decimal(30,0)"), F.abs(whole).cast("decimal(30,0)")
     rounded = F.when(whole != 0, F.call_function("div", size * 200 + base, base * 2))
     return F.when((part < 0) != (whole < 0), -rounded).otherwise(rounded)

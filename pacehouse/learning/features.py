@@ -1,10 +1,13 @@
 """The runs that models learn from, and what was known about their athletes beforehand."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.dates import SECONDS_PER_HOUR, seconds_between
 from pacehouse.functions.measures import (
+    KUDOS_PARTS,
     METRES_PER_MILE,
     has_id,
     is_dated,
@@ -13,14 +16,13 @@ from pacehouse.functions.measures import (
     or_zero,
 )
 from pacehouse.operators.joins import lookup
-from pacehouse.operators.ordered import with_preceding
+from pacehouse.operators.ordered import with_blocks, with_preceding
 from pacehouse.operators.reuse import materialized
 from pacehouse.quality.duplicates import repeated_ids
-from pacehouse.sources.inputs import read_input
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.warehouse import Warehouse
 
 # Runs from this moment on are held out of training.
-TEST_FROM = "2022-10-01"
+TEST_FROM = date(2022, 10, 1)
 RECENT_DAYS = 28
 
 
@@ -28,12 +30,13 @@ def unambiguous_runs(activities: DataFrame) -> DataFrame:
     """The dated runs whose id occurs exactly once in the table."""
     identified = activities.where(has_id())
     runs = identified.where(is_run() & is_dated())
-    return lookup(runs, repeated_ids(identified), ["id"], "left_anti")
+    return lookup(runs, materialized(repeated_ids(identified)), ["id"], "left_anti")
 
 
 def bounded_log_sql(value: str, low: float, typical: float, high: float) -> str:
     """A feature that no damaged value can blow up: 0 if typical or null, else a clipped log."""
-    return f"ln(least(greatest(coalesce(double({value}), {typical}D), {low}D), {high}D) / {typical}D)"
+    known = f"coalesce(double({value}), {typical}D)"
+    return f"ln(least(greatest({known}, {low}D), {high}D) / {typical}D)"
 
 
 def history_before(runs: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
@@ -42,30 +45,31 @@ def history_before(runs: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame
     Running totals are read off twice, at the start and at the edge of the recent span, and the
     difference is the span's total. Unlike a sliding window, that stays linear for a busy account.
     """
-    is_edge, start = F.col("is_edge"), F.col("start_date")
-    parts = ("activity_count", "kudos_values", "kudos_sum")
+    is_start, start = F.col("is_start"), F.col("start_date")
     marks = (
-        runs.groupBy("athlete_id", "start_date")
+        with_blocks(runs, ["athlete_id"], F.to_date(start))
+        .groupBy("athlete_id", "block", "start_date")
         .agg(*kudos_parts())
         .withColumn("days_back", F.explode(F.lit([0, recent_days])))
-        .selectExpr(
-            "*",
-            "start_date - make_dt_interval(days_back) AS moment",
-            "days_back > 0 AS is_edge",
-            "days_back = 0 AS is_start",
+        .withColumns(
+            {
+                "moment": start - F.make_dt_interval("days_back"),
+                "block": F.date_sub("block", "days_back"),
+                "is_start": F.col("days_back") == 0,
+            }
         )
     )
+    # An edge sorts before a run at the same moment, which therefore counts as recent.
     totals = with_preceding(
         marks,
-        keys=["athlete_id"],
-        # An edge sorts before a run at the same moment, which therefore counts as recent.
-        order=["moment", "is_start"],
-        block=F.to_date("moment"),
-        last_start=(F.max, F.when(~is_edge, start)),
-        **{part: (F.sum, F.when(~is_edge, F.col(part))) for part in parts},
+        ["athlete_id"],
+        ["moment", "is_start"],
+        last_start=(F.max, F.when(is_start, start)),
+        **{part: (F.sum, F.when(is_start, F.col(part))) for part in KUDOS_PARTS},
     )
-    at_start = {name: F.max(F.when(~is_edge, F.col(name))) for name in (*parts, "last_start")}
-    recent = {part: at_start[part] - or_zero(F.max(F.when(is_edge, F.col(part)))) for part in parts}
+    at_start = {name: F.max(F.when(is_start, F.col(name))) for name in (*KUDOS_PARTS, "last_start")}
+    at_edge = {part: or_zero(F.max(F.when(~is_start, F.col(part)))) for part in KUDOS_PARTS}
+    recent = {part: at_start[part] - at_edge[part] for part in KUDOS_PARTS}
     rest = seconds_between(at_start["last_start"], start).cast("double") / SECONDS_PER_HOUR
     return totals.groupBy("athlete_id", "start_date").agg(
         or_zero(at_start["activity_count"]).alias("earlier_runs"),
@@ -79,22 +83,24 @@ def run_features(activities: DataFrame) -> DataFrame:
     """One row per run with its label, its own traits and its athlete's history before it."""
     miles = F.col("distance") / METRES_PER_MILE
     pace = F.when(F.col("distance") > 0, F.try_divide("moving_time", miles))
-    runs = materialized(
-        unambiguous_runs(activities).select(
-            "id",
-            "athlete_id",
-            "kudos_count",
-            "start_date",
-            (F.weekday("start_date") + 1).alias("start_weekday"),
-            miles.alias("miles"),
-            pace.alias("seconds_per_mile"),
-            F.length("name").alias("name_length"),
-        )
+    runs = unambiguous_runs(activities)
+    traits = runs.select(
+        "id",
+        "athlete_id",
+        "kudos_count",
+        "start_date",
+        (F.weekday("start_date") + 1).alias("start_weekday"),
+        miles.alias("miles"),
+        pace.alias("seconds_per_mile"),
+        F.length("name").alias("name_length"),
     )
-    return lookup(runs, history_before(runs), ["athlete_id", "start_date"]).drop("start_date")
+    return lookup(traits, history_before(runs), ["athlete_id", "start_date"]).drop("start_date")
 
 
-def kudos_model_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the feature table for kudos prediction, and return it as stored."""
-    features = run_features(read_input(spark, sf_dir, "activities"))
-    return Warehouse.fresh(spark).store("kudos_features", features)
+def kudos_model_features(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Store the feature table for kudos prediction, and return it as stored.
+
+    A run's features use only runs that start strictly earlier, so later runs never change them.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    return warehouse.store("kudos_features", run_features(warehouse.activities()))

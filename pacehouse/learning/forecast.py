@@ -14,7 +14,7 @@ from pacehouse.functions.dates import weeks_between
 from pacehouse.learning.regression import fit_weights, weighted_sum_sql
 from pacehouse.operators.reuse import materialized
 from pacehouse.quality.history import athlete_weeks
-from pacehouse.sources.inputs import read_input
+from pacehouse.warehouse import Warehouse
 
 DEFAULT_FIRST_WEEK = date(2022, 12, 5)
 # How much of its weight a week keeps with each week that passes.
@@ -83,7 +83,7 @@ def _outlooks(weeks: DataFrame, first_week: date, horizon: int) -> DataFrame:
 
 
 def forecast_weekly_volume(
-    spark: SparkSession, sf_dir: str, first_week: date = DEFAULT_FIRST_WEEK
+    spark: SparkSession, sf_dir: str, root: str | None = None, first_week: date = DEFAULT_FIRST_WEEK
 ) -> DataFrame:
     """Forecast each athlete's next four weeks, as a better expectation for the volume check."""
-    return forecast_counts(read_input(spark, sf_dir, "activities"), first_week)
+    return forecast_counts(Warehouse(spark, sf_dir, root).activities(), first_week)

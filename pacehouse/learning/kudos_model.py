@@ -3,26 +3,28 @@
 Kudos multiply: an athlete's following sets the level, and a race or a long run raises it by some
 factor. So the model is linear in log(1 + kudos), with shared weights for the run and an offset for
 each athlete. It never looks at a scored run's own kudos or comments.
+
+A model is a table: one row with the ``weights``, and one ``offset`` row per athlete. The offsets
+grow with the number of athletes, so they are joined in and never collected.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.dates import utc_time
-from pacehouse.functions.measures import is_run
+from pacehouse.functions.measures import has_kudos, is_run
 from pacehouse.learning.features import TEST_FROM, bounded_log_sql, unambiguous_runs
 from pacehouse.learning.regression import fit_weights, weighted_sum_sql
-from pacehouse.operators.joins import lookup, stacked, with_totals
+from pacehouse.operators.joins import lookup, stacked, stacked_by_name, with_totals
 from pacehouse.operators.reuse import materialized
+from pacehouse.parallel import in_background
 from pacehouse.plans.backlog import export_dates, load_backlog
 from pacehouse.plans.staging import export_batch
-from pacehouse.session import in_background
-from pacehouse.sources.inputs import read_input
 from pacehouse.sources.records import good_records, parse_records
-from pacehouse.sources.versioned import VersionedTable
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.warehouse import Version, Warehouse
 
 FEATURES = (
     bounded_log_sql("distance", 500, 8000, 60000),
@@ -38,44 +40,39 @@ FEATURES = (
     "double(workout_type IS NULL)",
 )
 LABEL = "log1p(greatest(kudos_count, 0))"
+# The label of the greatest count that the column can hold.
+MAX_LABEL = 22
 RIDGE = 0.001
 # An athlete's offset is shrunk as if they also had this many perfectly ordinary runs.
 PRIOR_RUNS = 0.5
 
 
-class KudosModel:
-    """A stored model: one row with the shared ``weights``, and one ``offset`` row per athlete.
-
-    The offsets grow with the number of athletes, so they stay a table and are joined in.
-    """
-
-    def __init__(self, table: VersionedTable):
-        self.table = table
-
-    def train(self, runs: DataFrame) -> "KudosModel":
-        """Fit and store the model, in two passes without a join. Without labels it predicts 0."""
-        labelled = runs.where(F.col("kudos_count").isNotNull())
-        fitted = fit_weights(labelled, FEATURES, LABEL, RIDGE) or [0.0] * (len(FEATURES) + 1)
-        weights = F.lit(fitted).alias("weights")
-        residual = F.expr(f"{LABEL} - {weighted_sum_sql(FEATURES)}")
-        offsets = (
-            labelled.select("*", weights)
-            .groupBy("athlete_id")
-            .agg((F.sum(residual) / (F.count("*") + PRIOR_RUNS)).alias("offset"))
-        )
-        shared = self.table.spark.range(1, numPartitions=1).select(weights)
-        self.table.replace(stacked(offsets, shared))
-        return self
-
-    def predict(self, runs: DataFrame) -> DataFrame:
-        """Add ``predicted_kudos`` from the model as stored. Unknown athletes count as ordinary."""
-        stored = self.table.read()
-        offsets = stored.where("offset IS NOT NULL").drop("weights")
-        shared = stored.where("weights IS NOT NULL").select("weights")
-        level = f"{weighted_sum_sql(FEATURES)} + coalesce(offset, 0)"
-        return with_totals(lookup(runs, offsets, ["athlete_id"]), shared).selectExpr(
-            *runs.columns, f"round(greatest(expm1(least({level}, 22)), 0), 3) AS predicted_kudos"
-        )
+def train(runs: DataFrame) -> DataFrame:
+    """Fit a model, in two passes without a join. Without labelled runs it predicts 0."""
+    labelled = runs.where(has_kudos())
+    fitted = fit_weights(labelled, FEATURES, LABEL, RIDGE) or [0.0] * (len(FEATURES) + 1)
+    weights = F.lit(fitted).alias("weights")
+    residual = F.expr(f"{LABEL} - {weighted_sum_sql(FEATURES)}")
+    offsets = (
+        labelled.select("*", weights)
+        .groupBy("athlete_id")
+        .agg((F.sum(residual) / (F.count("*") + PRIOR_RUNS)).alias("offset"))
+    )
+    return stacked(offsets, runs.sparkSession.range(1, numPartitions=1).select(weights))
+
+
+def predict(runs: DataFrame, models: dict[int, DataFrame]) -> DataFrame:
+    """Add ``predicted_kudos``, by each run's ``model_version``. New athletes count as ordinary."""
+    stored = stacked_by_name("model_version", models)
+    offsets = stored.where("offset IS NOT NULL").drop("weights")
+    by_version = F.map_from_entries(F.collect_list(F.struct("model_version", "weights")))
+    shared = stored.where("weights IS NOT NULL").agg(by_version.alias("weights_by_version"))
+    level = f"least({weighted_sum_sql(FEATURES)} + coalesce(offset, 0), {MAX_LABEL})"
+    return (
+        with_totals(lookup(runs, offsets, ["model_version", "athlete_id"]), shared)
+        .withColumn("weights", F.col("weights_by_version")[F.col("model_version")])
+        .selectExpr(*runs.columns, f"round(greatest(expm1({level}), 0), 3) AS predicted_kudos")
+    )
 
 
 def prediction_errors(scored: DataFrame, *by: str) -> DataFrame:
@@ -86,72 +83,62 @@ def prediction_errors(scored: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def train_and_test(
-    warehouse: Warehouse, activities: DataFrame, test_from: str = TEST_FROM
-) -> DataFrame:
-    """Train on the earlier runs, store the model and its error, and return the later ones scored."""
-    runs = unambiguous_runs(activities)
-    is_test = F.col("start_date") >= utc_time(test_from)
-    model = KudosModel(warehouse.table("kudos_model")).train(runs.where(~is_test))
-    scored = model.predict(runs.where(is_test)).select("id", "kudos_count", "predicted_kudos")
-    scored = warehouse.store("kudos_model_test", scored)
-    version = F.lit(model.table.latest().number).alias("model_version")
-    warehouse.table("kudos_model_errors").append(prediction_errors(scored).select(version, "*"))
-    return scored
+def model_of(warehouse: Warehouse, version: Version) -> DataFrame:
+    """The model of one version of production, which is trained now unless it is stored."""
+    table = warehouse.table(f"kudos_model_of_version_{version.number}")
+    if not table.exists():
+        table.replace(train(warehouse.production.rows_of(version).where(is_run())))
+    return table.read()
 
 
-def model_of_version(warehouse: Warehouse, number: int) -> KudosModel:
-    """The model of one version of production, which is trained now unless it is stored."""
-    model = KudosModel(warehouse.table(f"kudos_models/production-{number}"))
-    if not model.table.exists():
-        model.train(warehouse.production.read(number).where(is_run()))
-    return model
+def train_kudos_model(
+    spark: SparkSession, sf_dir: str, root: str | None = None, test_from: date = TEST_FROM
+) -> DataFrame:
+    """Train the kudos model on the runs before ``test_from``, and return the later ones scored.
 
+    The model is stored first and predicts as stored. Its test error is recorded with its version.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    runs = unambiguous_runs(warehouse.activities())
+    is_test = F.col("start_date") >= utc_time(test_from)
+    model = warehouse.table("kudos_model").replace(train(runs.where(~is_test)))
+    number = model.latest().number
+    test_runs = runs.where(is_test).withColumn("model_version", F.lit(number))
+    scored = predict(test_runs.where(has_kudos()), {number: model.read()})
+    scored = warehouse.store(
+        "kudos_model_test", scored.select("id", "model_version", "kudos_count", "predicted_kudos")
+    )
+    warehouse.table("kudos_model_errors").append(prediction_errors(scored, "model_version"))
+    return scored.drop("model_version")
 
-def load_and_retrain(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Load the waiting exports, retrain after each, and score every date with the model before it.
+
+def retrain_kudos_model_weekly(
+    spark: SparkSession, sf_dir: str, root: str | None = None
+) -> DataFrame:
+    """Load the waiting exports, retrain after each, and score each date with the model before it.
 
     Published versions never change, so training goes on in the background while later dates load,
-    and no model can see the date that it scores.
+    and no model can see the date that it scores. Every model and its error are stored.
     """
-    production = warehouse.production
-    with in_background(warehouse.spark) as submit:
-        submit(partial(model_of_version, warehouse, production.latest().number))
-        load_backlog(
-            warehouse,
-            lines,
-            after_load=lambda _, loaded: submit(partial(model_of_version, warehouse, loaded.number)),
-        )
+    warehouse = Warehouse(spark, sf_dir, root)
+    production, lines = warehouse.production, warehouse.input("export_lines")
+    with in_background(spark) as submit:
+
+        def retrain(version: Version) -> None:
+            submit(partial(model_of, warehouse, version))
+
+        retrain(production.latest())
+        load_backlog(warehouse, lines, after_load=retrain)
         runs = materialized(good_records(parse_records(lines)).where(is_run()))
         dates = export_dates(lines)
 
-    def scored_by(model_version: int, number: int, week: DataFrame) -> DataFrame:
-        return (
-            model_of_version(warehouse, number)
-            .predict(week.withColumn("model_version", F.lit(model_version)))
-            .select("line_id", "export_date", "model_version", "kudos_count", "predicted_kudos")
-        )
-
-    weeks = [
-        scored_by(
-            position,
-            production.before(export_batch(day)).number,
-            runs.where(F.col("export_date") == day),
-        )
-        for position, day in enumerate(dates)
-    ] or [scored_by(0, production.latest().number, runs)]
-    scored = warehouse.store("weekly_kudos_predictions", stacked(*weeks))
+    trained_on = [production.before(export_batch(day)) for day in dates] or [production.latest()]
+    models = {number: model_of(warehouse, version) for number, version in enumerate(trained_on)}
+    earlier_dates = F.array_position(F.lit(dates), F.col("export_date")).cast("int") - 1
+    scored = predict(runs.withColumn("model_version", earlier_dates), models).select(
+        "line_id", "export_date", "model_version", "kudos_count", "predicted_kudos"
+    )
+    scored = warehouse.store("weekly_kudos_predictions", scored)
     errors = prediction_errors(scored, "model_version", "export_date")
     warehouse.store("weekly_kudos_errors", errors)
     return scored
-
-
-def train_kudos_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Train the kudos model and test it on the most recent months."""
-    return train_and_test(Warehouse.fresh(spark), read_input(spark, sf_dir, "activities"))
-
-
-def retrain_kudos_model_weekly(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Retrain the kudos model after every weekly load, and score the next week's runs with it."""
-    warehouse = Warehouse.fresh(spark).adopt_production(sf_dir)
-    return load_and_retrain(warehouse, read_input(spark, sf_dir, "export_lines"))

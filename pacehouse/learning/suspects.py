@@ -10,15 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacehouse.operators.joins import lookup, stacked, with_totals
-from pacehouse.operators.reuse import with_column_once
+from pacehouse.operators.joins import lookup, stacked_by_name, with_totals
+from pacehouse.operators.reuse import with_derived_columns
 from pacehouse.quality.rules import VALUE_RULES
-from pacehouse.sources.inputs import read_input
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.warehouse import Warehouse
 
 
 class Signal(NamedTuple):
-    """A positive quantity that is compared on a log scale, and what too much or too little means."""
+    """A positive quantity, compared on a log scale, and what too much or too little means."""
 
     value: str
     if_high: str
@@ -94,9 +93,8 @@ def suspects(activities: DataFrame, sports: DataFrame, athletes: DataFrame) -> D
     ``likely_type`` is the sport that a mislabelled activity fits.
     """
     placed = lookup(_within_sport(activities, sports), athletes, ["athlete_id", "sport"])
-    flagged = with_column_once(placed, "findings", F.expr(_findings_sql())).where(
-        F.size("findings") > 0
-    )
+    examined = with_derived_columns(placed, F.expr(_findings_sql()), findings="it")
+    flagged = examined.where(F.size("findings") > 0)
     main_sports = sports.orderBy(F.desc("sport_rows"), "sport").limit(MAIN_SPORTS)
     candidates = main_sports.agg(F.collect_list(F.struct("*")).alias("main_sports"))
     return (
@@ -133,11 +131,12 @@ def _findings_sql() -> str:
         entry = f"named_struct('name', '{name}', 'kind', '{kind}', 'score', {score})"
         return f"if({condition}, array({entry}), array())"
 
-    findings = [finding(condition, name, MIS_RECORDED) for name, condition in CONTRADICTIONS.items()]
+    findings = [finding(test, name, MIS_RECORDED) for name, test in CONTRADICTIONS.items()]
     for name, signal in SIGNALS.items():
         own = f"coalesce((z_{name} - own_{name}.centre) / own_{name}.spread, z_{name})"
         for sign, side, kind in (("", "high", signal.if_high), ("-", "low", signal.if_low)):
-            unusual = f"{sign}z_{name} > {UNUSUAL_FOR_SPORT} AND {sign}{own} > {UNUSUAL_FOR_ATHLETE}"
+            for_sport = f"{sign}z_{name} > {UNUSUAL_FOR_SPORT}"
+            unusual = f"{for_sport} AND {sign}{own} > {UNUSUAL_FOR_ATHLETE}"
             if kind:
                 findings.append(finding(unusual, f"{side}_{name}", kind, f"abs({own})"))
     findings.append(finding("type != usual_type", "misspelt_type", MISLABELLED))
@@ -147,19 +146,19 @@ def _findings_sql() -> str:
 def _likely_type_sql() -> str:
     """For a row whose speed is wrong for its sport, the sport in which it would be ordinary."""
     misfit = ", ".join(f"abs({_deviation_sql(name, 'other.')})" for name in TELLING_SIGNALS)
-    fits = f"transform(main_sports, other -> struct(greatest({misfit}) AS misfit, other.usual_type))"
-    best = f"array_min(filter({fits}, fit -> fit.misfit < {UNUSUAL_FOR_SPORT})).usual_type"
-    odd_speed = "average_speed > 0 AND arrays_overlap(findings.name, array('high_speed', 'low_speed'))"
+    fit = f"struct(greatest({misfit}) AS misfit, other.usual_type)"
+    fits = f"filter(transform(main_sports, other -> {fit}), fit -> fit.misfit < {UNUSUAL_FOR_SPORT})"
+    best = f"array_min({fits}).usual_type"
+    odd_speed = "average_speed > 0 AND exists(findings, it -> it.name IN ('high_speed', 'low_speed'))"
     return f"coalesce(if({odd_speed}, {best}, NULL), nullif(usual_type, type))"
 
 
-def flag_suspect_activities(spark: SparkSession, sf_dir: str) -> DataFrame:
+def flag_suspect_activities(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Learn and store production's norms, then list the suspects in production and in staging."""
-    warehouse = Warehouse.fresh(spark)
-    tables = {name: read_input(spark, sf_dir, name) for name in ("activities", "staged_activities")}
-    sports = warehouse.store("sport_norms", sport_norms(tables["activities"]))
-    athletes = warehouse.store("athlete_norms", athlete_norms(tables["activities"], sports))
-    rows = stacked(*(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items()))
+    warehouse = Warehouse(spark, sf_dir, root)
+    sports = warehouse.store("sport_norms", sport_norms(warehouse.activities()))
+    athletes = warehouse.store("athlete_norms", athlete_norms(warehouse.activities(), sports))
+    rows = stacked_by_name("table_name", warehouse.activity_tables())
     flagged = suspects(rows, sports, athletes).select(
         *("table_name", "id", "athlete_id", "type", "start_date"),
         *("distance", "moving_time", "average_speed", "kudos_count"),

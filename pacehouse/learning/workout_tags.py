@@ -1,16 +1,18 @@
 """Learning the kind of workout from tagged runs, to fill it in for the untagged ones."""
 
+from datetime import date
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.dates import utc_time
+from pacehouse.functions.text import words_of
 from pacehouse.learning.features import TEST_FROM, bounded_log_sql, unambiguous_runs
 from pacehouse.operators.joins import lookup
 from pacehouse.operators.reuse import materialized
-from pacehouse.reports.kudos_factors import WORD
-from pacehouse.sources.inputs import read_input
+from pacehouse.warehouse import Warehouse
 
 # Plain run, race, long run and workout.
 TAGS = ["0", "1", "2", "3"]
@@ -33,7 +35,7 @@ RIDGE = 0.01
 MAX_PASSES = 15
 
 
-def infer_tags(activities: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
+def infer_tags(activities: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """Predict the tag of the untagged runs, and of the tagged ones from ``test_from`` on.
 
     The model is a multinomial logistic regression on the traits and the title's words. Each tag
@@ -72,13 +74,15 @@ def infer_tags(activities: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
 def _with_feature_vectors(runs: DataFrame) -> DataFrame:
     usual = runs.groupBy("athlete_id").agg(*(F.avg(name).alias(f"usual_{name}") for name in TRAITS))
     relative = {f"relative_{name}": F.col(name) - F.col(f"usual_{name}") for name in TRAITS}
-    words = F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(WORD), 0)
+    words = words_of(F.coalesce("name", F.lit("")))
     described = lookup(runs, usual, ["athlete_id"]).withColumns({**relative, "words": words})
     hasher = HashingTF(inputCol="words", outputCol="title", numFeatures=WORD_BUCKETS, binary=True)
     assembler = VectorAssembler(inputCols=[*TRAITS, *relative, "title"], outputCol="features")
     return assembler.transform(hasher.transform(described))
 
 
-def infer_workout_type(spark: SparkSession, sf_dir: str) -> DataFrame:
+def infer_workout_type(
+    spark: SparkSession, sf_dir: str, root: str | None = None, test_from: date = TEST_FROM
+) -> DataFrame:
     """Fill in the kind of workout for untagged runs, and test the model on recent tagged ones."""
-    return infer_tags(read_input(spark, sf_dir, "activities"))
+    return infer_tags(Warehouse(spark, sf_dir, root).activities(), test_from)

@@ -20,7 +20,7 @@ BATCHES_PER_CHUNK = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges given as two bigint columns, each ``node`` and its component's least node, ``root``.
+    """For edges as two bigint columns, each ``node`` with its component's least node, ``root``.
 
     The roots themselves, and nodes without an edge to another node, are left out.
     """

@@ -10,7 +10,7 @@ Null is therefore a key like any other, as in a GROUP BY. Filter it from the key
 must match nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,11 @@ def stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
+def stacked_by_name(column: str, tables: Mapping[str | int, DataFrame]) -> DataFrame:
+    """The tables `stacked`, with a first ``column`` that says where each row comes from."""
+    return stacked(*(rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items()))
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Put the columns of a one-row aggregate on every row, through a scalar subquery."""
     packed = totals.select(F.struct("*")).scalar()

@@ -1,49 +1,65 @@
-"""Running aggregates over keys of any size."""
+"""Running aggregates over keys of any size.
+
+A window partitioned by a key sorts all of that key's rows in one task. Here a busy key is cut into
+blocks instead, such as the days of a timestamp, which different tasks can sort.
+"""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacehouse.operators.joins import stacked
+from pacehouse.operators.joins import lookup, stacked
 
 Combine = Callable[[str], Column]
 
+BUSY_ROWS = 5_000
+# This bounds the broadcast. Any further key holds at most one in this many of all rows.
+MAX_BUSY_KEYS = 100_000
+
+
+def with_blocks(
+    rows: DataFrame, keys: Sequence[str], block: Column, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
+    """Add the ``block`` of the rows of busy keys, and null for the keys that need no cutting.
+
+    Which keys are cut changes only how the work is shared, never a result.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    busy = sizes.where(F.col("_rows") > busy_rows).orderBy(F.desc("_rows"), *keys)
+    found = lookup(rows, F.broadcast(busy.limit(MAX_BUSY_KEYS)), keys)
+    return found.withColumn("block", F.when(F.isnotnull("_rows"), block)).drop("_rows")
+
 
 def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    **aggregates: tuple[Combine, Column],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: tuple[Combine, Column]
 ) -> DataFrame:
     """Add aggregates over all earlier rows of the same key; they are null on a key's first row.
 
-    A window partitioned by the key would sort a hot key in one task. Here a key is cut into
-    blocks instead. Each block's total is computed map-side, a window over those totals gives what
-    every block inherits, and that enters the block's own window as one extra leading row.
+    ``order`` must be unique within a key. The column ``block`` must never decrease along it, or
+    else be null for the whole key. Each aggregate is ``name=(combine, value)`` with ``F.sum``,
+    ``F.min`` or ``F.max``. The greatest struct that starts with ``order`` is the previous row.
 
-    ``order`` must be unique within a key, and ``block`` must never decrease along it (the day of a
-    timestamp, say). Each aggregate is ``name=(combine, value)`` with ``F.sum``, ``F.min`` or
-    ``F.max``. The ``F.max`` of a struct that starts with ``order`` gives the previous row.
+    Each block's total is computed map-side. A window over those totals gives what every block
+    inherits, and that enters the block's own window as one extra leading row.
     """
     values = {name: value for name, (_, value) in aggregates.items()}
     combined = {name: combine(name) for name, (combine, _) in aggregates.items()}
     earlier = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*keys, "_block").orderBy("_own", *order).rowsBetween(*earlier)
+    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(*keys, "block").orderBy("_own", *order).rowsBetween(*earlier)
 
-    own = rows.withColumns({**values, "_block": block, "_own": F.lit(True)})
+    own = rows.withColumns({**values, "_own": F.lit(True)})
     inherited = (
-        own.groupBy(*keys, "_block")
+        own.where(F.isnotnull("block"))
+        .groupBy(*keys, "block")
         .agg(*(total.alias(name) for name, total in combined.items()))
         .withColumns({name: total.over(earlier_blocks) for name, total in combined.items()})
-        .dropna(how="all", subset=list(aggregates))
         .withColumn("_own", F.lit(False))
     )
     return (
         stacked(own, inherited)
         .withColumns({name: total.over(earlier_rows) for name, total in combined.items()})
         .where("_own")
-        .drop("_own", "_block")
+        .drop("_own")
     )

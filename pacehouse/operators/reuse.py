@@ -1,4 +1,4 @@
-"""Ways to compute something once and use it several times, all safe against lost executors."""
+"""Ways to do costly work once and on all cores. All of them survive the loss of an executor."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,21 +6,32 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacehouse.session import new_work_folder
-from pacehouse.sources.files import Folder
+from pacehouse.files import ScratchFolder
 
 
 def materialized(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared working folder and read them back.
+    """Write the rows to the shared working folder, until the application ends, and read them back.
 
-    This cuts the lineage and tells the planner their true size. The folder is made here, under a
-    fresh name, and is removed when the application ends.
+    This cuts the lineage and tells the planner their true size, so it broadcasts them only if they
+    really are small.
     """
-    spark = rows.sparkSession
-    path = new_work_folder(spark, "intermediate")
+    return _written_to(ScratchFolder(rows.sparkSession), rows)
+
+
+@contextmanager
+def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialized` for the length of a block, so that a stream leaves nothing behind."""
+    folder = ScratchFolder(rows.sparkSession)
+    try:
+        yield _written_to(folder, rows)
+    finally:
+        folder.remove()
+
+
+def _written_to(folder: ScratchFolder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -32,10 +43,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is evaluated once per row.
+def with_derived_columns(rows: DataFrame, costly: Column, /, **columns: str) -> DataFrame:
+    """Add columns given as SQL over ``it``, a costly value that is computed once per row.
+
+    After a plain ``withColumn``, filter pushdown would copy the whole computation into every later
+    condition that mentions one of the columns. It does not look through a generator.
+    """
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    derived = F.expr(f"inline(transform(array(_costly), it -> struct({fields})))")
+    return rows.withColumn("_costly", costly).select("*", derived).drop("_costly")
+
+
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Share a scan among all cores before parsing it, if it has too few splits to occupy them.
 
-    After a plain ``withColumn``, filter pushdown copies the expression into every later condition
-    that mentions the column. It does not look through a generator.
+    A large table has splits enough, and is not shuffled. A micro-batch is bounded, so it always is.
     """
-    return rows.withColumn(name, F.explode(F.array(costly)))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not rows.isStreaming and rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, unique_key)

@@ -12,7 +12,7 @@ from pacehouse.operators.reuse import materialized
 def stratified_sample(
     rows: DataFrame, strata: Sequence[Column | str], size: int, seed: int = 0
 ) -> DataFrame:
-    """Draw ``size`` rows from each stratum without replacement; add ``stratum_rows`` and ``weight``.
+    """Draw ``size`` rows per stratum without replacement, with ``stratum_rows`` and ``weight``.
 
     Every row gets a ticket from the hash of its content, and the lowest tickets win. Only hashes
     are shuffled, and each task passes on no more than its own ``size`` lowest per stratum. The
@@ -51,6 +51,11 @@ def _lowest_tickets(size: int) -> Column:
     can be drawn directly: after j of n, the next lies an Exp(1) / (n - j) higher. A row with a
     billion copies therefore costs ``size`` tickets.
     """
-    uniform = "(shiftrightunsigned(xxhash64(_hash, j), 11) + 1) / pow(2, 53)"
-    kth_lowest = f"aggregate(sequence(0L, k), 0D, (sum, j) -> sum - ln({uniform}) / (count - j))"
-    return F.expr(f"explode(transform(sequence(0L, least(count, {size}) - 1), k -> {kth_lowest}))")
+
+    def gap(j: str) -> str:
+        uniform = f"(shiftrightunsigned(xxhash64(_hash, {j}), 11) + 1) / pow(2, 53)"
+        return f"-ln({uniform}) / (count - {j})"
+
+    kth_lowest = f"aggregate(sequence(0L, k), 0D, (sum, j) -> sum + {gap('j')})"
+    lowest = f"transform(sequence(0L, least(count, {size}) - 1), k -> {kth_lowest})"
+    return F.explode(F.expr(f"if(count = 1, array({gap('0L')}), {lowest})"))

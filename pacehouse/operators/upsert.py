@@ -10,12 +10,12 @@ from pacehouse.operators.joins import lookup, matching, not_matching
 
 def replaced_rows(current: DataFrame, incoming: DataFrame, key: str = "id") -> DataFrame:
     """The current rows that loading ``incoming`` deletes."""
-    return matching(current, incoming.where(F.col(key).isNotNull()), [key])
+    return matching(current, incoming.where(F.isnotnull(key)), [key])
 
 
 def surviving_rows(current: DataFrame, incoming: DataFrame, key: str = "id") -> DataFrame:
     """The current rows that loading ``incoming`` leaves alone."""
-    return not_matching(current, incoming.where(F.col(key).isNotNull()), [key])
+    return not_matching(current, incoming.where(F.isnotnull(key)), [key])
 
 
 def unknown_rows(incoming: DataFrame, current: DataFrame, key: str = "id") -> DataFrame:
@@ -28,7 +28,7 @@ def unknown_rows(incoming: DataFrame, current: DataFrame, key: str = "id") -> Da
 
 def upsert(current: DataFrame, incoming: DataFrame, key: str = "id") -> DataFrame:
     """The surviving rows plus every incoming row, repeats included."""
-    return surviving_rows(current, incoming, key).unionByName(incoming.select(*current.columns))
+    return surviving_rows(current, incoming, key).unionByName(incoming)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -41,24 +41,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*")
 
 
-def with_lifetimes(current: DataFrame, batches: DataFrame, key: str = "id") -> DataFrame:
+def with_replacing_batch(rows: DataFrame, batches: DataFrame, key: str = "id") -> DataFrame:
     """Work out a whole series of upserts with one join.
 
-    ``batches`` numbers its batches from 1 in the column ``added_by``; current rows get 0. Every row
-    is returned with ``replaced_by``, the first later batch that holds its key, or null. The table
-    after batch n is then the rows with ``added_by <= n`` that no batch up to n replaces. A key's
-    list of batches is no longer than the series.
+    Both inputs number the batch that brings each row in ``added_by``. Every row of ``rows`` gets
+    ``replaced_by``, the first later batch that holds its key, or null. The table after batch n is
+    then the rows with ``added_by <= n`` that no batch up to n replaces. A key's list of batches is
+    no longer than the series.
     """
-    loads = (
-        batches.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.collect_set("added_by").alias("_loads"))
-    )
-    rows = current.withColumn("added_by", F.lit(0))
-    rows = rows.unionByName(batches.select(*rows.columns))
+    keyed = batches.where(F.isnotnull(key))
+    loads = keyed.groupBy(key).agg(F.collect_set("added_by").alias("_loads"))
     later_loads = F.filter("_loads", lambda batch: batch > F.col("added_by"))
-    return (
-        lookup(rows, loads, [key])
-        .withColumn("replaced_by", F.array_min(later_loads))
-        .drop("_loads")
-    )
+    found = lookup(rows, loads, [key])
+    return found.withColumn("replaced_by", F.array_min(later_loads)).drop("_loads")

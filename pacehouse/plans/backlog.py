@@ -1,29 +1,29 @@
 """Loading a backlog of exports, one published version per date, and undoing a load."""
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.measures import has_id, sum_or_zero
 from pacehouse.operators.joins import stacked
-from pacehouse.operators.upsert import with_lifetimes
-from pacehouse.plans.staging import export_batch, parsed_once, quarantine_records
+from pacehouse.operators.reuse import materialized_briefly
+from pacehouse.operators.upsert import replaced_rows, surviving_rows, with_replacing_batch
+from pacehouse.parallel import side_by_side
+from pacehouse.plans.staging import export_batch, quarantine_by_date
 from pacehouse.schema import INT, TEXT, struct_of
-from pacehouse.session import side_by_side, small_table
-from pacehouse.sources.inputs import read_input
-from pacehouse.sources.production import ProductionTable, split_overlays
-from pacehouse.sources.records import good_records
-from pacehouse.sources.versioned import Version, partition_of
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.session import small_table
+from pacehouse.sources.records import good_records, parse_records, rejected_records
+from pacehouse.warehouse import Version, VersionedTable, Warehouse
+from pacehouse.warehouse.versions import partition_of
 
 # The folders of one pass grow with the square of its dates.
 DATES_PER_PASS = 8
 
-AfterLoad = Callable[[date, Version], None]
-
 
 def export_dates(lines: DataFrame) -> list[date]:
     """The dates that have export lines, oldest first."""
@@ -31,86 +31,85 @@ def export_dates(lines: DataFrame) -> list[date]:
 
 
 def load_backlog(
-    warehouse: Warehouse, lines: DataFrame, after_load: AfterLoad | None = None
+    warehouse: Warehouse, lines: DataFrame, after_load: Callable[[Version], object] | None = None
 ) -> list[date]:
     """Load the export dates that production lacks, oldest first, and return them.
 
     Each date becomes a version of its own, which also records it as loaded, so the job can stop
-    after any date. ``after_load`` is called with each date and its version once that is published.
+    after any date. ``after_load`` is called with each version once it is published.
     """
+    production = warehouse.production
     with warehouse.lease() as lease:
         dates = export_dates(lines)
-        waiting = [day for day in dates if not warehouse.production.has_applied(export_batch(day))]
+        waiting = [day for day in dates if not production.has_applied(export_batch(day))]
         if waiting and waiting != dates[-len(waiting) :]:
             raise ValueError(
                 f"the export of {waiting[0]} would overwrite later loads; roll those back first"
             )
-        for first in range(0, len(waiting), DATES_PER_PASS):
-            lease.renew()
-            _load_dates(warehouse, lines, waiting[first : first + DATES_PER_PASS], after_load)
+        for some_dates in batched(waiting, DATES_PER_PASS):
+            for draft in _prepare_loads(warehouse, lines, some_dates):
+                lease.renew()
+                production.publish(draft)
+                if after_load:
+                    after_load(draft)
     return waiting
 
 
-def _load_dates(
-    warehouse: Warehouse, lines: DataFrame, dates: Sequence[date], after_load: AfterLoad | None
-) -> None:
-    """Publish several dates while rewriting production only once.
+def _prepare_loads(
+    warehouse: Warehouse, lines: DataFrame, dates: Sequence[date]
+) -> Iterator[Version]:
+    """The drafts of several consecutive loads, for which production is rewritten only once.
 
-    Each row is written to the folder of its lifetime, from the date that adds it to the date that
-    replaces it. A date's version then lists the folders that are alive at that date.
+    The rows that no date touches are copied straight through. Every other row is written to the
+    folder of its lifetime, from the date that adds it to the date that replaces it, and a date's
+    version lists the folders that are alive then.
     """
     production = warehouse.production
     version = production.latest()
-    parsed = parsed_once(lines.where(F.col("export_date").between(dates[0], dates[-1])))
-    step_of_date = F.array_position(F.lit(list(dates)), F.col("export_date")).cast("int")
-    records = good_records(parsed).withColumn("added_by", step_of_date)
-
-    rewritten, kept = production.folders_to_rewrite(version, records)
-    rows = with_lifetimes(production.read_folders(rewritten, version.schema), records)
-    still_needed = rows.fillna({"replaced_by": len(dates) + 1}).where("replaced_by > 1")
-    written, _ = side_by_side(
-        warehouse.spark,
-        lambda: production.write_in_layout(version, still_needed, "added_by", "replaced_by"),
-        lambda: quarantine_records(warehouse, parsed),
-    )
-    for step, day in enumerate(dates, start=1):
-        alive = [folder for folder in written if step in _lifetime(folder)]
-        version = production.publish(version, kept + alive, "load", export_batch(day))
-        if after_load:
-            after_load(day, version)
+    of_these_dates = lines.where(F.col("export_date").between(dates[0], dates[-1]))
+    with materialized_briefly(parse_records(of_these_dates)) as parsed:
+        step = F.array_position(F.lit(list(dates)), F.col("export_date"))
+        records = good_records(parsed).withColumn("added_by", step).drop("line_id", "export_date")
+        affected, kept = production.affected_by(version, records)
+        changing = stacked(replaced_rows(affected, records), records).fillna({"added_by": 0})
+        lifetimes = with_replacing_batch(changing, records).fillna({"replaced_by": len(dates) + 1})
+        write = partial(production.write_in_layout, version)
+        lasting, passing, _ = side_by_side(
+            warehouse.spark,
+            partial(write, surviving_rows(affected, records)),
+            partial(write, lifetimes.where("replaced_by > 1"), "added_by", "replaced_by"),
+            partial(quarantine_by_date, warehouse, "records", rejected_records(parsed)),
+        )
+    for number, day in enumerate(dates, start=1):
+        folders = kept + lasting + [folder for folder in passing if number in _lifetime(folder)]
+        version = version.followed_by("load", export_batch(day), folders=folders, overlays=[])
+        yield version
 
 
 def _lifetime(folder: str) -> range:
     return range(int(partition_of(folder, "added_by")), int(partition_of(folder, "replaced_by")))
 
 
-def version_statistics(production: ProductionTable) -> DataFrame:
-    """Rows, distinct ids and kudos of every published version, counted from its files.
+def version_statistics(production: VersionedTable) -> DataFrame:
+    """Rows, distinct ids and kudos of every version, counted from its files.
 
-    Versions share most of their folders, so each folder is read for all its versions at once.
+    Versions share most of their rows, so rows are counted per set of versions that hold them, and
+    only those counts are handed out to the single versions.
     """
     versions = production.history()
-    rows = stacked(
-        *(
-            production.read_folders(folders, versions[-1].schema).selectExpr(
-                "id", "kudos_count", f"'{numbers}' AS numbers"
-            )
-            for numbers, folders in _folders_by_versions(versions).items()
-        )
-    )
-
-    sizes = rows.groupBy("numbers").agg(
+    rows = stacked(*_shared_rows(production, versions))
+    sizes = rows.groupBy("held_by").agg(
         F.count("*").alias("row_count"), F.sum("kudos_count").alias("total_kudos")
     )
     ids = (
         rows.where(has_id())
         .groupBy("id")
-        .agg(F.array_join(F.collect_set("numbers"), ",").alias("numbers"))
-        .groupBy("numbers")
+        .agg(F.array_join(F.collect_set("held_by"), ",").alias("held_by"))
+        .groupBy("held_by")
         .agg(F.count("*").alias("distinct_ids"))
     )
     figures = ("row_count", "distinct_ids", "total_kudos")
-    each_version = F.explode(F.array_distinct(F.split("numbers", ",")).cast("array<int>"))
+    each_version = F.explode(F.array_distinct(F.split("held_by", ",")).cast("array<int>"))
     log = small_table(
         production.spark,
         [(version.number, version.operation, version.batch) for version in versions],
@@ -126,33 +125,40 @@ def version_statistics(production: ProductionTable) -> DataFrame:
     )
 
 
-def _folders_by_versions(versions: Sequence[Version]) -> dict[str, list[str]]:
-    """Group folders by the comma-separated numbers of the versions that hold all their rows."""
-    groups, listed_in = defaultdict(list), defaultdict(list)
+def _shared_rows(table: VersionedTable, versions: Sequence[Version]) -> Iterator[DataFrame]:
+    """Each stored row once, with the comma-separated numbers of the versions it is ``held_by``."""
+    listed_in, shared = defaultdict(list), defaultdict(list)
     for version in versions:
-        # An overlay hides rows of the other folders, so such a version has to be read as a whole.
-        if split_overlays(version.folders)[0] or not version.folders:
-            groups[str(version.number)] = version.folders
+        # An overlay hides rows of other folders, so such a version has to be read as a whole.
+        if version.overlays or not version.folders:
+            yield table.rows_of(version).withColumn("held_by", F.lit(str(version.number)))
         else:
             for folder in version.folders:
                 listed_in[folder].append(str(version.number))
     for folder, numbers in listed_in.items():
-        groups[",".join(numbers)].append(folder)
-    return groups
+        shared[",".join(numbers)].append(folder)
+    for numbers, folders in shared.items():
+        yield table.scan(folders, versions[-1].schema).withColumn("held_by", F.lit(numbers))
+
 
+def catch_up_missed_weeks(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Load the exports that are not loaded yet, oldest first, and return production as stored.
+
+    Each date's good records replace the rows of equal id. Bad records go to quarantine.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    load_backlog(warehouse, warehouse.input("export_lines"))
+    return warehouse.activities()
 
-def catch_up_missed_weeks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load all waiting exports in order, and return production as stored."""
-    warehouse = Warehouse.fresh(spark).adopt_production(sf_dir)
-    load_backlog(warehouse, read_input(spark, sf_dir, "export_lines"))
-    return warehouse.production.read()
 
+def publish_and_roll_back(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Publish each waiting export as a version, undo the last one, and describe all versions.
 
-def publish_and_roll_back(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish each export as a version, undo the last one, and describe all versions."""
-    warehouse = Warehouse.fresh(spark).adopt_production(sf_dir)
+    The rollback is one more version, so the undone load stays readable by its number.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
     production = warehouse.production
-    if load_backlog(warehouse, read_input(spark, sf_dir, "export_lines")):
+    if load_backlog(warehouse, warehouse.input("export_lines")):
         production.roll_back(production.latest().number - 1)
-    described = version_statistics(production).withColumn("batch", F.to_date("batch"))
+    described = version_statistics(production).withColumn("batch", F.col("batch").try_cast("date"))
     return described.withColumnRenamed("batch", "export_date")

@@ -1,7 +1,12 @@
-"""Extraction: from landed pages to a dated export of what is new."""
+"""Extraction: from landed pages to a dated export of what is new.
+
+A run is one athlete's series of requests, one activity a page and newest first. The pages in the
+source folder form one batch.
+"""
 
 from datetime import timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,22 +15,27 @@ from pacehouse.functions.measures import has_id, is_dated
 from pacehouse.operators.joins import lookup
 from pacehouse.operators.reuse import materialized
 from pacehouse.operators.upsert import latest_per_key
+from pacehouse.parallel import side_by_side
 from pacehouse.plans.watermarks import (
     loaded_watermarks,
     log_runs,
     watermarks_before,
     with_watermark,
 )
-from pacehouse.schema import ACTIVITY_COLUMNS, RECORD
-from pacehouse.session import side_by_side
+from pacehouse.schema import ACTIVITY_COLUMNS
 from pacehouse.sources.documents import DOCUMENT, flatten_pages, only_documents
-from pacehouse.sources.inputs import read_input
-from pacehouse.sources.versioned import Batch
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.warehouse import Batch, Warehouse
 
 RUN = ["athlete_id", "run_at"]
 EXTRACTED_COLUMNS = ["request_id", *ACTIVITY_COLUMNS]
-DEFAULT_LOOKBACK = timedelta(days=7)
+DEFAULT_LOOKBACK_DAYS = 7
+
+
+class LandedBatch(NamedTuple):
+    """A batch with its flattened pages, which are stored so that no step parses them again."""
+
+    batch: Batch
+    flattened: DataFrame
 
 
 def batch_of(pages: DataFrame) -> Batch:
@@ -33,131 +43,142 @@ def batch_of(pages: DataFrame) -> Batch:
     return Batch(f"run-{pages.agg(F.to_date(F.max('run_at'))).first()[0]}")
 
 
-def flattened_once(pages: DataFrame, *fields: str) -> DataFrame:
-    """The flattened pages, stored so that later steps parse nothing again.
-
-    ``fields`` narrows the activity fields. The raw body, which is most of a page's size, is kept
-    only where a quarantine may want it.
-    """
+def flatten_batch(pages: DataFrame) -> LandedBatch:
+    """Flatten the pages. The bulky raw body stays only where it may have to be quarantined."""
     complete = has_id() & is_dated()
     flattened = flatten_pages(pages).withColumn("body", F.when(~complete, F.col("body")))
-    return materialized(flattened.select(*pages.columns, "page_kind", *(fields or RECORD.names)))
+    steps = partial(batch_of, pages), partial(materialized, flattened)
+    return LandedBatch(*side_by_side(pages.sparkSession, *steps))
 
 
 def unusable_pages(flattened: DataFrame, *required: str) -> DataFrame:
     """The pages without a document or without a ``required`` field, with reason and raw body."""
     reason = F.when(F.col("page_kind") != DOCUMENT, F.col("page_kind"))
     for name in required:
-        reason = reason.when(F.col(name).isNull(), f"no_{name}")
-    return flattened.select(
-        "request_id", *RUN, "page", "fetched_at", reason.alias("reason"), "body"
-    ).where(F.col("reason").isNotNull())
+        reason = reason.when(F.isnull(name), f"no_{name}")
+    return (
+        flattened.withColumn("reason", reason)
+        .where(F.isnotnull("reason"))
+        .select("request_id", *RUN, "page", "fetched_at", "reason", "body")
+    )
 
 
-def quarantine_pages(
-    warehouse: Warehouse, flattened: DataFrame, batch: Batch, *required: str
-) -> None:
+def quarantine_pages(warehouse: Warehouse, landed: LandedBatch, *required: str) -> None:
     """Store a batch's unusable pages, replacing those of an earlier attempt."""
-    warehouse.quarantine("pages").replace_batch(unusable_pages(flattened, *required), batch)
+    unusable = unusable_pages(landed.flattened, *required)
+    warehouse.quarantine("pages").replace_batch(unusable, landed.batch)
 
 
-def with_extracted_flag(documents: DataFrame, watermarks: DataFrame) -> DataFrame:
-    """Flag as ``extracted`` the documents below the page at which their run stops.
+def productive_runs(documents: DataFrame, watermarks: DataFrame) -> DataFrame:
+    """The runs that give rows, each with the ``last_page`` to extract.
 
-    The source lists activities newest first, so a run stops at its first page that is not newer
-    than the watermark. That page is a minimum, found without sorting the run.
+    A run stops at its lowest page that is not newer than the watermark; an undated document stops
+    nothing. That page is a minimum, so it is found map-side, without sorting the run.
     """
-    stops = (
+    stop_page = F.min(F.when(F.col("start_date") <= F.col("watermark"), F.col("page")))
+    last_page = F.coalesce(stop_page.cast("bigint") - 1, F.max("page"))
+    return materialized(
         with_watermark(documents, watermarks)
-        .where(F.col("start_date") <= F.col("watermark"))
         .groupBy(*RUN)
-        .agg(F.min("page").alias("stop_page"))
+        .agg(F.min("page").alias("first_page"), last_page.alias("last_page"))
+        .where("first_page <= last_page")
     )
-    below_stop = F.coalesce(F.col("page") < F.col("stop_page"), F.lit(True))
-    return lookup(documents, stops, RUN).withColumn("extracted", below_stop).drop("stop_page")
 
 
-def new_documents(warehouse: Warehouse, flattened: DataFrame, batch: Batch) -> DataFrame:
-    """The documents that a batch extracts, by the watermarks as they stood before it."""
-    watermarks = watermarks_before(warehouse.watermark_log, batch)
-    return with_extracted_flag(only_documents(flattened), watermarks).where("extracted")
+def with_extracted_flag(documents: DataFrame, runs: DataFrame) -> DataFrame:
+    """Flag as ``extracted`` the documents that `productive_runs` lets through."""
+    reached = F.coalesce(F.col("page") <= F.col("last_page"), F.lit(False))
+    return lookup(documents, runs, RUN).withColumn("extracted", reached)
 
 
-def export_documents(warehouse: Warehouse, documents: DataFrame, batch: Batch) -> None:
-    """Note which runs gave rows, then publish the rows under their runs' dates."""
-    warehouse.extracted_runs.replace_batch(documents.select(*RUN).distinct(), batch)
-    warehouse.exports.export(documents, F.to_date("run_at"), warehouse.exports.again(batch))
+def new_runs(warehouse: Warehouse, landed: LandedBatch) -> DataFrame:
+    """The batch's productive runs, by the watermarks as they stood before it."""
+    watermarks = watermarks_before(warehouse.watermark_log, landed.batch)
+    return productive_runs(only_documents(landed.flattened), watermarks)
 
 
-def advance_watermarks(warehouse: Warehouse, batch: Batch) -> None:
-    """Log the runs of a batch whose export is complete. It needs stored state only."""
-    log_runs(warehouse.watermark_log, warehouse.extracted_runs.read_batch(batch), batch)
+def new_documents(landed: LandedBatch, runs: DataFrame) -> DataFrame:
+    """The documents that those runs extract."""
+    return with_extracted_flag(only_documents(landed.flattened), runs).where("extracted")
 
 
-def extract(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """Export what is new, advance the watermarks and return the extracted rows.
+def export_runs(warehouse: Warehouse, landed: LandedBatch, runs: DataFrame) -> None:
+    """Note the runs and the unusable pages, then publish the documents under their runs' dates."""
+    side_by_side(
+        warehouse.spark,
+        partial(warehouse.extracted_runs.replace_batch, runs, landed.batch),
+        partial(quarantine_pages, warehouse, landed),
+    )
+    attempt = warehouse.exports.again(landed.batch)
+    warehouse.exports.export(new_documents(landed, runs), F.to_date("run_at"), attempt)
 
-    A rerun for the same date replaces that date's export and logs no run twice. When nothing is
-    new, neither an export nor a log entry is written.
-    """
-    spark = warehouse.spark
-    batch, flattened = side_by_side(spark, partial(batch_of, pages), partial(flattened_once, pages))
-    documents = new_documents(warehouse, flattened, batch)
 
-    def export_and_log() -> None:
-        if not documents.isEmpty():
-            export_documents(warehouse, documents, batch)
-            advance_watermarks(warehouse, batch)
+def advance_watermarks(warehouse: Warehouse, batch: Batch) -> None:
+    """Log the runs of a batch whose export is complete. It needs stored state only."""
+    log_runs(warehouse.watermark_log, warehouse.extracted_runs.read_partitions({batch.name}), batch)
 
-    side_by_side(spark, export_and_log, partial(quarantine_pages, warehouse, flattened, batch))
-    return documents.select(*EXTRACTED_COLUMNS)
 
+def extract_new_activities(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Extract what is new since each athlete's watermark, export it and advance the watermark.
 
-def extract_since_loaded(
-    warehouse: Warehouse, pages: DataFrame, lookback: timedelta = DEFAULT_LOOKBACK
+    Returns one row per extracted document. A rerun for the same date replaces that date's export
+    and logs no run twice. When nothing is new, neither an export nor a log entry is written.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    landed = flatten_batch(warehouse.input("api_pages"))
+    runs = new_runs(warehouse, landed)
+    if runs.isEmpty():
+        quarantine_pages(warehouse, landed)
+    else:
+        export_runs(warehouse, landed, runs)
+        advance_watermarks(warehouse, landed.batch)
+    return new_documents(landed, runs).select(*EXTRACTED_COLUMNS)
+
+
+def extract_with_lookback(
+    spark: SparkSession,
+    sf_dir: str,
+    root: str | None = None,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Export the last fetch of each activity that starts after the loaded data less a lookback.
+    """Extract from some days before each athlete's latest activity, so late uploads are not lost.
 
-    Page order plays no part and the log is not used. Activities that are fetched again do no harm,
-    since the load replaces them.
+    Exports and returns the last fetch of each id that starts after that moment. Page order plays
+    no part and the log is not used. Fetching an activity again does no harm: the load replaces it.
     """
-    spark = warehouse.spark
-    batch, flattened = side_by_side(spark, partial(batch_of, pages), partial(flattened_once, pages))
-    watermarks = loaded_watermarks(warehouse.production.read(), lookback)
-    recent = with_watermark(flattened.drop("body").where(has_id()), watermarks).where(
-        F.col("start_date") > F.col("watermark")
-    )
+    warehouse = Warehouse(spark, sf_dir, root)
+    landed = flatten_batch(warehouse.input("api_pages"))
+    watermarks = loaded_watermarks(warehouse.activities(), timedelta(days=lookback_days))
+    identified = landed.flattened.drop("body").where(has_id())
+    recent = with_watermark(identified, watermarks).where("start_date > watermark")
     documents, _ = side_by_side(
         spark,
         partial(materialized, latest_per_key(recent, ["id"], ["fetched_at", "request_id"])),
-        partial(quarantine_pages, warehouse, flattened, batch, "id", "start_date"),
+        partial(quarantine_pages, warehouse, landed, "id", "start_date"),
     )
     warehouse.exports.export(documents, F.to_date("run_at"))
     return documents.select(*EXTRACTED_COLUMNS)
 
 
-def flatten_activity_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every landed document as a typed activity row; the other pages go to quarantine."""
-    pages = read_input(spark, sf_dir, "api_pages")
-    batch, flattened = side_by_side(spark, partial(batch_of, pages), partial(flattened_once, pages))
-    quarantine_pages(Warehouse.fresh(spark), flattened, batch)
-    return only_documents(flattened).select(*EXTRACTED_COLUMNS)
-
-
-def extract_new_activities(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Extract what is new since each athlete's watermark, export it and advance the watermark."""
-    warehouse = Warehouse.fresh(spark).adopt_watermark_log(sf_dir)
-    return extract(warehouse, read_input(spark, sf_dir, "api_pages"))
-
+def flatten_activity_documents(
+    spark: SparkSession, sf_dir: str, root: str | None = None
+) -> DataFrame:
+    """Turn every landed document into a typed activity row, and quarantine the other pages."""
+    warehouse = Warehouse(spark, sf_dir, root)
+    landed = flatten_batch(warehouse.input("api_pages"))
+    quarantine_pages(warehouse, landed)
+    return only_documents(landed.flattened).select(*EXTRACTED_COLUMNS)
 
-def extract_with_lookback(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Extract from a week before each athlete's latest activity, so late uploads are not lost."""
-    warehouse = Warehouse.fresh(spark).adopt_production(sf_dir)
-    return extract_since_loaded(warehouse, read_input(spark, sf_dir, "api_pages"))
 
+def export_activities_round_trip(
+    spark: SparkSession, sf_dir: str, root: str | None = None
+) -> DataFrame:
+    """Write production back to the lake as weekly exports, and return what loads from them.
 
-def export_activities_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write production back to the lake as weekly exports, and return what loads from them."""
-    activities = read_input(spark, sf_dir, "activities")
-    following_sunday = F.next_day(F.to_date("start_date"), "Sunday")
-    return Warehouse.fresh(spark).exports.export(activities, following_sunday).read_with_names()
+    An activity goes to the export of the Sunday after its day. Every value comes back unchanged,
+    except that empty text becomes null and starts lose their fractions of a second.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    exports, batch = warehouse.exports, warehouse.exports.again(Batch("write-back"))
+    exports.export(warehouse.activities(), F.next_day(F.to_date("start_date"), "Sunday"), batch)
+    return exports.read_batch(batch)

@@ -1,40 +1,38 @@
-"""Ways to load one batch into production: replace by id, gate by athlete, merge or append."""
+"""Ways to load one batch into production: replace by id, gate by athlete, merge or append.
+
+Ids are compared exactly as text, whatever the athlete, and a null id matches nothing.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.dates import month_start
 from pacehouse.functions.measures import has_id, sum_or_zero
-from pacehouse.operators.joins import matching, not_matching, stacked
+from pacehouse.operators.joins import matching, not_matching, stacked_by_name
 from pacehouse.operators.reuse import materialized
 from pacehouse.operators.upsert import latest_per_key, replaced_rows, unknown_rows
-from pacehouse.plans.staging import parsed_once, quarantine_records, stage
+from pacehouse.parallel import side_by_side
+from pacehouse.plans.staging import quarantine_by_date
 from pacehouse.quality.verdicts import HALT, record_checks
-from pacehouse.schema import ACTIVITY, RECORD_ORDER
-from pacehouse.session import side_by_side
-from pacehouse.sources.inputs import read_input
-from pacehouse.sources.records import good_records
-from pacehouse.sources.versioned import BATCH, Batch
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.schema import RECORD_ORDER
+from pacehouse.sources.records import good_records, parse_records, rejected_records
+from pacehouse.warehouse import Batch, Warehouse
 
-STAGED_BATCH = Batch("staged")
+LOADED, HELD = "loaded", "held"
 
 
 def load_staging(warehouse: Warehouse) -> None:
     """Move the staged batch into production, then drop staging. It is safe to retry."""
-    staged = warehouse.staging.latest()
-    if staged.folders:
-        batch = Batch(staged.batch or f"staging-{staged.number}")
-        warehouse.production.load(warehouse.staging.read(staged.number), batch)
+    if warehouse.staging.latest().folders:
+        warehouse.production.load(warehouse.staged(), warehouse.staged_batch())
         warehouse.staging.drop()
 
 
-def load_passing_athletes(warehouse: Warehouse, staged: DataFrame, batch: Batch) -> DataFrame:
-    """Load the rows of the athletes who sent no id twice, and hold the others' rows back whole.
-
-    Returns each athlete's ``staged_rows``, ``duplicate_ids`` and ``status``.
-    """
-    gates = materialized(
+def duplicate_gates(staged: DataFrame) -> DataFrame:
+    """Each athlete's staged rows and repeated ids, and whether their batch is loaded or held."""
+    return (
         staged.groupBy("athlete_id", "id")
         .count()
         .groupBy("athlete_id")
@@ -42,54 +40,19 @@ def load_passing_athletes(warehouse: Warehouse, staged: DataFrame, batch: Batch)
             F.sum("count").alias("staged_rows"),
             F.count_if(F.col("count") > 1).alias("duplicate_ids"),
         )
-        .withColumn("status", F.when(F.col("duplicate_ids") == 0, "loaded").otherwise("held"))
-    )
-    checks = gates.selectExpr(
-        "'duplicate_ids' AS check_name",
-        "concat('the batch of athlete ', athlete_id) AS subject",
-        "double(duplicate_ids) AS result",
-        "'equals' AS comp_operator",
-        "0D AS threshold",
-        f"'{HALT}' AS severity",
-    )
-    held = gates.where(F.col("status") == "held")
-    held_rows = matching(staged, held, ["athlete_id"])
-    side_by_side(
-        warehouse.spark,
-        lambda: record_checks(warehouse, checks, batch),
-        lambda: warehouse.table("held_batches").replace_batch(held_rows, batch),
+        .withColumn("status", F.when(F.col("duplicate_ids") == 0, LOADED).otherwise(HELD))
     )
-    warehouse.production.load(not_matching(staged, held, ["athlete_id"]), batch)
-    return gates
 
 
-def merge_latest_records(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Load the newest good record of every id in the exports, as a single change."""
-    parsed = parsed_once(lines)
-    records = good_records(parsed)
-    without_id = records.where(~has_id()).withColumn(BATCH, F.col("export_date").cast("string"))
-    winners = latest_per_key(records.where(has_id()), ["id"], RECORD_ORDER)
-    side_by_side(
-        warehouse.spark,
-        lambda: quarantine_records(warehouse, parsed),
-        lambda: warehouse.quarantine("records_without_id").replace_partitions(without_id, BATCH),
-        lambda: warehouse.production.load(winners),
-    )
-
-
-def append_unknown(warehouse: Warehouse, staged: DataFrame, batch: Batch) -> DataFrame:
-    """Append the distinct staged rows whose id production lacks, and return them as stored."""
-    production = warehouse.production
-    base = production.latest()
-    unknown = unknown_rows(staged.where(has_id()), production.read(base.number)).distinct()
-    without_id = staged.where(~has_id())
-    added, _ = side_by_side(
-        warehouse.spark,
-        lambda: production.write_in_layout(base, unknown.to(base.schema)),
-        lambda: warehouse.quarantine("staged_without_id").replace_batch(without_id, batch),
+def _as_checks(gates: DataFrame) -> DataFrame:
+    return gates.select(
+        F.lit("duplicate_ids").alias("check_name"),
+        F.format_string("the batch of athlete %d", "athlete_id").alias("subject"),
+        F.col("duplicate_ids").cast("double").alias("result"),
+        F.lit("equals").alias("comp_operator"),
+        F.lit(0.0).alias("threshold"),
+        F.lit(HALT).alias("severity"),
     )
-    production.publish(base, base.folders + added, "append")
-    return production.read_folders(added, base.schema)
 
 
 def monthly_load_report(before: DataFrame, staged: DataFrame, after: DataFrame) -> DataFrame:
@@ -101,68 +64,110 @@ def monthly_load_report(before: DataFrame, staged: DataFrame, after: DataFrame)
         "rows_after": after,
     }
     side = F.col("side")
-    counts = (
-        stacked(*(rows.withColumn("side", F.lit(name)) for name, rows in sides.items()))
+    outcome = (
+        F.when(F.col("rows_before") == 0, "created")
+        .when(F.col("rows_after") == 0, "dropped")
+        .when(F.col("rows_deleted") + F.col("rows_inserted") == 0, "untouched")
+        .otherwise("rewritten")
+    )
+    return (
+        stacked_by_name("side", sides)
         .groupBy(month_start("start_date").alias("activity_month"))
         .agg(
             *(F.count_if(side == name).alias(name) for name in sides),
             sum_or_zero(F.when(side == "rows_after", F.col("kudos_count"))).alias("kudos_after"),
         )
+        .withColumn("outcome", outcome)
     )
-    outcome = (
-        F.when(F.col("rows_before") == 0, "created")
-        .when(F.col("rows_after") == 0, "dropped")
-        .when(F.col("rows_deleted") + F.col("rows_inserted") == 0, "untouched")
-        .otherwise("rewritten")
+
+
+def upsert_staging_to_production(
+    spark: SparkSession, sf_dir: str, root: str | None = None
+) -> DataFrame:
+    """Move the staged batch into production, and return production as stored.
+
+    Every production row whose id is staged is deleted and every staged row is inserted, repeats
+    included. Both become visible together, and only then is staging dropped.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    side_by_side(spark, warehouse.production.copy_in, warehouse.staging.copy_in)
+    load_staging(warehouse)
+    return warehouse.activities()
+
+
+def upsert_by_month_partition(
+    spark: SparkSession, sf_dir: str, root: str | None = None
+) -> DataFrame:
+    """Keep production by month, load the staged batch, and report what happened to each month.
+
+    The files of months that lose no rows stay as they are.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    production, staged, batch = warehouse.production, warehouse.staged(), warehouse.staged_batch()
+    before = production.rows_of(production.before(batch))
+    production.keep_by_month()
+    production.load(staged, batch)
+    return monthly_load_report(before, staged, production.read())
+
+
+def gated_load_with_halt(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Load the rows of the athletes who staged no id twice, and hold the others' rows back whole.
+
+    Returns each staged athlete's check, with their production rows before and after the load.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    production, staged, batch = warehouse.production, warehouse.staged(), warehouse.staged_batch()
+    gates = materialized(duplicate_gates(staged))
+    held = gates.where(F.col("status") == HELD)
+    held_rows = matching(staged, held, ["athlete_id"])
+    side_by_side(
+        spark,
+        partial(record_checks, warehouse, _as_checks(gates), Batch(f"gates-{batch.name}")),
+        partial(warehouse.table("held_batches").replace_batch, held_rows, batch),
     )
-    return counts.withColumn("outcome", outcome)
+    production.load(not_matching(staged, held, ["athlete_id"]), batch)
 
+    before = production.rows_of(production.before(batch))
+    sides = {"rows_before": before, "rows_after": production.read()}
+    counts = (F.count_if(F.col("side") == name).alias(name) for name in sides)
+    sizes = stacked_by_name("side", sides).groupBy("athlete_id").agg(*counts)
+    return gates.join(sizes, "athlete_id", "left").fillna(0)
 
-def upsert_staging_to_production(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load a stored copy of staging into a stored copy of production, and return production."""
-    warehouse = Warehouse.fresh(spark)
-    production = warehouse.production.create(ACTIVITY)
+
+def upsert_latest_version(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Merge all waiting exports in one load, and return production as stored.
+
+    Each id gets its last good record of the latest date. Records that are bad or have no id go to
+    quarantine.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    parsed = materialized(parse_records(warehouse.input("export_lines")))
+    records = good_records(parsed)
+    newest = latest_per_key(records.where(has_id()), ["id"], RECORD_ORDER)
     side_by_side(
         spark,
-        lambda: production.replace(read_input(spark, sf_dir, "activities")),
-        lambda: stage(warehouse, read_input(spark, sf_dir, "staged_activities"), STAGED_BATCH),
+        partial(warehouse.production.load, newest),
+        partial(quarantine_by_date, warehouse, "records", rejected_records(parsed)),
+        partial(quarantine_by_date, warehouse, "records_without_id", records.where(~has_id())),
     )
-    load_staging(warehouse)
-    return production.read()
-
-
-def upsert_by_month_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store production by month, load the staged batch, and report on every month."""
-    production = Warehouse.fresh(spark).production
-    activities = read_input(spark, sf_dir, "activities")
-    staged = read_input(spark, sf_dir, "staged_activities")
-    production.store_by_month(activities)
-    production.load(staged, STAGED_BATCH)
-    return monthly_load_report(activities, staged, production.read())
-
-
-def gated_load_with_halt(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load only the athletes' batches that pass the duplicate check, and report on each."""
-    warehouse = Warehouse.fresh(spark).adopt_production(sf_dir)
-    before = warehouse.production.read()
-    staged = read_input(spark, sf_dir, "staged_activities")
-    gates = load_passing_athletes(warehouse, staged, STAGED_BATCH)
-    after = warehouse.production.read()
-    for name, rows in (("rows_before", before), ("rows_after", after)):
-        sizes = rows.groupBy("athlete_id").agg(F.count("*").alias(name))
-        gates = gates.join(sizes, "athlete_id", "left").fillna({name: 0})
-    return gates
-
-
-def upsert_latest_version(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge all waiting exports in one load, newest record first, and return production."""
-    warehouse = Warehouse.fresh(spark).adopt_production(sf_dir)
-    merge_latest_records(warehouse, read_input(spark, sf_dir, "export_lines"))
-    return warehouse.production.read()
-
-
-def append_new_activities(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append the unknown staged activities to a stored copy of production, and return them."""
-    warehouse = Warehouse.fresh(spark)
-    warehouse.production.replace(read_input(spark, sf_dir, "activities"))
-    return append_unknown(warehouse, read_input(spark, sf_dir, "staged_activities"), STAGED_BATCH)
+    return warehouse.activities()
+
+
+def append_new_activities(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Append the distinct staged rows whose id production lacks, and return them as stored.
+
+    No stored row is rewritten, and a second run appends nothing. Rows without an id go to
+    quarantine.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    production, staged = warehouse.production.copy_in(), warehouse.staged()
+    base = production.latest()
+    unknown = unknown_rows(staged.where(has_id()), production.rows_of(base)).distinct()
+    quarantine = warehouse.quarantine("staged_without_id")
+    added, _ = side_by_side(
+        spark,
+        partial(production.write_in_layout, base, unknown),
+        partial(quarantine.replace_batch, staged.where(~has_id()), warehouse.staged_batch()),
+    )
+    production.publish(base.followed_by("append", folders=base.folders + added))
+    return production.scan(added, base.schema)

@@ -7,11 +7,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacehouse.parallel import side_by_side
 from pacehouse.schema import BIGINT, TEXT, struct_of
-from pacehouse.session import side_by_side, small_table
-from pacehouse.sources.inputs import read_input
+from pacehouse.session import small_table
 from pacehouse.sources.scripts import SCRIPT_ERRORS, error_summary, script_result
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -66,9 +66,11 @@ def _try_to_build(
         return None
 
 
-def run_model_scripts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build every configured model and report which ones were built."""
-    configured = read_input(spark, sf_dir, "model_scripts").collect()
-    models = [ModelScript(**row.asDict()) for row in configured]
-    tables = {"activities": read_input(spark, sf_dir, "activities")}
-    return build_models(Warehouse.fresh(spark), models, tables)
+def run_model_scripts(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Build and store every configured SQL model, and report its size and columns or its failure.
+
+    The scripts are configuration, a handful of rows, and are the only thing that is collected.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    models = [ModelScript(*row) for row in warehouse.input("model_scripts").collect()]
+    return build_models(warehouse, models, {"activities": warehouse.activities()})

@@ -1,54 +1,59 @@
 """Repair of a production table in which ids repeat."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.measures import has_id
 from pacehouse.operators.joins import lookup, stacked
 from pacehouse.operators.reuse import materialized
-from pacehouse.quality.duplicates import repeated_ids
-from pacehouse.session import side_by_side
-from pacehouse.sources.versioned import Batch
-from pacehouse.sources.warehouse import Warehouse
-
+from pacehouse.parallel import side_by_side
+from pacehouse.warehouse import Batch, Warehouse
 
-def repair_duplicates(warehouse: Warehouse) -> DataFrame:
-    """Publish production with one row per id, and return it with each id's former ``copies``.
 
-    Kudos grow with time, so the copy with most kudos stays; ties are settled column by column.
-    Only the rows of repeated ids are compared. The other copies and the rows without an id go to
-    quarantine, identical ones as one row with their number in ``removed_copies``.
-    """
-    production = warehouse.production
-    base = production.latest()
-    rows = production.read(base.number)
-    columns = rows.columns
-    identified = rows.where(has_id())
-
-    repeats = materialized(repeated_ids(identified))
-    suspects = stacked(lookup(identified, repeats, ["id"], "left_semi"), rows.where(~has_id()))
-    variants = materialized(suspects.groupBy(*columns).count())
-    whole_row = F.struct(*columns)
+def best_copies(variants: DataFrame) -> DataFrame:
+    """Each id's ``winner``: the copy with most kudos, which grow with time, then the greatest."""
+    whole_row = F.struct(*variants.drop("count").columns)
     best = F.max_by(whole_row, F.struct("kudos_count", whole_row))
-    winners = variants.where(has_id()).groupBy("id").agg(best.alias("winner"))
+    return variants.where(has_id()).groupBy("id").agg(best.alias("winner"))
+
 
-    repaired = stacked(lookup(identified, repeats, ["id"], "left_anti"), winners.select("winner.*"))
-    removed_copies = F.col("count") - whole_row.eqNullSafe(F.col("winner")).cast("bigint")
-    removed = (
+def losing_copies(variants: DataFrame, winners: DataFrame) -> DataFrame:
+    """All rows but the winners; identical ones are one row, with their ``removed_copies``."""
+    has_won = F.struct(*variants.drop("count").columns).eqNullSafe(F.col("winner"))
+    return (
         lookup(variants, winners, ["id"])
-        .select(*columns, removed_copies.alias("removed_copies"))
+        .withColumn("removed_copies", F.col("count") - has_won.cast("bigint"))
         .where("removed_copies > 0")
+        .drop("count", "winner")
     )
-    quarantine = warehouse.quarantine("duplicates")
-    folders, _ = side_by_side(
-        warehouse.spark,
-        lambda: production.write_in_layout(base, repaired),
-        lambda: quarantine.replace_batch(removed, Batch(f"version-{base.number}")),
-    )
-    published = production.publish(base, folders, "repair")
-    return lookup(production.read(published.number), repeats, ["id"]).fillna({"copies": 1})
 
 
-def repair_duplicate_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rewrite production so that the duplicate check passes again, and return it as stored."""
-    return repair_duplicates(Warehouse.fresh(spark).adopt_production(sf_dir))
+def repair_duplicate_ids(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Rewrite production with one row per id, so that the duplicate check passes again.
+
+    Returns production as stored, with each id's former number of ``copies``. The other copies and
+    the rows without an id go to quarantine. Ids are counted first, on their own, so that only the
+    rows in doubt are compared in full.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    production = warehouse.production
+    base = production.latest()
+    rows = production.rows_of(base)
+
+    ids = rows.groupBy("id").agg(F.count("*").alias("copies"))
+    doubtful = materialized(ids.where("copies > 1 OR id IS NULL"))
+    variants = lookup(rows, doubtful, ["id"], "left_semi").groupBy(*rows.columns).count()
+    variants = materialized(variants)
+    winners = best_copies(variants)
+    repaired = stacked(lookup(rows, doubtful, ["id"], "left_anti"), winners.select("winner.*"))
+
+    quarantine, batch = warehouse.quarantine("duplicates"), Batch(f"version-{base.number}")
+    folders, _ = side_by_side(
+        spark,
+        partial(production.write_in_layout, base, repaired),
+        partial(quarantine.replace_batch, losing_copies(variants, winners), batch),
+    )
+    published = production.publish(base.followed_by("repair", folders=folders, overlays=[]))
+    return lookup(production.rows_of(published), doubtful, ["id"]).fillna({"copies": 1})

@@ -1,17 +1,17 @@
 """Staging: one batch, in production's columns and types, waiting to be checked and loaded."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pacehouse.operators.reuse import cached, materialized
-from pacehouse.session import side_by_side
-from pacehouse.sources.inputs import read_input
-from pacehouse.sources.records import good_records, is_good, parse_records, rejected_records
-from pacehouse.sources.versioned import BATCH, Batch
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.operators.reuse import cached
+from pacehouse.parallel import side_by_side
+from pacehouse.sources.records import good_records, parse_records, rejected_records
+from pacehouse.warehouse import Batch, Warehouse
+from pacehouse.warehouse.table import BATCH
 
 DEFAULT_RUN_DATE = date(2023, 2, 5)
 
@@ -21,45 +21,41 @@ def export_batch(export_date: date) -> Batch:
     return Batch(export_date.isoformat())
 
 
-def parsed_once(lines: DataFrame) -> DataFrame:
-    """The parsed lines, stored so that later steps parse nothing again. Rejects keep their text."""
-    return materialized(parse_records(lines).withColumn("line", F.when(~is_good(), F.col("line"))))
+def quarantine_by_date(warehouse: Warehouse, name: str, records: DataFrame) -> DataFrame:
+    """Set records aside, in place of earlier ones of their dates, and return the quarantine."""
+    labelled = records.withColumn(BATCH, F.col("export_date").cast("string"))
+    return warehouse.quarantine(name).replace_partitions(labelled, BATCH).read()
 
 
-def quarantine_records(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
-    """Store the rejects, in place of earlier rejects of their dates, and return the quarantine."""
-    rejects = rejected_records(parsed).withColumn(BATCH, F.col("export_date").cast("string"))
-    return warehouse.quarantine("records").replace_partitions(rejects, BATCH).read()
-
-
-def stage(warehouse: Warehouse, rows: DataFrame, batch: Batch, *extra: str) -> DataFrame:
+def stage(warehouse: Warehouse, rows: DataFrame, batch: Batch, *extra: str) -> None:
     """Replace staging by ``rows``, shaped like production after any ``extra`` columns."""
     shape = StructType([*rows.select(*extra).schema, *warehouse.production.latest().schema])
-    return warehouse.staging.replace(rows.to(shape), warehouse.staging.again(batch)).read()
-
-
-def stage_export(warehouse: Warehouse, lines: DataFrame, run_date: date) -> DataFrame:
-    """Stage the good records of one date's export and quarantine the bad ones."""
-    batch = export_batch(run_date)
-    quarantine = warehouse.quarantine("records")
-    with cached(parse_records(lines.where(F.col("export_date") == run_date))) as parsed:
-        staged, _ = side_by_side(
-            warehouse.spark,
-            lambda: stage(warehouse, good_records(parsed), batch, "line_id"),
-            lambda: quarantine.replace_batch(rejected_records(parsed), batch),
-        )
-    return staged
+    warehouse.staging.replace(rows.to(shape), warehouse.staging.again(batch))
 
 
 def load_export_to_staging(
-    spark: SparkSession, sf_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, sf_dir: str, root: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Load one run date's export into staging, and return staging as stored."""
-    warehouse = Warehouse.fresh(spark).adopt_production(sf_dir)
-    return stage_export(warehouse, read_input(spark, sf_dir, "export_lines"), run_date)
+    """Load one run date's export into staging, and return staging as stored.
+
+    Bad records go to quarantine with their raw text. A rerun replaces both.
+    """
+    warehouse, batch = Warehouse(spark, sf_dir, root), export_batch(run_date)
+    lines = warehouse.input("export_lines").where(F.col("export_date") == run_date)
+    with cached(parse_records(lines)) as parsed:
+        side_by_side(
+            spark,
+            partial(stage, warehouse, good_records(parsed), batch, "line_id"),
+            partial(warehouse.quarantine("records").replace_batch, rejected_records(parsed), batch),
+        )
+    return warehouse.staging.read()
+
 
+def export_reject_report(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Quarantine every export record that cannot be loaded, and list what is wrong with each.
 
-def export_reject_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Quarantine every export record that cannot be loaded, and list what is wrong with each."""
-    parsed = parse_records(read_input(spark, sf_dir, "export_lines"))
-    return quarantine_records(Warehouse.fresh(spark), parsed).drop("line")
+    The reason is blank, quoting, field_count or bad_value; the last names the leftmost bad field.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    rejects = rejected_records(parse_records(warehouse.input("export_lines")))
+    return quarantine_by_date(warehouse, "records", rejects).drop("line")

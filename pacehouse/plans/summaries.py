@@ -1,13 +1,21 @@
-"""Stored summaries of production: full rebuilds, and refreshes from one batch's changes."""
+"""Stored summaries of production: full rebuilds, and refreshes from one batch's changes.
+
+A summary is published under the name of the last change to production that it reflects, so a job
+can tell whether it may build on the stored summary.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacehouse.functions.measures import mean_of_kudos_parts, sum_or_zero, summed_kudos_parts
-from pacehouse.operators.joins import matching, not_matching, stacked
+from pacehouse.functions.measures import (
+    KUDOS_PARTS,
+    mean_of_kudos_parts,
+    sum_or_zero,
+    summed_kudos_parts,
+)
+from pacehouse.operators.joins import lookup, stacked
 from pacehouse.operators.reuse import materialized
 from pacehouse.operators.upsert import replaced_rows, surviving_rows
-from pacehouse.plans.loading import STAGED_BATCH
 from pacehouse.quality.history import weekly_rollup
 from pacehouse.reports.running import (
     ATHLETE_MONTH,
@@ -15,108 +23,128 @@ from pacehouse.reports.running import (
     dated_runs_by_month,
     monthly_summary,
 )
-from pacehouse.sources.inputs import read_input
-from pacehouse.sources.versioned import Batch, VersionedTable
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.warehouse import Batch, Version, VersionedTable, Warehouse
 
 YEAR = "year"
 
 
 def rebuild_monthly_summary(warehouse: Warehouse) -> None:
     """Replace the monthly summary, unless it was built from production's newest version."""
-    number = warehouse.production.latest().number
-    source = Batch("production", number)
+    version = warehouse.production.latest()
+    source = Batch("production", version.number)
     if not warehouse.monthly_summary.has_applied(source):
-        summary = monthly_summary(warehouse.production.read(number))
+        summary = monthly_summary(warehouse.production.rows_of(version))
         warehouse.monthly_summary.replace(summary, source)
 
 
-def store_athlete_summary(table: VersionedTable, production: DataFrame) -> VersionedTable:
-    """Build the athletes' monthly summary in full, by year, so that refreshes can skip years."""
-    return table.replace(_with_year(athlete_months(production)), partition_by=YEAR)
-
+def month_changes(summary: DataFrame, production: DataFrame, staged: DataFrame) -> DataFrame:
+    """The rows of ``summary`` that loading ``staged`` touches, as they will be afterwards.
 
-def refresh_athlete_summary(
-    table: VersionedTable, production: DataFrame, staged: DataFrame, batch: Batch
-) -> DataFrame:
-    """Update the athlete months that loading ``staged`` into ``production`` touches.
-
-    Returns the changes. Touched months are summed again from their rows: subtracting doubles would
-    leave residue that a full rebuild does not have.
+    ``change_kind`` is insert, update or delete. Touched months are summed again from their rows:
+    subtracting doubles would leave residue that a full rebuild does not have.
     """
     old_runs, new_runs = dated_runs_by_month(production), dated_runs_by_month(staged)
     moved = stacked(replaced_rows(old_runs, staged), new_runs)
     touched = materialized(moved.select(*ATHLETE_MONTH).distinct())
-    remaining = surviving_rows(matching(old_runs, touched, ATHLETE_MONTH), staged)
+    remaining = surviving_rows(lookup(old_runs, touched, ATHLETE_MONTH, "left_semi"), staged)
     after = athlete_months(stacked(remaining, new_runs))
 
-    before = table.read(table.before(batch).number)
-    existed = before.select(*ATHLETE_MONTH, F.lit(True).alias("existed"))
-    is_emptied = F.col("run_count").isNull()
-    kind = F.when(is_emptied, "delete").when(F.col("existed"), "update").otherwise("insert")
-    changes = materialized(
+    existed = summary.select(*ATHLETE_MONTH, F.lit(True).alias("existed"))
+    kind = F.when(F.isnull("run_count"), "delete").when(F.col("existed"), "update")
+    return (
         touched.join(after, ATHLETE_MONTH, "left")
         .join(existed, ATHLETE_MONTH, "left")
-        .select(*after.columns, kind.alias("change_kind"))
+        .select(*after.columns, kind.otherwise("insert").alias("change_kind"))
+        .fillna({"run_count": 0})
     )
 
+
+def apply_month_changes(table: VersionedTable, changes: DataFrame, batch: Batch) -> None:
+    """Rewrite the years of a stored athlete summary that hold changes, once per batch."""
     years = {year for (year,) in _with_year(changes).select(YEAR).distinct().collect()}
-    untouched = not_matching(table.read_partitions(years), changes, ATHLETE_MONTH)
-    rows = stacked(untouched, changes.where(~is_emptied).drop("change_kind"))
+    untouched = lookup(table.read_partitions(years), changes, ATHLETE_MONTH, "left_anti")
+    rows = stacked(untouched, changes.where("run_count > 0").drop("change_kind"))
     table.replace_partitions(_with_year(rows), YEAR, batch, drop=years)
-    return changes.fillna({"run_count": 0})
 
 
 def _with_year(months: DataFrame) -> DataFrame:
     return months.withColumn(YEAR, F.year("activity_month").cast("string"))
 
 
-def refresh_rollup(
-    table: VersionedTable, deleted: DataFrame, inserted: DataFrame, batch: Batch
-) -> DataFrame:
-    """Update a stored weekly rollup from a load's rows alone, once per batch, and return it.
-
-    ``count_change`` is what the last load did to each week's row count.
-    """
-    parts = ("activity_count", "kudos_values", "kudos_sum")
-    taken_back = weekly_rollup(deleted).withColumns({part: -F.col(part) for part in parts})
+def refreshed_rollup(rollup: DataFrame, deleted: DataFrame, inserted: DataFrame) -> DataFrame:
+    """A weekly rollup after a load, from the load's rows alone, with each ``count_change``."""
+    taken_back = weekly_rollup(deleted).withColumns({part: -F.col(part) for part in KUDOS_PARTS})
     changes = stacked(weekly_rollup(inserted), taken_back)
-    refreshed = (
-        stacked(table.read(), changes.withColumn("change", F.col("activity_count")))
+    return (
+        stacked(rollup, changes.withColumn("change", F.col("activity_count")))
         .groupBy("week_start")
         .agg(*summed_kudos_parts(), sum_or_zero("change").alias("count_change"))
         .where("activity_count > 0")
-        .select("week_start", *parts, mean_of_kudos_parts().alias("avg_kudos"), "count_change")
+        .withColumn("avg_kudos", mean_of_kudos_parts())
+        .select("week_start", *KUDOS_PARTS, "avg_kudos", "count_change")
     )
-    return table.replace(refreshed, batch).read()
 
 
-def build_monthly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild the dashboard's monthly running summary and return it as stored."""
-    warehouse = Warehouse.fresh(spark).adopt_production(sf_dir)
+def _is_stale(table: VersionedTable, source: Version, batch: Batch) -> bool:
+    """Whether a stored summary reflects neither a version of production nor the batch after it."""
+    latest = table.latest()
+    return not (latest.has_applied(batch) or (latest.batch and latest.change == source.change))
+
+
+def _rebuild(
+    table: VersionedTable, summary: DataFrame, source: Version, partition_by: str | None = None
+) -> None:
+    name = None if table.has_applied(source.change) else source.change
+    table.replace(summary, name, partition_by)
+
+
+def build_monthly_summary(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the dashboard's monthly running summary, and return it as stored.
+
+    It holds the figures of the monthly statistics, plus the mean and deviation of kudos.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
     rebuild_monthly_summary(warehouse)
     return warehouse.monthly_summary.read()
 
 
-def athlete_monthly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild the summary behind the personal dashboards and return it as stored."""
-    table = Warehouse.fresh(spark).table("athlete_monthly_summary")
-    return store_athlete_summary(table, read_input(spark, sf_dir, "activities")).read()
+def athlete_monthly_summary(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild each athlete's unrounded running totals by month, and return them as stored."""
+    warehouse = Warehouse(spark, sf_dir, root)
+    table, source = warehouse.table("athlete_monthly_summary"), warehouse.production.latest()
+    _rebuild(table, _with_year(athlete_months(warehouse.production.rows_of(source))), source, YEAR)
+    return table.read()
 
 
-def refresh_monthly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the athletes' summary, refresh it for the staged batch and return what changed."""
-    production = read_input(spark, sf_dir, "activities")
-    staged = read_input(spark, sf_dir, "staged_activities")
-    table = Warehouse.fresh(spark).table("athlete_monthly_summary")
-    store_athlete_summary(table, production)
-    changes = refresh_athlete_summary(table, production, staged, STAGED_BATCH)
+def refresh_monthly_summary(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Update only the athlete months that the staged batch touches, and return those changes.
+
+    The stored summary then equals a full rebuild after the load; emptied months are gone.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    table, batch = warehouse.table("athlete_monthly_summary"), warehouse.staged_batch()
+    source = warehouse.production.before(batch)
+    production = warehouse.production.rows_of(source)
+    if _is_stale(table, source, batch):
+        _rebuild(table, _with_year(athlete_months(production)), source, YEAR)
+
+    summary = table.rows_of(table.before(batch))
+    changes = materialized(month_changes(summary, production, warehouse.staged()))
+    apply_month_changes(table, changes, batch)
     return changes.select(*ATHLETE_MONTH, "change_kind", "run_count", "miles", "hours", "avg_kudos")
 
 
-def refresh_weekly_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the weekly rollup, refresh it for the staged batch and return it as stored."""
-    production = read_input(spark, sf_dir, "activities")
-    staged = read_input(spark, sf_dir, "staged_activities")
-    table = Warehouse.fresh(spark).table("weekly_rollup").replace(weekly_rollup(production))
-    return refresh_rollup(table, replaced_rows(production, staged), staged, STAGED_BATCH)
+def refresh_weekly_rollup(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Update the weekly counts and kudos behind the drift checks for the staged batch, once.
+
+    Returns the rollup as stored. Its sums are integers, so deleted rows are taken back exactly.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    table, batch = warehouse.table("weekly_rollup"), warehouse.staged_batch()
+    source = warehouse.production.before(batch)
+    production, staged = warehouse.production.rows_of(source), warehouse.staged()
+    if _is_stale(table, source, batch):
+        _rebuild(table, weekly_rollup(production), source)
+
+    rollup = refreshed_rollup(table.read(), replaced_rows(production, staged), staged)
+    return table.replace(rollup, batch).read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pacehouse.functions.dates import utc_time
 from pacehouse.operators.joins import lookup, not_matching
 from pacehouse.schema import WATERMARK_LOG
-from pacehouse.sources.versioned import Batch, VersionedTable
+from pacehouse.warehouse import Batch, VersionedTable
 
 # The watermark of an athlete without log entries, and the entry that a new warehouse starts with.
 NEVER_EXTRACTED = "1900-01-01 00:00:00"
@@ -20,11 +20,15 @@ def current_watermarks(log: DataFrame) -> DataFrame:
     return log.groupBy("athlete_id").agg(F.max("last_updated").alias("watermark"))
 
 
+def watermarks_before(log: VersionedTable, batch: Batch) -> DataFrame:
+    """The watermarks that a batch is judged against, also when it runs for a second time."""
+    return current_watermarks(log.rows_of(log.before(batch)))
+
+
 def loaded_watermarks(production: DataFrame, lookback: timedelta) -> DataFrame:
     """Each athlete's latest loaded start, moved back so that late uploads are still found."""
-    watermark = F.max("start_date") - F.lit(lookback // timedelta(seconds=1)).cast(
-        "interval second"
-    )
+    seconds = F.lit(lookback // timedelta(seconds=1))
+    watermark = F.max("start_date") - seconds.cast("interval second")
     return production.groupBy("athlete_id").agg(watermark.alias("watermark"))
 
 
@@ -39,11 +43,6 @@ def with_watermark(rows: DataFrame, watermarks: DataFrame) -> DataFrame:
     return found.withColumn("watermark", or_never_extracted("watermark"))
 
 
-def watermarks_before(log: VersionedTable, batch: Batch) -> DataFrame:
-    """The watermarks that a batch is judged against, also when it runs for a second time."""
-    return current_watermarks(log.read_folders(log.before(batch).folders, WATERMARK_LOG))
-
-
 def seed_watermarks(log: VersionedTable, athletes: DataFrame) -> None:
     """Give the initial entry to each athlete who is not in the log yet."""
     newcomers = not_matching(athletes.select("athlete_id").distinct(), log.read(), ["athlete_id"])
@@ -55,7 +54,7 @@ def log_runs(log: VersionedTable, runs: DataFrame, batch: Batch) -> None:
     entries = runs.select("athlete_id", F.col("run_at").alias("last_updated"))
     if log.has_applied(batch):
         since = sorted(set(log.latest().folders) - set(log.before(batch).folders))
-        entries = not_matching(entries, log.read_folders(since, WATERMARK_LOG), entries.columns)
+        entries = not_matching(entries, log.scan(since, WATERMARK_LOG), entries.columns)
         if entries.isEmpty():
             return
     log.append(entries, log.again(batch))

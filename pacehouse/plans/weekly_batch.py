@@ -5,34 +5,30 @@ nothing. To resume after any failure, run the job again.
 """
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from contextlib import suppress
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacehouse.functions.measures import has_id, or_zero, sum_or_zero
+from pacehouse.functions.measures import has_id, sum_or_zero
 from pacehouse.plans.extraction import (
     advance_watermarks,
     batch_of,
-    export_documents,
-    flattened_once,
-    new_documents,
-    quarantine_pages,
+    export_runs,
+    flatten_batch,
+    new_runs,
 )
 from pacehouse.plans.staging import stage
 from pacehouse.plans.summaries import rebuild_monthly_summary
 from pacehouse.plans.watermarks import current_watermarks, or_never_extracted, seed_watermarks
 from pacehouse.quality.standing_checks import standing_checks
-from pacehouse.quality.verdicts import record_checks, stop_if_halted
+from pacehouse.quality.verdicts import announce, record_checks
 from pacehouse.reports.running import monthly_summary
 from pacehouse.schema import ACTIVITY, WATERMARK_LOG
-from pacehouse.sources.exports import export_name
-from pacehouse.sources.inputs import read_input
-from pacehouse.sources.production import MONTH
-from pacehouse.sources.versioned import Batch
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.warehouse import Batch, Warehouse
+from pacehouse.warehouse.production import MONTH
 
 logger = logging.getLogger(__name__)
 
@@ -53,103 +49,107 @@ class Stopped(RuntimeError):
     """The job was told to stop, and can be resumed."""
 
 
-def stop_at(last_step: Step) -> Callable[[Step], None]:
-    """An ``on_step`` that ends the job at a given point, to rehearse recovery."""
-
-    def on_step(step: Step) -> None:
-        if step is last_step:
-            raise Stopped(step.value)
-
-    return on_step
-
-
-def set_up(warehouse: Warehouse, athletes: DataFrame) -> None:
-    """Create the tables that are missing and give new athletes their initial watermark."""
-    production = warehouse.production.create(ACTIVITY, partitioned_by=MONTH)
-    warehouse.monthly_summary.create(monthly_summary(production.read()).schema)
-    seed_watermarks(warehouse.watermark_log.create(WATERMARK_LOG), athletes)
-
-
-def run_weekly_batch(
-    warehouse: Warehouse,
-    pages: DataFrame,
-    halt_on: Collection[str] = (),
-    on_step: Callable[[Step], None] | None = None,
-) -> bool:
-    """Run or resume the batch that ``pages`` form. Returns false if they hold nothing new.
+class WeeklyJob:
+    """One attempt at the weekly job.
 
     Standing checks named in ``halt_on`` raise `CheckHalted` when they fail, before production is
-    touched; the others warn. A second attempt raises `WarehouseBusy` while this one is active.
+    touched; the others warn. ``stop_at`` ends the attempt at a given point, to rehearse recovery.
     """
-    batch = batch_of(pages)
-    with warehouse.lease() as lease:
 
-        def reached(step: Step) -> None:
-            logger.info("%s: %s", batch.name, step.value)
-            lease.renew()
-            if on_step:
-                on_step(step)
-
-        if not warehouse.exports.has_applied(batch):
-            if not _export(warehouse, pages, batch):
+    def __init__(
+        self, warehouse: Warehouse, halt_on: Collection[str] = (), stop_at: Step | None = None
+    ):
+        self.warehouse = warehouse
+        self.halt_on = halt_on
+        self.stop_at = stop_at
+        self._lease = warehouse.lease()
+        self._finished = warehouse.table("finished_batches")
+
+    def run(self, pages: DataFrame) -> bool:
+        """Run or resume the batch that ``pages`` form. Returns false if they hold nothing new.
+
+        An earlier batch that was left halfway is finished first, since its watermarks may have
+        moved already. Raises `WarehouseBusy` while another attempt is active.
+        """
+        batch = batch_of(pages)
+        with self._lease:
+            for earlier in self._left_halfway():
+                if earlier != batch:
+                    self._finish(earlier)
+            if not self.warehouse.exports.has_applied(batch) and not self._export(pages):
                 return False
-            reached(Step.EXPORTED)
+            self._finish(batch)
+        return True
+
+    def _left_halfway(self) -> list[Batch]:
+        begun = map(Batch, self.warehouse.extracted_runs.latest().partitions())
+        exported = filter(self.warehouse.exports.has_applied, begun)
+        return [batch for batch in exported if not self._finished.has_applied(batch)]
+
+    def _export(self, pages: DataFrame) -> bool:
+        landed = flatten_batch(pages)
+        runs = new_runs(self.warehouse, landed)
+        if runs.isEmpty():
+            return False
+        export_runs(self.warehouse, landed, runs)
+        self._reached(landed.batch, Step.EXPORTED)
+        return True
+
+    def _finish(self, batch: Batch) -> None:
+        """Everything after the export, from stored state alone."""
+        warehouse = self.warehouse
         if not warehouse.watermark_log.has_applied(batch):
             advance_watermarks(warehouse, batch)
-            reached(Step.LOGGED)
+            self._reached(batch, Step.LOGGED)
         if not warehouse.production.has_applied(batch):
-            staged = _stage(warehouse, batch)
-            reached(Step.STAGED)
-            _validate(warehouse, staged, batch, halt_on)
-            reached(Step.VALIDATED)
-            prepared = warehouse.production.prepare_load(staged)
-            reached(Step.LOAD_WRITTEN)
-            prepared.publish(batch)
-            reached(Step.LOAD_PUBLISHED)
-        if warehouse.staging.latest().batch == batch.name:
+            self._stage(batch)
+            self._validate(batch)
+            self._load(batch)
+        if warehouse.staged_batch() == batch:
             warehouse.staging.drop()
         rebuild_monthly_summary(warehouse)
-        reached(Step.SUMMARISED)
-    return True
-
-
-def _export(warehouse: Warehouse, pages: DataFrame, batch: Batch) -> bool:
-    flattened = flattened_once(pages)
-    documents = new_documents(warehouse, flattened, batch)
-    if documents.isEmpty():
-        return False
-    quarantine_pages(warehouse, flattened, batch)
-    export_documents(warehouse, documents, batch)
-    return True
-
-
-def _stage(warehouse: Warehouse, batch: Batch) -> DataFrame:
-    if warehouse.staging.latest().batch == batch.name:
-        return warehouse.staging.read()
-    runs = warehouse.extracted_runs.read_batch(batch)
-    names = {name for (name,) in runs.select(export_name(F.to_date("run_at"))).distinct().collect()}
-    return stage(warehouse, warehouse.exports.read_partitions(names), batch)
-
-
-def _validate(
-    warehouse: Warehouse, staged: DataFrame, batch: Batch, halt_on: Collection[str]
-) -> None:
-    """Checks that only warn are recorded once. A gate has to be passed by every attempt."""
-    results = warehouse.check_results
-    if results.has_applied(batch) and not halt_on:
-        return
-    checks = standing_checks(warehouse.production.read(), staged, batch.name, halt_on)
-    verdicts = record_checks(warehouse, checks, results.again(batch))
-    for verdict in verdicts.collect():
-        logger.log(logging.INFO if verdict.passed else logging.WARNING, verdict.message)
-    if halt_on:
-        stop_if_halted(verdicts)
+        if not self._finished.has_applied(batch):
+            self._finished.publish(self._finished.latest().followed_by("finish", batch))
+        self._reached(batch, Step.SUMMARISED)
+
+    def _stage(self, batch: Batch) -> None:
+        if self.warehouse.staged_batch() != batch:
+            stage(self.warehouse, self.warehouse.exports.read_batch(batch), batch)
+            self._reached(batch, Step.STAGED)
+
+    def _validate(self, batch: Batch) -> None:
+        """Checks that only warn are recorded once. A gate has to be passed by every attempt."""
+        warehouse = self.warehouse
+        if self.halt_on or not warehouse.check_results.has_applied(batch):
+            production, staged = warehouse.activities(), warehouse.staged()
+            checks = standing_checks(production, staged, batch.name, self.halt_on)
+            announce(record_checks(warehouse, checks, warehouse.check_results.again(batch)))
+            self._reached(batch, Step.VALIDATED)
+
+    def _load(self, batch: Batch) -> None:
+        draft = self.warehouse.production.prepare_load(self.warehouse.staged(), batch)
+        self._reached(batch, Step.LOAD_WRITTEN)
+        self.warehouse.production.publish(draft)
+        self._reached(batch, Step.LOAD_PUBLISHED)
+
+    def _reached(self, batch: Batch, step: Step) -> None:
+        logger.info("%s: %s", batch.name, step.value)
+        if step is self.stop_at:
+            raise Stopped(step.value)
+        self._lease.renew()
+
+
+def set_up(warehouse: Warehouse, athletes: DataFrame) -> None:
+    """Create the tables that are missing, empty, and give new athletes their initial watermark."""
+    production = warehouse.production.create(ACTIVITY, keys=["id"], partitioned_by=MONTH)
+    warehouse.monthly_summary.create(monthly_summary(production.read()).schema)
+    seed_watermarks(warehouse.watermark_log.create(WATERMARK_LOG), athletes)
 
 
 def stored_state(warehouse: Warehouse) -> DataFrame:
     """What production and the watermark log hold for each athlete."""
     loaded = (
-        warehouse.production.read()
+        warehouse.activities()
         .groupBy("athlete_id")
         .agg(
             F.count("*").alias("production_rows"),
@@ -166,36 +166,41 @@ def stored_state(warehouse: Warehouse) -> DataFrame:
     return both.withColumn("watermark", or_never_extracted("watermark"))
 
 
-def weekly_batch_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the whole weekly job and return the rebuilt monthly summary as stored."""
-    warehouse = Warehouse.fresh(spark).adopt_production(sf_dir).adopt_watermark_log(sf_dir)
-    if run_weekly_batch(warehouse, read_input(spark, sf_dir, "api_pages")):
+def weekly_batch_run(
+    spark: SparkSession, sf_dir: str, root: str | None = None, halt_on: Collection[str] = ()
+) -> DataFrame:
+    """Run the whole weekly job, and return the rebuilt monthly summary as stored.
+
+    When nothing is new it stores nothing, and returns the summary of production as it is.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    if WeeklyJob(warehouse, halt_on).run(warehouse.input("api_pages")):
         return warehouse.monthly_summary.read()
-    return monthly_summary(warehouse.production.read())
+    return monthly_summary(warehouse.activities())
 
 
-def weekly_batch_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rehearse recovery, and return the stored state that results.
+def weekly_batch_restart(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Rehearse the recovery of the weekly job, and return each athlete's stored state afterwards.
 
     The job is stopped between export and log entry, then halfway through the load, then run to the
     end and started once more. Each attempt opens the warehouse anew, so only storage carries over.
     """
-    root = Warehouse.fresh(spark).adopt_production(sf_dir).adopt_watermark_log(sf_dir).root
-    pages = read_input(spark, sf_dir, "api_pages")
-    for on_step in (stop_at(Step.EXPORTED), stop_at(Step.LOAD_WRITTEN), None, None):
+    warehouse = Warehouse(spark, sf_dir, root)
+    for stop_at in (Step.EXPORTED, Step.LOAD_WRITTEN, None, None):
+        attempt = WeeklyJob(Warehouse(spark, sf_dir, warehouse.root), stop_at=stop_at)
         with suppress(Stopped):
-            run_weekly_batch(Warehouse(spark, root), pages, on_step=on_step)
-    return stored_state(Warehouse(spark, root))
+            attempt.run(warehouse.input("api_pages"))
+    return stored_state(warehouse)
 
 
-def first_load_from_scratch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Set up an empty warehouse, run its first weekly job and describe what each athlete got."""
-    warehouse = Warehouse.fresh(spark)
-    pages = read_input(spark, sf_dir, "api_pages")
+def first_load_from_scratch(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Set up an empty warehouse, run its first weekly job, and describe what each athlete got."""
+    warehouse = Warehouse(spark, sf_dir, root)
+    pages = warehouse.input("api_pages")
     set_up(warehouse, pages)
-    run_weekly_batch(warehouse, pages)
+    WeeklyJob(warehouse).run(pages)
     loaded = (
-        warehouse.production.read()
+        warehouse.activities()
         .groupBy("athlete_id")
         .agg(
             F.count("*").alias("loaded_rows"),
@@ -205,10 +210,4 @@ def first_load_from_scratch(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
     )
     watermarks = current_watermarks(warehouse.watermark_log.read())
-    return watermarks.join(loaded, "athlete_id", "left").select(
-        "athlete_id",
-        *(or_zero(name).alias(name) for name in ("loaded_rows", "distinct_ids")),
-        "first_start",
-        "last_start",
-        "watermark",
-    )
+    return loaded.join(watermarks, "athlete_id", "right").fillna(0)

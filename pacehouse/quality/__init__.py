@@ -1 +1 @@
-"""Checks and audits of staged batches, of production and of the extraction itself."""
+"""Checks before a load, and audits of what is stored."""

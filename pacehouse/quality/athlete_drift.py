@@ -11,10 +11,9 @@ from pacehouse.functions.dates import weeks_between
 from pacehouse.functions.measures import or_zero
 from pacehouse.functions.stats import NOISE, Z_LIMIT, denoised, within_limit, z_score
 from pacehouse.operators.joins import with_totals
-from pacehouse.operators.reuse import with_column_once
+from pacehouse.operators.reuse import with_derived_columns
 from pacehouse.quality.history import athlete_baselines, athlete_weeks, latest_week
-from pacehouse.sources.inputs import read_input
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.warehouse import Warehouse
 
 
 def batch_drift(production: DataFrame, staged: DataFrame) -> DataFrame:
@@ -125,14 +124,15 @@ def clipped_baselines(production: DataFrame, deviations: float = 3.0) -> DataFra
         return F.when(settled, state).otherwise(_described(kept, state.removals + 1))
 
     clipped = F.aggregate("bins", _described(F.col("bins"), F.lit(0)), remove_outliers)
-    return with_column_once(histograms, "clipped", clipped).selectExpr(
-        "athlete_id",
-        "clipped.weeks AS kept_weeks",
-        "all_weeks - clipped.weeks AS removed_weeks",
-        "clipped.removals AS rounds",
-        "clipped.mean AS baseline_mean",
-        "clipped.deviation AS baseline_std",
-    )
+    return with_derived_columns(
+        histograms,
+        clipped,
+        kept_weeks="it.weeks",
+        removed_weeks="all_weeks - it.weeks",
+        rounds="it.removals",
+        baseline_mean="it.mean",
+        baseline_std="it.deviation",
+    ).drop("bins", "all_weeks")
 
 
 def _described(bins: Column, removals: Column) -> Column:
@@ -159,26 +159,36 @@ def _described(bins: Column, removals: Column) -> Column:
     return F.aggregate(bins, F.expr("struct(0L AS weeks, 0D AS mean, 0D AS squares)"), add, finish)
 
 
-def athlete_drift_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Check each athlete's staged batch against their own history, and record the results."""
-    scores = batch_drift(
-        read_input(spark, sf_dir, "activities"), read_input(spark, sf_dir, "staged_activities")
-    )
-    return Warehouse.fresh(spark).table("athlete_drift_results").append(scores)
+def athlete_drift_checks(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Check the size and mean kudos of each athlete's staged batch against their own weeks.
 
+    The scores are appended to a results table and returned. A score that cannot be computed fails.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    scores = batch_drift(warehouse.activities(), warehouse.staged())
+    labelled = scores.withColumn("batch", F.lit(warehouse.staged_batch().name))
+    return warehouse.table("athlete_drift_results").append(labelled).drop("batch")
 
-def volume_drift_with_empty_weeks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Check batch sizes with idle weeks counted, which catches athletes who sent nothing."""
-    return volume_drift(
-        read_input(spark, sf_dir, "activities"), read_input(spark, sf_dir, "staged_activities")
-    )
 
+def volume_drift_with_empty_weeks(
+    spark: SparkSession, sf_dir: str, root: str | None = None
+) -> DataFrame:
+    """Check batch sizes with idle weeks counted as 0, which catches athletes who sent nothing.
 
-def drift_check_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    An athlete's history runs from their first week to the latest week of the whole table.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    return volume_drift(warehouse.activities(), warehouse.staged())
+
+
+def drift_check_backtest(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Replay both drift checks over the past, to see how often they would have raised an alert."""
-    return backtest(read_input(spark, sf_dir, "activities"))
+    return backtest(Warehouse(spark, sf_dir, root).activities())
 
 
-def clipped_drift_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A baseline for the volume check that freak weeks do not distort."""
-    return clipped_baselines(read_input(spark, sf_dir, "activities"))
+def clipped_drift_baseline(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Give the volume check a baseline that freak weeks do not distort.
+
+    Weeks more than three deviations from the mean are removed, until none is left.
+    """
+    return clipped_baselines(Warehouse(spark, sf_dir, root).activities())

@@ -7,8 +7,8 @@ from pacehouse.functions.measures import has_id, sum_or_zero
 from pacehouse.operators.joins import stacked
 from pacehouse.operators.upsert import latest_per_key, replaced_rows
 from pacehouse.schema import DOUBLE, FEED_ORDER, RECORD_ORDER
-from pacehouse.sources.inputs import read_input
 from pacehouse.sources.records import good_records, parse_records
+from pacehouse.warehouse import Warehouse
 
 
 def preview_load(production: DataFrame, staged: DataFrame) -> DataFrame:
@@ -75,21 +75,25 @@ def reconcile(feed: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def upsert_change_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Preview the load of the staged batch, without changing production."""
-    return preview_load(
-        read_input(spark, sf_dir, "activities"), read_input(spark, sf_dir, "staged_activities")
-    )
+def upsert_change_report(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Preview the staged batch's load: each id is new, unchanged, or changed in some columns."""
+    warehouse = Warehouse(spark, sf_dir, root)
+    return preview_load(warehouse.activities(), warehouse.staged())
 
 
-def rows_deleted_by_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The production rows that loading the staged batch would delete, to inspect or keep."""
-    return replaced_rows(
-        read_input(spark, sf_dir, "activities"), read_input(spark, sf_dir, "staged_activities")
-    )
+def rows_deleted_by_load(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """List the production rows that loading the staged batch would delete, to inspect or keep."""
+    warehouse = Warehouse(spark, sf_dir, root)
+    return replaced_rows(warehouse.activities(), warehouse.staged())
 
 
-def reconcile_feed_with_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compare the streaming route with the weekly exports before one replaces the other."""
-    records = good_records(parse_records(read_input(spark, sf_dir, "export_lines")))
-    return reconcile(read_input(spark, sf_dir, "activity_feed"), records)
+def reconcile_feed_with_exports(
+    spark: SparkSession, sf_dir: str, root: str | None = None
+) -> DataFrame:
+    """Compare the streaming route with the weekly exports before one replaces the other.
+
+    For each athlete it counts the ids on either route and on both, and how those on both differ.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    records = good_records(parse_records(warehouse.input("export_lines")))
+    return reconcile(warehouse.input("activity_feed"), records)

@@ -1,14 +1,19 @@
 """Activities that are stored more than once, under the same id or under different ones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.dates import MICROS_PER_SECOND, epoch_micros, seconds_between
 from pacehouse.functions.measures import has_id, is_dated
-from pacehouse.operators.joins import lookup, stacked
-from pacehouse.operators.ordered import with_preceding
+from pacehouse.operators.joins import lookup, stacked_by_name
+from pacehouse.operators.ordered import with_blocks, with_preceding
 from pacehouse.operators.reuse import materialized
-from pacehouse.sources.inputs import read_input
+from pacehouse.parallel import side_by_side
+from pacehouse.warehouse import Warehouse
+
+_START = ["athlete_id", "start_date"]
 
 
 def repeated_ids(activities: DataFrame) -> DataFrame:
@@ -21,7 +26,7 @@ def duplicate_report(activities: DataFrame) -> DataFrame:
 
     Ids are counted first, on their own, so that only repeated rows are compared in full.
     """
-    copies = lookup(activities, repeated_ids(activities), ["id"], "left_semi")
+    copies = lookup(activities, materialized(repeated_ids(activities)), ["id"], "left_semi")
     return (
         copies.groupBy(*activities.columns)
         .count()
@@ -33,58 +38,74 @@ def duplicate_report(activities: DataFrame) -> DataFrame:
 def overlap_groups(activities: DataFrame) -> DataFrame:
     """Chains of one athlete's recordings that overlap in time and hold several ids.
 
-    A start opens a new chain unless some earlier recording still runs. Both sweeps work on one row
-    per athlete and start, a day at a time, so no account's history is sorted in one task.
+    No two recordings are compared with each other. One sweep over all starts finds the few that
+    take part in an overlap, and only those are chained and joined back to their recordings.
     """
-    recordings = activities.where(has_id() & is_dated() & (F.col("elapsed_time") > 0)).select(
-        "athlete_id", "start_date", "elapsed_time", "id"
-    )
-    start, start_micros = F.col("start_date"), F.col("start_micros")
-    sweep = {"keys": ["athlete_id"], "order": ["start_date"], "block": F.to_date(start)}
+    recordings = activities.where(has_id() & is_dated() & (F.col("elapsed_time") > 0))
+    start, opens = F.col("start_date"), F.when(~F.col("continues"), F.col("start_date"))
+    chained = with_preceding(
+        _overlapping_starts(recordings).withColumn("block", F.to_date(start)),
+        ["athlete_id"],
+        ["start_date"],
+        last_opened=(F.max, opens),
+    ).select(*_START, F.coalesce(opens, "last_opened").alias("group_start"))
 
-    starts = (
-        recordings.groupBy("athlete_id", "start_date")
-        .agg((F.max("elapsed_time") * MICROS_PER_SECOND).alias("longest_micros"))
-        .withColumn("start_micros", epoch_micros(start))
-    )
-    ends = with_preceding(
-        starts, **sweep, busy_until=(F.max, start_micros + F.col("longest_micros"))
-    )
-    continues = F.coalesce(F.col("busy_until") > start_micros, F.lit(False))
-    opened = materialized(
-        ends.select("athlete_id", "start_date", F.when(~continues, start).alias("opens"))
-    )
-    chained = with_preceding(opened, **sweep, last_opened=(F.max, F.col("opens"))).select(
-        "athlete_id", "start_date", F.coalesce("opens", "last_opened").alias("group_start")
-    )
-    followers = chained.where(F.col("group_start") < start)
-
-    members = lookup(recordings, followers, ["athlete_id", "start_date"]).withColumn(
-        "group_start", F.coalesce("group_start", start)
-    )
     reach = seconds_between(F.col("group_start"), start).cast("double") + F.col("elapsed_time")
     return (
-        members.groupBy("athlete_id", "group_start")
+        lookup(recordings, chained, _START, "inner")
+        .groupBy("athlete_id", "group_start", "id")
+        .agg(F.max(reach).alias("reach"))
+        .groupBy("athlete_id", "group_start")
         .agg(
-            F.max(reach).alias("span_seconds"),
-            F.count_distinct("id").alias("id_count"),
+            F.max("reach").alias("span_seconds"),
+            F.count("*").alias("id_count"),
             F.min("id").alias("first_id"),
         )
         .where("id_count > 1")
     )
 
 
-def duplicate_activity_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ids behind a failed duplicate check, in production and in staging."""
-    reports = (
-        duplicate_report(read_input(spark, sf_dir, name)).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name in ("activities", "staged_activities")
+def _overlapping_starts(recordings: DataFrame) -> DataFrame:
+    """The starts that are not alone in their chain, and whether each ``continues`` that chain.
+
+    A start continues a chain if an earlier recording still runs. The start before it then belongs
+    to the same chain.
+    """
+    start, start_micros = F.col("start_date"), epoch_micros(F.col("start_date"))
+    starts = (
+        with_blocks(recordings, ["athlete_id"], F.to_date(start))
+        .groupBy(*_START, "block")
+        .agg(F.max("elapsed_time").alias("longest"), F.count("*").alias("recordings"))
     )
-    return stacked(*reports)
+    swept = with_preceding(
+        starts,
+        ["athlete_id"],
+        ["start_date"],
+        busy_until=(F.max, start_micros + F.col("longest") * MICROS_PER_SECOND),
+        previous=(F.max, start),
+    ).withColumn("continues", F.coalesce(F.col("busy_until") > start_micros, F.lit(False)))
+    own_and_previous = "stack(2, start_date, continues, if(continues, previous, start_date), false)"
+    return materialized(
+        swept.where("continues OR recordings > 1")
+        .selectExpr("athlete_id", f"{own_and_previous} AS (start_date, continues)")
+        .groupBy(*_START)
+        .agg(F.max("continues").alias("continues"))
+    )
+
 
+def duplicate_activity_ids(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """List the ids behind a failed duplicate check, in production and in staging.
 
-def overlapping_recordings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Workouts recorded twice under different ids, which the duplicate check cannot see."""
-    return overlap_groups(read_input(spark, sf_dir, "activities"))
+    An id with one distinct row has plain copies; with more, its rows are in conflict.
+    """
+    tables = Warehouse(spark, sf_dir, root).activity_tables()
+    reports = side_by_side(spark, *(partial(duplicate_report, rows) for rows in tables.values()))
+    return stacked_by_name("table_name", dict(zip(tables, reports, strict=True)))
+
+
+def overlapping_recordings(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Find workouts recorded twice under different ids, which the duplicate check cannot see.
+
+    A recording lasts for its elapsed time, and recordings that merely touch do not overlap.
+    """
+    return overlap_groups(Warehouse(spark, sf_dir, root).activities())

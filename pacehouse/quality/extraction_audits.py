@@ -4,51 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.dates import seconds_between
-from pacehouse.functions.measures import has_id, or_zero, sum_or_zero
-from pacehouse.operators.joins import lookup, stacked, with_totals
-from pacehouse.operators.ordered import with_preceding
+from pacehouse.functions.measures import has_id, sum_or_zero
+from pacehouse.operators.joins import stacked, with_totals
+from pacehouse.operators.ordered import with_blocks, with_preceding
 from pacehouse.operators.reuse import materialized
 from pacehouse.operators.upsert import unknown_rows
-from pacehouse.plans.extraction import RUN, flattened_once, with_extracted_flag
+from pacehouse.plans.extraction import RUN, productive_runs, with_extracted_flag
 from pacehouse.plans.watermarks import current_watermarks, or_never_extracted, with_watermark
 from pacehouse.sources.documents import (
     DOCUMENT,
     DOCUMENT_KEYS,
     EMPTY,
     FAILED,
+    document_shapes,
     flatten_pages,
     only_documents,
-    value_kind_sql,
-    with_documents,
 )
-from pacehouse.sources.inputs import read_input
 from pacehouse.sources.records import good_records, parse_records
+from pacehouse.warehouse import Warehouse
 
-PAGES_PER_BLOCK = 1 << 15
+PAGES_PER_BLOCK = 4096
 
 
 def key_inventory(pages: DataFrame) -> DataFrame:
     """How many documents hold each top-level key with each kind of value.
 
-    Documents are counted in the same pass, by their first key, so every body is parsed once.
+    Most documents look alike, so they are counted by shape before any is taken apart into keys.
     """
-    keys = pages.sparkSession.tvf.variant_explode_outer(F.col("document").outer())
-    counts = materialized(
-        only_documents(with_documents(pages))
-        .select("document")
-        .lateralJoin(keys)
-        .selectExpr("pos", "key AS key_name", f"{value_kind_sql('value')} AS value_kind")
+    shapes = materialized(document_shapes(pages).groupBy("keys", "kinds").count())
+    # Of a repeated key only the last value counts.
+    entries = F.expr("""
+        if(size(array_distinct(keys)) = size(keys), arrays_zip(keys, kinds), filter(
+            arrays_zip(keys, kinds),
+            (entry, at) -> NOT array_contains(slice(keys, at + 2, size(keys)), entry.keys)))""")
+    counts = (
+        shapes.select("count", F.inline(entries).alias("key_name", "value_kind"))
         .groupBy("key_name", "value_kind")
-        .agg(
-            F.count("*").alias("document_count"),
-            F.count_if(or_zero("pos") == 0).alias("as_first_key"),
-        )
+        .agg(F.sum("count").alias("document_count"))
     )
-    documents = counts.agg(F.sum("as_first_key").alias("documents"))
-    return with_totals(counts.where(F.col("key_name").isNotNull()), documents).select(
-        "key_name",
-        "value_kind",
-        "document_count",
+    return with_totals(counts, shapes.agg(F.sum("count").alias("documents"))).select(
+        *counts.columns,
         (F.col("document_count") / F.col("documents")).alias("document_share"),
         F.col("key_name").isin(DOCUMENT_KEYS).alias("extracted"),
     )
@@ -56,46 +51,44 @@ def key_inventory(pages: DataFrame) -> DataFrame:
 
 def audit_runs(pages: DataFrame) -> DataFrame:
     """Each run's requests by outcome, its undelivered pages and its breaks in date order."""
-    kind, requests = F.col("page_kind"), F.col("count")
-    answers = materialized(
-        flatten_pages(pages).groupBy(*RUN, "page", "page_kind", "start_date").count()
-    )
-    numbered_pages = answers.groupBy(*RUN, "page").agg(F.min("start_date").alias("oldest"))
-    oldest_before = with_preceding(
-        numbered_pages,
-        keys=RUN,
-        order=["page"],
-        block=F.floor(F.col("page") / PAGES_PER_BLOCK),
-        oldest_before=(F.min, F.col("oldest")),
+    kind, page, requests = F.col("page_kind"), F.col("page"), F.col("count")
+    answers = flatten_pages(pages, ["start_date"]).groupBy(*RUN, "page", "page_kind", "start_date")
+    delivered = F.when((kind != FAILED) & (page >= 1), page)
+    # Answers to the same page are taken newest first, so that none of them counts against another.
+    newest_first = F.col("run_at") - F.col("start_date")
+    swept = with_preceding(
+        materialized(answers.count()).withColumns(
+            {"block": F.floor(page / PAGES_PER_BLOCK), "age": newest_first}
+        ),
+        RUN,
+        ["page", "age", "page_kind"],
+        oldest_before=(F.min, F.col("start_date")),
+        delivered_before=(F.max, delivered),
     )
+    pages_delivered = F.count(F.nullif(delivered, F.col("delivered_before")))
     out_of_order = F.col("start_date") > F.col("oldest_before")
-    delivered_page = F.when((kind != FAILED) & (F.col("page") >= 1), F.col("page"))
-    expected_pages = F.greatest(F.max("page"), F.lit(0))
-    return (
-        lookup(answers, oldest_before, [*RUN, "page"])
-        .groupBy(*RUN)
-        .agg(
-            F.sum(requests).alias("request_count"),
-            *(
-                sum_or_zero(F.when(kind == name, requests)).alias(f"{name}_count")
-                for name in (DOCUMENT, EMPTY, FAILED)
-            ),
-            F.max("page").alias("last_page"),
-            (expected_pages - F.count_distinct(delivered_page)).alias("missing_pages"),
-            sum_or_zero(F.when(out_of_order, requests)).alias("out_of_order"),
-        )
+    return swept.groupBy(*RUN).agg(
+        F.sum(requests).alias("request_count"),
+        *(
+            sum_or_zero(F.when(kind == name, requests)).alias(f"{name}_count")
+            for name in (DOCUMENT, EMPTY, FAILED)
+        ),
+        F.max(page).alias("last_page"),
+        (F.greatest(F.max(page), F.lit(0)) - pages_delivered).alias("missing_pages"),
+        sum_or_zero(F.when(out_of_order, requests)).alias("out_of_order"),
     )
 
 
 def audit_watermark_log(log: DataFrame, production: DataFrame) -> DataFrame:
     """Each athlete's entries, their longest gap, and the stored rows beyond the watermark."""
     entry = F.col("last_updated")
+    distinct_entries = (
+        with_blocks(log, ["athlete_id"], F.to_date(entry))
+        .groupBy("athlete_id", "block", "last_updated")
+        .count()
+    )
     entries = with_preceding(
-        log.groupBy("athlete_id", "last_updated").count(),
-        keys=["athlete_id"],
-        order=["last_updated"],
-        block=F.to_date(entry),
-        previous=(F.max, entry),
+        distinct_entries, ["athlete_id"], ["last_updated"], previous=(F.max, entry)
     )
     stored = with_watermark(production, current_watermarks(log)).select(
         "athlete_id", (F.col("start_date") > F.col("watermark")).alias("beyond")
@@ -117,14 +110,15 @@ def audit_watermark_log(log: DataFrame, production: DataFrame) -> DataFrame:
 def skipped_and_unknown(pages: DataFrame, log: DataFrame, *received: DataFrame) -> DataFrame:
     """Activities that the watermark cut skips and that are in none of the ``received`` tables."""
     watermarks = current_watermarks(log)
-    documents = only_documents(flattened_once(pages, "id", "start_date")).drop("body")
-    identified = with_extracted_flag(documents, watermarks).where(has_id())
+    flattened = flatten_pages(pages, ["id", "start_date"])
+    documents = materialized(only_documents(flattened).select(*RUN, "page", "id", "start_date"))
+    flagged = with_extracted_flag(documents, productive_runs(documents, watermarks))
     skipped = materialized(
-        identified.where(~F.col("extracted"))
+        flagged.where(has_id() & ~F.col("extracted"))
         .groupBy("athlete_id", "id")
         .agg(F.max("start_date").alias("start_date"))
     )
-    known = stacked(*(rows.select("id") for rows in (identified.where("extracted"), *received)))
+    known = stacked(*(rows.select("id") for rows in (flagged.where("extracted"), *received)))
     behind = F.col("start_date") <= F.col("watermark")
     return with_watermark(unknown_rows(skipped, known), watermarks).select(
         *skipped.columns,
@@ -132,29 +126,41 @@ def skipped_and_unknown(pages: DataFrame, log: DataFrame, *received: DataFrame)
     )
 
 
-def document_key_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The keys and value kinds that the source really sends, to notice new or retyped fields."""
-    return key_inventory(read_input(spark, sf_dir, "api_pages"))
+def document_key_inventory(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """List the keys and value kinds that the source really sends, to notice new or retyped fields.
+
+    ``extracted`` says whether flattening reads the key.
+    """
+    return key_inventory(Warehouse(spark, sf_dir, root).input("api_pages"))
+
 
+def extraction_run_audit(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Audit each run for failed requests, pages never delivered and breaks in the date order.
 
-def extraction_run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Audit each run for failed requests, missing pages and breaks in the newest-first order."""
-    return audit_runs(read_input(spark, sf_dir, "api_pages"))
+    A document is out of order if it starts later than one on a lower page.
+    """
+    return audit_runs(Warehouse(spark, sf_dir, root).input("api_pages"))
 
 
-def watermark_log_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Audit the watermark log against production for gaps and lost entries."""
-    return audit_watermark_log(
-        read_input(spark, sf_dir, "last_extracted"), read_input(spark, sf_dir, "activities")
-    )
+def watermark_log_audit(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Read each athlete's watermark, and audit the log against production.
+
+    Long gaps show runs that did not happen. Rows after the watermark show entries that were lost.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    return audit_watermark_log(warehouse.watermark_log.read(), warehouse.activities())
 
 
-def missed_activities(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Activities that the source lists but that the warehouse has never received."""
+def missed_activities(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Find activities that the source lists but that the warehouse has never received.
+
+    They were uploaded late (behind_watermark), or listed after an older one (beyond_stop).
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
     return skipped_and_unknown(
-        read_input(spark, sf_dir, "api_pages"),
-        read_input(spark, sf_dir, "last_extracted"),
-        read_input(spark, sf_dir, "activities"),
-        read_input(spark, sf_dir, "staged_activities"),
-        good_records(parse_records(read_input(spark, sf_dir, "export_lines"))),
+        warehouse.input("api_pages"),
+        warehouse.watermark_log.read(),
+        warehouse.activities(),
+        warehouse.staged(),
+        good_records(parse_records(warehouse.input("export_lines"))),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pacehouse.functions.dates import week_start
 from pacehouse.functions.measures import is_dated, kudos_parts, mean_of_kudos_parts
-from pacehouse.sources.inputs import read_input
+from pacehouse.warehouse import Warehouse
 
 
 def weekly_rollup(activities: DataFrame, *by: str) -> DataFrame:
@@ -43,7 +43,7 @@ def latest_week(activities: DataFrame) -> DataFrame:
     return activities.agg(week_start(F.max("start_date")).alias("latest_week"))
 
 
-def weekly_activity_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The weekly counts and kudos means behind the drift checks, to see why one of them failed."""
-    weeks = weekly_rollup(read_input(spark, sf_dir, "activities"))
+def weekly_activity_history(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """List the weekly counts and kudos means behind the drift checks, to see why one failed."""
+    weeks = weekly_rollup(Warehouse(spark, sf_dir, root).activities())
     return weeks.select("week_start", "activity_count", "avg_kudos")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pacehouse.functions.dates import week_start
 from pacehouse.functions.measures import is_dated, is_run, or_zero
 from pacehouse.functions.stats import within_limit, z_score
-from pacehouse.operators.joins import stacked
+from pacehouse.operators.joins import stacked, stacked_by_name
 from pacehouse.operators.ordered import with_preceding
-from pacehouse.schema import MEASURE_COLUMNS
-from pacehouse.sources.inputs import read_input
+from pacehouse.schema import MEASURE_COLUMNS, TEXT, struct_of
+from pacehouse.session import small_table
+from pacehouse.warehouse import Warehouse
 
 DISTRIBUTION_METRICS = ("distance", "moving_time", "average_speed", "kudos_count")
 # The 90% point of the Kolmogorov distribution.
@@ -64,12 +65,7 @@ def distribution_gaps(
     Equal values are counted map-side, and the counts are cumulated block by block along the value
     axis, so no task sorts a whole metric.
     """
-    both = stacked(
-        *(
-            rows.select(F.lit(is_batch).alias("is_batch"), *metrics)
-            for rows, is_batch in ((staged, True), (production, False))
-        )
-    )
+    both = stacked_by_name("is_batch", {True: staged, False: production})
     values = both.unpivot("is_batch", list(metrics), "metric", "value")
     value = F.col("value")
     in_batch = F.count(F.when(F.col("is_batch"), value))
@@ -80,12 +76,12 @@ def distribution_gaps(
         values.where(value.isNotNull())
         .groupBy("metric", "value")
         .agg(in_batch.alias("batch_here"), in_history.alias("history_here"))
+        .withColumn("block", F.floor(F.signum(value) * F.log1p(F.abs(value)) * BLOCKS_PER_LOG_UNIT))
     )
     cumulated = with_preceding(
         steps,
-        keys=["metric"],
-        order=["value"],
-        block=F.floor(F.signum(value) * F.log1p(F.abs(value)) * BLOCKS_PER_LOG_UNIT),
+        ["metric"],
+        ["value"],
         batch_below=(F.sum, F.col("batch_here")),
         history_below=(F.sum, F.col("history_here")),
     )
@@ -96,9 +92,7 @@ def distribution_gaps(
         "metric", "n", "m", F.abs(batch_share - history_share).alias("gap")
     )
 
-    every_metric = staged.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(metrics))).alias("metric")
-    )
+    every_metric = small_table(staged.sparkSession, zip(metrics), struct_of(metric=TEXT))
     spread = sum(F.try_divide(F.lit(1.0), size) for size in ("batch_values", "history_values"))
     return (
         stacked(gaps, every_metric)
@@ -113,16 +107,17 @@ def distribution_gaps(
     )
 
 
-def all_metrics_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The weekly drift check for every measured column, sport by sport."""
-    return mean_drift(
-        read_input(spark, sf_dir, "activities"), read_input(spark, sf_dir, "staged_activities")
-    )
+def all_metrics_drift(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Extend the weekly drift check from kudos to every measured column, sport by sport."""
+    warehouse = Warehouse(spark, sf_dir, root)
+    return mean_drift(warehouse.activities(), warehouse.staged())
 
 
-def distribution_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Test whether the staged runs are distributed like production's, beyond their means."""
-    return distribution_gaps(
-        read_input(spark, sf_dir, "activities").where(is_run()),
-        read_input(spark, sf_dir, "staged_activities").where(is_run()),
-    )
+def distribution_drift(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Test whether the staged runs are distributed like production's, beyond their means.
+
+    A metric passes if the largest gap between the two cumulative shares is within the 90% level.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    production, staged = warehouse.activities(), warehouse.staged()
+    return distribution_gaps(production.where(is_run()), staged.where(is_run()))

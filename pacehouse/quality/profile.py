@@ -1,66 +1,85 @@
 """Column profiles: nulls, distinct values, ranges and text lengths."""
 
+from collections.abc import Mapping
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import IntegralType
 
-from pacehouse.functions.dates import MICROS_PER_SECOND, epoch_micros
+from pacehouse.functions.dates import epoch_seconds
 from pacehouse.functions.measures import sum_or_zero
-from pacehouse.operators.joins import stacked
-from pacehouse.schema import BIGINT, TEXT, UTC_TIME
-from pacehouse.sources.inputs import read_input
+from pacehouse.operators.joins import stacked, stacked_by_name
+from pacehouse.schema import BIGINT, DOUBLE, TEXT, UTC_TIME, struct_of
+from pacehouse.session import small_table
+from pacehouse.warehouse import Warehouse
+
+_COLUMN = struct_of(table_name=TEXT, column_name=TEXT)
 
 
-def profile(table: DataFrame) -> DataFrame:
-    """One row per column of a table of text, numbers and timestamps, from a single scan.
+def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of some tables of the same text, number and timestamp columns.
 
     Cells are counted per distinct value first. That spreads every column over all tasks, and the
     other figures are then worked out from the distinct values alone.
     """
-    times = [field.name for field in table.schema if field.dataType == UTC_TIME]
-    cells = ", ".join(_cell_sql(position, field) for position, field in enumerate(table.schema))
-    values = (
-        table.withColumns({name: epoch_micros(F.col(name)) for name in times})
-        .selectExpr(f"stack({len(table.columns)}, {cells}) AS (position, text, whole, number)")
-        .groupBy("position", "text", "whole", "number")
-        .count()
-    )
-    every_column = table.sparkSession.range(len(table.columns), numPartitions=1).select(
-        F.col("id").cast("int").alias("position")
+    rows = stacked_by_name("table", dict(enumerate(tables.values())))
+    names = rows.columns[1:]
+    value, count = F.col("value"), F.col("count")
+    measures = {
+        TEXT: F.length(value).alias("length"),
+        BIGINT: value.cast("double").alias("number"),
+        DOUBLE: value.alias("number"),
+        UTC_TIME: epoch_seconds(value).cast("double").alias("number"),
+    }
+    counted = (
+        values.select(
+            F.get(F.lit(list(tables)), F.col("table")).alias("table_name"),
+            F.get(F.lit(names), F.col("position")).alias("column_name"),
+            count,
+            F.isnull(value).alias("is_null"),
+            measures[values.schema["value"].dataType],
+        )
+        for values in _value_counts(rows)
     )
-
-    name = F.get(F.lit(table.columns), F.col("position"))
-    is_null = F.col("text").isNull() & F.col("whole").isNull() & F.col("number").isNull()
-    unit = F.when(name.isin(times), MICROS_PER_SECOND).otherwise(1)
-    number = F.coalesce(F.col("number"), F.col("whole") / unit)
+    every_column = small_table(rows.sparkSession, product(tables, names), _COLUMN)
+    unmeasured = every_column.selectExpr("*", "int(NULL) AS length", "double(NULL) AS number")
     return (
-        stacked(values, every_column)
-        .groupBy(name.alias("column_name"))
+        stacked(unmeasured, *counted)
+        .groupBy(*_COLUMN.names)
         .agg(
-            sum_or_zero("count").alias("row_count"),
-            sum_or_zero(F.when(is_null, F.col("count"))).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.min(number).alias("min_number"),
-            F.max(number).alias("max_number"),
-            F.max(F.length("text")).alias("max_length"),
+            sum_or_zero(count).alias("row_count"),
+            sum_or_zero(F.when(F.col("is_null"), count)).alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
+            F.min("number").alias("min_number"),
+            F.max("number").alias("max_number"),
+            F.max("length").alias("max_length"),
         )
     )
 
 
-def _cell_sql(position: int, field: StructField) -> str:
-    """A cell in the slot that holds it without loss; a double cannot hold every bigint."""
-    value = f"`{field.name}`"
-    if field.dataType == TEXT:
-        return f"{position}, {value}, bigint(NULL), double(NULL)"
-    if field.dataType in (BIGINT, UTC_TIME):
-        return f"{position}, string(NULL), {value}, double(NULL)"
-    return f"{position}, string(NULL), bigint(NULL), double({value})"
+def _value_counts(rows: DataFrame) -> list[DataFrame]:
+    """How often each value occurs in each column; one table for each type that holds them exactly.
 
+    Each of the tables reads only its own columns, so together they make one pass over the data.
+    """
+    cells = {}
+    for position, field in enumerate(rows.schema[1:]):
+        kind = BIGINT if isinstance(field.dataType, IntegralType) else field.dataType
+        kind = kind if kind in (TEXT, BIGINT, UTC_TIME) else DOUBLE
+        cell = f"{position}, cast(`{field.name}` AS {kind.simpleString()})"
+        cells.setdefault(kind, []).append(cell)
+    return [
+        rows.selectExpr("table", f"stack({len(alike)}, {', '.join(alike)}) AS (position, value)")
+        .groupBy("table", "position", "value")
+        .count()
+        for alike in cells.values()
+    ]
 
-def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Profile every column of production and staging side by side."""
-    profiles = (
-        profile(read_input(spark, sf_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in ("activities", "staged_activities")
-    )
-    return stacked(*profiles)
+
+def column_profile(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Profile every column of production and staging side by side.
+
+    Distinct counts are exact, and the range of a timestamp is given in seconds since 1970.
+    """
+    return profile(Warehouse(spark, sf_dir, root).activity_tables())

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pacehouse.operators.joins import stacked, with_totals
 from pacehouse.schema import TEXT, struct_of
 from pacehouse.session import small_table
-from pacehouse.sources.inputs import read_input
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.warehouse import Warehouse
 
 # Each rule's name, and the SQL condition under which a row offends it. Null is no offence.
 VALUE_RULES = {
@@ -56,6 +55,10 @@ def check_rules(
     )
 
 
-def value_rule_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Check every production row against the sanity rules and set the offenders aside."""
-    return check_rules(Warehouse.fresh(spark), read_input(spark, sf_dir, "activities"))
+def value_rule_checks(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Check every production row against the sanity rules, and set the offenders aside.
+
+    Returns each rule's offending rows and athletes. Production itself is not changed.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    return check_rules(warehouse, warehouse.activities())

@@ -8,12 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
-from pacehouse.quality.verdicts import WARN, record_checks, stop_if_halted
+from pacehouse.parallel import side_by_side
+from pacehouse.quality.verdicts import WARN, announce, record_checks
 from pacehouse.schema import DOUBLE, TEXT, struct_of
-from pacehouse.session import side_by_side, small_table
-from pacehouse.sources.inputs import read_input
+from pacehouse.session import small_table
 from pacehouse.sources.scripts import SCRIPT_ERRORS, error_summary, script_result
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.warehouse import Warehouse
 
 _MEASURED = struct_of(
     check_name=TEXT,
@@ -41,14 +41,18 @@ class _Reading(NamedTuple):
     error: str | None = None
 
 
-def run_checks(
-    warehouse: Warehouse, checks: Sequence[ScriptCheck], tables: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Run and record all checks, whichever fail. Pass the verdicts to `stop_if_halted`.
+def configured_checks(warehouse: Warehouse) -> list[ScriptCheck]:
+    """The checks of the source folder. They are configuration, a handful of rows."""
+    return [ScriptCheck(*row) for row in warehouse.input("validation_checks").collect()]
 
-    A script that several checks share runs once, and different scripts run side by side.
+
+def run_checks(warehouse: Warehouse, checks: Sequence[ScriptCheck]) -> DataFrame:
+    """Run and record all checks, whichever fail. Pass the verdicts to `announce` to act on them.
+
+    Scripts see ``activities`` and ``staged_activities``. A script that several checks share runs
+    once, and different scripts run side by side.
     """
-    spark = warehouse.spark
+    spark, tables = warehouse.spark, warehouse.activity_tables()
     scripts = sorted({script for check in checks for script in (check.script_1, check.script_2)})
     results = side_by_side(spark, *(partial(_read, spark, script, tables) for script in scripts))
     readings = dict(zip(scripts, results, strict=True))
@@ -60,11 +64,12 @@ def run_checks(
     return record_checks(warehouse, small_table(spark, measured, _MEASURED).coalesce(1))
 
 
-def run_check(warehouse: Warehouse, check: ScriptCheck, tables: Mapping[str, DataFrame]) -> bool:
-    """Run and record one check. Returns whether it passed, or raises `CheckHalted`."""
-    verdicts = run_checks(warehouse, [check], tables)
-    stop_if_halted(verdicts)
-    return verdicts.first().passed
+def run_check(
+    warehouse: Warehouse, script_1: str, script_2: str, comp_operator: str, severity: str = WARN
+) -> bool:
+    """Run, record and announce one check. Returns whether it passed, or raises `CheckHalted`."""
+    check = ScriptCheck("single_check", script_1, script_2, comp_operator, severity)
+    return announce(run_checks(warehouse, [check]))
 
 
 def _read(spark: SparkSession, script: str, tables: Mapping[str, DataFrame]) -> _Reading:
@@ -81,11 +86,13 @@ def _read(spark: SparkSession, script: str, tables: Mapping[str, DataFrame]) ->
     return _Reading(float(row[0]))
 
 
-def run_configured_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run and record every configured check. An outcome of 'halt' tells the caller to stop."""
-    configured = read_input(spark, sf_dir, "validation_checks").collect()
-    tables = {name: read_input(spark, sf_dir, name) for name in ("activities", "staged_activities")}
-    checks = [ScriptCheck(**row.asDict()) for row in configured]
-    return run_checks(Warehouse.fresh(spark), checks, tables).selectExpr(
+def run_configured_checks(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Run and record every configured check, and return its two numbers and its outcome.
+
+    The outcome is continue, warn or halt, and only halt tells the caller to stop. A script that
+    fails or gives no number fails its own check and disturbs no other.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    return run_checks(warehouse, configured_checks(warehouse)).selectExpr(
         "check_name", "result AS result_1", "threshold AS result_2", "passed", "outcome"
     )

@@ -6,23 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.measures import mean_of_kudos_parts
-from pacehouse.functions.stats import Z_LIMIT, within_limit, z_score
+from pacehouse.functions.stats import Z_LIMIT, denoised, within_limit, z_score
 from pacehouse.operators.joins import with_totals
 from pacehouse.operators.reuse import materialized
 from pacehouse.quality.duplicates import repeated_ids
 from pacehouse.quality.history import weekly_baseline, weekly_rollup
 from pacehouse.quality.verdicts import HALT, WARN, record_checks
-from pacehouse.sources.inputs import read_input
 from pacehouse.sources.records import is_good, parse_records
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.warehouse import Warehouse
 
 STANDING_CHECKS = ("duplicate_ids", "weekly_count", "weekly_kudos")
 
+_WITHIN_LIMIT = f"'less_equals', {Z_LIMIT}D"
 _ONE_ROW_PER_CHECK = f"""
     stack(3,
         'duplicate_ids', NULL, NULL, NULL, double(duplicate_ids), 'equals', 0D,
-        'weekly_count', double(batch_rows), count_mean, count_std, count_z, 'less_equals', {Z_LIMIT}D,
-        'weekly_kudos', batch_kudos, kudos_mean, kudos_std, kudos_z, 'less_equals', {Z_LIMIT}D
+        'weekly_count', double(batch_rows), count_mean, count_std, count_z, {_WITHIN_LIMIT},
+        'weekly_kudos', batch_kudos, kudos_mean, kudos_std, kudos_z, {_WITHIN_LIMIT}
     ) AS (check_name, batch_value, history_mean, history_std, result, comp_operator, threshold)"""
 
 
@@ -33,6 +33,8 @@ def standing_checks(
 
     Duplicates are counted in production. Checks named in ``halt_on`` halt, the others warn.
     """
+    if unknown := set(halt_on) - set(STANDING_CHECKS):
+        raise ValueError(f"there is no standing check named {', '.join(sorted(unknown))}")
     batch = staged.agg(F.count("*").alias("batch_rows"), F.avg("kudos_count").alias("batch_kudos"))
     duplicates = repeated_ids(production).agg(F.count("*").alias("duplicate_ids"))
     scored = _with_drift_scores(with_totals(batch, duplicates), production)
@@ -63,8 +65,10 @@ def export_checks(lines: DataFrame, production: DataFrame) -> DataFrame:
 def _with_drift_scores(batches: DataFrame, production: DataFrame) -> DataFrame:
     return with_totals(batches, weekly_baseline(weekly_rollup(production))).withColumns(
         {
-            "count_z": z_score("batch_rows", "count_mean", "count_std", noise=0),
-            "kudos_z": z_score("batch_kudos", "kudos_mean", "kudos_std", noise=0),
+            "count_std": denoised(F.col("count_std")),
+            "kudos_std": denoised(F.col("kudos_std")),
+            "count_z": z_score("batch_rows", "count_mean", "count_std"),
+            "kudos_z": z_score("batch_kudos", "kudos_mean", "kudos_std"),
         }
     )
 
@@ -75,24 +79,29 @@ def _as_checks(scored: DataFrame, subject: Column, halt_on: Collection[str] = ()
     return checks.withColumn("severity", severity)
 
 
-def validate_staged_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run and record the standing checks of the batch in staging. Failures only warn."""
-    checks = standing_checks(
-        read_input(spark, sf_dir, "activities"),
-        read_input(spark, sf_dir, "staged_activities"),
-        subject="the staged batch",
-    )
-    return record_checks(Warehouse.fresh(spark), checks).select(
+def validate_staged_batch(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Run and record the three standing checks of the batch in staging. Failures only warn.
+
+    No id may repeat in production, and the batch's size and mean kudos must each lie within 1.645
+    deviations of the weekly history.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    subject = warehouse.staged_batch().name
+    checks = standing_checks(warehouse.activities(), warehouse.staged(), subject)
+    return record_checks(warehouse, checks).select(
         "check_name", "batch_value", "history_mean", "history_std", "result", "threshold", "passed"
     )
 
 
-def validate_each_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run and record the standing checks of every waiting export, before any is loaded."""
-    lines = read_input(spark, sf_dir, "export_lines")
-    scored = materialized(export_checks(lines, read_input(spark, sf_dir, "activities")))
+def validate_each_export(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Run and record the standing checks of every waiting export, before any is loaded.
+
+    Here duplicates are counted within the export. Returns one row per date.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    scored = materialized(export_checks(warehouse.input("export_lines"), warehouse.activities()))
     subject = F.concat(F.lit("the export of "), F.col("export_date").cast("string"))
-    record_checks(Warehouse.fresh(spark), _as_checks(scored, subject))
+    record_checks(warehouse, _as_checks(scored, subject))
     failures = (F.col("duplicate_ids") > 0, ~within_limit("count_z"), ~within_limit("kudos_z"))
     return scored.select(
         "export_date",

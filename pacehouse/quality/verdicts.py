@@ -1,12 +1,15 @@
 """From two numbers and an operator to a verdict, a stored message and a decision to go on."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, TimestampType
 
 from pacehouse.schema import DOUBLE, TEXT, struct_of
-from pacehouse.sources.versioned import Batch
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.warehouse import Batch, Warehouse
+
+logger = logging.getLogger(__name__)
 
 CONTINUE, WARN, HALT = "continue", "warn", "halt"
 
@@ -66,8 +69,15 @@ def record_checks(warehouse: Warehouse, checks: DataFrame, batch: Batch | None =
     return warehouse.check_results.append(verdicts.to(CHECK_RESULTS), batch)
 
 
-def stop_if_halted(verdicts: DataFrame) -> None:
-    """Raise `CheckHalted` if a check of severity halt failed."""
-    halted = verdicts.where(F.col("outcome") == HALT).select("message").first()
-    if halted:
-        raise CheckHalted(halted.message)
+def announce(verdicts: DataFrame) -> bool:
+    """Log the messages of a suite's few checks, and return whether all passed.
+
+    Raises `CheckHalted` if a check of severity halt failed. To send the messages to a chat or a
+    pager, add a handler to this module's logger.
+    """
+    rows = verdicts.select("passed", "outcome", "message").collect()
+    for row in rows:
+        logger.log(logging.INFO if row.passed else logging.WARNING, "%s", row.message)
+    if halted := [row.message for row in rows if row.outcome == HALT]:
+        raise CheckHalted("; ".join(halted))
+    return all(row.passed for row in rows)

@@ -9,7 +9,7 @@ from pacehouse.functions.geo import grid_cell, has_position
 from pacehouse.operators.reuse import cached
 from pacehouse.schema import BIGINT, DOUBLE, INT, struct_of
 from pacehouse.session import small_table
-from pacehouse.sources.inputs import read_input
+from pacehouse.warehouse import Warehouse
 
 CLUSTERS = struct_of(
     cluster_number=INT,
@@ -57,6 +57,6 @@ def _nearest(centres: Sequence[Centre]) -> Column:
     return F.expr(f"array_position(array({distances}), array_min(array({distances})))")
 
 
-def start_point_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+def start_point_clusters(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Cluster all start points into twelve areas for the map, and report each area's kudos."""
-    return cluster_start_points(read_input(spark, sf_dir, "activities"))
+    return cluster_start_points(Warehouse(spark, sf_dir, root).activities())

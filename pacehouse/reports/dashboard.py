@@ -15,8 +15,7 @@ from pacehouse.functions.measures import (
 )
 from pacehouse.operators.joins import lookup
 from pacehouse.operators.sampling import stratified_sample
-from pacehouse.sources.inputs import read_input
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.warehouse import Warehouse
 
 SAMPLE_ROWS_PER_STRATUM = 200
 
@@ -78,21 +77,32 @@ def filter_totals(activities: DataFrame) -> DataFrame:
     )
 
 
-def kudos_by_country_and_month(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild the view of kudos over time and by country, and return it as stored."""
-    rows = country_months(read_input(spark, sf_dir, "activities"))
-    return Warehouse.fresh(spark).store("dashboard/country_months", rows)
+def kudos_by_country_and_month(
+    spark: SparkSession, sf_dir: str, root: str | None = None
+) -> DataFrame:
+    """Rebuild the view of kudos by country and month, and return it as stored.
 
+    ``kudos_share`` is the country's part of all kudos of that month.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    return warehouse.store("dashboard_country_months", country_months(warehouse.activities()))
+
+
+def dashboard_totals(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the totals for the year, sport and country filters, and return them as stored.
+
+    The ``all_`` flags tell a filter that is totalled over from a value that is really null.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    return warehouse.store("dashboard_totals", filter_totals(warehouse.activities()))
 
-def dashboard_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild the totals for the year, sport and country filters, and return them as stored."""
-    rows = filter_totals(read_input(spark, sf_dir, "activities"))
-    return Warehouse.fresh(spark).store("dashboard/totals", rows)
 
+def dashboard_sample(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Store a small weighted sample in which every sport of every year still shows.
 
-def dashboard_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store a small weighted sample in which every sport of every year still shows."""
+    A rerun on the same rows draws the same sample, and the weights add up to the table's size.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
     strata = [F.year("start_date").alias("year"), "type"]
-    activities = read_input(spark, sf_dir, "activities")
-    rows = stratified_sample(activities, strata, SAMPLE_ROWS_PER_STRATUM)
-    return Warehouse.fresh(spark).store("dashboard/sample", rows)
+    sample = stratified_sample(warehouse.activities(), strata, SAMPLE_ROWS_PER_STRATUM)
+    return warehouse.store("dashboard_sample", sample)

@@ -9,8 +9,7 @@ from pacehouse.functions.dates import week_start
 from pacehouse.functions.geo import grid_cell, has_position
 from pacehouse.functions.measures import is_dated, is_run
 from pacehouse.operators.joins import with_totals
-from pacehouse.sources.inputs import read_input
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.warehouse import Warehouse
 
 # 2**14 hashes per sketch: exact up to that many athletes, and 0.8% standard error beyond.
 SKETCH_BITS = 14
@@ -55,19 +54,15 @@ def run_percentiles(
 ) -> DataFrame:
     """Percentiles of each metric by year and kind of run, from mergeable quantile summaries."""
     shares = [percentile / 100 for percentile in PERCENTILES]
-    summaries = (
-        F.struct(
-            F.count(metric).alias("values"),
-            F.percentile_approx(F.col(metric).cast("double"), shares, PERCENTILE_ACCURACY).alias(
-                "at"
-            ),
-        ).alias(metric)
-        for metric in metrics
-    )
+
+    def summary(metric: str) -> Column:
+        at = F.percentile_approx(F.col(metric).cast("double"), shares, PERCENTILE_ACCURACY)
+        return F.struct(F.count(metric).alias("values"), at.alias("at")).alias(metric)
+
     return (
         activities.where(is_run() & is_dated())
         .groupBy(F.year("start_date").alias("activity_year"), "workout_type")
-        .agg(*summaries)
+        .agg(*map(summary, metrics))
         .unpivot(["activity_year", "workout_type"], list(metrics), "metric", "summary")
         .where("summary.values > 0")
         .selectExpr(
@@ -97,17 +92,21 @@ def busiest_cells(
     return with_totals(cells, total).where(F.col("estimated_rows") * one_in >= F.col("total_rows"))
 
 
-def approx_active_athletes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store weekly sketches, and estimate weekly and trailing active athletes from them."""
-    sketches = weekly_athlete_sketches(read_input(spark, sf_dir, "activities"))
-    return trailing_athletes(Warehouse.fresh(spark).store("weekly_athlete_sketches", sketches))
+def approx_active_athletes(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Estimate each sport's active athletes in every week, and in the 4 and 52 weeks up to it.
+
+    The weekly sketches are stored, so any other span can be estimated without reading activities.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    sketches = weekly_athlete_sketches(warehouse.activities())
+    return trailing_athletes(warehouse.store("weekly_athlete_sketches", sketches))
 
 
-def approx_run_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_run_percentiles(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Estimate the yearly percentiles of distance, speed and kudos for each kind of run."""
-    return run_percentiles(read_input(spark, sf_dir, "activities"))
+    return run_percentiles(Warehouse(spark, sf_dir, root).activities())
 
 
-def approx_busiest_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_busiest_cells(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Find the start areas that hold at least half a percent of all activities."""
-    return busiest_cells(read_input(spark, sf_dir, "activities"))
+    return busiest_cells(Warehouse(spark, sf_dir, root).activities())

@@ -6,35 +6,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.dates import hour_number
-from pacehouse.functions.measures import has_id, is_dated, or_zero
+from pacehouse.functions.measures import has_id, has_kudos, is_dated, or_zero
 from pacehouse.operators.joins import lookup, with_totals
-from pacehouse.operators.ordered import Combine, with_preceding
+from pacehouse.operators.ordered import with_blocks, with_preceding
 from pacehouse.operators.reuse import materialized
 from pacehouse.schema import FEED_ORDER
-from pacehouse.sources.inputs import read_input
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.warehouse import Warehouse
 
 TRACKED_COLUMNS = ("name", "type", "workout_type", "distance", "start_date")
 AGES_IN_HOURS = (6, 24, 168)
 
 
-def with_earlier_messages(messages: DataFrame, **aggregates: tuple[Combine, Column]) -> DataFrame:
-    """Add aggregates over an activity's earlier messages, handling one hour of them per task."""
-    return with_preceding(messages, ["id"], FEED_ORDER, hour_number("received_at"), **aggregates)
-
-
 def version_history(feed: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
-    """One row for each period in which an activity's tracked columns stayed the same."""
-    messages = feed.where(has_id()).select("id", *FEED_ORDER, *tracked).distinct()
+    """One row for each period in which an activity's tracked columns stayed the same.
+
+    One sweep finds the messages that change the state and a second one numbers them. Both take a
+    busy activity an hour at a time.
+    """
+    position = ["id", "block", *FEED_ORDER]
+    messages = with_blocks(feed.where(has_id()), ["id"], hour_number("received_at"))
     state = F.struct(*tracked)
-    compared = with_earlier_messages(
-        messages, previous=(F.max, F.struct(*FEED_ORDER, state.alias("state")))
+    compared = with_preceding(
+        messages.select(*position, *tracked).distinct(),
+        ["id"],
+        FEED_ORDER,
+        previous=(F.max, F.struct(*FEED_ORDER, state.alias("state"))),
     )
     new_state = F.when(~state.eqNullSafe(F.col("previous.state")), state)
-    changes = materialized(compared.select("id", *FEED_ORDER, new_state.alias("new_state")))
+    changes = materialized(compared.select(*position, new_state.alias("new_state")))
 
-    opens = F.col("new_state").isNotNull().cast("int")
-    numbered = with_earlier_messages(changes, opened=(F.sum, opens)).withColumn(
+    opens = F.isnotnull("new_state").cast("int")
+    numbered = with_preceding(changes, ["id"], FEED_ORDER, opened=(F.sum, opens)).withColumn(
         "own_version", (or_zero("opened") + opens).cast("int")
     )
     # A message that opens a version also closes the one before, so it reports to both.
@@ -65,7 +67,7 @@ def kudos_at_ages(feed: DataFrame, ages: Sequence[int] = AGES_IN_HOURS) -> DataF
 
     def reading(age: int) -> Column:
         moment = F.col("start_date") + F.make_dt_interval(hours=F.lit(age))
-        known = F.col("kudos_count").isNotNull() & (F.col("received_at") <= moment)
+        known = has_kudos() & (F.col("received_at") <= moment)
         kudos = F.max_by("kudos_count", F.when(known, order))
         return F.struct(
             F.lit(age).alias("age_hours"), kudos.alias("kudos_count"), moment.alias("moment")
@@ -82,12 +84,17 @@ def kudos_at_ages(feed: DataFrame, ages: Sequence[int] = AGES_IN_HOURS) -> DataF
     )
 
 
-def activity_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the edit history that an upsert overwrites, and return it as stored."""
-    history = version_history(read_input(spark, sf_dir, "activity_feed"))
-    return Warehouse.fresh(spark).store("activity_versions", history)
+def activity_version_history(
+    spark: SparkSession, sf_dir: str, root: str | None = None
+) -> DataFrame:
+    """Store the edit history that an upsert overwrites, and return it as stored.
+
+    A version is valid from its first message until the next version's; the current one has no end.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    return warehouse.store("activity_versions", version_history(warehouse.input("activity_feed")))
 
 
-def kudos_as_of_age(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Look up kudos at fixed ages, so that young and old activities compare fairly."""
-    return kudos_at_ages(read_input(spark, sf_dir, "activity_feed"))
+def kudos_as_of_age(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Look up kudos after 6 hours, a day and a week, so young and old activities compare fairly."""
+    return kudos_at_ages(Warehouse(spark, sf_dir, root).input("activity_feed"))

@@ -9,8 +9,8 @@ from pacehouse.functions.measures import is_dated, is_run
 from pacehouse.operators.components import connected_components
 from pacehouse.operators.joins import lookup
 from pacehouse.operators.partners import partner_counts, shared_groups
-from pacehouse.session import side_by_side
-from pacehouse.sources.inputs import read_input
+from pacehouse.parallel import side_by_side
+from pacehouse.warehouse import Warehouse
 
 
 def groups_of_runners(activities: DataFrame, cells_per_degree: int = 256) -> DataFrame:
@@ -39,6 +39,9 @@ def groups_of_runners(activities: DataFrame, cells_per_degree: int = 256) -> Dat
     return lookup(members, sizes, ["group_id"])
 
 
-def running_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each athlete's number of running partners, and the group that their partners chain into."""
-    return groups_of_runners(read_input(spark, sf_dir, "activities"))
+def running_groups(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Count each athlete's running partners, and find the group that partners chain into.
+
+    A group is named after its least athlete id. Athletes without a partner are left out.
+    """
+    return groups_of_runners(Warehouse(spark, sf_dir, root).activities())

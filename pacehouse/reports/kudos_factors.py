@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pacehouse.functions.measures import has_id, is_dated, is_run
+from pacehouse.functions.measures import has_id, has_kudos, is_dated, is_run
 from pacehouse.functions.stats import denoised
+from pacehouse.functions.text import words_of
 from pacehouse.functions.zones import local_time
 from pacehouse.operators.joins import lookup
-from pacehouse.sources.inputs import read_input
+from pacehouse.warehouse import Warehouse
 
-WORD = r"[\p{L}\p{Nd}]+"
 CORRELATED_METRICS = (
     "distance",
     "total_elevation_gain",
@@ -54,7 +54,7 @@ def best_liked_runs(activities: DataFrame, places: int = 3) -> DataFrame:
     """
     ranking = Window.partitionBy("athlete_id", "activity_year").orderBy(F.desc("kudos_count"), "id")
     return (
-        activities.where(is_run() & has_id() & is_dated() & F.col("kudos_count").isNotNull())
+        activities.where(is_run() & has_id() & is_dated() & has_kudos())
         .groupBy("athlete_id", F.year("start_date").alias("activity_year"), "id")
         .agg(F.max("kudos_count").alias("kudos_count"))
         .withColumn("kudos_rank", F.row_number().over(ranking))
@@ -68,11 +68,10 @@ def title_word_effects(activities: DataFrame, min_runs: int = 5) -> DataFrame:
 
     Words are totalled per athlete first, so the athletes' means meet totals, not single runs.
     """
-    runs = activities.where(is_run() & F.col("kudos_count").isNotNull())
+    runs = activities.where(is_run() & has_kudos())
     usual = runs.groupBy("athlete_id").agg(F.avg("kudos_count").alias("usual"))
-    words = F.transform(F.regexp_extract_all("name", F.lit(WORD), 0), F.lower)
     uses = (
-        runs.withColumn("word", F.explode(F.array_distinct(words)))
+        runs.withColumn("word", F.explode(words_of("name")))
         .groupBy("athlete_id", "word")
         .agg(F.count("*").alias("runs"), F.sum("kudos_count").alias("kudos"))
     )
@@ -99,42 +98,46 @@ def correlations(activities: DataFrame, metrics: Sequence[str] = CORRELATED_METR
         "value",
     )
     pair = ("kudos_count", "value")
+    # Noise can leave a constant column with a tiny variance, so its range is what decides.
+    kudos, value = (F.when(has_kudos() & F.isnotnull("value"), F.col(name)) for name in pair)
+    both_vary = (F.min(kudos) < F.max(kudos)) & (F.min(value) < F.max(value))
     moments = values.groupBy("workout_type", "metric").agg(
         F.regr_count(*pair).alias("pair_count"),
         F.regr_sxx(*pair).alias("sxx"),
         F.regr_syy(*pair).alias("syy"),
-        F.regr_sxy(*pair).alias("sxy"),
+        F.when(both_vary, F.regr_sxy(*pair)).alias("sxy"),
     )
-    sxy = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy"))
     return moments.select(
         "workout_type",
         "metric",
         "pair_count",
-        denoised(F.try_divide(sxy, F.sqrt("sxx") * F.sqrt("syy")), 1e-12).alias("correlation"),
-        denoised(F.try_divide(sxy, F.col("sxx")), 1e-12).alias("slope"),
+        denoised(F.try_divide("sxy", F.sqrt("sxx") * F.sqrt("syy")), 1e-12).alias("correlation"),
+        denoised(F.try_divide("sxy", "sxx"), 1e-12).alias("slope"),
     )
 
 
-def average_kudos_by_workout(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compare the kinds of running workout by mean kudos and mean speed."""
-    return workout_averages(read_input(spark, sf_dir, "activities"))
+def average_kudos_by_workout(
+    spark: SparkSession, sf_dir: str, root: str | None = None
+) -> DataFrame:
+    """Compare the kinds of running workout by mean kudos and mean speed, best liked first."""
+    return workout_averages(Warehouse(spark, sf_dir, root).activities())
 
 
-def kudos_by_local_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show when runs happen and earn most kudos, on each run's own clock."""
-    return local_hour_averages(read_input(spark, sf_dir, "activities"))
+def kudos_by_local_hour(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Show at which weekday and hour runs happen and earn most kudos, on each run's own clock."""
+    return local_hour_averages(Warehouse(spark, sf_dir, root).activities())
 
 
-def top_runs_by_kudos(spark: SparkSession, sf_dir: str) -> DataFrame:
+def top_runs_by_kudos(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """List each athlete's three best liked runs of every year."""
-    return best_liked_runs(read_input(spark, sf_dir, "activities"))
+    return best_liked_runs(Warehouse(spark, sf_dir, root).activities())
 
 
-def kudos_by_name_word(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find the title words that go with more or fewer kudos than usual."""
-    return title_word_effects(read_input(spark, sf_dir, "activities"))
+def kudos_by_name_word(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Find the words, each in five run titles or more, that go with unusual kudos."""
+    return title_word_effects(Warehouse(spark, sf_dir, root).activities())
 
 
-def kudos_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
+def kudos_correlations(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Measure how distance, climb, speed, effort, medals and company go with kudos."""
-    return correlations(read_input(spark, sf_dir, "activities"))
+    return correlations(Warehouse(spark, sf_dir, root).activities())

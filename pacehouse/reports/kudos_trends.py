@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pacehouse.functions.dates import in_year, week_start
 from pacehouse.functions.measures import is_dated, is_run, or_zero, sum_or_zero
 from pacehouse.functions.stats import whole_percent
-from pacehouse.sources.inputs import read_input
+from pacehouse.warehouse import Warehouse
 
 DEFAULT_YEAR = 2022
 
@@ -44,21 +44,26 @@ def athlete_kudos_change(activities: DataFrame) -> DataFrame:
 
 
 def weekly_kudos_change_by_week_number(
-    spark: SparkSession, sf_dir: str, year: int = DEFAULT_YEAR
+    spark: SparkSession, sf_dir: str, root: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """The weekly change by ISO week number. Early January can share a number with December."""
-    activities = read_input(spark, sf_dir, "activities")
+    """Show the percent change in a year's weekly run kudos per workout type, by ISO week number.
+
+    The first days of January can share their number, and so their row, with late December.
+    """
+    activities = Warehouse(spark, sf_dir, root).activities()
     return weekly_kudos_change(activities, year, "week_of_year", F.weekofyear("start_date"))
 
 
 def weekly_kudos_change_by_week_start(
-    spark: SparkSession, sf_dir: str, year: int = DEFAULT_YEAR
+    spark: SparkSession, sf_dir: str, root: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """The weekly change by each week's Monday, which keeps the weeks in calendar order."""
-    activities = read_input(spark, sf_dir, "activities")
+    """Show the percent change in a year's weekly run kudos per workout type, in calendar order."""
+    activities = Warehouse(spark, sf_dir, root).activities()
     return weekly_kudos_change(activities, year, "week_start", week_start("start_date"))
 
 
-def athlete_weekly_kudos_change(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The weekly change for every athlete, over all years."""
-    return athlete_kudos_change(read_input(spark, sf_dir, "activities"))
+def athlete_weekly_kudos_change(
+    spark: SparkSession, sf_dir: str, root: str | None = None
+) -> DataFrame:
+    """Show each athlete's weekly run kudos against the calendar week before, over all years."""
+    return athlete_kudos_change(Warehouse(spark, sf_dir, root).activities())

@@ -10,8 +10,7 @@ from pacehouse.functions.measures import kudos_parts, mean_of_kudos_parts, summe
 from pacehouse.operators.components import connected_components
 from pacehouse.operators.joins import lookup
 from pacehouse.operators.reuse import materialized
-from pacehouse.sources.inputs import read_input
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.warehouse import Warehouse
 
 ZOOM_LEVELS = (1, 16, 256)
 LEVEL = "level"
@@ -121,19 +120,21 @@ def _cell_of(number: Column) -> list[Column]:
     return [y.cast("int").alias("region_y"), (number - y * _ROW).cast("int").alias("region_x")]
 
 
-def kudos_map_tiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild the map's tiles, stored so that each zoom level can be read alone."""
-    tiles = map_tiles(read_input(spark, sf_dir, "activities"))
-    table = Warehouse.fresh(spark).table("dashboard/map_tiles")
-    labelled = tiles.withColumn(LEVEL, F.col("cells_per_degree"))
-    return table.replace(labelled, partition_by=LEVEL).read()
+def kudos_map_tiles(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the map's activity and kudos totals on three grids, and return them as stored.
+
+    Each zoom level is a partition of its own, so it can be read alone.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    tiles = map_tiles(warehouse.activities()).withColumn(LEVEL, F.col("cells_per_degree"))
+    return warehouse.table("dashboard_map_tiles").replace(tiles, partition_by=LEVEL).read()
 
 
-def kudos_home_and_away(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compare the kudos that athletes get near home with those they get when travelling."""
-    return home_and_away(read_input(spark, sf_dir, "activities"))
+def kudos_home_and_away(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Compare the kudos that athletes get within 50 km of their usual start area and beyond."""
+    return home_and_away(Warehouse(spark, sf_dir, root).activities())
 
 
-def hotspot_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge neighbouring busy cells into regions and compare their kudos."""
-    return regions(read_input(spark, sf_dir, "activities"))
+def hotspot_regions(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Merge neighbouring busy map cells into regions, and compare the regions' kudos."""
+    return regions(Warehouse(spark, sf_dir, root).activities())

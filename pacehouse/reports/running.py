@@ -13,7 +13,7 @@ from pacehouse.functions.measures import (
     total_miles,
 )
 from pacehouse.functions.stats import to_tenths, to_whole
-from pacehouse.sources.inputs import read_input
+from pacehouse.warehouse import Warehouse
 
 ATHLETE_MONTH = ["athlete_id", "activity_month"]
 
@@ -109,17 +109,17 @@ def _as_statistics(summary: DataFrame) -> DataFrame:
     )
 
 
-def monthly_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Miles, hours, climb and company of runs by month, in calendar order."""
-    return _as_statistics(monthly_summary(read_input(spark, sf_dir, "activities")))
+def monthly_statistics(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Report the whole miles, hours, climb and company of runs by month, undated runs last."""
+    return _as_statistics(monthly_summary(Warehouse(spark, sf_dir, root).activities()))
 
 
-def yearly_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Miles, hours, climb and company of runs by year, in calendar order."""
-    activities = read_input(spark, sf_dir, "activities")
+def yearly_statistics(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Report the whole miles, hours, climb and company of runs by year, undated runs last."""
+    activities = Warehouse(spark, sf_dir, root).activities()
     return _as_statistics(running_summary(activities, "activity_year", F.year("start_date")))
 
 
-def year_to_date_miles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Track each athlete's miles through the year against the year before."""
-    return year_to_date(read_input(spark, sf_dir, "activities"))
+def year_to_date_miles(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Track each athlete's miles through the year against the same point of the year before."""
+    return year_to_date(Warehouse(spark, sf_dir, root).activities())

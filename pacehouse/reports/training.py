@@ -7,7 +7,7 @@ from pacehouse.functions.dates import SECONDS_PER_HOUR
 from pacehouse.functions.measures import is_dated, sum_or_zero
 from pacehouse.operators.joins import with_totals
 from pacehouse.quality.history import athlete_weeks, latest_week
-from pacehouse.sources.inputs import read_input
+from pacehouse.warehouse import Warehouse
 
 
 def training_load(activities: DataFrame) -> DataFrame:
@@ -63,11 +63,14 @@ def streaks(activities: DataFrame) -> DataFrame:
     )
 
 
-def rolling_training_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compare each athlete's last week of training with their last four weeks."""
-    return training_load(read_input(spark, sf_dir, "activities"))
+def rolling_training_load(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Compare each athlete's last week of training with their last four, on every active day."""
+    return training_load(Warehouse(spark, sf_dir, root).activities())
 
 
-def activity_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find each athlete's longest and current streaks of active weeks."""
-    return streaks(read_input(spark, sf_dir, "activities"))
+def activity_streaks(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Find each athlete's longest and current streaks of consecutive active weeks.
+
+    A streak is current if it reaches the latest week of the whole table.
+    """
+    return streaks(Warehouse(spark, sf_dir, root).activities())

@@ -1,36 +1,32 @@
-"""The Spark session, its shared working folder, and small conveniences around it."""
+"""The Spark session and its shared working folder."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from functools import cache
-from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Action = Callable[[], Any]
-
-MAX_CONCURRENT_ACTIONS = 8
-
+# No result depends on these. Joins on hot keys rely on adaptive execution to split them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets a load hash the staged ids instead of sorting production's wide rows.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording the Python line of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; master and sizing come from the deployment."""
     builder = SparkSession.builder.appName("pacehouse")
-    return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
@@ -52,28 +48,6 @@ def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="pacehouse-")
 
 
-@contextmanager
-def in_background(spark: SparkSession) -> Iterator[Callable[[Action], Future]]:
-    """Give a way to submit Spark actions without waiting. The block ends when all have succeeded."""
-    running = []
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-
-        def submit(action: Action) -> Future:
-            running.append(pool.submit(inheritable_thread_target(spark)(action)))
-            return running[-1]
-
-        yield submit
-    for action in running:
-        action.result()
-
-
-def side_by_side(spark: SparkSession, *actions: Action) -> list[Any]:
-    """Run independent Spark actions together and return their results in order."""
-    with in_background(spark) as submit:
-        running = [submit(action) for action in actions]
-    return [action.result() for action in running]
-
-
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame whose size the planner knows and that needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -1 +1 @@
-"""Input tables, raw formats and the stored tables of a warehouse."""
+"""The input tables, the raw formats inside them, and users' SQL scripts."""

@@ -1,57 +1,43 @@
 """Landed API pages: from a JSON body to a typed activity row.
 
-A page has a document if its body is a valid JSON array whose first element is an object. Bodies
-are parsed once, into a variant, which keeps the JSON kind of every value. A value of the wrong kind
-can therefore null its own column and leave the rest of the row alone.
+A page has a document if its body is a valid JSON array whose first element is an object. A missing
+key, a null or a value of the wrong kind nulls its own column and leaves the rest of the row alone.
+
+So that no value can fail its row, every key is declared as text and converted afterwards. That
+would lose the difference between 5 and "5", which is why each JSON string is first given a mark:
+a space after its opening quote. Key names get the mark too.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType
 
-from pacehouse.operators.reuse import with_column_once
-from pacehouse.schema import DOUBLE, INT, RECORD, TENTHS, TEXT
-from pacehouse.sources.values import finite_sql, real_time_sql
+from pacehouse.operators.reuse import spread, with_derived_columns
+from pacehouse.schema import DOUBLE, RECORD, TEXT, struct_of
+from pacehouse.sources.values import INTEGER, NUMBER, matches_sql, real_time_sql, typed_sql
 
 DOCUMENT, EMPTY, FAILED = "document", "empty", "failed"
 
-DOCUMENT_KEYS = [name for name in RECORD.names if name not in ("lat", "lng")] + ["start_latlng"]
-DOCUMENT_SCHEMA = "struct<" + ", ".join(f"{key}: variant" for key in DOCUMENT_KEYS) + ">"
+_MARK = " "
 
-# Spark's parser ignores whatever follows the first JSON value. Parsing "[<body>,<its hash>]" and
-# finding the hash in second place proves that the body is exactly one value.
-_ENVELOPE = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-_PAGE_KIND = rf"""
-    CASE WHEN NOT (try_variant_get(_envelope, '$[1]', 'bigint') <=> xxhash64(body)) THEN '{FAILED}'
-         WHEN body RLIKE r'^\s*\[\s*\{{' THEN '{DOCUMENT}'
-         WHEN body RLIKE r'^\s*\[\s*\]' THEN '{EMPTY}'
-         ELSE '{FAILED}' END"""
+DOCUMENT_KEYS = [name for name in RECORD.names if name not in ("lat", "lng")] + ["start_latlng"]
+DOCUMENT_SCHEMA = struct_of(**{_MARK + key: TEXT for key in DOCUMENT_KEYS})
 
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+# The offset that precedes a zone's name, as in "(GMT+09:00) Asia/Tokyo".
+_BRACKETED = r"[(\[][^)\]]*+[)\]]"
 
-def with_documents(pages: DataFrame) -> DataFrame:
-    """Add ``page_kind`` (document, empty or failed) and the ``document`` as a variant, or null.
 
-    A repeated key must keep its last value, which Spark offers only as a session setting; this
-    function switches that setting on.
-    """
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = with_column_once(pages, "_envelope", F.expr(_ENVELOPE))
-    first_element = F.try_variant_get("_envelope", "$[0][0]", "variant")
-    return (
-        with_column_once(parsed, "page_kind", F.expr(_PAGE_KIND))
-        .withColumn("document", F.when(F.col("page_kind") == DOCUMENT, first_element))
-        .drop("_envelope")
-    )
-
-
-def flatten_pages(pages: DataFrame) -> DataFrame:
-    """Add ``page_kind`` and the activity fields, which are all null without a document."""
-    declared = F.try_variant_get("document", "$", DOCUMENT_SCHEMA)
-    fields = [f"{_field_sql(name)} AS {name}" for name in RECORD.names]
-    return (
-        with_documents(pages)
-        .withColumn("_keys", declared)
-        .selectExpr(*pages.columns, "page_kind", *fields)
-    )
+def flatten_pages(pages: DataFrame, fields: Sequence[str] = tuple(RECORD.names)) -> DataFrame:
+    """Add ``page_kind`` (document, empty or failed) and the document's activity ``fields``."""
+    columns = {name: _field_sql(name) for name in fields}
+    return with_derived_columns(_with_page_kind(pages), _document(DOCUMENT_SCHEMA), **columns)
 
 
 def only_documents(flattened: DataFrame) -> DataFrame:
@@ -59,54 +45,61 @@ def only_documents(flattened: DataFrame) -> DataFrame:
     return flattened.where(F.col("page_kind") == DOCUMENT)
 
 
-def value_kind_sql(value: str) -> str:
-    """SQL for a variant's JSON kind: string, number, boolean, array, object or null."""
-    return f"""
-        CASE left(schema_of_variant({value}), 4)
-            WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'ARRA' THEN 'array'
-            WHEN 'OBJE' THEN 'object' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
+def document_shapes(pages: DataFrame) -> DataFrame:
+    """Each document's top-level ``keys`` as written, and the JSON ``kinds`` of their values."""
+    kind = f"""
+        CASE left(coalesce(value, 'null'), 1)
+            WHEN '{_MARK}' THEN 'string' WHEN '[' THEN 'array' WHEN '{{' THEN 'object'
+            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
+            ELSE 'number' END"""
+    return with_derived_columns(
+        only_documents(_with_page_kind(pages)),
+        _document(MapType(TEXT, TEXT)),
+        keys="transform(map_keys(it), key -> substr(key, 2))",
+        kinds=f"transform(map_values(it), value -> {kind})",
+    ).select("keys", "kinds")
 
 
-def _field_sql(name: str) -> str:
-    value, kind = f"_keys.{name}", RECORD[name].dataType
-    if name == "start_date":
-        return real_time_sql(_string_sql(value), separator="T", suffix="Z")
-    if name == "timezone":
-        return rf"ltrim(regexp_replace({_string_sql(value)}, r'[(\[][^)\]]*+[)\]]', ''))"
-    if name in ("lat", "lng"):
-        return _coordinate_sql(("lat", "lng").index(name))
-    if kind == TEXT:
-        return _text_sql(name)
-    return {
-        INT: f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS int), NULL)",
-        DOUBLE: f"if({_is_number_sql(value)}, {finite_sql(value)}, NULL)",
-        TENTHS: f"if({_is_number_sql(value)}, try_cast({value} AS {kind.simpleString()}), NULL)",
-    }[kind]
+def _with_page_kind(pages: DataFrame) -> DataFrame:
+    first_token = F.when(_is_valid_json("body"), F.regexp_extract("body", r"^\s*\[\s*(.)", 1))
+    kind = f"CASE it WHEN '{{' THEN '{DOCUMENT}' WHEN ']' THEN '{EMPTY}' ELSE '{FAILED}' END"
+    return with_derived_columns(spread(pages, "request_id"), first_token, page_kind=kind)
 
 
-def _is_number_sql(value: str) -> str:
-    return f"left(schema_of_variant({value}), 6) IN ('BIGINT', 'DECIMA', 'DOUBLE')"
+def _is_valid_json(text: str) -> Column:
+    """The text is exactly one JSON value.
 
-
-def _string_sql(value: str) -> str:
-    return f"if(schema_of_variant({value}) = 'STRING', cast({value} AS string), NULL)"
+    Spark's parser ignores whatever follows the first value. So the text is skipped over as part of
+    a larger one, and has to leave the parser at the checksum that was put behind it.
+    """
+    checksum = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"skipped":'), text, F.lit(',"end":"'), checksum, F.lit('"}'))
+    reaches_end = F.from_json(envelope, "end string", _STANDARD_JSON)["end"] == checksum
+    return reaches_end & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
 
 
-def _text_sql(name: str) -> str:
-    """A string as it is, or an integer as its digits.
+def _document(schema: DataType) -> Column:
+    """The page's document with its strings marked, or null.
 
-    Beyond 64 bits a variant no longer tells integers from other numbers, so those rare values are
-    read from the body again, as they were written.
+    After a closing quote the mark is mere layout, and after an escaped quote it is taken back.
     """
-    value = f"_keys.{name}"
-    as_written = f"from_json(substr(body, instr(body, '{{')), 'struct<{name}: string>').{name}"
-    return f"""
-        CASE WHEN schema_of_variant({value}) IN ('STRING', 'BIGINT') THEN cast({value} AS string)
-             WHEN abs(try_cast({value} AS double)) > 9e18
-             THEN regexp_substr({as_written}, '^-?[0-9]+$') END"""
-
-
-def _coordinate_sql(position: int) -> str:
-    element = [f"try_variant_get(_keys.start_latlng, '$[{i}]')" for i in range(3)]
-    is_pair = f"{_is_number_sql(element[0])} AND {_is_number_sql(element[1])}"
-    return f"if({is_pair} AND {element[2]} IS NULL, {finite_sql(element[position])}, NULL)"
+    from_first_element = "substr(body, instr(body, '{'))"
+    marked = rf"""replace(replace({from_first_element}, '"', '"{_MARK}'), r'\"{_MARK}', r'\"')"""
+    document = F.from_json(F.expr(marked), schema, _STANDARD_JSON)
+    return F.when(F.col("page_kind") == DOCUMENT, document)
+
+
+def _field_sql(name: str) -> str:
+    """An activity field, from the document ``it``."""
+    if name in ("lat", "lng"):
+        pair, element = rf"^\[\s*({NUMBER})\s*,\s*({NUMBER})\s*\]", 1 if name == "lat" else 2
+        return typed_sql(f"regexp_extract(it.`{_MARK}start_latlng`, r'{pair}', {element})", DOUBLE)
+    value = f"it.`{_MARK}{name}`"
+    string = f"if(startswith({value}, '{_MARK}'), substr({value}, 2), NULL)"
+    if name == "start_date":
+        return real_time_sql(string, separator="T", suffix="Z")
+    if name == "timezone":
+        return f"ltrim(regexp_replace({string}, r'{_BRACKETED}', ''))"
+    if RECORD[name].dataType == TEXT:
+        return f"coalesce({string}, if({matches_sql(value, INTEGER)}, {value}, NULL))"
+    return typed_sql(value, RECORD[name].dataType)

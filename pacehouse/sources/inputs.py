@@ -1,9 +1,11 @@
 """The input tables of a source folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pacehouse.schema import INPUT_SCHEMAS
 
+# A backlog is worked off in micro-batches of this size, which also bounds any one key's share.
 MICRO_BATCH_BYTES = 32 << 30
 
 
@@ -17,11 +19,13 @@ def read_input(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(sf_dir, table))
 
 
-def stream_input(
-    spark: SparkSession, sf_dir: str, table: str, batch_bytes: int = MICRO_BATCH_BYTES
-) -> DataFrame:
-    """An input table as a stream of the files that land in it, ``batch_bytes`` at a time."""
+def stream_input(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
+    """An input table as a stream of the files that land in it."""
     # The file source refuses the path of a single file, but takes a pattern that matches one.
-    pattern = input_path(sf_dir, "{" + table + "}")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return stream_files(spark, input_path(sf_dir, "{" + table + "}"), INPUT_SCHEMAS[table])
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stream of Parquet files. None is skipped for its age, as by default after a week."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxBytesPerTrigger=MICRO_BATCH_BYTES, maxFileAge="36500d").parquet(path)

@@ -1,23 +1,29 @@
 """Export records: from one pipe-delimited line to a typed activity row, or to a reason why not.
 
 A field that begins with a quote must end at its closing quote, and two quotes within it stand for
-one. Backslashes are ordinary, nothing is trimmed, and an empty field is null. Spark's CSV parser
-repairs unsound quoting silently, so lines of unknown quality are split by expression instead.
+one. Backslashes are ordinary, nothing is trimmed, and an empty field is null. A record is good if
+its quoting is sound, it has 24 fields and each one fits its column.
+
+Spark's CSV parser repairs unsound quoting silently and cannot say which field is wrong, so lines
+of unknown quality are split by expression instead.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacehouse.operators.reuse import with_column_once
+from pacehouse.operators.reuse import spread, with_derived_columns
 from pacehouse.schema import ACTIVITY_COLUMNS, RECORD, TEXT
-from pacehouse.sources.values import typed_sql
+from pacehouse.sources.values import matches_sql, typed_sql
+
+QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^|]*+)'
+_FIELD = rf'(?:{QUOTED_FIELD}|(?!")[^|]*+)'
+_HAS_SOUND_QUOTING = matches_sql("line", rf"{_FIELD}(?:\|{_FIELD})*+")
 
 # The line's fields without their quotes, or null if its quoting is unsound.
 _FIELDS = rf"""
     CASE WHEN NOT contains(line, '"') THEN split(line, r'\|')
-         WHEN line RLIKE r'\A{_FIELD}(?:\|{_FIELD})*+\z' THEN transform(
+         WHEN {_HAS_SOUND_QUOTING} THEN transform(
              regexp_extract_all(concat(line, '|'), r'({_FIELD})\|'),
              field -> if(startswith(field, '"'),
                          replace(substr(field, 2, length(field) - 2), '""', '"'),
@@ -26,43 +32,50 @@ _FIELDS = rf"""
 
 _REJECT_REASON = f"""
     CASE WHEN line = '' THEN 'blank'
-         WHEN _fields IS NULL THEN 'quoting'
-         WHEN size(_fields) != {len(RECORD)} THEN 'field_count'
-         WHEN _misfit IS NOT NULL THEN 'bad_value' END"""
+         WHEN fields IS NULL THEN 'quoting'
+         WHEN size(fields) != {len(RECORD)} THEN 'field_count'
+         WHEN misfit IS NOT NULL THEN 'bad_value' END"""
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Add the activity fields of ``line``, and ``reason``, ``bad_column`` and ``bad_text``.
 
     ``reason`` is null for a good record. The other two name the leftmost field that does not fit.
+    ``line`` itself is kept for bad records only.
     """
-    values, misfits = [], []
-    for position, field in enumerate(RECORD):
-        text = f"_fields[{position}]"
-        values.append(f"{typed_sql(text, field.dataType)} AS {field.name}")
-        if field.dataType != TEXT:
-            misfit = f"named_struct('name', '{field.name}', 'text', {text})"
-            misfits.append(f"WHEN _values.{field.name} IS NULL AND {text} != '' THEN {misfit}")
-
-    split = with_column_once(lines, "_fields", F.expr(_FIELDS))
-    complete = F.size("_fields") == len(RECORD)
-    typed = with_column_once(
-        split, "_values", F.when(complete, F.expr(f"struct({', '.join(values)})"))
+    values = {
+        field.name: typed_sql(f"get(it, {position})", field.dataType)
+        for position, field in enumerate(RECORD)
+    }
+    typed = with_derived_columns(spread(lines, "line_id"), F.expr(_FIELDS), fields="it", **values)
+    misfit = F.col("misfit")
+    return (
+        typed.withColumn("misfit", _first_misfit())
+        .withColumn("reason", F.expr(_REJECT_REASON))
+        .withColumns(
+            {
+                "bad_column": F.get(F.lit(RECORD.names), misfit),
+                "bad_text": F.get("fields", misfit),
+                "line": F.when(~is_good(), F.col("line")),
+            }
+        )
+        .drop("fields", "misfit")
     )
-    return typed.withColumn(
-        "_misfit", F.when(complete, F.expr(f"CASE {' '.join(misfits)} END"))
-    ).selectExpr(
-        *lines.columns,
-        "_values.*",
-        f"{_REJECT_REASON} AS reason",
-        "_misfit.name AS bad_column",
-        "_misfit.text AS bad_text",
+
+
+def _first_misfit() -> Column:
+    """In a record with the right number of fields, the position of the first that gave no value."""
+    cases = " ".join(
+        f"WHEN {field.name} IS NULL AND get(fields, {position}) != '' THEN {position}"
+        for position, field in enumerate(RECORD)
+        if field.dataType != TEXT
     )
+    return F.expr(f"CASE WHEN size(fields) != {len(RECORD)} THEN NULL {cases} END")
 
 
 def is_good() -> Column:
     """The parsed record can be loaded."""
-    return F.col("reason").isNull()
+    return F.isnull("reason")
 
 
 def good_records(parsed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Strict conversions of raw values, as SQL expressions that give null for what does not fit.
+"""Strict conversions of raw text, as SQL expressions that give null for what does not fit.
 
 Spark's own casts are more lenient: they trim white space and accept 'NaN', '1f' or a bare date.
 """
@@ -7,31 +7,32 @@ from pyspark.sql.types import DataType
 
 from pacehouse.schema import DOUBLE, INT, TENTHS, TEXT, UTC_TIME
 
-_INTEGER = r"\A-?[0-9]+\z"
-_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-
-
-def finite_sql(value: str) -> str:
-    """The value as a double, if it is within a double's range."""
-    number = f"try_cast({value} AS double)"
-    return f"if(abs({number}) < double('inf'), {number}, NULL)"
-
-
-def real_time_sql(text: str, separator: str = " ", suffix: str = "") -> str:
-    """The text as a timestamp, if it is an existing date and time in whole seconds."""
-    layout = rf"\A(?!0000)(\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d){suffix}\z"
-    return f"try_cast(regexp_extract({text}, r'{layout}') AS timestamp_ntz)"
+INTEGER = r"-?\d++"
+NUMBER = r"-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def typed_sql(text: str, kind: DataType) -> str:
-    """A text field as a value of its column's type. An empty field is null."""
+    """A field as a value of its column's type. An empty field is null."""
+    # A number beyond a double's range is cast to infinity, and zero times that is not a number.
+    finite = f"nanvl(double({text}) + 0 * double({text}), NULL)"
     # The decimal cast gives up on long exponents even where the value rounds to zero.
-    tiny_as_zero = f"if(abs(try_cast({text} AS double)) < 0.01, '0', {text})"
-    tenths = f"try_cast({tiny_as_zero} AS {TENTHS.simpleString()})"
+    tenths = f"try_cast(if(abs(double({text})) < 0.01, '0', {text}) AS {TENTHS.simpleString()})"
     return {
         TEXT: f"if({text} = '', NULL, {text})",
-        INT: f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS int), NULL)",
-        DOUBLE: f"if({text} RLIKE r'{_NUMBER}', {finite_sql(text)}, NULL)",
-        TENTHS: f"if({text} RLIKE r'{_NUMBER}', {tenths}, NULL)",
+        INT: f"if({matches_sql(text, INTEGER)}, try_cast({text} AS int), NULL)",
+        DOUBLE: f"if({matches_sql(text, NUMBER)}, {finite}, NULL)",
+        TENTHS: f"if({matches_sql(text, NUMBER)}, {tenths}, NULL)",
         UTC_TIME: real_time_sql(text),
     }[kind]
+
+
+def real_time_sql(text: str, separator: str = " ", suffix: str = "") -> str:
+    """The text as a timestamp, if it is an existing date and time in whole seconds."""
+    layout = rf"(?!0000)\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d{suffix}"
+    moment = f"try_cast(substr({text}, 1, 19) AS timestamp_ntz)"
+    return f"if({matches_sql(text, layout)}, {moment}, NULL)"
+
+
+def matches_sql(text: str, pattern: str) -> str:
+    """The whole text matches a regular expression."""
+    return rf"{text} RLIKE r'^{pattern}\z'"

@@ -1 +1 @@
-"""Structured Streaming versions of the ingest, the load and the checks."""
+"""Streams that keep stored tables current. None drops a late row, and all resume after a stop."""

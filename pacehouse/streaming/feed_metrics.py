@@ -3,188 +3,168 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacehouse.functions.dates import week_start
-from pacehouse.functions.measures import has_id, is_dated, or_zero
+from pacehouse.functions.dates import hour_number, week_start
+from pacehouse.functions.measures import has_id, has_kudos, is_dated, or_zero
 from pacehouse.functions.stats import Z_LIMIT, z_score
 from pacehouse.operators.joins import lookup, matching, stacked
-from pacehouse.operators.reuse import cached
+from pacehouse.operators.ordered import with_blocks, with_preceding
+from pacehouse.operators.reuse import materialized_briefly
 from pacehouse.operators.upsert import latest_per_key, unknown_rows
 from pacehouse.quality.history import athlete_baselines
-from pacehouse.reports.feed_history import with_earlier_messages
-from pacehouse.schema import BIGINT, DATE, FEED_ORDER, struct_of
-from pacehouse.sources.inputs import stream_input
-from pacehouse.sources.versioned import Batch
-from pacehouse.sources.warehouse import Warehouse
-from pacehouse.streaming.job import FoldedTable, StreamJob
-
-
-class WeeklyCounts(StreamJob):
+from pacehouse.schema import BIGINT, DATE, DOUBLE, FEED_ORDER, TEXT, struct_of
+from pacehouse.streaming.job import UpdatingJob, with_stored_amounts
+from pacehouse.warehouse import Batch, Warehouse
+
+WEEKLY_COUNTS = struct_of(
+    week_start=DATE, activity_count=BIGINT, on_time_count=BIGINT, late_count=BIGINT
+)
+DRIFT_ALERTS = struct_of(
+    athlete_id=BIGINT, week_start=DATE, new_count=BIGINT, z_score=DOUBLE, status=TEXT
+)
+KUDOS_GAINS = struct_of(
+    athlete_id=BIGINT,
+    received_day=DATE,
+    message_count=BIGINT,
+    kudos_gained=BIGINT,
+    kudos_lost=BIGINT,
+)
+
+_ACTIVITY = ["athlete_id", "id"]
+
+
+class WeeklyCounts(UpdatingJob):
     """Counts each week's activities, and those among them that arrived before the week was over.
 
-    A message says that its activity exists and, if on time, that it was punctual. Each such fact
-    is counted the first time it is seen, so no count ever has to be taken back.
+    An activity is counted by the micro-batch that first sees it, and again as punctual by the one
+    that first sees it on time, so no count ever has to be taken back. The state tells micro-batches
+    apart by their timestamps, which a replay keeps. It is an aggregate because, unlike dropping
+    duplicates, that combines a busy activity's messages before the shuffle.
     """
 
     name = "weekly_counts"
-    output_mode = "complete"
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.counts = warehouse.table("live_weekly_counts").create(
-            struct_of(
-                week_start=DATE, activity_count=BIGINT, on_time_count=BIGINT, late_count=BIGINT
-            )
-        )
+    reads = "activity_feed"
+
+    def __init__(self, warehouse: Warehouse, stream: DataFrame | None = None):
+        super().__init__(warehouse, stream)
+        self.last_table = warehouse.table(self.name).create(WEEKLY_COUNTS, keys=["week_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        now = F.current_timestamp()
+
+        def only_now(seen: str) -> Column:
+            return F.min(seen).eqNullSafe(now) & F.max(seen).eqNullSafe(now)
+
         on_time = week_start("received_at") <= week_start("start_date")
-        facts = F.when(on_time, F.lit(["exists", "punctual"])).otherwise(F.lit(["exists"]))
         return (
             stream.where(has_id() & is_dated())
-            .select(
-                week_start("start_date").alias("week_start"), "id", F.explode(facts).alias("fact")
-            )
-            .dropDuplicates()
-            .groupBy("week_start")
-            .agg(
-                F.count_if(F.col("fact") == "exists").alias("activity_count"),
-                F.count_if(F.col("fact") == "punctual").alias("on_time_count"),
-            )
-            .withColumn("late_count", F.col("activity_count") - F.col("on_time_count"))
+            .withColumns({"seen": now, "seen_on_time": F.when(on_time, now)})
+            .groupBy(week_start("start_date").alias("week_start"), "id")
+            .agg(only_now("seen").alias("is_new"), only_now("seen_on_time").alias("is_punctual"))
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.counts.replace(rows, batch)
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
+        gains = rows.groupBy("week_start").agg(
+            F.count_if("is_new").alias("activity_count"),
+            F.count_if("is_punctual").alias("on_time_count"),
+        )
+        counts = (
+            stacked(self.last_table.read(), gains)
+            .groupBy("week_start")
+            .agg(*(F.sum(name).alias(name) for name in gains.columns[1:]))
+            .withColumn("late_count", F.col("activity_count") - F.col("on_time_count"))
+        )
+        self.last_table.replace(counts, batch)
 
 
-class DriftAlerts(StreamJob):
+class DriftAlerts(UpdatingJob):
     """Scores each athlete's weekly inflow of activities that production did not hold at the start.
 
     An activity counts in the week of its first message. If an even earlier message turns up, the
-    activity moves to that week.
+    activity moves to that week. Those weeks are published last, so that a replayed micro-batch
+    finds the same moves again.
     """
 
     name = "drift_alerts"
-    _ACTIVITY = ("athlete_id", "id")
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        baselines = warehouse.table("alert_baselines")
-        if not baselines.exists():
-            source = Batch("production", warehouse.production.latest().number)
-            baselines.replace(athlete_baselines(warehouse.production.read(source.number)), source)
-        self.baselines = baselines.read()
-        self.known = warehouse.production.read(baselines.latest().applied["production"])
-        self.first_weeks = FoldedTable(
-            warehouse.table("first_received_weeks"),
-            "athlete_id bigint, id string, week_start date",
-            self._earliest,
-        )
-        self.alerts = FoldedTable(
-            warehouse.table("drift_alerts"),
-            "athlete_id bigint, week_start date, count_mean double, count_std double,"
-            " new_count bigint",
-            self._summed,
-        )
+    reads = "activity_feed"
 
-    @classmethod
-    def _earliest(cls, weeks: DataFrame) -> DataFrame:
-        return weeks.groupBy(*cls._ACTIVITY).agg(F.min("week_start").alias("week_start"))
-
-    @staticmethod
-    def _summed(counts: DataFrame) -> DataFrame:
-        keys = [name for name in counts.columns if name != "new_count"]
-        totals = counts.groupBy(*keys).agg(F.sum("new_count").alias("new_count"))
-        return totals.where("new_count != 0")
+    def __init__(self, warehouse: Warehouse, stream: DataFrame | None = None):
+        super().__init__(warehouse, stream)
+        self.history = warehouse.table("alert_history").create_from(warehouse.production.latest())
+        self.baselines = warehouse.table("alert_baselines")
+        self.baselines.replace(athlete_baselines(self.history.read()), Batch("first start"))
+        self.alerts = warehouse.table(self.name).create(DRIFT_ALERTS, ["athlete_id", "week_start"])
+        self.last_table = warehouse.table("first_weeks").create(self.output.schema, _ACTIVITY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         received = week_start("received_at").alias("week_start")
-        return stream.where(has_id()).select(*self._ACTIVITY, received)
+        return stream.where(has_id()).select(*_ACTIVITY, received)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(unknown_rows(self._earliest(rows), self.known)) as arrivals:
-            stored = self._earliest(matching(self.first_weeks.parts(), arrivals, self._ACTIVITY))
-            moves = stacked(
-                stored.withColumn("new_count", F.lit(-1)),
-                self._earliest(stacked(stored, arrivals)).withColumn("new_count", F.lit(1)),
-            )
-            changes = self._summed(moves.drop("id"))
-            self.alerts.add(lookup(changes, self.baselines, ["athlete_id"]), batch)
-            # Last, so that a replayed batch still finds the weeks that it has to take back.
-            self.first_weeks.add(arrivals, batch)
-
-    def result(self) -> DataFrame:
+        in_and_out = "stack(2, week_start, 1L, former_week, -1L) AS (week_start, new_count)"
+        with materialized_briefly(self._moves(rows)) as moves:
+            changes = moves.selectExpr("athlete_id", in_and_out).dropna()
+            self.alerts.put(self._scored(with_stored_amounts(self.alerts, changes)), batch)
+            self.last_table.put(moves, batch)
+
+    def _moves(self, rows: DataFrame) -> DataFrame:
+        """The activities that get their first week, or one before their ``former_week``."""
+        earliest = rows.groupBy(*_ACTIVITY).agg(F.min("week_start").alias("week_start"))
+        stored = matching(self.last_table.read(), rows, _ACTIVITY)
+        return lookup(
+            unknown_rows(earliest, self.history.read()),
+            stored.withColumnRenamed("week_start", "former_week"),
+            _ACTIVITY,
+        ).where("former_week IS NULL OR week_start < former_week")
+
+    def _scored(self, counts: DataFrame) -> DataFrame:
         score = F.col("z_score")
         status = F.when(score > Z_LIMIT, "alert").when(score.isNull(), "unknown").otherwise("ok")
         return (
-            self.alerts.read()
+            lookup(counts, self.baselines.read(), ["athlete_id"])
             .withColumn("z_score", z_score("new_count", "count_mean", "count_std"))
-            .select("athlete_id", "week_start", "new_count", "z_score", status.alias("status"))
+            .withColumn("status", status)
         )
 
+    def result(self) -> DataFrame:
+        return self.alerts.read().where("new_count > 0")
+
 
-class KudosGains(StreamJob):
+class KudosGains(UpdatingJob):
     """Totals the steps between each activity's consecutive kudos counts, per athlete and day.
 
-    A late message can fall between any two others, so all counts are kept in a narrow table. A
-    micro-batch revisits an activity only from the message before its earliest new one, and adds
-    the difference between the steps with and without the new messages.
+    A late message can fall between any two others, so all counts are kept, in a narrow table
+    instead of in one ever-growing state row per activity. A micro-batch revisits an activity only
+    from the message before its earliest new one, and adds the difference between the steps with
+    and without the new messages. The counts are published last, so a replay sees the same news.
     """
 
     name = "kudos_gains"
-    _TOTALS = ("message_count", "kudos_gained", "kudos_lost")
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.readings = FoldedTable(
-            warehouse.table("kudos_readings"),
-            "id string, received_at timestamp_ntz, message_id bigint, athlete_id bigint,"
-            " kudos_count int",
-            lambda readings: readings.distinct(),
-        )
-        self.totals = FoldedTable(
-            warehouse.table("kudos_gains"),
-            "athlete_id bigint, received_day date, message_count bigint, kudos_gained bigint,"
-            " kudos_lost bigint",
-            self._summed,
-        )
+    reads = "activity_feed"
 
-    @classmethod
-    def _summed(cls, steps: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in cls._TOTALS)
-        return steps.groupBy("athlete_id", "received_day").agg(*totals)
+    def __init__(self, warehouse: Warehouse, stream: DataFrame | None = None):
+        super().__init__(warehouse, stream)
+        self.totals = warehouse.table(self.name).create(KUDOS_GAINS, ["athlete_id", "received_day"])
+        self.last_table = warehouse.table("kudos_readings").create(self.output.schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        counted = stream.where(has_id() & F.col("kudos_count").isNotNull())
+        counted = stream.where(has_id() & has_kudos())
         return counted.select("id", *FEED_ORDER, "athlete_id", "kudos_count")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        is_stored = F.col("is_stored")
-        messages = (
+        self.last_table.compact_if_scattered()
+        distinct_messages = (
             stacked(self._neighbours(rows).withColumn("is_stored", F.lit(True)), rows)
             .groupBy(*rows.columns)
-            .agg((F.count(is_stored) > 0).alias("is_stored"))
-        )
-        reading = F.struct(*FEED_ORDER, "kudos_count")
-        ordered = with_earlier_messages(
-            messages, now=(F.max, reading), before=(F.max, F.when(is_stored, reading))
+            .agg((F.count("is_stored") > 0).alias("is_stored"))
         )
-        changes = (
-            (now - F.when(is_stored, before).otherwise(0)).alias(name)
-            for name, now, before in zip(self._TOTALS, _step("now"), _step("before"), strict=True)
-        )
-        day = F.to_date("received_at").alias("received_day")
-        self.totals.add(self._summed(ordered.select("athlete_id", day, *changes)), batch)
-        # Last, so that a replayed batch still sees its messages as new.
-        self.readings.add(rows.distinct(), batch)
+        with materialized_briefly(distinct_messages) as messages:
+            self.totals.put(with_stored_amounts(self.totals, _step_changes(messages)), batch)
+            self.last_table.append(messages.where("NOT is_stored").drop("is_stored"), batch)
 
     def _neighbours(self, rows: DataFrame) -> DataFrame:
         """The stored messages whose steps new ones can change, and the one just before those."""
         earliest = rows.groupBy("id").agg(F.min("received_at").alias("since"))
-        stored = lookup(self.readings.parts(), earliest, ["id"], "inner")
+        stored = lookup(self.last_table.read(), earliest, ["id"], "inner")
         last_before = latest_per_key(stored.where("received_at < since"), ["id"], FEED_ORDER)
         return stacked(stored.where("received_at >= since"), last_before).drop("since")
 
@@ -192,24 +172,46 @@ class KudosGains(StreamJob):
         return self.totals.read()
 
 
-def _step(previous: str) -> tuple[Column, Column, Column]:
-    """What a message adds to the count, the gains and the losses, given the message before it."""
+def _step_changes(messages: DataFrame) -> DataFrame:
+    """What each message adds to the totals now, less what it added while it ``is_stored``."""
+    is_stored, reading = F.col("is_stored"), F.struct(*FEED_ORDER, "kudos_count")
+    ordered = with_preceding(
+        with_blocks(messages, ["id"], hour_number("received_at")),
+        ["id"],
+        FEED_ORDER,
+        previous=(F.max, reading),
+        stored_previous=(F.max, F.when(is_stored, reading)),
+    )
+    now, before = _step("previous"), _step("stored_previous")
+    return ordered.select(
+        "athlete_id",
+        F.to_date("received_at").alias("received_day"),
+        *((now[name] - F.when(is_stored, before[name]).otherwise(0)).alias(name) for name in now),
+    )
+
+
+def _step(previous: str) -> dict[str, Column]:
     step = F.col("kudos_count").cast("bigint") - or_zero(f"{previous}.kudos_count")
-    return F.lit(1), F.greatest(step, F.lit(0)), F.greatest(-step, F.lit(0))
+    return {
+        "message_count": F.lit(1),
+        "kudos_gained": F.greatest(step, F.lit(0)),
+        "kudos_lost": F.greatest(-step, F.lit(0)),
+    }
+
 
+def stream_weekly_counts(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Count distinct activities per week as messages arrive, and how many came after their week."""
+    return WeeklyCounts(Warehouse(spark, sf_dir, root)).catch_up()
 
-def stream_weekly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count activities per week as messages arrive, and how many came after their week."""
-    feed = stream_input(spark, sf_dir, "activity_feed")
-    return WeeklyCounts(Warehouse.fresh(spark)).catch_up(feed)
 
+def stream_drift_alerts(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Score each athlete's weekly inflow of new activities against their history as the feed runs.
 
-def stream_drift_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score each athlete's weekly inflow against their history while the feed runs."""
-    warehouse = Warehouse.fresh(spark).adopt_production(sf_dir)
-    return DriftAlerts(warehouse).catch_up(stream_input(spark, sf_dir, "activity_feed"))
+    The status is alert, ok, or unknown where the history is too short or too even to tell.
+    """
+    return DriftAlerts(Warehouse(spark, sf_dir, root)).catch_up()
 
 
-def stream_kudos_gains(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_kudos_gains(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Turn the feed's running kudos totals into kudos gained and lost per athlete and day."""
-    return KudosGains(Warehouse.fresh(spark)).catch_up(stream_input(spark, sf_dir, "activity_feed"))
+    return KudosGains(Warehouse(spark, sf_dir, root)).catch_up()

@@ -1,24 +1,27 @@
-"""Continuous ingest of landed pages, export records and feed messages."""
+"""Continuous ingest of landed pages, export records and feed messages.
 
-from pyspark.sql import DataFrame, SparkSession
+Accepted and quarantined rows are two partitions of one sink, so they are committed together.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pacehouse.functions.measures import is_dated, sum_or_zero
-from pacehouse.operators.reuse import cached
-from pacehouse.plans.extraction import unusable_pages
+from pacehouse.plans.extraction import EXTRACTED_COLUMNS, unusable_pages
 from pacehouse.plans.watermarks import current_watermarks, with_watermark
-from pacehouse.schema import ACTIVITY, BIGINT, INPUT_SCHEMAS, struct_of
-from pacehouse.session import side_by_side
 from pacehouse.sources.documents import flatten_pages
-from pacehouse.sources.inputs import stream_input
 from pacehouse.sources.records import good_records, is_good, parse_records, rejected_records
-from pacehouse.sources.versioned import Batch
-from pacehouse.sources.warehouse import Warehouse
-from pacehouse.streaming.job import FoldedTable, StreamJob
+from pacehouse.streaming.job import AppendingJob, UpdatingJob
+from pacehouse.warehouse import Batch, Warehouse
+
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
+
+
+def _route(is_usable: Column) -> Column:
+    return F.when(is_usable, ACCEPTED).otherwise(QUARANTINED)
 
 
-class PageIngest(StreamJob):
+class PageIngest(AppendingJob):
     """Appends every document that is newer than its athlete's watermark.
 
     The watermarks are those of the log when the job first starts. They are stored once, so that
@@ -26,112 +29,95 @@ class PageIngest(StreamJob):
     """
 
     name = "page_ingest"
+    reads = "api_pages"
+    partition_by = ("route",)
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.documents = warehouse.table("ingested_documents").create(
-            StructType([*struct_of(request_id=BIGINT), *ACTIVITY])
+    def transform(self, stream: DataFrame) -> DataFrame:
+        watermarks = self.warehouse.table("ingest_watermarks").replace(
+            current_watermarks(self.warehouse.watermark_log.read()), Batch("first start")
         )
-        self.quarantine = warehouse.quarantine("ingested_pages")
-        self.watermarks = warehouse.table("ingest_watermarks").replace(
-            current_watermarks(warehouse.watermark_log.read()), Batch("first start")
+        pages = flatten_pages(stream).withColumn("body", F.when(~is_dated(), F.col("body")))
+        return (
+            with_watermark(pages, watermarks.read())
+            .where("start_date IS NULL OR start_date > watermark")
+            .withColumn("route", _route(is_dated()))
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return flatten_pages(stream).withColumn("body", F.when(~is_dated(), F.col("body")))
+    def result(self) -> DataFrame:
+        return self.stored().where(F.col("route") == ACCEPTED).select(*EXTRACTED_COLUMNS)
+
+    def quarantined(self) -> DataFrame:
+        """The pages without a document or a start, with their raw bodies."""
+        return unusable_pages(self.stored().where(F.col("route") == QUARANTINED), "start_date")
+
+
+class ExportLoad(AppendingJob):
+    """Appends good records to the staging area and bad ones to quarantine."""
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) as pages:
-            new = with_watermark(pages, self.watermarks.read()).where("start_date > watermark")
-            side_by_side(
-                self.warehouse.spark,
-                lambda: self.documents.append(new, batch),
-                lambda: self.quarantine.append(unusable_pages(pages, "start_date"), batch),
-            )
+    name = "export_load"
+    reads = "export_lines"
+    partition_by = ("route",)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return parse_records(stream).withColumn("route", _route(is_good()))
 
     def result(self) -> DataFrame:
-        return self.documents.read()
+        return good_records(self.stored().where(F.col("route") == ACCEPTED))
 
+    def quarantined(self) -> DataFrame:
+        """The bad records, with what is wrong and their raw text."""
+        return rejected_records(self.stored().where(F.col("route") == QUARANTINED))
 
-class ExportLoad(StreamJob):
-    """Appends good records to a staging table and bad ones to quarantine, and keeps totals."""
 
-    name = "export_load"
+class ExportTotals(UpdatingJob):
+    """Follows what `ExportLoad` has committed, and totals it per date and athlete."""
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.staging = warehouse.table("streamed_staging")
-        self.quarantine = warehouse.quarantine("streamed_records")
-        self.totals = FoldedTable(
-            warehouse.table("export_load_totals"),
-            "export_date date, athlete_id bigint, loaded_rows bigint, rejected_rows bigint,"
-            " total_kudos bigint, last_start timestamp_ntz",
-            self._totalled,
-        )
+    name = "export_totals"
 
-    @staticmethod
-    def _totalled(parts: DataFrame) -> DataFrame:
-        counters = ("loaded_rows", "rejected_rows", "total_kudos")
-        return parts.groupBy("export_date", "athlete_id").agg(
-            *(sum_or_zero(name).alias(name) for name in counters),
-            F.max("last_start").alias("last_start"),
-        )
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, ExportLoad(warehouse).stored_as_stream())
+        keys = ["export_date", "athlete_id"]
+        self.last_table = warehouse.table(self.name).create(self.output.schema, keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_records(stream).withColumn("line", F.when(~is_good(), F.col("line")))
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        good = is_good()
-        with cached(rows) as parsed:
-            parts = parsed.select(
-                "export_date",
-                "athlete_id",
-                good.cast("int").alias("loaded_rows"),
-                (~good).cast("int").alias("rejected_rows"),
-                F.when(good, F.col("kudos_count")).alias("total_kudos"),
-                F.when(good, F.col("start_date")).alias("last_start"),
-            )
-            side_by_side(
-                self.warehouse.spark,
-                lambda: self.staging.append(good_records(parsed), batch),
-                lambda: self.quarantine.append(rejected_records(parsed), batch),
-                lambda: self.totals.add(self._totalled(parts), batch),
-            )
-
-    def result(self) -> DataFrame:
-        return self.totals.read()
+        return stream.groupBy("export_date", "athlete_id").agg(
+            F.count_if(is_good()).alias("loaded_rows"),
+            F.count_if(~is_good()).alias("rejected_rows"),
+            sum_or_zero(F.when(is_good(), F.col("kudos_count"))).alias("total_kudos"),
+            F.max(F.when(is_good(), F.col("start_date"))).alias("last_start"),
+        )
 
 
-class MessageLog(StreamJob):
+class MessageLog(AppendingJob):
     """Appends the first delivery of every message. The state holds the ids seen, nothing else."""
 
     name = "message_log"
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.log = warehouse.table("message_log").create(INPUT_SCHEMAS["activity_feed"])
+    reads = "activity_feed"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["message_id"])
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.log.append(rows, batch)
-
     def result(self) -> DataFrame:
-        return self.log.read()
+        return self.stored()
+
 
+def stream_ingest_pages(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest the pages that have landed since the last run, and return all documents so far.
 
-def stream_ingest_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ingest the landed pages as a stream, and return the new documents as stored."""
-    warehouse = Warehouse.fresh(spark).adopt_watermark_log(sf_dir)
-    return PageIngest(warehouse).catch_up(stream_input(spark, sf_dir, "api_pages"))
+    Each page is judged on its own: unlike in the weekly job, an old document stops nothing.
+    """
+    return PageIngest(Warehouse(spark, sf_dir, root)).catch_up()
 
 
-def stream_load_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the export records as a stream, and return the totals per date and athlete."""
-    return ExportLoad(Warehouse.fresh(spark)).catch_up(stream_input(spark, sf_dir, "export_lines"))
+def stream_load_exports(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Stage or quarantine export records as they land, and return totals per date and athlete."""
+    warehouse = Warehouse(spark, sf_dir, root)
+    ExportLoad(warehouse).start().awaitTermination()
+    return ExportTotals(warehouse).catch_up()
 
 
-def stream_drop_redeliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_drop_redeliveries(
+    spark: SparkSession, sf_dir: str, root: str | None = None
+) -> DataFrame:
     """Turn the at-least-once feed into a log that holds every message once, and return it."""
-    return MessageLog(Warehouse.fresh(spark)).catch_up(stream_input(spark, sf_dir, "activity_feed"))
+    return MessageLog(Warehouse(spark, sf_dir, root)).catch_up()

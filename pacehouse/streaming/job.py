@@ -5,15 +5,18 @@ tables, both of which can outgrow memory.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import timedelta
+from threading import Lock
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pacehouse.sources.versioned import Batch, VersionedTable
-from pacehouse.sources.warehouse import Warehouse
+from pacehouse.operators.joins import matching, stacked
+from pacehouse.sources.inputs import stream_files, stream_input
+from pacehouse.warehouse import Batch, VersionedTable, Warehouse
 
 # They apply unless the session has chosen otherwise.
 STATE_SETTINGS = {
@@ -21,87 +24,120 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-MAX_UNFOLDED_BATCHES = 16
+_settings_lock = Lock()
 
 
 class StreamJob(ABC):
-    """A stream that keeps stored tables current.
+    """A stream whose progress is saved in the warehouse, under the job's ``name``.
 
-    Spark replays an interrupted micro-batch under the same number, and the tables skip a number
-    that they have published, so every row takes effect exactly once.
+    It follows the files of the source table named in ``reads``, unless it is given another
+    ``stream`` with the same columns, from a message broker for instance.
     """
 
     name: str
-    output_mode = "append"
+    reads: str
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, stream: DataFrame | None = None):
+        if stream is None:
+            stream = stream_input(warehouse.spark, warehouse.source, self.reads)
         self.warehouse = warehouse
+        self.folder = f"{warehouse.root}/streams/{self.name}"
+        self.output = self.transform(stream)
 
+    @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work."""
-        return stream
 
     @abstractmethod
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        """Publish what one micro-batch of the transformed stream changes."""
+    def writer(self) -> DataStreamWriter:
+        """Where the transformed stream goes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output, as of the last published micro-batch."""
 
-    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Resume from the saved progress. Without ``every``, end once all landed rows are done."""
-        writer = (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.warehouse.root}/progress/{self.name}")
-            .foreachBatch(lambda rows, number: self.apply(rows, Batch(self.name, number)))
-        )
+        writer = self.writer().option("checkpointLocation", f"{self.folder}/progress")
         if every is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-
-        # A query takes a copy of the settings as it starts, so the session can be left as it was.
-        conf = stream.sparkSession.conf
-        unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
-        for key in unset:
-            conf.set(key, STATE_SETTINGS[key])
-        try:
+        with _by_default(self.output.sparkSession, STATE_SETTINGS):
             return writer.start()
-        finally:
-            for key in unset:
-                conf.unset(key)
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self) -> DataFrame:
         """Process everything that has landed since the last run, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start().awaitTermination()
         return self.result()
 
 
-class FoldedTable:
-    """A stored aggregate that a micro-batch updates by writing only its own partial result.
+class AppendingJob(StreamJob):
+    """A stream whose rows are final. Spark's file sink appends each of them exactly once."""
+
+    partition_by: tuple[str, ...] = ()
+
+    def writer(self) -> DataStreamWriter:
+        files = self.output.writeStream.format("parquet").partitionBy(*self.partition_by)
+        return files.option("path", f"{self.folder}/rows")
+
+    def stored(self) -> DataFrame:
+        """All rows of the committed micro-batches."""
+        return self.warehouse.spark.read.schema(self.output.schema).parquet(f"{self.folder}/rows")
+
+    def stored_as_stream(self) -> DataFrame:
+        """The same rows as a stream, for another job to follow."""
+        return stream_files(self.warehouse.spark, f"{self.folder}/rows", self.output.schema)
+
+
+class UpdatingJob(StreamJob):
+    """A stream that changes versioned tables, of which ``last_table`` is published last.
 
-    ``fold`` combines partial results into one of the same columns: it sums counts, say, or takes
-    the earliest time. Readers apply it, and now and then its outcome replaces the stored parts.
+    Spark replays an interrupted micro-batch under the same number, and each table skips a number
+    that it has published, so every row takes effect exactly once.
     """
 
-    def __init__(self, table: VersionedTable, columns: str, fold: Callable[[DataFrame], DataFrame]):
-        self._table = table.create(StructType.fromDDL(columns))
-        self._fold = fold
+    last_table: VersionedTable
 
-    def add(self, partial: DataFrame, batch: Batch) -> None:
-        """Publish a batch's partial result, unless that has happened already."""
-        self._table.append(partial, batch)
-        if len(self._table.latest().folders) > MAX_UNFOLDED_BATCHES:
-            self._table.replace(self.read())
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        """Publish what one micro-batch changes. By default its rows replace those of their keys."""
+        self.last_table.put(rows, batch)
+
+    def result(self) -> DataFrame:
+        return self.last_table.read()
+
+    def writer(self) -> DataStreamWriter:
+        return self.output.writeStream.outputMode("update").foreachBatch(self._apply_once)
+
+    def _apply_once(self, rows: DataFrame, number: int) -> None:
+        batch = Batch(self.name, number)
+        if self.last_table.has_applied(batch):
+            # Spark commits a micro-batch's state only as its rows are consumed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.apply(rows, batch)
 
-    def parts(self) -> DataFrame:
-        """The stored rows before folding, for picking out a few keys cheaply."""
-        return self._table.read()
 
-    def read(self) -> DataFrame:
-        """The current aggregate."""
-        return self._fold(self.parts())
+def with_stored_amounts(table: VersionedTable, changes: DataFrame) -> DataFrame:
+    """Add up ``changes`` by the table's keys, together with what the table holds for those keys."""
+    keys = table.latest().keys
+    stored = matching(table.read().select(*changes.columns), changes, keys)
+    amounts = (F.sum(name).alias(name) for name in changes.columns if name not in keys)
+    return stacked(stored, changes).groupBy(*keys).agg(*amounts)
+
+
+@contextmanager
+def _by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they can be taken back afterwards."""
+    with _settings_lock:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

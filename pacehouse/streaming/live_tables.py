@@ -1,4 +1,8 @@
-"""Production and the monthly summary, kept current from the feed."""
+"""Production and the monthly summary, kept current from the feed.
+
+An activity's newest message so far is held in the state, so one that arrives late cannot displace
+it. Only the activities that a micro-batch mentions are passed on.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,15 +11,12 @@ from pyspark.sql.types import StructType
 from pacehouse.functions.dates import month_start
 from pacehouse.functions.measures import has_id, is_run
 from pacehouse.operators.joins import stacked
-from pacehouse.operators.reuse import cached
+from pacehouse.operators.reuse import materialized_briefly
 from pacehouse.operators.upsert import latest_per_key, replaced_rows
 from pacehouse.reports.running import rounded_summary
-from pacehouse.schema import ACTIVITY, FEED_ORDER
-from pacehouse.sources.inputs import stream_input
-from pacehouse.sources.production import ProductionTable
-from pacehouse.sources.versioned import Batch
-from pacehouse.sources.warehouse import Warehouse
-from pacehouse.streaming.job import StreamJob
+from pacehouse.schema import ACTIVITY, FEED_ORDER, INPUT_SCHEMAS
+from pacehouse.streaming.job import UpdatingJob
+from pacehouse.warehouse import Batch, Warehouse
 
 # What the monthly summary adds up, in types in which taking a row back leaves no residue.
 _SUMMED = {
@@ -38,14 +39,17 @@ _SUMMARY_INPUTS = (
 )
 
 
-class LiveProduction(StreamJob):
-    """Publishes each activity's newest message to production, as an overlay per micro-batch.
-
-    The newest message so far is held in the state, so one that arrives late cannot displace it.
-    """
+class LiveProduction(UpdatingJob):
+    """Publishes each activity's newest message to production, one overlay per micro-batch."""
 
     name = "live_production"
-    output_mode = "update"
+    reads = "activity_feed"
+
+    def __init__(self, warehouse: Warehouse, stream: DataFrame | None = None):
+        super().__init__(warehouse, stream)
+        self.quarantine = warehouse.quarantine("messages")
+        self.quarantine.create(INPUT_SCHEMAS[self.reads], keys=["message_id"])
+        self.last_table = warehouse.production
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Messages without an id must all reach the quarantine, so each is a key of its own.
@@ -53,55 +57,48 @@ class LiveProduction(StreamJob):
         return latest_per_key(keyed, ["id", "stray"], FEED_ORDER).drop("stray")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        production = self.warehouse.production
-        with cached(rows) as newest:
-            self.warehouse.quarantine("messages").append(newest.where(~has_id()), batch)
-            if not production.has_applied(batch):
-                production.prepare_overlay(newest.where(has_id())).publish(batch)
-
-    def result(self) -> DataFrame:
-        return self.warehouse.production.read()
+        with materialized_briefly(rows) as newest:
+            self.quarantine.put(newest.where(~has_id()), batch)
+            self.last_table.put(newest.where(has_id()), batch)
 
 
-class LiveMonthlySummary(StreamJob):
+class LiveMonthlySummary(UpdatingJob):
     """Adds each activity's newest state to the monthly sums and takes back the rows it replaces.
 
     To know those rows, the job follows the feed in a narrow table of its own. That table begins as
-    production's files at the first start, without a copy.
+    production's files at the first start, without a copy. It is published last, so that a replayed
+    micro-batch still finds the rows that it has to take back.
     """
 
     name = "live_monthly_summary"
-    output_mode = "update"
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        production = warehouse.production.latest()
-        self.counted = ProductionTable(warehouse.spark, f"{warehouse.root}/summarised_rows")
-        self.counted.create(
-            StructType([ACTIVITY[name] for name in _SUMMARY_INPUTS]),
-            production.partitioned_by,
-            adopt=production.folders,
-        )
+    reads = "activity_feed"
+
+    def __init__(self, warehouse: Warehouse, stream: DataFrame | None = None):
+        super().__init__(warehouse, stream)
+        narrow = StructType([ACTIVITY[name] for name in _SUMMARY_INPUTS])
+        self.last_table = warehouse.table("summarised_rows")
+        self.last_table.create_from(warehouse.production.latest().shaped_like(narrow))
         self.sums = warehouse.table("monthly_sums")
-        self.summary = warehouse.table("live_monthly_summary")
-        self._publish(monthly_sums(self.counted.read(0), sign=1), Batch("first start"))
+        self.summary = warehouse.table(self.name)
+        if not self.summary.exists():
+            self._publish(monthly_sums(self.last_table.read()), Batch("first start"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         messages = stream.where(has_id()).select(*_SUMMARY_INPUTS, *FEED_ORDER)
         return latest_per_key(messages, ["id"], FEED_ORDER)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        if self.counted.has_applied(batch):
-            return
-        overlay = self.counted.prepare_overlay(rows)
-        newest = self.counted.read_folders(overlay.written, overlay.base.schema)
-        replaced = replaced_rows(self.counted.read(), newest)
-        sums = self.sums.read()
-        parts = stacked(sums, monthly_sums(newest, sign=1), monthly_sums(replaced, sign=-1))
-        totals = (F.sum(name).alias(name) for name in sums.columns[1:])
-        self._publish(parts.groupBy("activity_month").agg(*totals).where("runs > 0"), batch)
-        # Last, so that a replayed batch still finds the rows that it has to take back.
-        overlay.publish(batch)
+        with materialized_briefly(rows) as newest:
+            replaced = monthly_sums(replaced_rows(self.last_table.read(), newest))
+            amounts = replaced.columns[1:]
+            taken_back = replaced.withColumns({name: F.negative(name) for name in amounts})
+            sums = (
+                stacked(self.sums.read(), monthly_sums(newest), taken_back)
+                .groupBy("activity_month")
+                .agg(*(F.sum(name).alias(name) for name in amounts))
+            )
+            self._publish(sums.where("runs > 0"), batch)
+            self.last_table.put(newest, batch)
 
     def _publish(self, sums: DataFrame, batch: Batch) -> None:
         self.summary.replace(summary_of_sums(self.sums.replace(sums, batch).read()), batch)
@@ -110,12 +107,11 @@ class LiveMonthlySummary(StreamJob):
         return self.summary.read()
 
 
-def monthly_sums(activities: DataFrame, sign: int) -> DataFrame:
-    """Each month's runs, sums and numbers of values; with ``sign`` -1, what takes them back."""
-    minus = "-" if sign < 0 else ""
-    parts = [f"{minus}count(*) AS runs"]
+def monthly_sums(activities: DataFrame) -> DataFrame:
+    """Each month's runs, with the sum and the number of values of everything that is summed."""
+    parts = ["count(*) AS runs"]
     for name, value in _SUMMED.items():
-        parts += [f"{minus}sum({value}) AS {name}_sum", f"{minus}count({value}) AS {name}_values"]
+        parts += [f"sum({value}) AS {name}_sum", f"count({value}) AS {name}_values"]
     return (
         activities.where(is_run())
         .groupBy(month_start("start_date").alias("activity_month"))
@@ -136,13 +132,19 @@ def summary_of_sums(sums: DataFrame) -> DataFrame:
     return rounded_summary(totals, "activity_month")
 
 
-def stream_upsert_production(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the feed to production as a stream, and return production as stored."""
-    warehouse = Warehouse.fresh(spark).adopt_production(sf_dir)
-    return LiveProduction(warehouse).catch_up(stream_input(spark, sf_dir, "activity_feed"))
+def stream_upsert_production(
+    spark: SparkSession, sf_dir: str, root: str | None = None
+) -> DataFrame:
+    """Keep production current from the feed, and return production as stored.
+
+    An activity's newest message replaces all its rows. Messages without an id go to quarantine.
+    """
+    return LiveProduction(Warehouse(spark, sf_dir, root)).catch_up()
 
 
-def stream_monthly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the feed to the monthly running summary as a stream, and return it as stored."""
-    warehouse = Warehouse.fresh(spark).adopt_production(sf_dir)
-    return LiveMonthlySummary(warehouse).catch_up(stream_input(spark, sf_dir, "activity_feed"))
+def stream_monthly_summary(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Keep the monthly running summary current from the feed, and return it as stored.
+
+    An activity that an edit moves to another month or sport leaves its old month.
+    """
+    return LiveMonthlySummary(Warehouse(spark, sf_dir, root)).catch_up()

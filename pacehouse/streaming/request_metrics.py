@@ -1,13 +1,11 @@
 """How each account uses the source's request limit."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pacehouse.functions.dates import seconds_between
-from pacehouse.sources.inputs import stream_input
-from pacehouse.sources.versioned import Batch
-from pacehouse.sources.warehouse import Warehouse
-from pacehouse.streaming.job import FoldedTable, StreamJob
+from pacehouse.streaming.job import UpdatingJob
+from pacehouse.warehouse import Warehouse
 
 REQUEST_LIMIT = 100
 LIMIT_WINDOW = "15 minutes"
@@ -15,97 +13,82 @@ WINDOW_STEP = "5 minutes"
 LONGEST_PAUSE_SECONDS = 600
 
 
-class RequestRate(StreamJob):
+class RequestRate(UpdatingJob):
     """Counts each athlete's requests in sliding windows."""
 
     name = "request_rate"
-    output_mode = "update"
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.windows = FoldedTable(
-            warehouse.table("request_rate"),
-            "athlete_id bigint, window_start timestamp_ntz, request_count bigint",
-            self._newest,
-        )
+    reads = "api_pages"
 
-    @staticmethod
-    def _newest(counts: DataFrame) -> DataFrame:
-        newest = F.max("request_count").alias("request_count")
-        return counts.groupBy("athlete_id", "window_start").agg(newest)
+    def __init__(self, warehouse: Warehouse, stream: DataFrame | None = None):
+        super().__init__(warehouse, stream)
+        keys = ["athlete_id", "window_start"]
+        self.last_table = warehouse.table(self.name).create(self.output.schema, keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        window = F.window("fetched_at", LIMIT_WINDOW, WINDOW_STEP)
         return (
-            stream.groupBy("athlete_id", F.window("fetched_at", LIMIT_WINDOW, WINDOW_STEP))
-            .count()
-            .selectExpr("athlete_id", "window.start AS window_start", "count AS request_count")
+            stream.select("athlete_id", window.start.alias("window_start"))
+            .groupBy("athlete_id", "window_start")
+            .agg(F.count("*").alias("request_count"))
+            .withColumn("over_limit", F.col("request_count") > REQUEST_LIMIT)
         )
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.windows.add(rows, batch)
-
-    def result(self) -> DataFrame:
-        return self.windows.read().withColumn("over_limit", F.col("request_count") > REQUEST_LIMIT)
-
 
-class RequestBursts(StreamJob):
+class RequestBursts(UpdatingJob):
     """Splits each athlete's requests into bursts between long pauses.
 
     The stream totals requests in fixed slots as long as the longest pause, so a slot always lies
     within one burst. Bursts are chains of slots. A late request updates one slot, which may join
-    two chains, and the clock bounds an athlete's slots however many requests they make.
+    two chains, and the clock bounds an athlete's slots however many requests they make. Spark's
+    session windows would instead need a watermark, which drops late requests.
     """
 
     name = "request_bursts"
-    output_mode = "update"
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.slots = FoldedTable(
-            warehouse.table("request_slots"),
-            "athlete_id bigint, slot timestamp_ntz, burst_start timestamp_ntz,"
-            " burst_end timestamp_ntz, request_count bigint, first_page int, last_page int",
-            lambda updates: _merged(updates, "slot", F.max("request_count")),
-        )
+    reads = "api_pages"
+
+    def __init__(self, warehouse: Warehouse, stream: DataFrame | None = None):
+        super().__init__(warehouse, stream)
+        keys = ["athlete_id", "slot"]
+        self.last_table = warehouse.table("request_slots").create(self.output.schema, keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        requests = stream.select(
-            "athlete_id",
-            F.window("fetched_at", f"{LONGEST_PAUSE_SECONDS} seconds").start.alias("slot"),
-            *(F.col("fetched_at").alias(name) for name in ("burst_start", "burst_end")),
-            *(F.col("page").alias(name) for name in ("first_page", "last_page")),
+        slot = F.window("fetched_at", f"{LONGEST_PAUSE_SECONDS} seconds").start
+        return (
+            stream.withColumn("slot", slot)
+            .groupBy("athlete_id", "slot")
+            .agg(
+                F.min("fetched_at").alias("first_request"),
+                F.max("fetched_at").alias("last_request"),
+                F.count("*").alias("request_count"),
+                F.min("page").alias("first_page"),
+                F.max("page").alias("last_page"),
+            )
         )
-        return _merged(requests, "slot", F.count("*"))
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.slots.add(rows, batch)
 
     def result(self) -> DataFrame:
         in_order = Window.partitionBy("athlete_id").orderBy("slot")
-        pause = seconds_between(F.lag("burst_end").over(in_order), F.col("burst_start"))
-        chained = (
-            self.slots.read()
+        pause = seconds_between(F.lag("last_request").over(in_order), F.col("first_request"))
+        return (
+            self.last_table.read()
             .withColumn("after_pause", pause > LONGEST_PAUSE_SECONDS)
             .withColumn("burst", F.count_if("after_pause").over(in_order))
+            .groupBy("athlete_id", "burst")
+            .agg(
+                F.min("first_request").alias("burst_start"),
+                F.max("last_request").alias("burst_end"),
+                F.sum("request_count").alias("request_count"),
+                F.min("first_page").alias("first_page"),
+                F.max("last_page").alias("last_page"),
+            )
+            .drop("burst")
         )
-        return _merged(chained, "burst", F.sum("request_count")).drop("burst")
-
-
-def _merged(spans: DataFrame, by: str, request_count: Column) -> DataFrame:
-    return spans.groupBy("athlete_id", by).agg(
-        F.min("burst_start").alias("burst_start"),
-        F.max("burst_end").alias("burst_end"),
-        request_count.alias("request_count"),
-        F.min("first_page").alias("first_page"),
-        F.max("last_page").alias("last_page"),
-    )
 
 
-def stream_request_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Watch each account's use of the limit of 100 requests in 15 minutes."""
-    return RequestRate(Warehouse.fresh(spark)).catch_up(stream_input(spark, sf_dir, "api_pages"))
+def stream_request_rate(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Watch each account's use of the limit of 100 requests in 15 minutes, every 5 minutes."""
+    return RequestRate(Warehouse(spark, sf_dir, root)).catch_up()
 
 
-def stream_request_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Split each account's requests into bursts, to see where extraction time goes."""
-    return RequestBursts(Warehouse.fresh(spark)).catch_up(stream_input(spark, sf_dir, "api_pages"))
+def stream_request_bursts(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Split each account's requests at pauses of over 10 minutes, to see where the time goes."""
+    return RequestBursts(Warehouse(spark, sf_dir, root)).catch_up()

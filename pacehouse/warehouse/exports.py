@@ -5,13 +5,15 @@ holds the 24 activity fields and then the athlete's id.
 """
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacehouse.schema import ACTIVITY, TEXT
-from pacehouse.sources.versioned import Batch, VersionedTable, stored_partition
+from pacehouse.warehouse.table import VersionedTable, stored_partition
+from pacehouse.warehouse.versions import Batch
 
 EXPORT_NAME = "export_name"
 
@@ -32,28 +34,30 @@ _DIALECT = {
 
 def export_name(export_date: Column) -> Column:
     """The name of a date's export, such as ``2021_04_11_export_file.csv``."""
-    day = F.translate(export_date.cast("string"), "-", "_")
+    day = F.replace(export_date.cast("string"), F.lit("-"), F.lit("_"))
     return F.concat(F.coalesce(day, F.lit("undated")), F.lit("_export_file.csv"))
 
 
 class ExportLake(VersionedTable):
     """Exports by name. An export becomes visible when it is complete, replacing an earlier one."""
 
-    def export(
-        self, activities: DataFrame, export_date: Column, batch: Batch | None = None
-    ) -> "ExportLake":
-        """Write each activity to the export of its date."""
+    def export(self, activities: DataFrame, day: Column, batch: Batch | None = None) -> Self:
+        """Write each activity to the export of its ``day``. Empty text is written as null."""
         fields = [
             f"nullif({field.name}, '') AS {field.name}" if field.dataType == TEXT else field.name
             for field in ACTIVITY
         ]
-        named = activities.withColumn(EXPORT_NAME, export_name(export_date))
-        self.replace_partitions(named.selectExpr(*fields, EXPORT_NAME), EXPORT_NAME, batch)
-        return self
+        named = activities.withColumn(EXPORT_NAME, export_name(day))
+        return self.replace_partitions(named.selectExpr(*fields, EXPORT_NAME), EXPORT_NAME, batch)
 
-    def read_with_names(self) -> DataFrame:
-        """Every exported activity, with the name of the export that holds it."""
-        return self.read().select(stored_partition(EXPORT_NAME).alias(EXPORT_NAME), "*")
+    def read_batch(self, batch: Batch) -> DataFrame:
+        """The activities that a batch's last attempt exported, each with its ``export_name``."""
+        version = self.latest()
+        while version.batch != batch.name:
+            version = self.version(version.number - 1)
+        older = set(self.before(version.change).folders)
+        rows = self.scan([folder for folder in version.folders if folder not in older], ACTIVITY)
+        return rows.select(stored_partition(EXPORT_NAME).alias(EXPORT_NAME), "*")
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)

@@ -6,10 +6,11 @@ or, after a crash, has run out, so nobody ever has to remove a lock file.
 
 import time
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import SparkSession
 
-from pacehouse.sources.files import Folder
+from pacehouse.files import Journal
 
 DEFAULT_TERM = timedelta(hours=6)
 
@@ -22,35 +23,35 @@ class Lease:
     """A context manager that holds the lease in ``path`` for ``term`` at a time."""
 
     def __init__(self, spark: SparkSession, path: str, term: timedelta = DEFAULT_TERM):
-        self._folder = Folder(spark, path)
+        self._journal = Journal(spark, path)
         self._holder = spark.sparkContext.applicationId
         self._term = term
         self._number = -1
 
-    def __enter__(self) -> "Lease":
-        self._number = self._folder.last_number(_lease_file, -1)
+    def __enter__(self) -> Self:
+        self._number = self._journal.last_number()
         if self._number >= 0:
-            last = self._folder.read_json(_lease_file(self._number))
+            last = self._journal.read(self._number)
             if last["until"] > time.time():
-                raise WarehouseBusy(f"{last['holder']} holds the lease in {self._folder.path}")
+                raise WarehouseBusy(f"{last['holder']} holds the lease in {self._journal.path}")
         self.renew()
         return self
 
+    def __exit__(self, *_) -> None:
+        self._claim_next(until=0)
+
     def renew(self) -> None:
-        """Start a new term. It fails if the lease ran out and another attempt has taken it."""
+        """Start a new term. It fails if the lease was revoked, or ran out and was taken."""
         if not self._claim_next(time.time() + self._term.total_seconds()):
-            raise WarehouseBusy(f"another attempt took the lease in {self._folder.path}")
+            raise WarehouseBusy(f"this attempt has lost the lease in {self._journal.path}")
 
-    def __exit__(self, *_) -> None:
+    def revoke(self) -> None:
+        """End the lease of a crashed attempt early. If it still runs, its next renewal stops it."""
+        self._number = self._journal.last_number()
         self._claim_next(until=0)
 
     def _claim_next(self, until: float) -> bool:
-        entry = {"holder": self._holder, "until": until}
-        claimed = self._folder.claim_json(_lease_file(self._number + 1), entry)
+        claimed = self._journal.claim(self._number + 1, {"holder": self._holder, "until": until})
         if claimed:
             self._number += 1
         return claimed
-
-
-def _lease_file(number: int) -> str:
-    return f"{number:010d}.json"

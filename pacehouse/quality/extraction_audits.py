@@ -13,7 +13,7 @@ from pacehouse.plans.extraction import RUN, productive_runs, with_extracted_flag
 from pacehouse.plans.watermarks import current_watermarks, or_never_extracted, with_watermark
 from pacehouse.sources.documents import (
     DOCUMENT,
-    DOCUMENT_KEYS,
+    DOCUMENT_SCHEMA,
     EMPTY,
     FAILED,
     document_shapes,
@@ -45,7 +45,7 @@ def key_inventory(pages: DataFrame) -> DataFrame:
     return with_totals(counts, shapes.agg(F.sum("count").alias("documents"))).select(
         *counts.columns,
         (F.col("document_count") / F.col("documents")).alias("document_share"),
-        F.col("key_name").isin(DOCUMENT_KEYS).alias("extracted"),
+        F.col("key_name").isin(DOCUMENT_SCHEMA.names).alias("extracted"),
     )
 
 

@@ -3,41 +3,64 @@
 A page has a document if its body is a valid JSON array whose first element is an object. A missing
 key, a null or a value of the wrong kind nulls its own column and leaves the rest of the row alone.
 
-So that no value can fail its row, every key is declared as text and converted afterwards. That
-would lose the difference between 5 and "5", which is why each JSON string is first given a mark:
-a space after its opening quote. Key names get the mark too.
+Documents are read against a declared schema. The few that do not plainly fit it are read again as
+raw values, which are then converted one by one.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from pacehouse.operators.reuse import spread, with_derived_columns
-from pacehouse.schema import DOUBLE, RECORD, TEXT, struct_of
-from pacehouse.sources.values import INTEGER, NUMBER, matches_sql, real_time_sql, typed_sql
+from pacehouse.schema import DOUBLE, RECORD, TENTHS, TEXT, UTC_TIME, struct_of
+from pacehouse.sources.values import (
+    DAY,
+    INTEGER,
+    NUMBER,
+    TIME,
+    finite_sql,
+    matches_sql,
+    real_time_sql,
+    tenths_sql,
+    typed_sql,
+)
 
 DOCUMENT, EMPTY, FAILED = "document", "empty", "failed"
 
-_MARK = " "
-
-DOCUMENT_KEYS = [name for name in RECORD.names if name not in ("lat", "lng")] + ["start_latlng"]
-DOCUMENT_SCHEMA = struct_of(**{_MARK + key: TEXT for key in DOCUMENT_KEYS})
-
+_AS_SENT = {TENTHS: DOUBLE, UTC_TIME: TEXT}
+DOCUMENT_SCHEMA = struct_of(
+    **{
+        field.name: _AS_SENT.get(field.dataType, field.dataType)
+        for field in RECORD
+        if field.name not in ("lat", "lng")
+    },
+    start_latlng=ArrayType(DOUBLE),
+)
+_RAW_SCHEMA = struct_of(**{f" {key}": TEXT for key in DOCUMENT_SCHEMA.names})
+
+_MISMATCH = "_mismatch"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": _MISMATCH,
 }
+# Text columns accept any JSON value, so text like this may not have been a string or an integer.
+_MAYBE_OTHER_KIND = r'^(?:[\[{"]|true\z|false\z|-?\d++\.)'
 # The offset that precedes a zone's name, as in "(GMT+09:00) Asia/Tokyo".
 _BRACKETED = r"[(\[][^)\]]*+[)\]]"
 
 
 def flatten_pages(pages: DataFrame, fields: Sequence[str] = tuple(RECORD.names)) -> DataFrame:
     """Add ``page_kind`` (document, empty or failed) and the document's activity ``fields``."""
+    declared = _parsed("body", StructType([*DOCUMENT_SCHEMA, *struct_of(**{_MISMATCH: TEXT})]))
+    raw = F.when(_is_doubtful("declared"), _raw_values(_RAW_SCHEMA))
+    read = _with_page_kind(pages).withColumn("declared", declared)
     columns = {name: _field_sql(name) for name in fields}
-    return with_derived_columns(_with_page_kind(pages), _document(DOCUMENT_SCHEMA), **columns)
+    return with_derived_columns(read, raw, **columns).drop("declared")
 
 
 def only_documents(flattened: DataFrame) -> DataFrame:
@@ -47,14 +70,14 @@ def only_documents(flattened: DataFrame) -> DataFrame:
 
 def document_shapes(pages: DataFrame) -> DataFrame:
     """Each document's top-level ``keys`` as written, and the JSON ``kinds`` of their values."""
-    kind = f"""
+    kind = """
         CASE left(coalesce(value, 'null'), 1)
-            WHEN '{_MARK}' THEN 'string' WHEN '[' THEN 'array' WHEN '{{' THEN 'object'
+            WHEN ' ' THEN 'string' WHEN '[' THEN 'array' WHEN '{' THEN 'object'
             WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
             ELSE 'number' END"""
     return with_derived_columns(
         only_documents(_with_page_kind(pages)),
-        _document(MapType(TEXT, TEXT)),
+        _raw_values(MapType(TEXT, TEXT)),
         keys="transform(map_keys(it), key -> substr(key, 2))",
         kinds=f"transform(map_values(it), value -> {kind})",
     ).select("keys", "kinds")
@@ -70,36 +93,66 @@ def _is_valid_json(text: str) -> Column:
     """The text is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. So the text is skipped over as part of
-    a larger one, and has to leave the parser at the checksum that was put behind it.
+    a larger one, and has to leave the parser at a random token that was put behind it.
     """
-    checksum = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"skipped":'), text, F.lit(',"end":"'), checksum, F.lit('"}'))
-    reaches_end = F.from_json(envelope, "end string", _STANDARD_JSON)["end"] == checksum
+    token = uuid.uuid4().hex
+    envelope = F.concat(F.lit('{"skipped":'), text, F.lit(f',"end":"{token}"}}'))
+    reaches_end = F.from_json(envelope, "end string", _STANDARD_JSON)["end"] == token
     return reaches_end & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
 
 
-def _document(schema: DataType) -> Column:
-    """The page's document with its strings marked, or null.
+def _parsed(body: str, schema: DataType) -> Column:
+    """The first element of a body that has a document."""
+    document = F.from_json(F.expr(f"substr({body}, instr(body, '{{'))"), schema, _STANDARD_JSON)
+    return F.when(F.col("page_kind") == DOCUMENT, document)
+
+
+def _raw_values(schema: DataType) -> Column:
+    """The document with every value as text, and with a space in front of every string.
 
-    After a closing quote the mark is mere layout, and after an escaped quote it is taken back.
+    That space tells "5" from 5, and key names get it too. It is put after every quote: behind a
+    closing one it is mere layout, and behind an escaped one it is taken back.
     """
-    from_first_element = "substr(body, instr(body, '{'))"
-    marked = rf"""replace(replace({from_first_element}, '"', '"{_MARK}'), r'\"{_MARK}', r'\"')"""
-    document = F.from_json(F.expr(marked), schema, _STANDARD_JSON)
-    return F.when(F.col("page_kind") == DOCUMENT, document)
+    marked = r"""replace(replace(body, '"', '" '), r'\" ', r'\"')"""
+    return _parsed(marked, schema)
+
+
+def _is_doubtful(declared: str) -> Column:
+    """The document may hold a value of the wrong kind."""
+    doubts = [f"{declared}.{_MISMATCH} IS NOT NULL", matches_sql(f"{declared}.timezone", INTEGER)]
+    for field in RECORD:
+        if field.dataType == TEXT:
+            doubts.append(f"{declared}.{field.name} RLIKE r'{_MAYBE_OTHER_KIND}'")
+    return F.expr(" OR ".join(doubts))
+
+
+def _value_sql(key: str) -> str:
+    """A key's value in its declared type: as first read, or else from the raw values ``it``."""
+    raw, kind = f"it.` {key}`", DOCUMENT_SCHEMA[key].dataType
+    string = f"if(startswith({raw}, ' '), substr({raw}, 2), NULL)"
+    if key in ("start_date", "timezone"):
+        converted = string
+    elif key == "start_latlng":
+        is_pair = matches_sql(raw, rf"\[\s*{NUMBER}\s*,\s*{NUMBER}\s*\]")
+        converted = f"if({is_pair}, from_json({raw}, '{kind.simpleString()}'), NULL)"
+    elif kind == TEXT:
+        converted = f"if({matches_sql(raw, INTEGER)}, {raw}, {string})"
+    else:
+        converted = typed_sql(raw, kind)
+    return f"if(it IS NULL, declared.{key}, {converted})"
 
 
 def _field_sql(name: str) -> str:
-    """An activity field, from the document ``it``."""
+    """An activity field, from the value that the source sent."""
     if name in ("lat", "lng"):
-        pair, element = rf"^\[\s*({NUMBER})\s*,\s*({NUMBER})\s*\]", 1 if name == "lat" else 2
-        return typed_sql(f"regexp_extract(it.`{_MARK}start_latlng`, r'{pair}', {element})", DOUBLE)
-    value = f"it.`{_MARK}{name}`"
-    string = f"if(startswith({value}, '{_MARK}'), substr({value}, 2), NULL)"
-    if name == "start_date":
-        return real_time_sql(string, separator="T", suffix="Z")
+        coordinate = finite_sql(f"pair[{('lat', 'lng').index(name)}]")
+        from_pair = f"if(size(pair) = 2 AND pair[0] + pair[1] IS NOT NULL, {coordinate}, NULL)"
+        return f"transform(array({_value_sql('start_latlng')}), pair -> {from_pair})[0]"
+    value, kind = _value_sql(name), RECORD[name].dataType
     if name == "timezone":
-        return f"ltrim(regexp_replace({string}, r'{_BRACKETED}', ''))"
-    if RECORD[name].dataType == TEXT:
-        return f"coalesce({string}, if({matches_sql(value, INTEGER)}, {value}, NULL))"
-    return typed_sql(value, RECORD[name].dataType)
+        return f"ltrim(regexp_replace({value}, r'{_BRACKETED}', ''))"
+    return {
+        DOUBLE: finite_sql(value),
+        TENTHS: tenths_sql(value),
+        UTC_TIME: real_time_sql(value, f"{DAY}T{TIME}Z"),
+    }.get(kind, value)

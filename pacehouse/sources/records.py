@@ -4,19 +4,33 @@ A field that begins with a quote must end at its closing quote, and two quotes w
 one. Backslashes are ordinary, nothing is trimmed, and an empty field is null. A record is good if
 its quoting is sound, it has 24 fields and each one fits its column.
 
-Spark's CSV parser repairs unsound quoting silently and cannot say which field is wrong, so lines
-of unknown quality are split by expression instead.
+Spark's CSV parser is fast, but it repairs unsound quoting silently and cannot say which field is
+wrong. So it reads the plain lines, which nearly all are, and the rest are examined field by field.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacehouse.operators.reuse import spread, with_derived_columns
-from pacehouse.schema import ACTIVITY_COLUMNS, RECORD, TEXT
-from pacehouse.sources.values import matches_sql, typed_sql
+from pacehouse.schema import ACTIVITY_COLUMNS, DOUBLE, INT, RECORD, TENTHS, TEXT, UTC_TIME
+from pacehouse.sources.values import DAY, TIME, matches_sql, typed_sql
 
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
+# The numbers of a plain line have too few digits to be out of range.
+_PLAIN_FIELD = {
+    TEXT: r"[^|]*+",
+    INT: r"\d{0,9}+",
+    DOUBLE: r"(?:-?\d{1,99}+(?:\.\d++)?+)?+",
+    TENTHS: r"(?:-?\d{1,8}+(?:\.\d++)?+)?+",
+    UTC_TIME: f"{DAY} {TIME}",
+}
+_PLAIN_LINE = r"\|".join(_PLAIN_FIELD[field.dataType] for field in RECORD)
+# Nor does it hold a quote, or the character that the CSV parser takes for the end of its input.
+_IS_PLAIN = rf"""
+    NOT contains(line, '"') AND NOT contains(line, '\uffff')
+    AND {matches_sql("line", _PLAIN_LINE)}"""
+
 _FIELD = rf'(?:{QUOTED_FIELD}|(?!")[^|]*+)'
 _HAS_SOUND_QUOTING = matches_sql("line", rf"{_FIELD}(?:\|{_FIELD})*+")
 
@@ -31,7 +45,8 @@ _FIELDS = rf"""
     END"""
 
 _REJECT_REASON = f"""
-    CASE WHEN line = '' THEN 'blank'
+    CASE WHEN is_plain THEN NULL
+         WHEN line = '' THEN 'blank'
          WHEN fields IS NULL THEN 'quoting'
          WHEN size(fields) != {len(RECORD)} THEN 'field_count'
          WHEN misfit IS NOT NULL THEN 'bad_value' END"""
@@ -43,14 +58,10 @@ def parse_records(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a good record. The other two name the leftmost field that does not fit.
     ``line`` itself is kept for bad records only.
     """
-    values = {
-        field.name: typed_sql(f"get(it, {position})", field.dataType)
-        for position, field in enumerate(RECORD)
-    }
-    typed = with_derived_columns(spread(lines, "line_id"), F.expr(_FIELDS), fields="it", **values)
     misfit = F.col("misfit")
     return (
-        typed.withColumn("misfit", _first_misfit())
+        _with_values(spread(lines, "line_id"))
+        .withColumn("misfit", _first_misfit())
         .withColumn("reason", F.expr(_REJECT_REASON))
         .withColumns(
             {
@@ -59,18 +70,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
                 "line": F.when(~is_good(), F.col("line")),
             }
         )
-        .drop("fields", "misfit")
-    )
-
-
-def _first_misfit() -> Column:
-    """In a record with the right number of fields, the position of the first that gave no value."""
-    cases = " ".join(
-        f"WHEN {field.name} IS NULL AND get(fields, {position}) != '' THEN {position}"
-        for position, field in enumerate(RECORD)
-        if field.dataType != TEXT
+        .drop("is_plain", "fields", "misfit")
     )
-    return F.expr(f"CASE WHEN size(fields) != {len(RECORD)} THEN NULL {cases} END")
 
 
 def is_good() -> Column:
@@ -88,3 +89,31 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(~is_good()).select(
         "line_id", "export_date", "athlete_id", "reason", "bad_column", "bad_text", "line"
     )
+
+
+def _with_values(lines: DataFrame) -> DataFrame:
+    """Add the values that fit, whether the line ``is_plain``, and its raw ``fields`` if not."""
+    plain = F.when(F.expr(_IS_PLAIN), F.from_csv("line", RECORD.simpleString(), {"sep": "|"}))
+    # Only parsing tells whether a date exists.
+    is_plain = "plain.start_date IS NOT NULL"
+    values = {
+        name: f"if(it IS NULL, plain.{name}, {typed_sql(f'get(it, {at})', RECORD[name].dataType)})"
+        for at, name in enumerate(RECORD.names)
+    }
+    return with_derived_columns(
+        lines.withColumn("plain", plain),
+        F.expr(f"if({is_plain}, NULL, {_FIELDS})"),
+        is_plain=is_plain,
+        fields="it",
+        **values,
+    ).drop("plain")
+
+
+def _first_misfit() -> Column:
+    """In a record with the right number of fields, the position of the first that gave no value."""
+    cases = " ".join(
+        f"WHEN {field.name} IS NULL AND get(fields, {position}) != '' THEN {position}"
+        for position, field in enumerate(RECORD)
+        if field.dataType != TEXT
+    )
+    return F.expr(f"if(size(fields) = {len(RECORD)}, CASE {cases} END, NULL)")

@@ -9,26 +9,35 @@ from pacehouse.schema import DOUBLE, INT, TENTHS, TEXT, UTC_TIME
 
 INTEGER = r"-?\d++"
 NUMBER = r"-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?"
+DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+TIME = r"\d\d:\d\d:\d\d"
 
 
 def typed_sql(text: str, kind: DataType) -> str:
     """A field as a value of its column's type. An empty field is null."""
-    # A number beyond a double's range is cast to infinity, and zero times that is not a number.
-    finite = f"nanvl(double({text}) + 0 * double({text}), NULL)"
     # The decimal cast gives up on long exponents even where the value rounds to zero.
-    tenths = f"try_cast(if(abs(double({text})) < 0.01, '0', {text}) AS {TENTHS.simpleString()})"
+    tenths = tenths_sql(f"if(abs(double({text})) < 0.01, '0', {text})")
     return {
         TEXT: f"if({text} = '', NULL, {text})",
         INT: f"if({matches_sql(text, INTEGER)}, try_cast({text} AS int), NULL)",
-        DOUBLE: f"if({matches_sql(text, NUMBER)}, {finite}, NULL)",
+        DOUBLE: f"if({matches_sql(text, NUMBER)}, {finite_sql(f'double({text})')}, NULL)",
         TENTHS: f"if({matches_sql(text, NUMBER)}, {tenths}, NULL)",
-        UTC_TIME: real_time_sql(text),
+        UTC_TIME: real_time_sql(text, f"{DAY} {TIME}"),
     }[kind]
 
 
-def real_time_sql(text: str, separator: str = " ", suffix: str = "") -> str:
-    """The text as a timestamp, if it is an existing date and time in whole seconds."""
-    layout = rf"(?!0000)\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d{suffix}"
+def finite_sql(number: str) -> str:
+    """The double, unless the number was beyond a double's range."""
+    return f"if(abs({number}) < double('inf'), {number}, NULL)"
+
+
+def tenths_sql(number: str) -> str:
+    """The number as a decimal of one place, halves away from zero, if it is in range."""
+    return f"try_cast({number} AS {TENTHS.simpleString()})"
+
+
+def real_time_sql(text: str, layout: str) -> str:
+    """The text as a timestamp, if it has the layout and is an existing date and time."""
     moment = f"try_cast(substr({text}, 1, 19) AS timestamp_ntz)"
     return f"if({matches_sql(text, layout)}, {moment}, NULL)"
 

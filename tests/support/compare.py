@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 
 from pacehouse.schema import INPUT_SCHEMAS
 from pacehouse.specifications import specification
+from tests.support.rows import table_path
 
 
 def query(source: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a source folder."""
     with duckdb.connect() as database:
         for table in INPUT_SCHEMAS:
-            path = Path(source) / f"{table}.parquet"
+            path = table_path(source, table)
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(table)
         return pa.table(database.sql(sql))

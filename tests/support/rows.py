@@ -64,12 +64,17 @@ def frame(spark: SparkSession, rows: list[dict], table: str = "activities") -> D
     return spark.createDataFrame(arrow_table(table, rows), INPUT_SCHEMAS[table])
 
 
+def table_path(source: str | Path, table: str) -> Path:
+    return Path(str(source).removeprefix("file:")) / f"{table}.parquet"
+
+
 def land(source: str | Path, **tables: list[dict]) -> str:
     """Add one file to each of the given tables. Tables that do not exist yet get an empty file."""
     for table in INPUT_SCHEMAS:
-        folder = Path(source) / f"{table}.parquet"
+        folder = table_path(source, table)
         if table in tables or not folder.exists():
             folder.mkdir(parents=True, exist_ok=True)
-            rows = arrow_table(table, tables.get(table, []))
-            pq.write_table(rows, folder / f"{uuid.uuid4().hex}.parquet")
+            # A running stream must not see the file half written.
+            pq.write_table(arrow_table(table, tables.get(table, [])), folder / "_landing")
+            (folder / "_landing").rename(folder / f"{uuid.uuid4().hex}.parquet")
     return str(source)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.dates import weeks_between
-from pacehouse.learning.regression import fit_weights, weighted_sum_sql
+from pacehouse.learning.linear import ridge_weights, summed_products, weighted_sum_sql
 from pacehouse.operators.reuse import materialized
 from pacehouse.quality.history import athlete_weeks
 from pacehouse.warehouse import Warehouse
@@ -22,10 +22,13 @@ DECAYS = (0.5, 0.8, 0.95)
 # The number of earlier Mondays, one horizon apart, from which the blend is learnt.
 REHEARSALS = 6
 RIDGE = 0.01
+# Keeps a forecast finite whatever the weights are.
+MAX_LEVEL = 40
 
 _LEVELS = [f"level_{position}" for position in range(len(DECAYS))]
-# An athlete who has been away for weeks may have left, whatever their level was.
-_FEATURES = [*_LEVELS, f"{_LEVELS[-1]} * least(idle_weeks, 6) / 6"]
+# An athlete who has been away for six weeks may have left, whatever their level was.
+_ABSENCE = f"{_LEVELS[-1]} * least(idle_weeks, 6) / 6"
+_FEATURES = [*_LEVELS, "absence"]
 _PLAIN_BLEND = [0.0, *(1 / len(DECAYS) for _ in DECAYS), 0.0]
 
 
@@ -36,13 +39,16 @@ def forecast_counts(activities: DataFrame, first_week: date, horizon: int = 4) -
     """
     if first_week.weekday() != 0:
         raise ValueError(f"{first_week} is not a Monday")
-    outlooks = materialized(_outlooks(athlete_weeks(activities), first_week, horizon))
     outcome = f"aggregate(following, 0D, (sum, count) -> sum + log1p(count)) / {horizon}"
-    weights = fit_weights(outlooks.where("rehearsal > 0"), _FEATURES, outcome, RIDGE)
-    level = f"least({weighted_sum_sql(_FEATURES)}, 40)"
+    outlooks = materialized(_outlooks(athlete_weeks(activities), first_week, horizon)).selectExpr(
+        "*", f"{_ABSENCE} AS absence", f"{outcome} AS outcome", "rehearsal > 0 AS is_past"
+    )
+    known = summed_products(outlooks.where("is_past"), "is_past", [*_FEATURES, "outcome"])
+    weights = ridge_weights(known[True], RIDGE) if known else _PLAIN_BLEND
+    level = f"least({weighted_sum_sql(_FEATURES)}, {MAX_LEVEL})"
     return (
         outlooks.where("rehearsal = 0")
-        .withColumn("weights", F.lit(weights or _PLAIN_BLEND))
+        .withColumn("weights", F.lit(weights))
         .selectExpr("*", "posexplode(following) AS (ahead, actual_count)")
         .select(
             "athlete_id",

@@ -4,41 +4,43 @@ Kudos multiply: an athlete's following sets the level, and a race or a long run
 factor. So the model is linear in log(1 + kudos), with shared weights for the run and an offset for
 each athlete. It never looks at a scored run's own kudos or comments.
 
-A model is a table: one row with the ``weights``, and one ``offset`` row per athlete. The offsets
-grow with the number of athletes, so they are joined in and never collected.
+Models are numbered rows of a table: one row with the ``weights``, and one ``offset`` row per
+athlete. The offsets grow with the number of athletes, so they are joined in and never collected.
 """
 
+from collections import defaultdict
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pacehouse.functions.dates import utc_time
 from pacehouse.functions.measures import has_kudos, is_run
 from pacehouse.learning.features import TEST_FROM, bounded_log_sql, unambiguous_runs
-from pacehouse.learning.regression import fit_weights, weighted_sum_sql
-from pacehouse.operators.joins import lookup, stacked, stacked_by_name, with_totals
-from pacehouse.operators.reuse import materialized
-from pacehouse.parallel import in_background
+from pacehouse.learning.linear import ridge_weights, summed_products, weighted_sum_sql
+from pacehouse.operators.joins import lookup, stacked, with_totals
 from pacehouse.plans.backlog import export_dates, load_backlog
 from pacehouse.plans.staging import export_batch
+from pacehouse.schema import DOUBLE, INT, struct_of
+from pacehouse.session import small_table
 from pacehouse.sources.records import good_records, parse_records
-from pacehouse.warehouse import Version, Warehouse
-
-FEATURES = (
-    bounded_log_sql("distance", 500, 8000, 60000),
-    bounded_log_sql("average_speed", 1.5, 3, 6),
-    bounded_log_sql("total_elevation_gain", 5, 80, 3000),
-    bounded_log_sql("achievement_count + 1D", 1, 1, 50),
-    bounded_log_sql("athlete_count", 1, 1, 500),
-    bounded_log_sql("length(name)", 3, 12, 60),
-    "double(coalesce(athlete_count > 1, false))",
-    "double(coalesce(weekday(start_date) > 4, false))",
-    "double(coalesce(endswith(name, ' Run'), false))",
-    *(f"double(workout_type <=> '{tag}')" for tag in "0123"),
-    "double(workout_type IS NULL)",
-)
+from pacehouse.warehouse import Batch, Version, Warehouse
+from pacehouse.warehouse.history import each_holder, holders_of, rows_of_versions
+
+FEATURES = {
+    "length": bounded_log_sql("distance", 500, 8000, 60000),
+    "pace": bounded_log_sql("average_speed", 1.5, 3, 6),
+    "climb": bounded_log_sql("total_elevation_gain", 5, 80, 3000),
+    "medals": bounded_log_sql("achievement_count + 1D", 1, 1, 50),
+    "company": bounded_log_sql("athlete_count", 1, 1, 500),
+    "title_length": bounded_log_sql("length(name)", 3, 12, 60),
+    "in_company": "if(athlete_count > 1, 1D, 0D)",
+    "weekend": "if(weekday(start_date) > 4, 1D, 0D)",
+    "stock_title": "if(endswith(name, ' Run'), 1D, 0D)",
+    "untagged": "if(workout_type IS NULL, 1D, 0D)",
+    **{f"tag_{tag}": f"if(workout_type = '{tag}', 1D, 0D)" for tag in "123"},
+}
 LABEL = "log1p(greatest(kudos_count, 0))"
 # The label of the greatest count that the column can hold.
 MAX_LABEL = 22
@@ -46,36 +48,53 @@ RIDGE = 0.001
 # An athlete's offset is shrunk as if they also had this many perfectly ordinary runs.
 PRIOR_RUNS = 0.5
 
+_WEIGHTS = struct_of(model=INT, weights=ArrayType(DOUBLE))
+
 
 def train(runs: DataFrame) -> DataFrame:
-    """Fit a model, in two passes without a join. Without labelled runs it predicts 0."""
-    labelled = runs.where(has_kudos())
-    fitted = fit_weights(labelled, FEATURES, LABEL, RIDGE) or [0.0] * (len(FEATURES) + 1)
-    weights = F.lit(fitted).alias("weights")
-    residual = F.expr(f"{LABEL} - {weighted_sum_sql(FEATURES)}")
+    """Fit one or more models, in two passes however many there are.
+
+    ``held_by`` lists the numbers of the models that a run trains. A model without labelled runs
+    gets no rows.
+    """
+    terms = {**FEATURES, "label": LABEL}
+    examples = runs.where(has_kudos()).selectExpr(
+        "held_by", "athlete_id", *(f"{sql} AS {name}" for name, sql in terms.items())
+    )
+    parts = defaultdict(list)
+    for held_by, products in summed_products(examples, "held_by", list(terms)).items():
+        for model in holders_of(held_by):
+            parts[model].append(products)
+    fitted = ((model, ridge_weights(sum(products), RIDGE)) for model, products in parts.items())
+    weights = small_table(runs.sparkSession, fitted, _WEIGHTS)
+
+    residual = f"label - {weighted_sum_sql(FEATURES)}"
     offsets = (
-        labelled.select("*", weights)
-        .groupBy("athlete_id")
-        .agg((F.sum(residual) / (F.count("*") + PRIOR_RUNS)).alias("offset"))
+        examples.groupBy("held_by", "athlete_id")
+        .agg(F.count("*").alias("runs"), *(F.avg(name).alias(name) for name in terms))
+        .withColumn("model", each_holder())
+        .join(F.broadcast(weights), "model")
+        .groupBy("model", "athlete_id")
+        .agg(F.expr(f"sum(runs * ({residual})) / (sum(runs) + {PRIOR_RUNS}D)").alias("offset"))
     )
-    return stacked(offsets, runs.sparkSession.range(1, numPartitions=1).select(weights))
+    return stacked(offsets, weights.coalesce(1))
 
 
-def predict(runs: DataFrame, models: dict[int, DataFrame]) -> DataFrame:
-    """Add ``predicted_kudos``, by each run's ``model_version``. New athletes count as ordinary."""
-    stored = stacked_by_name("model_version", models)
-    offsets = stored.where("offset IS NOT NULL").drop("weights")
-    by_version = F.map_from_entries(F.collect_list(F.struct("model_version", "weights")))
-    shared = stored.where("weights IS NOT NULL").agg(by_version.alias("weights_by_version"))
-    level = f"least({weighted_sum_sql(FEATURES)} + coalesce(offset, 0), {MAX_LABEL})"
+def predict(runs: DataFrame, models: DataFrame, model: Column) -> DataFrame:
+    """Add ``predicted_kudos`` by the numbered model. New athletes count as ordinary."""
+    offsets = models.where("offset IS NOT NULL").drop("weights")
+    by_model = F.map_from_entries(F.collect_list(F.struct("model", "weights")))
+    shared = models.where("weights IS NOT NULL").agg(by_model.alias("weights_by_model"))
+    level = f"least(coalesce({weighted_sum_sql(FEATURES.values())}, 0) + offset, {MAX_LABEL})"
+    found = lookup(runs.withColumn("model", model), offsets, ["model", "athlete_id"])
     return (
-        with_totals(lookup(runs, offsets, ["model_version", "athlete_id"]), shared)
-        .withColumn("weights", F.col("weights_by_version")[F.col("model_version")])
+        with_totals(found.fillna({"offset": 0}), shared)
+        .withColumn("weights", F.try_element_at("weights_by_model", "model"))
         .selectExpr(*runs.columns, f"round(greatest(expm1({level}), 0), 3) AS predicted_kudos")
     )
 
 
-def prediction_errors(scored: DataFrame, *by: str) -> DataFrame:
+def prediction_errors(scored: DataFrame, *by: Column | str) -> DataFrame:
     """The number of scored runs that have kudos, and the mean absolute error over them."""
     error = F.abs(F.col("predicted_kudos") - F.col("kudos_count"))
     return scored.groupBy(*by).agg(
@@ -83,11 +102,16 @@ def prediction_errors(scored: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def model_of(warehouse: Warehouse, version: Version) -> DataFrame:
-    """The model of one version of production, which is trained now unless it is stored."""
-    table = warehouse.table(f"kudos_model_of_version_{version.number}")
-    if not table.exists():
-        table.replace(train(warehouse.production.rows_of(version).where(is_run())))
+def retrain(warehouse: Warehouse, versions: list[Version]) -> DataFrame:
+    """Store a model of each version of production that has none, and return all stored models.
+
+    A model has its version's number. Rows that the versions share are read once for all of them.
+    """
+    table, production = warehouse.table("weekly_kudos_models"), warehouse.production
+    trained = {model for name in table.latest().applied for model in holders_of(name)}
+    if missing := [version for version in versions if version.number not in trained]:
+        numbers = ",".join(str(version.number) for version in missing)
+        table.append(train(rows_of_versions(production, missing).where(is_run())), Batch(numbers))
     return table.read()
 
 
@@ -97,47 +121,44 @@ def train_kudos_model(
     """Train the kudos model on the runs before ``test_from``, and return the later ones scored.
 
     The model is stored first and predicts as stored. Its test error is recorded with its version.
+    With nothing to train on it predicts 0.
     """
     warehouse = Warehouse(spark, sf_dir, root)
-    runs = unambiguous_runs(warehouse.activities())
+    runs = unambiguous_runs(warehouse.activities()).where(has_kudos())
     is_test = F.col("start_date") >= utc_time(test_from)
-    model = warehouse.table("kudos_model").replace(train(runs.where(~is_test)))
-    number = model.latest().number
-    test_runs = runs.where(is_test).withColumn("model_version", F.lit(number))
-    scored = predict(test_runs.where(has_kudos()), {number: model.read()})
-    scored = warehouse.store(
-        "kudos_model_test", scored.select("id", "model_version", "kudos_count", "predicted_kudos")
-    )
-    warehouse.table("kudos_model_errors").append(prediction_errors(scored, "model_version"))
-    return scored.drop("model_version")
+    table = warehouse.table("kudos_model")
+    number = F.lit(table.latest().number + 1)
+    table.replace(train(runs.where(~is_test).withColumn("held_by", number.cast("string"))))
+
+    scored = predict(runs.where(is_test), table.read(), number)
+    scored = warehouse.store("kudos_model_test", scored["id", "kudos_count", "predicted_kudos"])
+    warehouse.table("kudos_model_errors").append(prediction_errors(scored, number.alias("model")))
+    return scored
 
 
 def retrain_kudos_model_weekly(
     spark: SparkSession, sf_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Load the waiting exports, retrain after each, and score each date with the model before it.
+    """Load the waiting exports, retrain on each load, and score each date with the model before it.
 
-    Published versions never change, so training goes on in the background while later dates load,
-    and no model can see the date that it scores. Every model and its error are stored.
+    Publishing triggers the retraining. A date is scored by the model of the version of production
+    that it was loaded into, so no model has seen what it scores. ``model_version`` counts the
+    earlier dates. Every model is stored, and so is its error on the week that it scored.
     """
     warehouse = Warehouse(spark, sf_dir, root)
     production, lines = warehouse.production, warehouse.input("export_lines")
-    with in_background(spark) as submit:
+    first = production.latest()
+    load_backlog(warehouse, lines, on_published=lambda loads: retrain(warehouse, [first, *loads]))
 
-        def retrain(version: Version) -> None:
-            submit(partial(model_of, warehouse, version))
-
-        retrain(production.latest())
-        load_backlog(warehouse, lines, after_load=retrain)
-        runs = materialized(good_records(parse_records(lines)).where(is_run()))
-        dates = export_dates(lines)
-
-    trained_on = [production.before(export_batch(day)) for day in dates] or [production.latest()]
-    models = {number: model_of(warehouse, version) for number, version in enumerate(trained_on)}
+    dates = export_dates(lines)
+    trained_on = [production.before(export_batch(day)) for day in dates] or [first]
     earlier_dates = F.array_position(F.lit(dates), F.col("export_date")).cast("int") - 1
-    scored = predict(runs.withColumn("model_version", earlier_dates), models).select(
-        "line_id", "export_date", "model_version", "kudos_count", "predicted_kudos"
-    )
+    runs = good_records(parse_records(lines)).where(is_run())
+    scored = predict(
+        runs.withColumn("model_version", earlier_dates),
+        retrain(warehouse, trained_on),
+        F.get(F.lit([version.number for version in trained_on]), F.col("model_version")),
+    ).select("line_id", "export_date", "model_version", "kudos_count", "predicted_kudos")
     scored = warehouse.store("weekly_kudos_predictions", scored)
     errors = prediction_errors(scored, "model_version", "export_date")
     warehouse.store("weekly_kudos_errors", errors)

@@ -1,29 +1,61 @@
-"""Ridge regression whose weights are plain data, so that scoring is a column expression."""
+"""Linear models in closed form, from one pass of sums.
 
-from collections.abc import Sequence
+Spark adds up the products of the features, and only that small matrix is solved locally. Unlike an
+iterative fit it reads the data once, and the sums of different parts of the data can be added, so
+models that share most of their rows share most of their work. Scoring is a column expression.
+"""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from collections.abc import Hashable, Iterable, Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Keeps a system solvable when a feature is constant.
+_MIN_VARIANCE = 1e-6
+
+
+def summed_products(rows: DataFrame, by: str, columns: Sequence[str]) -> dict[Hashable, np.ndarray]:
+    """For each of the few values of ``by``, the sums of all products of 1 and the ``columns``."""
+    terms = ["1D", *columns]
+    upper = np.triu_indices(len(terms))
+    sums = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in zip(*upper, strict=True))
+    matrices = {}
+    for key, values in rows.groupBy(by).agg(F.expr(f"array({sums})")).collect():
+        matrices[key] = np.zeros((len(terms), len(terms)))
+        matrices[key][upper] = matrices[key].T[upper] = values
+    return matrices
+
 
+def ridge_weights(products: np.ndarray, ridge: float) -> list[float]:
+    """The intercept and the weights that best predict the last column from the others."""
+    means, covariance = _moments(products)
+    weights = np.linalg.solve(_damped(covariance[:-1, :-1], ridge), covariance[:-1, -1])
+    return [float(means[-1] - weights @ means[:-1]), *weights.tolist()]
 
-def fit_weights(
-    rows: DataFrame, features: Sequence[str], label: str, ridge: float
-) -> list[float] | None:
-    """The intercept and then each feature's weight, or None without rows.
 
-    Features and label are SQL expressions. The normal equations take one distributed pass.
-    """
-    if rows.isEmpty():
-        return None
-    names = [f"x{position}" for position in range(len(features))]
-    examples = rows.selectExpr(*features, label).toDF(*names, "label")
-    assembled = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
-    fitted = LinearRegression(solver="normal", regParam=ridge).fit(assembled)
-    return [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+def discriminant_weights(products: dict[str, np.ndarray], ridge: float) -> dict[str, list[float]]:
+    """Each class's linear discriminant. The highest one wins, however rare its class is."""
+    moments = {name: _moments(matrix) for name, matrix in products.items()}
+    sizes = [matrix[0, 0] for matrix in products.values()]
+    within = np.average([covariance for _, covariance in moments.values()], axis=0, weights=sizes)
+    discriminants = {}
+    for name, (means, _) in moments.items():
+        weights = np.linalg.solve(_damped(within, ridge), means)
+        discriminants[name] = [float(-weights @ means / 2), *weights.tolist()]
+    return discriminants
 
 
-def weighted_sum_sql(features: Sequence[str], weights: str = "weights") -> str:
-    """The prediction, from an array column that holds the result of `fit_weights`."""
+def weighted_sum_sql(features: Iterable[str], weights: str = "weights") -> str:
+    """A model's score, from an array column that holds its intercept and then its weights."""
     terms = (f"{weights}[{at}] * ({feature})" for at, feature in enumerate(features, start=1))
     return f"({weights}[0] + {' + '.join(terms)})"
+
+
+def _moments(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    means = products[0, 1:] / products[0, 0]
+    return means, products[1:, 1:] / products[0, 0] - np.outer(means, means)
+
+
+def _damped(covariance: np.ndarray, ridge: float) -> np.ndarray:
+    return covariance + np.diag(ridge * np.diag(covariance) + _MIN_VARIANCE)

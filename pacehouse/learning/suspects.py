@@ -7,7 +7,7 @@ sport's. A signal stands out only if it is unusual by both, so a fast runner is
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.operators.joins import lookup, stacked_by_name, with_totals
@@ -15,6 +15,8 @@ from pacehouse.operators.reuse import with_derived_columns
 from pacehouse.quality.rules import VALUE_RULES
 from pacehouse.warehouse import Warehouse
 
+MIS_RECORDED, MISLABELLED, INFLATED = "mis_recorded", "mislabelled", "inflated"
+
 
 class Signal(NamedTuple):
     """A positive quantity, compared on a log scale, and what too much or too little means."""
@@ -24,8 +26,6 @@ class Signal(NamedTuple):
     if_low: str | None = None
 
 
-MIS_RECORDED, MISLABELLED, INFLATED = "mis_recorded", "mislabelled", "inflated"
-
 SIGNALS = {
     "speed": Signal("average_speed + 0.1", INFLATED, MIS_RECORDED),
     "distance": Signal("distance + 100", INFLATED, MIS_RECORDED),
@@ -48,39 +48,70 @@ CONTRADICTIONS = {
 }
 
 # Limits, in deviations from the sport's norm and from the athlete's own.
-UNUSUAL_FOR_SPORT = 3.0
-UNUSUAL_FOR_ATHLETE = 5.0
-MIN_SPORT_VALUES = 20
-MIN_LOG_SPREAD = 0.05
+UNUSUAL_FOR_SPORT = 3
+UNUSUAL_FOR_ATHLETE = 5
+# In an athlete's norm, a row counts as lying at most this many deviations out.
+MAX_INFLUENCE = 4
 # An athlete's norm starts from the sport's, weighted like this many activities.
 PRIOR_ACTIVITIES = 3
+MIN_SPORT_VALUES = 20
+MIN_LOG_SPREAD = 0.05
+BINS_PER_LOG_UNIT = 200
 # A mislabelled activity is matched against this many of the most common sports.
 MAIN_SPORTS = 64
-# The interquartile range of the standard normal distribution.
-_NORMAL_IQR = 1.349
+
+_NORMAL_INTERQUARTILE_RANGE = 1.349
 
 
 def sport_norms(activities: DataFrame) -> DataFrame:
-    """Each sport's usual spelling and size, and the centre and spread of each signal."""
-    figures = ["mode(type, true) AS usual_type", "count(*) AS sport_rows"]
-    for name in SIGNALS:
-        quartiles = f"percentile_approx(log_{name}, array(0.25, 0.5, 0.75), 1000)"
-        spread = f"greatest(({quartiles}[2] - {quartiles}[0]) / {_NORMAL_IQR}, {MIN_LOG_SPREAD})"
-        norm = f"named_struct('centre', {quartiles}[1], 'spread', {spread})"
-        figures.append(f"if(count(log_{name}) >= {MIN_SPORT_VALUES}, {norm}, NULL) AS sport_{name}")
-    typed = _with_signals(activities).where("sport IS NOT NULL")
-    return typed.groupBy("sport").agg(*map(F.expr, figures))
+    """Each sport's usual spelling and size, and the centre and spread of each signal.
+
+    Quartiles come from a histogram with bins half a percent wide, which is counted map-side and
+    does not depend on the order of the rows.
+    """
+    typed = _with_sport(activities).where(F.isnotnull("sport"))
+    bins = ", ".join(f"floor(ln({s.value}) * {BINS_PER_LOG_UNIT})" for s in SIGNALS.values())
+    histogram = (
+        typed.selectExpr("sport", f"posexplode(array({bins})) AS (signal, bin)")
+        .groupBy("sport", "signal", "bin")
+        .count()
+    )
+
+    def norm(position: int) -> Column:
+        value = F.when(F.col("signal") == position, (F.col("bin") + 0.5) / BINS_PER_LOG_UNIT)
+        quartiles = F.percentile(value, [0.25, 0.5, 0.75], F.col("count"))
+        spread = (quartiles[2] - quartiles[0]) / _NORMAL_INTERQUARTILE_RANGE
+        spread = F.greatest(spread, F.lit(MIN_LOG_SPREAD))
+        is_known = F.sum(F.when(value.isNotNull(), F.col("count"))) >= MIN_SPORT_VALUES
+        return F.when(is_known, F.struct(quartiles[1].alias("centre"), spread.alias("spread")))
+
+    norms = histogram.groupBy("sport").agg(
+        *(norm(position).alias(f"sport_{name}") for position, name in enumerate(SIGNALS))
+    )
+    spellings = (
+        typed.groupBy("sport", "type")
+        .count()
+        .groupBy("sport")
+        .agg(
+            F.max_by("type", F.struct("count", "type")).alias("usual_type"),
+            F.sum("count").alias("sport_rows"),
+        )
+    )
+    return spellings.join(norms, "sport")
 
 
 def athlete_norms(activities: DataFrame, sports: DataFrame) -> DataFrame:
-    """Where each athlete lies within each sport's norm. Extreme rows count only up to a limit."""
+    """Where each athlete lies within each sport's norm, and how much they vary."""
     figures = []
     for name in SIGNALS:
-        capped = f"if(abs(z_{name}) > 4, 4 * signum(z_{name}), z_{name})"
-        weight = f"(count(z_{name}) + {PRIOR_ACTIVITIES})"
-        centre = f"sum({capped}) / {weight}"
-        spread = f"sqrt((count(z_{name}) * var_pop({capped}) + {PRIOR_ACTIVITIES}) / {weight})"
-        figures.append(f"named_struct('centre', {centre}, 'spread', {spread}) AS own_{name}")
+        z = f"z_{name}"
+        capped = f"if(abs({z}) > {MAX_INFLUENCE}, {MAX_INFLUENCE} * signum({z}), {z})"
+        weight = f"(count({z}) + {PRIOR_ACTIVITIES})"
+        centre = f"(sum({capped}) / {weight})"
+        mean_square = f"(sum({capped} * {capped}) + {PRIOR_ACTIVITIES}) / {weight}"
+        spread = f"sqrt({mean_square} - {centre} * {centre})"
+        figures.append(f"{centre} AS own_centre_{name}")
+        figures.append(f"{spread} AS own_spread_{name}")
     placed = _within_sport(activities, sports)
     return placed.groupBy("athlete_id", "sport").agg(*map(F.expr, figures))
 
@@ -91,15 +122,19 @@ def suspects(activities: DataFrame, sports: DataFrame, athletes: DataFrame) -> D
     ``suspicion`` is mis_recorded, mislabelled or inflated. ``evidence`` names all findings.
     ``score`` is the greatest deviation from the athlete's norm among them, null if there is none.
     ``likely_type`` is the sport that a mislabelled activity fits.
+
+    Only the few rows that are odd for their sport are joined to the athletes' norms.
     """
-    placed = lookup(_within_sport(activities, sports), athletes, ["athlete_id", "sport"])
-    examined = with_derived_columns(placed, F.expr(_findings_sql()), findings="it")
-    flagged = examined.where(F.size("findings") > 0)
+    oddities = [f"abs(z_{name}) > {UNUSUAL_FOR_SPORT}" for name in SIGNALS]
+    oddities += [*CONTRADICTIONS.values(), "type != usual_type"]
+    odd = _within_sport(activities, sports).where(" OR ".join(f"({it})" for it in oddities))
+    compared = lookup(odd, athletes, ["athlete_id", "sport"])
+    flagged = with_derived_columns(compared, _findings(), findings="it").where("size(findings) > 0")
+
     main_sports = sports.orderBy(F.desc("sport_rows"), "sport").limit(MAIN_SPORTS)
-    candidates = main_sports.agg(F.collect_list(F.struct("*")).alias("main_sports"))
     return (
-        with_totals(flagged, candidates)
-        .withColumn("likely_type", F.expr(_likely_type_sql()))
+        with_totals(flagged, main_sports.agg(F.collect_list(F.struct("*")).alias("main_sports")))
+        .withColumn("likely_type", _likely_type())
         .selectExpr(
             *activities.columns,
             f"if(likely_type IS NULL, findings[0].kind, '{MISLABELLED}') AS suspicion",
@@ -110,47 +145,47 @@ def suspects(activities: DataFrame, sports: DataFrame, athletes: DataFrame) -> D
     )
 
 
-def _with_signals(activities: DataFrame) -> DataFrame:
-    logs = (f"ln({signal.value}) AS log_{name}" for name, signal in SIGNALS.items())
-    return activities.selectExpr("*", "lower(trim(type)) AS sport", *logs)
+def _with_sport(activities: DataFrame) -> DataFrame:
+    return activities.withColumn("sport", F.lower(F.trim("type")))
 
 
 def _deviation_sql(name: str, norms: str = "") -> str:
-    return f"((log_{name} - {norms}sport_{name}.centre) / {norms}sport_{name}.spread)"
+    norm = f"{norms}sport_{name}"
+    return f"((ln({SIGNALS[name].value}) - {norm}.centre) / {norm}.spread)"
 
 
 def _within_sport(activities: DataFrame, sports: DataFrame) -> DataFrame:
     deviations = (f"{_deviation_sql(name)} AS z_{name}" for name in SIGNALS)
-    return lookup(_with_signals(activities), sports, ["sport"]).selectExpr("*", *deviations)
+    return lookup(_with_sport(activities), sports, ["sport"]).selectExpr("*", *deviations)
 
 
-def _findings_sql() -> str:
+def _findings() -> Column:
     """An array of everything that is odd about a row, contradictions first."""
 
     def finding(condition: str, name: str, kind: str, score: str = "double(NULL)") -> str:
-        entry = f"named_struct('name', '{name}', 'kind', '{kind}', 'score', {score})"
+        entry = f"struct('{name}' AS name, '{kind}' AS kind, {score} AS score)"
         return f"if({condition}, array({entry}), array())"
 
     findings = [finding(test, name, MIS_RECORDED) for name, test in CONTRADICTIONS.items()]
     for name, signal in SIGNALS.items():
-        own = f"coalesce((z_{name} - own_{name}.centre) / own_{name}.spread, z_{name})"
+        own = f"coalesce((z_{name} - own_centre_{name}) / own_spread_{name}, z_{name})"
         for sign, side, kind in (("", "high", signal.if_high), ("-", "low", signal.if_low)):
             for_sport = f"{sign}z_{name} > {UNUSUAL_FOR_SPORT}"
             unusual = f"{for_sport} AND {sign}{own} > {UNUSUAL_FOR_ATHLETE}"
             if kind:
                 findings.append(finding(unusual, f"{side}_{name}", kind, f"abs({own})"))
     findings.append(finding("type != usual_type", "misspelt_type", MISLABELLED))
-    return f"concat({', '.join(findings)})"
+    return F.expr(f"concat({', '.join(findings)})")
 
 
-def _likely_type_sql() -> str:
+def _likely_type() -> Column:
     """For a row whose speed is wrong for its sport, the sport in which it would be ordinary."""
     misfit = ", ".join(f"abs({_deviation_sql(name, 'other.')})" for name in TELLING_SIGNALS)
     fit = f"struct(greatest({misfit}) AS misfit, other.usual_type)"
-    fits = f"filter(transform(main_sports, other -> {fit}), fit -> fit.misfit < {UNUSUAL_FOR_SPORT})"
-    best = f"array_min({fits}).usual_type"
-    odd_speed = "average_speed > 0 AND exists(findings, it -> it.name IN ('high_speed', 'low_speed'))"
-    return f"coalesce(if({odd_speed}, {best}, NULL), nullif(usual_type, type))"
+    fits = f"filter(transform(main_sports, other -> {fit}), it -> it.misfit < {UNUSUAL_FOR_SPORT})"
+    odd_speed = "arrays_overlap(findings.name, array('high_speed', 'low_speed'))"
+    other_sport = F.expr(f"if(average_speed > 0 AND {odd_speed}, array_min({fits}), NULL)")
+    return F.coalesce(other_sport["usual_type"], F.nullif("usual_type", "type"))
 
 
 def flag_suspect_activities(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.dates import utc_time
-from pacehouse.functions.text import words_of
 from pacehouse.learning.features import TEST_FROM, bounded_log_sql, unambiguous_runs
+from pacehouse.learning.linear import discriminant_weights, summed_products, weighted_sum_sql
 from pacehouse.operators.joins import lookup
 from pacehouse.operators.reuse import materialized
 from pacehouse.warehouse import Warehouse
@@ -17,7 +15,6 @@ from pacehouse.warehouse import Warehouse
 # Plain run, race, long run and workout.
 TAGS = ["0", "1", "2", "3"]
 
-# A long run is long for its athlete, so each trait is also taken relative to their usual one.
 TRAITS = {
     "length": bounded_log_sql("distance", 1000, 8000, 60000),
     "pace": bounded_log_sql("average_speed", 1.5, 3, 6),
@@ -28,18 +25,19 @@ TRAITS = {
     "medals": bounded_log_sql("achievement_count + 1D", 1, 1, 50),
     "company": bounded_log_sql("athlete_count", 1, 1, 500),
     "applause": bounded_log_sql("kudos_count + 1D", 1, 7, 500),
-    "weekend": "double(weekday(start_date) > 4)",
+    "weekend": "if(weekday(start_date) > 4, 1D, 0D)",
 }
-WORD_BUCKETS = 512
-RIDGE = 0.01
-MAX_PASSES = 15
+# A long run is long for its athlete, so these traits come with the athlete's usual value.
+USUAL = {f"usual_{name}": name for name in ("length", "pace", "pulse", "applause")}
+FEATURES = [*TRAITS, *USUAL]
+RIDGE = 0.001
 
 
 def infer_tags(activities: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """Predict the tag of the untagged runs, and of the tagged ones from ``test_from`` on.
 
-    The model is a multinomial logistic regression on the traits and the title's words. Each tag
-    weighs the same in training, so that rare races are found as well as plain runs.
+    The model is a linear discriminant, learnt from the tagged runs before that day. It favours no
+    tag, so that rare races are found as well as plain runs.
     """
     tag = F.col("workout_type")
     role = (
@@ -47,38 +45,27 @@ def infer_tags(activities: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
         .when(tag.isin(TAGS) & (F.col("start_date") < utc_time(test_from)), "train")
         .when(tag.isin(TAGS), "test")
     )
-    runs = materialized(
-        unambiguous_runs(activities)
-        .withColumn("row_role", role)
-        .selectExpr(
-            *("id", "athlete_id", "name", "workout_type", "row_role"),
-            *(f"{trait} AS {name}" for name, trait in TRAITS.items()),
-        )
-    )
-    is_training = F.col("row_role") == "train"
-    sizes = dict(sorted(runs.where(is_training).groupBy(tag).count().collect()))
-    seen = list(sizes) or TAGS[:1]
+    traits = {name: F.expr(sql) for name, sql in TRAITS.items()}
+    runs = unambiguous_runs(activities).withColumns({"row_role": role, **traits})
+    usual = runs.groupBy("athlete_id").agg(*(F.avg(USUAL[name]).alias(name) for name in USUAL))
+    examples = lookup(runs, materialized(usual), ["athlete_id"])
 
-    examples = _with_feature_vectors(runs)
-    predicted = examples.where(~is_training).withColumn("prediction", F.lit(0))
-    if len(seen) > 1:
-        label = F.array_position(F.lit(seen), tag).cast("int") - 1
-        weight = sum(sizes.values()) / F.get(F.lit(list(sizes.values())), label)
-        training = examples.where(is_training).withColumns({"label": label, "weight": weight})
-        learner = LogisticRegression(weightCol="weight", regParam=RIDGE, maxIter=MAX_PASSES)
-        predicted = learner.fit(training).transform(predicted.drop("prediction"))
-    predicted_type = F.get(F.lit(seen), F.col("prediction").cast("int"))
-    return predicted.select("id", "row_role", tag, predicted_type.alias("predicted_type"))
+    is_training = F.col("row_role") == "train"
+    predicted = _classifier(examples.where(is_training)).alias("predicted_type")
+    return examples.where(~is_training).select("id", "row_role", tag, predicted)
 
 
-def _with_feature_vectors(runs: DataFrame) -> DataFrame:
-    usual = runs.groupBy("athlete_id").agg(*(F.avg(name).alias(f"usual_{name}") for name in TRAITS))
-    relative = {f"relative_{name}": F.col(name) - F.col(f"usual_{name}") for name in TRAITS}
-    words = words_of(F.coalesce("name", F.lit("")))
-    described = lookup(runs, usual, ["athlete_id"]).withColumns({**relative, "words": words})
-    hasher = HashingTF(inputCol="words", outputCol="title", numFeatures=WORD_BUCKETS, binary=True)
-    assembler = VectorAssembler(inputCols=[*TRAITS, *relative, "title"], outputCol="features")
-    return assembler.transform(hasher.transform(described))
+def _classifier(training: DataFrame) -> Column:
+    """The tag whose discriminant is highest; a plain run if there is nothing to learn from."""
+    products = summed_products(training, "workout_type", FEATURES)
+    if not products:
+        return F.lit(TAGS[0])
+    scores = []
+    for tag, weights in sorted(discriminant_weights(products, RIDGE).items()):
+        literal = f"array({', '.join(f'{weight!r}D' for weight in weights)})"
+        score = F.expr(weighted_sum_sql(FEATURES, literal))
+        scores.append(F.struct(score.alias("score"), F.lit(tag).alias("tag")))
+    return F.array_max(F.array(*scores))["tag"]
 
 
 def infer_workout_type(

@@ -1,6 +1,5 @@
 """Loading a backlog of exports, one published version per date, and undoing a load."""
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from functools import partial
@@ -19,6 +18,7 @@ from pacehouse.schema import INT, TEXT, struct_of
 from pacehouse.session import small_table
 from pacehouse.sources.records import good_records, parse_records, rejected_records
 from pacehouse.warehouse import Version, VersionedTable, Warehouse
+from pacehouse.warehouse.history import each_holder, rows_of_versions
 from pacehouse.warehouse.versions import partition_of
 
 # The folders of one pass grow with the square of its dates.
@@ -31,12 +31,14 @@ def export_dates(lines: DataFrame) -> list[date]:
 
 
 def load_backlog(
-    warehouse: Warehouse, lines: DataFrame, after_load: Callable[[Version], object] | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    on_published: Callable[[list[Version]], object] | None = None,
 ) -> list[date]:
     """Load the export dates that production lacks, oldest first, and return them.
 
     Each date becomes a version of its own, which also records it as loaded, so the job can stop
-    after any date. ``after_load`` is called with each version once it is published.
+    after any date. ``on_published`` is called with the versions of each pass over production.
     """
     production = warehouse.production
     with warehouse.lease() as lease:
@@ -47,11 +49,11 @@ def load_backlog(
                 f"the export of {waiting[0]} would overwrite later loads; roll those back first"
             )
         for some_dates in batched(waiting, DATES_PER_PASS):
-            for draft in _prepare_loads(warehouse, lines, some_dates):
-                lease.renew()
-                production.publish(draft)
-                if after_load:
-                    after_load(draft)
+            drafts = list(_prepare_loads(warehouse, lines, some_dates))
+            lease.renew()
+            published = [production.publish(draft) for draft in drafts]
+            if on_published:
+                on_published(published)
     return waiting
 
 
@@ -91,13 +93,9 @@ def _lifetime(folder: str) -> range:
 
 
 def version_statistics(production: VersionedTable) -> DataFrame:
-    """Rows, distinct ids and kudos of every version, counted from its files.
-
-    Versions share most of their rows, so rows are counted per set of versions that hold them, and
-    only those counts are handed out to the single versions.
-    """
+    """Rows, distinct ids and kudos of every version, counted from its files."""
     versions = production.history()
-    rows = stacked(*_shared_rows(production, versions))
+    rows = rows_of_versions(production, versions)
     sizes = rows.groupBy("held_by").agg(
         F.count("*").alias("row_count"), F.sum("kudos_count").alias("total_kudos")
     )
@@ -109,14 +107,13 @@ def version_statistics(production: VersionedTable) -> DataFrame:
         .agg(F.count("*").alias("distinct_ids"))
     )
     figures = ("row_count", "distinct_ids", "total_kudos")
-    each_version = F.explode(F.array_distinct(F.split("held_by", ",")).cast("array<int>"))
     log = small_table(
         production.spark,
         [(version.number, version.operation, version.batch) for version in versions],
         struct_of(version_number=INT, operation=TEXT, batch=TEXT),
     )
     return (
-        stacked(log, stacked(sizes, ids).select(each_version.alias("version_number"), *figures))
+        stacked(log, stacked(sizes, ids).select(each_holder().alias("version_number"), *figures))
         .groupBy("version_number")
         .agg(
             *(F.max(name).alias(name) for name in ("operation", "batch")),
@@ -125,22 +122,6 @@ def version_statistics(production: VersionedTable) -> DataFrame:
     )
 
 
-def _shared_rows(table: VersionedTable, versions: Sequence[Version]) -> Iterator[DataFrame]:
-    """Each stored row once, with the comma-separated numbers of the versions it is ``held_by``."""
-    listed_in, shared = defaultdict(list), defaultdict(list)
-    for version in versions:
-        # An overlay hides rows of other folders, so such a version has to be read as a whole.
-        if version.overlays or not version.folders:
-            yield table.rows_of(version).withColumn("held_by", F.lit(str(version.number)))
-        else:
-            for folder in version.folders:
-                listed_in[folder].append(str(version.number))
-    for folder, numbers in listed_in.items():
-        shared[",".join(numbers)].append(folder)
-    for numbers, folders in shared.items():
-        yield table.scan(folders, versions[-1].schema).withColumn("held_by", F.lit(numbers))
-
-
 def catch_up_missed_weeks(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Load the exports that are not loaded yet, oldest first, and return production as stored.
 

@@ -25,6 +25,7 @@ from pacehouse.plans.watermarks import (
 from pacehouse.schema import ACTIVITY_COLUMNS
 from pacehouse.sources.documents import DOCUMENT, flatten_pages, only_documents
 from pacehouse.warehouse import Batch, Warehouse
+from pacehouse.warehouse.table import gathered
 
 RUN = ["athlete_id", "run_at"]
 EXTRACTED_COLUMNS = ["request_id", *ACTIVITY_COLUMNS]
@@ -180,5 +181,5 @@ def export_activities_round_trip(
     """
     warehouse = Warehouse(spark, sf_dir, root)
     exports, batch = warehouse.exports, warehouse.exports.again(Batch("write-back"))
-    exports.export(warehouse.activities(), F.next_day(F.to_date("start_date"), "Sunday"), batch)
-    return exports.read_batch(batch)
+    dated = warehouse.activities().withColumn("sunday", F.next_day(F.to_date("start_date"), "Sun"))
+    return exports.export(gathered(dated, "sunday"), F.col("sunday"), batch).read_batch(batch)

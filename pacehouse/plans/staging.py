@@ -11,7 +11,7 @@ from pacehouse.operators.reuse import cached
 from pacehouse.parallel import side_by_side
 from pacehouse.sources.records import good_records, parse_records, rejected_records
 from pacehouse.warehouse import Batch, Warehouse
-from pacehouse.warehouse.table import BATCH
+from pacehouse.warehouse.table import BATCH, gathered
 
 DEFAULT_RUN_DATE = date(2023, 2, 5)
 
@@ -24,7 +24,7 @@ def export_batch(export_date: date) -> Batch:
 def quarantine_by_date(warehouse: Warehouse, name: str, records: DataFrame) -> DataFrame:
     """Set records aside, in place of earlier ones of their dates, and return the quarantine."""
     labelled = records.withColumn(BATCH, F.col("export_date").cast("string"))
-    return warehouse.quarantine(name).replace_partitions(labelled, BATCH).read()
+    return warehouse.quarantine(name).replace_partitions(gathered(labelled, BATCH), BATCH).read()
 
 
 def stage(warehouse: Warehouse, rows: DataFrame, batch: Batch, *extra: str) -> None:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.measures import has_id, sum_or_zero
-from pacehouse.operators.joins import stacked
+from pacehouse.operators.joins import matching, stacked_by_name
+from pacehouse.operators.reuse import materialized
 from pacehouse.operators.upsert import latest_per_key, replaced_rows
 from pacehouse.schema import DOUBLE, FEED_ORDER, RECORD_ORDER
 from pacehouse.sources.records import good_records, parse_records
@@ -12,40 +13,44 @@ from pacehouse.warehouse import Warehouse
 
 
 def preview_load(production: DataFrame, staged: DataFrame) -> DataFrame:
-    """For each staged id, the rows it would delete and the columns whose sets of values differ.
+    """For each staged id, the rows it would delete and the columns that would change."""
+    deleted = materialized(replaced_rows(production, staged))
+    sizes = (
+        stacked_by_name("is_staged", {True: staged.where(has_id()), False: deleted})
+        .groupBy("id")
+        .agg(
+            F.count_if("is_staged").alias("staged_rows"),
+            F.count_if(~F.col("is_staged")).alias("deleted_rows"),
+        )
+    )
+    changed = F.col("changed_columns")
+    kind = F.when(changed.isNull(), "new").when(changed == "", "unchanged").otherwise("changed")
+    differences = differing_columns(deleted, matching(staged, deleted, ["id"]))
+    return sizes.join(differences, "id", "left").select(
+        *sizes.columns, kind.alias("change_kind"), changed
+    )
+
+
+def differing_columns(old: DataFrame, new: DataFrame) -> DataFrame:
+    """For each id, the comma-separated ``changed_columns`` whose sets of values are not the same.
 
     The sets are compared value by value, as rows, so no id's values are ever gathered in one place.
-    The id column takes part too: its one value counts the rows on either side.
     """
-    is_staged = F.col("is_staged")
-    both = stacked(
-        staged.where(has_id()).withColumn("is_staged", F.lit(True)),
-        replaced_rows(production, staged).withColumn("is_staged", F.lit(False)),
-    )
     # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
     texts = ", ".join(
         f"string({field.name} + 0)" if field.dataType == DOUBLE else f"string({field.name})"
-        for field in staged.schema
+        for field in new.schema
     )
-    values = (
-        both.selectExpr("id", "is_staged", f"posexplode(array({texts})) AS (position, value)")
+    on_one_side = F.min("is_new") == F.max("is_new")
+    differing = F.filter(F.lit(new.columns), lambda _, at: F.bit_get("differs", at) == 1)
+    return (
+        stacked_by_name("is_new", {False: old, True: new})
+        .selectExpr("id", "is_new", f"posexplode(array({texts})) AS (position, value)")
         .groupBy("id", "position", "value")
-        .agg(F.count_if(is_staged).alias("staged"), F.count_if(~is_staged).alias("stored"))
-    )
-    per_id = values.groupBy("id").agg(
-        F.max("staged").alias("staged_rows"),
-        F.max("stored").alias("deleted_rows"),
-        F.expr("bit_or(if(staged = 0 OR stored = 0, shiftleft(1L, position), 0))").alias("differs"),
-    )
-    differing = F.filter(F.lit(staged.columns), lambda _, at: F.bit_get("differs", at) == 1)
-    is_new = F.col("deleted_rows") == 0
-    kind = F.when(is_new, "new").when(F.col("differs") == 0, "unchanged").otherwise("changed")
-    return per_id.select(
-        "id",
-        "staged_rows",
-        "deleted_rows",
-        kind.alias("change_kind"),
-        F.when(~is_new, F.array_join(differing, ",")).alias("changed_columns"),
+        .agg(on_one_side.cast("bigint").alias("differs"))
+        .groupBy("id")
+        .agg(F.expr("bit_or(shiftleft(differs, position))").alias("differs"))
+        .select("id", F.array_join(differing, ",").alias("changed_columns"))
     )
 
 

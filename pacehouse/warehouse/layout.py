@@ -7,7 +7,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacehouse.files import Folder
+from pacehouse.files import Folder, Journal
 from pacehouse.schema import ACTIVITY, INPUT_SCHEMAS
 from pacehouse.session import new_work_folder
 from pacehouse.sources.inputs import input_path, read_input
@@ -22,14 +22,16 @@ class Warehouse:
     """Names the tables under ``root``. All state lives in storage, none in this object.
 
     Production, staging and the watermark log start out as the ``activities``,
-    ``staged_activities`` and ``last_extracted`` of the ``source`` folder, without a copy. Changes
-    go under ``root``, by default a new folder in the session's shared working folder.
+    ``staged_activities`` and ``last_extracted`` of the ``source`` folder that the warehouse is
+    first opened with, without a copy. Later sources only bring new pages, records and messages.
+    Changes go under ``root``, by default a new folder in the session's shared working folder.
     """
 
     def __init__(self, spark: SparkSession, source: str, root: str | None = None):
         self.spark = spark
         self.source = Folder(spark, str(source)).path
         self.root = Folder(spark, str(root or new_work_folder(spark, "warehouse"))).path
+        self._origin = self._first_source() if root else self.source
 
     def activities(self) -> DataFrame:
         """The rows of production."""
@@ -122,9 +124,15 @@ class Warehouse:
                 (needed if age < keep else old).update(version.folders + version.overlays)
         return sorted(folder for folder in old - needed if folder.startswith(self._path("")))
 
+    def _first_source(self) -> str:
+        journal = Journal(self.spark, f"{self.root}/origin")
+        if journal.last_number() < 0:
+            journal.claim(0, self.source)
+        return journal.read(0)
+
     def _path(self, table: str) -> str:
         return f"{self.root}/tables/{table}"
 
     def _initial(self, table: str, keys: Sequence[str] = ()) -> Version:
         empty = Version(keys=list(keys)).shaped_like(INPUT_SCHEMAS[table])
-        return empty.followed_by("initial", folders=[input_path(self.source, table)])
+        return empty.followed_by("initial", folders=[input_path(self._origin, table)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pacehouse.functions.dates import month_start
 from pacehouse.operators.upsert import replaced_rows, upsert
-from pacehouse.warehouse.table import MAX_PIECES, VersionedTable
+from pacehouse.warehouse.table import MAX_PIECES, VersionedTable, gathered
 from pacehouse.warehouse.versions import Batch, Version, partition_of
 
 MONTH = "month"
@@ -29,7 +29,8 @@ class ProductionTable(VersionedTable):
     def keep_by_month(self) -> None:
         """Lay the table out by month, unless it is already."""
         if self.latest().partitioned_by != MONTH:
-            self.replace(self.read().withColumn(MONTH, month_label()), partition_by=MONTH)
+            rows = self.read().withColumn(MONTH, month_label())
+            self.replace(gathered(rows, MONTH), partition_by=MONTH)
 
     def load(self, incoming: DataFrame, batch: Batch | None = None) -> None:
         """Delete the incoming ids, insert all incoming rows, and publish both together."""
@@ -63,8 +64,8 @@ class ProductionTable(VersionedTable):
     def write_in_layout(self, base: Version, rows: DataFrame, *also_by: str) -> list[str]:
         """Write activities the way the table is laid out, without publishing them."""
         if base.partitioned_by == MONTH:
-            return self.write(rows.withColumn(MONTH, month_label()), *also_by, MONTH)
-        return self.write(rows, *also_by)
+            rows, also_by = rows.withColumn(MONTH, month_label()), (*also_by, MONTH)
+        return self.write(gathered(rows, *also_by), *also_by)
 
     def compact(self) -> None:
         """Merge the overlays into the months that they concern, as any load does."""

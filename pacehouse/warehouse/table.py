@@ -32,6 +32,14 @@ def stored_partition(column: str) -> Column:
     return F.substring_index(F.substring_index(F.input_file_name(), f"/{column}=", -1), "/", 1)
 
 
+def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Shuffle rows that fall in many partitions, so that not every task writes a file to each.
+
+    A small partition gets one file, and a large one as many tasks as it needs.
+    """
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 class VersionedTable(VersionLog):
     """A Parquet table in which every change is a new, numbered version.
 
@@ -68,14 +76,10 @@ class VersionedTable(VersionLog):
     def write(self, rows: DataFrame, *partition_by: str, label: str | None = None) -> list[str]:
         """Write rows to new folders, which no reader sees until a version lists them.
 
-        A ``label`` of the form column=value puts all rows in one partition, without a shuffle.
+        A ``label`` of the form column=value puts all rows in that one partition.
         """
         target = f"{self.path}/data/{uuid.uuid4().hex}" + (f"/{label}" if label else "")
-        if not partition_by:
-            self._save(rows.write, target)
-            return [target]
-        # Rebalancing gives a small partition one file, and a large one as many tasks as it needs.
-        self._save(rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by), target)
+        self._save(rows.write.partitionBy(*partition_by), target)
         written, names = Folder(self.spark, target), [""]
         for _ in partition_by:
             names = [f"{name}/{child}" for name in names for child in written.names(name)]

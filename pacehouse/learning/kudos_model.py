@@ -31,15 +31,12 @@ from pacehouse.warehouse.history import each_holder, holders_of, rows_of_version
 FEATURES = {
     "length": bounded_log_sql("distance", 500, 8000, 60000),
     "pace": bounded_log_sql("average_speed", 1.5, 3, 6),
-    "climb": bounded_log_sql("total_elevation_gain", 5, 80, 3000),
     "medals": bounded_log_sql("achievement_count + 1D", 1, 1, 50),
     "company": bounded_log_sql("athlete_count", 1, 1, 500),
-    "title_length": bounded_log_sql("length(name)", 3, 12, 60),
-    "in_company": "if(athlete_count > 1, 1D, 0D)",
     "weekend": "if(weekday(start_date) > 4, 1D, 0D)",
     "stock_title": "if(endswith(name, ' Run'), 1D, 0D)",
-    "untagged": "if(workout_type IS NULL, 1D, 0D)",
-    **{f"tag_{tag}": f"if(workout_type = '{tag}', 1D, 0D)" for tag in "123"},
+    "race": "if(workout_type = '1', 1D, 0D)",
+    "workout": "if(workout_type = '3', 1D, 0D)",
 }
 LABEL = "log1p(greatest(kudos_count, 0))"
 # The label of the greatest count that the column can hold.

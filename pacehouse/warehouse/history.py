@@ -11,25 +11,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacehouse.operators.joins import stacked_by_name
+from pacehouse.operators.joins import stacked
+from pacehouse.schema import TEXT, struct_of
+from pacehouse.session import small_table
 from pacehouse.warehouse.table import VersionedTable
 from pacehouse.warehouse.versions import Version
 
 
 def rows_of_versions(table: VersionedTable, versions: Sequence[Version]) -> DataFrame:
     """The rows of one or more versions, marked with ``held_by``."""
-    whole, listed_in, shared = {}, defaultdict(list), defaultdict(list)
+    parts, listed_in = [], defaultdict(list)
     for version in versions:
-        # An overlay hides rows of other folders, so such a version has to be read as a whole.
-        if version.overlays or not version.folders:
-            whole[str(version.number)] = table.rows_of(version)
-        else:
+        own_folders = all(folder.startswith(f"{table.path}/data/") for folder in version.folders)
+        if version.folders and own_folders and not version.overlays:
             for folder in version.folders:
                 listed_in[folder].append(str(version.number))
-    for folder, numbers in listed_in.items():
-        shared[",".join(numbers)].append(folder)
-    parts = {mark: table.scan(folders, versions[-1].schema) for mark, folders in shared.items()}
-    return stacked_by_name("held_by", whole | parts)
+        else:
+            # Its overlays hide rows of other folders, or its files are not laid out by the table.
+            parts.append(table.rows_of(version).withColumn("held_by", F.lit(str(version.number))))
+    if listed_in:
+        marks = small_table(
+            table.spark,
+            ((path.rpartition("/data/")[2], ",".join(held)) for path, held in listed_in.items()),
+            struct_of(folder=TEXT, held_by=TEXT),
+        )
+        file = F.substring_index("_metadata.file_path", "/data/", -1)
+        rows = table.scan(list(listed_in), versions[-1].schema)
+        located = rows.withColumn("folder", F.substring_index(file, "/part-", 1))
+        parts.append(located.join(F.broadcast(marks), "folder").drop("folder"))
+    return stacked(*parts)
 
 
 def each_holder() -> Column:

@@ -28,9 +28,11 @@ class ProductionTable(VersionedTable):
 
     def keep_by_month(self) -> None:
         """Lay the table out by month, unless it is already."""
-        if self.latest().partitioned_by != MONTH:
-            rows = self.read().withColumn(MONTH, month_label())
-            self.replace(gathered(rows, MONTH), partition_by=MONTH)
+        base = self.latest()
+        if base.partitioned_by != MONTH:
+            by_month = replace(base, partitioned_by=MONTH)
+            folders = self.write_in_layout(by_month, self.rows_of(base))
+            self.publish(by_month.followed_by("lay out", folders=folders, overlays=[]))
 
     def load(self, incoming: DataFrame, batch: Batch | None = None) -> None:
         """Delete the incoming ids, insert all incoming rows, and publish both together."""

@@ -6,6 +6,7 @@ instead of copying them, so its cost is that of the rows it touches.
 
 import uuid
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from dataclasses import replace
 from typing import Self
 
@@ -85,6 +86,12 @@ class VersionedTable(VersionLog):
             names = [f"{name}/{child}" for name in names for child in written.names(name)]
         return [target + name for name in names]
 
+    def write_in_layout(self, base: Version, rows: DataFrame) -> list[str]:
+        """Write rows the way the table is laid out, if it knows which partition they belong to."""
+        if base.partitioned_by:
+            raise ValueError(f"{self.path} is changed one {base.partitioned_by} at a time")
+        return self.write(rows)
+
     def create(
         self, schema: StructType, keys: Sequence[str] = (), partitioned_by: str | None = None
     ) -> Self:
@@ -137,14 +144,16 @@ class VersionedTable(VersionLog):
 
         Appends do not depend on each other, so several writers may append at the same time.
         """
-        added = [] if self.has_applied(batch) else self.write(rows)
-        while not (base := self.latest().shaped_like(rows.schema)).has_applied(batch):
-            try:
+        if self.latest().number < 0:
+            with suppress(PublishConflict):
+                self.create(rows.schema)
+        base = self.latest()
+        added = [] if base.has_applied(batch) else self.write_in_layout(base, rows.to(base.schema))
+        while not (base := self.latest()).has_applied(batch):
+            with suppress(PublishConflict):
                 self.publish(base.followed_by("append", batch, folders=base.folders + added))
-                break
-            except PublishConflict:
-                continue
-        return self.scan(added, base.schema)
+                return self.scan(added, base.schema)
+        return self.scan([], base.schema)
 
     def put(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the stored rows of some keys by one row each, writing only those rows.
@@ -167,7 +176,9 @@ class VersionedTable(VersionLog):
 
     def compact(self) -> None:
         """Publish the same rows in one piece."""
-        self.replace(self.read())
+        base = self.latest()
+        folders = self.write_in_layout(base, self.rows_of(base))
+        self.publish(base.followed_by("compact", folders=folders, overlays=[]))
 
     def drop(self) -> None:
         """Withdraw all rows. Their files stay for readers that have already begun."""

@@ -51,7 +51,7 @@ def test_a_script_without_a_number_fails_only_its_own_check(spark, warehouse, so
     scripts = {
         "SELECT count(*), 'more' FROM activities; -- done": 2.0,
         "WITH t AS (SELECT int(id) AS n FROM activities) SELECT n FROM t ORDER BY n DESC": 2.0,
-        "SELECT date_part('year', max(start_date)::date) - length('{}') * 1010 FROM activities": 2.0,
+        "SELECT length('{}')": 2.0,
         "SELECT 1 / (count(*) - 2) FROM activities": None,
         "SELECT distance FROM staged_activities": None,
         "SELECT 'two'": None,
@@ -65,6 +65,23 @@ def test_a_script_without_a_number_fails_only_its_own_check(spark, warehouse, so
     assert spark.catalog.listTables() == []
 
 
+def test_scripts_may_use_common_warehouse_syntax(warehouse, source):
+    starts = ("2022-06-06", "2022-06-13", "2022-06-14", "2022-06-19 23:00")
+    land(source, activities=[activity("1", start) for start in starts])
+    script = """
+        WITH weeks AS (
+            SELECT DATE_TRUNC('week', start_date::date) AS monday, COUNT(*) AS n
+            FROM activities WHERE DATE_PART('year', start_date) = '2022'
+            GROUP BY monday ORDER BY monday
+        )
+        SELECT excess FROM (
+            SELECT busiest - staged AS gap, ABS(gap) * 10 AS excess
+            FROM (SELECT MAX(n) AS busiest FROM weeks),
+                (SELECT COUNT(*) AS staged FROM staged_activities)
+        );"""
+    assert run_check(warehouse, script, "SELECT 30;", "equals")
+
+
 def test_only_a_failed_halt_check_stops_the_caller(warehouse, source):
     land(source)
     assert run_check(warehouse, "SELECT 1", "SELECT 1", "equals", "halt")

@@ -45,6 +45,19 @@ def test_a_batch_is_appended_once(spark, warehouse):
     assert values(table.read(), "id") == [0, 1]
 
 
+def test_an_append_that_loses_a_race_is_published_on_top(spark, warehouse, monkeypatch):
+    table, rival = (warehouse.table("numbers").create(spark.range(0).schema) for _ in range(2))
+
+    def publish_second(draft):
+        monkeypatch.undo()
+        rival.append(spark.range(1, 2))
+        return table.publish(draft)
+
+    monkeypatch.setattr(table, "publish", publish_second)
+    table.append(spark.range(1))
+    assert values(table.read(), "id") == [0, 1]
+
+
 def test_rollback_keeps_every_version_and_frees_the_batch(spark, warehouse):
     table = warehouse.table("numbers").replace(spark.range(1)).replace(spark.range(2), Batch("b"))
     table.roll_back(0)

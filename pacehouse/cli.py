@@ -83,6 +83,14 @@ def land(warehouse: Warehouse, args: argparse.Namespace) -> None:
     rows.write.mode("append").parquet(input_path(warehouse.source, args.table))
 
 
+def show(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show the first rows of a stored table, or list the tables."""
+    if args.table:
+        warehouse.table(args.table).read(args.version).show(truncate=40)
+    else:
+        print(*warehouse.table_names(), sep="\n")
+
+
 def versions(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """List the versions of production."""
     for version in warehouse.production.history():
@@ -141,6 +149,10 @@ def build_parser() -> argparse.ArgumentParser:
     arguments.add_argument("table", choices=RAW_READERS)
     arguments.add_argument("folder")
 
+    arguments = add(show)
+    arguments.add_argument("table", nargs="?")
+    arguments.add_argument("--version", type=int)
+
     add(roll_back).add_argument("version", type=int)
     add(superseded).add_argument("--keep", type=int, default=8, metavar="VERSIONS")
     for command in (check_all, versions, unlock):

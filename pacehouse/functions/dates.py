@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3600
+MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 
 
 def utc_time(moment: date | str) -> Column:

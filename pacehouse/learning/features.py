@@ -2,28 +2,29 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pacehouse.functions.dates import SECONDS_PER_HOUR, seconds_between
+from pacehouse.functions.dates import MICROS_PER_HOUR, epoch_micros, hour_number
 from pacehouse.functions.measures import (
     KUDOS_PARTS,
     METRES_PER_MILE,
     has_id,
+    has_kudos,
     is_dated,
     is_run,
-    kudos_parts,
     or_zero,
+    summed_kudos_parts,
 )
 from pacehouse.operators.joins import lookup
-from pacehouse.operators.ordered import with_blocks, with_preceding
+from pacehouse.operators.ordered import with_blocks
 from pacehouse.operators.reuse import materialized
 from pacehouse.quality.duplicates import repeated_ids
 from pacehouse.warehouse import Warehouse
 
-# Runs from this moment on are held out of training.
+# Runs from this day on are held out of training.
 TEST_FROM = date(2022, 10, 1)
-RECENT_DAYS = 28
+RECENT_HOURS = 28 * 24
 
 
 def unambiguous_runs(activities: DataFrame) -> DataFrame:
@@ -39,52 +40,72 @@ def bounded_log_sql(value: str, low: float, typical: float, high: float) -> str:
     return f"ln(least(greatest({known}, {low}D), {high}D) / {typical}D)"
 
 
-def history_before(runs: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
-    """For each athlete and start, their runs before it: all of them, and the recent ones.
+def with_history(runs: DataFrame) -> DataFrame:
+    """Add what the athlete's strictly earlier runs say: all of them, the recent ones and the last.
 
-    Running totals are read off twice, at the start and at the edge of the recent span, and the
-    difference is the span's total. Unlike a sliding window, that stays linear for a busy account.
+    The runs pass through one window. A busy athlete's are dealt into lanes by their hour, so that
+    a run shares its lane with the runs at the far edge of its recent span. The other lanes then
+    matter only in whole hours, and what they add comes from a table of hourly totals.
     """
-    is_start, start = F.col("is_start"), F.col("start_date")
-    marks = (
-        with_blocks(runs, ["athlete_id"], F.to_date(start))
-        .groupBy("athlete_id", "block", "start_date")
-        .agg(*kudos_parts())
-        .withColumn("days_back", F.explode(F.lit([0, recent_days])))
-        .withColumns(
-            {
-                "moment": start - F.make_dt_interval("days_back"),
-                "block": F.date_sub("block", "days_back"),
-                "is_start": F.col("days_back") == 0,
-            }
-        )
+    marked = with_blocks(runs, ["athlete_id"], hour_number("start_date")).withColumns(
+        {
+            "lane": F.pmod("block", F.lit(RECENT_HOURS)),
+            "micros": epoch_micros(F.col("start_date")),
+            "activity_count": F.lit(1),
+            "kudos_values": has_kudos().cast("int"),
+            "kudos_sum": F.col("kudos_count"),
+        }
     )
-    # An edge sorts before a run at the same moment, which therefore counts as recent.
-    totals = with_preceding(
-        marks,
-        ["athlete_id"],
-        ["moment", "is_start"],
-        last_start=(F.max, F.when(is_start, start)),
-        **{part: (F.sum, F.when(is_start, F.col(part))) for part in KUDOS_PARTS},
+    lane = Window.partitionBy("athlete_id", "lane").orderBy("micros")
+
+    def earlier(part: str) -> Column:
+        return _sum_back_from(1, part, lane) + or_zero(f"earlier_{part}")
+
+    def recent(part: str) -> Column:
+        too_old = _sum_back_from(RECENT_HOURS * MICROS_PER_HOUR + 1, part, lane)
+        return _sum_back_from(1, part, lane) - too_old + or_zero(f"recent_{part}")
+
+    last_micros = F.greatest(F.max("micros").over(_back_from(1, lane)), "last_micros")
+    return lookup(marked, _other_lanes(marked), ["athlete_id", "block"]).select(
+        *runs.columns,
+        earlier("activity_count").alias("earlier_runs"),
+        F.try_divide(earlier("kudos_sum"), earlier("kudos_values")).alias("earlier_avg_kudos"),
+        F.try_divide(recent("kudos_sum"), recent("kudos_values")).alias("recent_avg_kudos"),
+        ((F.col("micros") - last_micros) / MICROS_PER_HOUR).alias("rest_hours"),
     )
-    at_start = {name: F.max(F.when(is_start, F.col(name))) for name in (*KUDOS_PARTS, "last_start")}
-    at_edge = {part: or_zero(F.max(F.when(~is_start, F.col(part)))) for part in KUDOS_PARTS}
-    recent = {part: at_start[part] - at_edge[part] for part in KUDOS_PARTS}
-    rest = seconds_between(at_start["last_start"], start).cast("double") / SECONDS_PER_HOUR
-    return totals.groupBy("athlete_id", "start_date").agg(
-        or_zero(at_start["activity_count"]).alias("earlier_runs"),
-        F.try_divide(at_start["kudos_sum"], at_start["kudos_values"]).alias("earlier_avg_kudos"),
-        F.try_divide(recent["kudos_sum"], recent["kudos_values"]).alias("recent_avg_kudos"),
-        rest.alias("rest_hours"),
+
+
+def _other_lanes(marked: DataFrame) -> DataFrame:
+    """For each hour of a busy athlete, what the earlier hours outside its own lane hold."""
+    hours = Window.partitionBy("athlete_id").orderBy("block")
+    own_lane = Window.partitionBy("athlete_id", "lane").orderBy("block")
+    figures = [F.max("micros").over(_back_from(1, hours)).alias("last_micros")]
+    for part in KUDOS_PARTS:
+        so_far = _sum_back_from(1, part, hours)
+        figures.append((so_far - _sum_back_from(1, part, own_lane)).alias(f"earlier_{part}"))
+        figures.append((so_far - _sum_back_from(RECENT_HOURS, part, hours)).alias(f"recent_{part}"))
+    return materialized(
+        marked.where(F.isnotnull("block"))
+        .groupBy("athlete_id", "block", "lane")
+        .agg(*summed_kudos_parts(), F.max("micros").alias("micros"))
+        .select("athlete_id", "block", *figures)
     )
 
 
+def _back_from(distance: int, ordered: WindowSpec) -> WindowSpec:
+    """Everything at least that far back. Unlike a sliding frame, it is never summed afresh."""
+    return ordered.rangeBetween(Window.unboundedPreceding, -distance)
+
+
+def _sum_back_from(distance: int, part: str, ordered: WindowSpec) -> Column:
+    return or_zero(F.sum(part).over(_back_from(distance, ordered)))
+
+
 def run_features(activities: DataFrame) -> DataFrame:
     """One row per run with its label, its own traits and its athlete's history before it."""
     miles = F.col("distance") / METRES_PER_MILE
     pace = F.when(F.col("distance") > 0, F.try_divide("moving_time", miles))
-    runs = unambiguous_runs(activities)
-    traits = runs.select(
+    traits = unambiguous_runs(activities).select(
         "id",
         "athlete_id",
         "kudos_count",
@@ -94,13 +115,14 @@ def run_features(activities: DataFrame) -> DataFrame:
         pace.alias("seconds_per_mile"),
         F.length("name").alias("name_length"),
     )
-    return lookup(traits, history_before(runs), ["athlete_id", "start_date"]).drop("start_date")
+    return with_history(traits).drop("start_date")
 
 
 def kudos_model_features(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Store the feature table for kudos prediction, and return it as stored.
 
     A run's features use only runs that start strictly earlier, so later runs never change them.
+    Recent runs are those of the last 28 days.
     """
     warehouse = Warehouse(spark, sf_dir, root)
     return warehouse.store("kudos_features", run_features(warehouse.activities()))

@@ -57,8 +57,9 @@ PRIOR_ACTIVITIES = 3
 MIN_SPORT_VALUES = 20
 MIN_LOG_SPREAD = 0.05
 BINS_PER_LOG_UNIT = 200
-# A mislabelled activity is matched against this many of the most common sports.
-MAIN_SPORTS = 64
+# A type is an established sport, which a mislabelled activity may belong to, from this share of
+# all rows on. That also bounds the number of such sports.
+MAIN_SPORT_SHARE = 0.001
 
 _NORMAL_INTERQUARTILE_RANGE = 1.349
 
@@ -131,7 +132,8 @@ def suspects(activities: DataFrame, sports: DataFrame, athletes: DataFrame) -> D
     compared = lookup(odd, athletes, ["athlete_id", "sport"])
     flagged = with_derived_columns(compared, _findings(), findings="it").where("size(findings) > 0")
 
-    main_sports = sports.orderBy(F.desc("sport_rows"), "sport").limit(MAIN_SPORTS)
+    sized = with_totals(sports, sports.agg(F.sum("sport_rows").alias("all_rows")))
+    main_sports = sized.where(F.col("sport_rows") >= MAIN_SPORT_SHARE * F.col("all_rows"))
     return (
         with_totals(flagged, main_sports.agg(F.collect_list(F.struct("*")).alias("main_sports")))
         .withColumn("likely_type", _likely_type())

@@ -56,8 +56,14 @@ class Warehouse:
 
     def table(self, name: str) -> VersionedTable:
         """Any stored table by name; it need not exist yet."""
+        if name in ("production", "staging", "watermark_log", "exports"):
+            return getattr(self, name)
         return VersionedTable(self.spark, self._path(name))
 
+    def table_names(self) -> list[str]:
+        """The tables that something has been written to."""
+        return Folder(self.spark, self._path("")).names()
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's rows, creating it if it is missing, and return it as stored."""
         return self.table(name).replace(rows).read()
@@ -119,7 +125,7 @@ class Warehouse:
         if keep < 1:
             raise ValueError("at least the newest version has to be kept")
         old, needed = set(), set()
-        for name in Folder(self.spark, self._path("")).names():
+        for name in self.table_names():
             for age, version in enumerate(reversed(self.table(name).history())):
                 (needed if age < keep else old).update(version.folders + version.overlays)
         return sorted(folder for folder in old - needed if folder.startswith(self._path("")))

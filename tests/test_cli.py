@@ -41,6 +41,8 @@ def test_an_export_file_is_landed_staged_loaded_and_undone(pacehouse, warehouse,
     capsys.readouterr()
     assert pacehouse("roll-back", 0) == pacehouse("versions") == 0
     assert capsys.readouterr().out.split() == "0 initial 1 load 2023-01-22 2 rollback".split()
+    assert pacehouse("show", "production", "--version", 1) == 0
+    assert "Father’s day" in capsys.readouterr().out
 
 
 def test_page_files_are_landed_and_extracted(pacehouse, warehouse, tmp_path):

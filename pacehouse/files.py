@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -36,8 +37,7 @@ class Folder:
 class ScratchFolder(Folder):
     """A folder under a new, random name in the shared working folder.
 
-    It is the only kind of folder that the library removes: on request, or else when the
-    application ends.
+    It is removed on request, or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession):
@@ -52,7 +52,9 @@ class ScratchFolder(Folder):
 
 
 class Journal(Folder):
-    """A gapless series of JSON files, numbered from 0, each of which is written once."""
+    """A gapless series of JSON entries, numbered from 0, each of which is written once."""
+
+    _FILE = "entry.json"
 
     def last_number(self, known: int = -1) -> int:
         """The number of the last entry, or -1. It probes on from ``known`` instead of listing."""
@@ -66,25 +68,25 @@ class Journal(Folder):
 
     def read(self, number: int) -> Any:
         """The content of an entry."""
-        stream = self._fs.open(self._at(self._name(number)))
-        try:
+        with closing(self._fs.open(self._at(f"{self._name(number)}/{self._FILE}"))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def claim(self, number: int, content: Any) -> bool:
-        """Make an entry appear complete or not at all; false if its number is already taken."""
-        draft, target = self._at(f".draft-{uuid.uuid4().hex}"), self._at(self._name(number))
-        stream = self._fs.create(draft, False)
-        try:
+        """Make an entry appear complete or not at all; false if its number is already taken.
+
+        An entry is a folder, because renaming a file can replace a rival's. A folder that comes
+        second is refused or ends up inside the first, so exactly one writer wins.
+        """
+        draft, name = f".draft-{uuid.uuid4().hex}", self._name(number)
+        with closing(self._fs.create(self._at(f"{draft}/{self._FILE}"))) as stream:
             stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-        if not self._fs.exists(target) and self._fs.rename(draft, target):
-            return True
-        self._fs.delete(draft, False)
+        if not self.exists(name) and self._fs.rename(self._at(draft), self._at(name)):
+            draft = f"{name}/{draft}"
+            if not self.exists(draft):
+                return True
+        self._fs.delete(self._at(draft), True)
         return False
 
     @staticmethod
     def _name(number: int) -> str:
-        return f"{number:010d}.json"
+        return f"{number:010d}"

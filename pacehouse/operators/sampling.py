@@ -10,7 +10,7 @@ from pacehouse.operators.reuse import materialized
 
 
 def stratified_sample(
-    rows: DataFrame, strata: Sequence[Column | str], size: int, seed: int = 0
+    rows: DataFrame, strata: Sequence[Column], size: int, seed: int = 0
 ) -> DataFrame:
     """Draw ``size`` rows per stratum without replacement, with ``stratum_rows`` and ``weight``.
 
@@ -20,12 +20,11 @@ def stratified_sample(
     """
     # The hash skips nulls, so it is also told where they are.
     content = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)
-    identity = ["_stratum", "_hash"]
-    keyed = rows.withColumns(
-        {"_stratum": F.struct(*strata), "_hash": F.expr(f"xxhash64({seed}, {content})")}
-    )
+    stratum = {f"_stratum_{position}": value for position, value in enumerate(strata)}
+    identity = [*stratum, "_hash"]
+    keyed = rows.withColumns({**stratum, "_hash": F.expr(f"xxhash64({seed}, {content})")})
     tickets = keyed.groupBy(*identity).count().withColumn("ticket", _lowest_tickets(size))
-    place = F.row_number().over(Window.partitionBy("_stratum").orderBy("ticket", "_hash"))
+    place = F.row_number().over(Window.partitionBy(*stratum).orderBy("ticket", "_hash"))
     winners = materialized(
         tickets.withColumn("place", place)
         .where(F.col("place") <= size)
@@ -37,9 +36,9 @@ def stratified_sample(
         .dropDuplicates(identity)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_wins")))
     )
-    sizes = keyed.groupBy("_stratum").agg(F.count("*").alias("stratum_rows"))
+    sizes = keyed.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return lookup(drawn, sizes, ["_stratum"]).select(
+    return lookup(drawn, sizes, list(stratum)).select(
         *rows.columns, "stratum_rows", weight.alias("weight")
     )
 

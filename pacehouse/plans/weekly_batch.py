@@ -63,7 +63,7 @@ class WeeklyJob:
         self.halt_on = halt_on
         self.stop_at = stop_at
         self._lease = warehouse.lease()
-        self._finished = warehouse.table("finished_batches")
+        self._finished = warehouse.finished_batches
 
     def run(self, pages: DataFrame) -> bool:
         """Run or resume the batch that ``pages`` form. Returns false if they hold nothing new.

@@ -103,6 +103,6 @@ def dashboard_sample(spark: SparkSession, sf_dir: str, root: str | None = None)
     A rerun on the same rows draws the same sample, and the weights add up to the table's size.
     """
     warehouse = Warehouse(spark, sf_dir, root)
-    strata = [F.year("start_date").alias("year"), "type"]
+    strata = [F.year("start_date"), F.col("type")]
     sample = stratified_sample(warehouse.activities(), strata, SAMPLE_ROWS_PER_STRATUM)
     return warehouse.store("dashboard_sample", sample)

@@ -1,4 +1,4 @@
-SELECT workout_type, mean(kudos_count) AS average_kudos, mean(average_speed) AS average_speed
+SELECT workout_type, avg(kudos_count) AS average_kudos, avg(average_speed) AS average_speed
 FROM activities
 WHERE type = 'Run'
 GROUP BY ALL

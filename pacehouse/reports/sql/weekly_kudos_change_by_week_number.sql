@@ -3,7 +3,7 @@ SELECT
     workout_type,
     sum(kudos_count)::BIGINT AS total_kudos,
     lag(total_kudos) OVER by_week AS previous_week_total_kudos,
-    ifnull(round(
+    coalesce(round(
         100 * (total_kudos - previous_week_total_kudos) / nullif(previous_week_total_kudos, 0)
     ), 0)::BIGINT AS percent_kudos_change
 FROM activities

@@ -15,7 +15,7 @@ from pacehouse.warehouse.exports import ExportLake
 from pacehouse.warehouse.lease import DEFAULT_TERM, Lease
 from pacehouse.warehouse.production import ProductionTable
 from pacehouse.warehouse.table import VersionedTable
-from pacehouse.warehouse.versions import Batch, Version
+from pacehouse.warehouse.versions import Batch, Version, VersionLog
 
 
 class Warehouse:
@@ -102,6 +102,11 @@ class Warehouse:
         """For each batch, the runs that gave rows."""
         return self.table("extracted_runs")
 
+    @cached_property
+    def finished_batches(self) -> VersionLog:
+        """The batches that the weekly job has taken through all its steps. It holds no rows."""
+        return VersionLog(self.spark, f"{self.root}/finished_batches")
+
     @cached_property
     def monthly_summary(self) -> VersionedTable:
         """The dashboard's running summary."""

@@ -4,6 +4,7 @@ A load rewrites what it has to: the whole table, or only the months that lose ro
 kept by month.
 """
 
+import logging
 from collections import Counter
 from dataclasses import replace
 
@@ -15,6 +16,8 @@ from pacehouse.operators.upsert import replaced_rows, upsert
 from pacehouse.warehouse.table import MAX_PIECES, VersionedTable, gathered
 from pacehouse.warehouse.versions import Batch, Version, partition_of
 
+logger = logging.getLogger(__name__)
+
 MONTH = "month"
 
 
@@ -36,7 +39,9 @@ class ProductionTable(VersionedTable):
 
     def load(self, incoming: DataFrame, batch: Batch | None = None) -> None:
         """Delete the incoming ids, insert all incoming rows, and publish both together."""
-        if not self.has_applied(batch):
+        if self.has_applied(batch):
+            logger.warning("%s is loaded already; roll it back to load it anew", batch.name)
+        else:
             self.publish(self.prepare_load(incoming, batch))
 
     def prepare_load(self, incoming: DataFrame, batch: Batch | None = None) -> Version:

@@ -84,8 +84,8 @@ def test_partner_counts_are_exact(spark, small_group):
 def test_samples_are_repeatable_and_draw_identical_rows_one_by_one(spark):
     rows = [(1, 0)] * 2000 + [(1, value) for value in range(1, 4001)] + [(None, 5)] * 3
     table = numbers(spark, rows, "stratum", "value")
-    sample = values(stratified_sample(table, ["stratum"], 200), "stratum", "value", "weight")
-    reordered = stratified_sample(table.orderBy(F.desc("value")), ["stratum"], 200)
+    sample = values(stratified_sample(table, [F.col("stratum")], 200), "stratum", "value", "weight")
+    reordered = stratified_sample(table.orderBy(F.desc("value")), [F.col("stratum")], 200)
     assert values(reordered, "stratum", "value", "weight") == sample
 
     drawn = Counter(sample)

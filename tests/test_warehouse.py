@@ -1,10 +1,12 @@
 """Versions appear whole, stay as they are, and apply each batch once."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
-from pacehouse.files import Folder
+from pacehouse.files import Folder, Journal
 from pacehouse.operators.reuse import materialized_briefly
 from pacehouse.warehouse import Batch, PublishConflict, Warehouse, WarehouseBusy
 from pacehouse.warehouse import table as table_module
@@ -86,6 +88,16 @@ def test_later_overlays_win_also_after_a_merge(spark, warehouse, source, monkeyp
     assert "compact" in [version.operation for version in production.history()]
 
 
+def test_exactly_one_of_many_simultaneous_claims_wins(spark, root):
+    journal = Journal(spark, root)
+    with ThreadPoolExecutor(8) as pool:
+        for number in range(60):
+            won = list(pool.map(partial(journal.claim, number), range(8)))
+            assert won.count(True) == 1
+            assert journal.read(number) == won.index(True)
+    assert journal.last_number() == 59
+
+
 def test_only_one_attempt_holds_the_lease(warehouse):
     with warehouse.lease(), pytest.raises(WarehouseBusy), warehouse.lease():
         pass

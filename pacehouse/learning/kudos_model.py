@@ -1,15 +1,17 @@
 """The model that predicts a run's kudos, its test, and its weekly retraining.
 
 Kudos multiply: an athlete's following sets the level, and a race or a long run raises it by some
-factor. So the model is linear in log(1 + kudos), with shared weights for the run and an offset for
-each athlete. It never looks at a scored run's own kudos or comments.
+factor. So the model is linear in log(1 + kudos), with a level for each athlete and shared weights
+for the run. The weights are learnt from how each athlete's own runs differ, so neither a popular
+account nor a flood of copies can bend them. A scored run's own kudos and comments are never used.
 
-Models are numbered rows of a table: one row with the ``weights``, and one ``offset`` row per
-athlete. The offsets grow with the number of athletes, so they are joined in and never collected.
+Models are numbered rows of a table: one per athlete, and one with the ``weights`` and the typical
+level. The athletes' rows grow with the data, so they are joined in and never collected.
 """
 
 from collections import defaultdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,15 @@ from pyspark.sql.types import ArrayType
 from pacehouse.functions.dates import utc_time
 from pacehouse.functions.measures import has_kudos, is_run
 from pacehouse.learning.features import TEST_FROM, bounded_log_sql, unambiguous_runs
-from pacehouse.learning.linear import ridge_weights, summed_products, weighted_sum_sql
+from pacehouse.learning.linear import (
+    ridge_weights,
+    summed_products,
+    weighted_sum_sql,
+    within_groups,
+)
 from pacehouse.operators.joins import lookup, stacked, with_totals
+from pacehouse.operators.reuse import materialized
+from pacehouse.parallel import side_by_side
 from pacehouse.plans.backlog import export_dates, load_backlog
 from pacehouse.plans.staging import export_batch
 from pacehouse.schema import DOUBLE, INT, struct_of
@@ -42,9 +51,10 @@ LABEL = "log1p(greatest(kudos_count, 0))"
 # The label of the greatest count that the column can hold.
 MAX_LABEL = 22
 RIDGE = 0.001
-# An athlete's offset is shrunk as if they also had this many perfectly ordinary runs.
+# An athlete's level is shrunk as if they also had this many runs at the typical level.
 PRIOR_RUNS = 0.5
 
+_TERMS = {**FEATURES, "label": LABEL}
 _WEIGHTS = struct_of(model=INT, weights=ArrayType(DOUBLE))
 
 
@@ -54,40 +64,55 @@ def train(runs: DataFrame) -> DataFrame:
     ``held_by`` lists the numbers of the models that a run trains. A model without labelled runs
     gets no rows.
     """
-    terms = {**FEATURES, "label": LABEL}
     examples = runs.where(has_kudos()).selectExpr(
-        "held_by", "athlete_id", *(f"{sql} AS {name}" for name, sql in terms.items())
+        "held_by", "athlete_id", *(f"{sql} AS {name}" for name, sql in _TERMS.items())
     )
-    parts = defaultdict(list)
-    for held_by, products in summed_products(examples, "held_by", list(terms)).items():
+    products, athletes = side_by_side(
+        runs.sparkSession,
+        partial(summed_products, examples, "held_by", list(_TERMS)),
+        partial(materialized, _athlete_means(examples)),
+    )
+    totals = defaultdict(float)
+    for held_by, matrix in products.items():
         for model in holders_of(held_by):
-            parts[model].append(products)
-    fitted = ((model, ridge_weights(sum(products), RIDGE)) for model, products in parts.items())
-    weights = small_table(runs.sparkSession, fitted, _WEIGHTS)
+            totals[model] += matrix
+    fitted = (
+        (model, ridge_weights(within_groups(totals[model], of_means), RIDGE))
+        for model, of_means in summed_products(athletes, "model", list(_TERMS), "runs").items()
+    )
+    weights = F.broadcast(small_table(runs.sparkSession, fitted, _WEIGHTS))
+    level = F.expr(f"label - {weighted_sum_sql(FEATURES)}")
+    levels = athletes.join(weights, "model").withColumn("level", level)
+    shared = levels.groupBy("model", "weights").agg(F.avg("level").alias("typical_level"))
+    return stacked(levels.select("model", "athlete_id", "runs", "level"), shared)
 
-    residual = f"label - {weighted_sum_sql(FEATURES)}"
-    offsets = (
+
+def _athlete_means(examples: DataFrame) -> DataFrame:
+    return (
         examples.groupBy("held_by", "athlete_id")
-        .agg(F.count("*").alias("runs"), *(F.avg(name).alias(name) for name in terms))
+        .agg(F.count("*").alias("runs"), *(F.sum(name).alias(name) for name in _TERMS))
         .withColumn("model", each_holder())
-        .join(F.broadcast(weights), "model")
         .groupBy("model", "athlete_id")
-        .agg(F.expr(f"sum(runs * ({residual})) / (sum(runs) + {PRIOR_RUNS}D)").alias("offset"))
+        .agg(
+            F.sum("runs").alias("runs"),
+            *((F.sum(name) / F.sum("runs")).alias(name) for name in _TERMS),
+        )
     )
-    return stacked(offsets, weights.coalesce(1))
 
 
 def predict(runs: DataFrame, models: DataFrame, model: Column) -> DataFrame:
-    """Add ``predicted_kudos`` by the numbered model. New athletes count as ordinary."""
-    offsets = models.where("offset IS NOT NULL").drop("weights")
-    by_model = F.map_from_entries(F.collect_list(F.struct("model", "weights")))
-    shared = models.where("weights IS NOT NULL").agg(by_model.alias("weights_by_model"))
-    level = f"least(coalesce({weighted_sum_sql(FEATURES.values())}, 0) + offset, {MAX_LABEL})"
-    found = lookup(runs.withColumn("model", model), offsets, ["model", "athlete_id"])
+    """Add ``predicted_kudos`` by the numbered model. New athletes get the typical level."""
+    athletes = models.where("athlete_id IS NOT NULL").select("model", "athlete_id", "runs", "level")
+    entries = F.collect_list(F.struct("model", F.struct("weights", "typical_level")))
+    shared = models.where("athlete_id IS NULL").agg(F.map_from_entries(entries).alias("by_model"))
+    own_part = f"coalesce((level - shared.typical_level) * runs / (runs + {PRIOR_RUNS}D), 0)"
+    run_part = weighted_sum_sql(FEATURES.values(), "shared.weights")
+    label = f"least(coalesce(shared.typical_level + {own_part} + {run_part}, 0), {MAX_LABEL})"
+    found = lookup(runs.withColumn("model", model), athletes, ["model", "athlete_id"])
     return (
-        with_totals(found.fillna({"offset": 0}), shared)
-        .withColumn("weights", F.try_element_at("weights_by_model", "model"))
-        .selectExpr(*runs.columns, f"round(greatest(expm1({level}), 0), 3) AS predicted_kudos")
+        with_totals(found, shared)
+        .withColumn("shared", F.try_element_at("by_model", "model"))
+        .selectExpr(*runs.columns, f"round(greatest(expm1({label}), 0), 3) AS predicted_kudos")
     )
 
 

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 _MIN_VARIANCE = 1e-6
 
 
-def summed_products(rows: DataFrame, by: str, columns: Sequence[str]) -> dict[Hashable, np.ndarray]:
+def summed_products(
+    rows: DataFrame, by: str, columns: Sequence[str], weight: str = "1D"
+) -> dict[Hashable, np.ndarray]:
     """For each of the few values of ``by``, the sums of all products of 1 and the ``columns``."""
     terms = ["1D", *columns]
     upper = np.triu_indices(len(terms))
-    sums = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in zip(*upper, strict=True))
+    pairs = zip(*upper, strict=True)
+    sums = ", ".join(f"sum({weight} * {terms[i]} * {terms[j]})" for i, j in pairs)
     matrices = {}
     for key, values in rows.groupBy(by).agg(F.expr(f"array({sums})")).collect():
         matrices[key] = np.zeros((len(terms), len(terms)))
@@ -34,6 +37,13 @@ def ridge_weights(products: np.ndarray, ridge: float) -> list[float]:
     return [float(means[-1] - weights @ means[:-1]), *weights.tolist()]
 
 
+def within_groups(products: np.ndarray, of_group_means: np.ndarray) -> np.ndarray:
+    """The products that remain if each row's group mean is subtracted from it."""
+    centred = products - of_group_means
+    centred[0, 0] = products[0, 0]
+    return centred
+
+
 def discriminant_weights(products: dict[str, np.ndarray], ridge: float) -> dict[str, list[float]]:
     """Each class's linear discriminant. The highest one wins, however rare its class is."""
     moments = {name: _moments(matrix) for name, matrix in products.items()}

@@ -138,6 +138,9 @@ class Warehouse:
     def _first_source(self) -> str:
         journal = Journal(self.spark, f"{self.root}/origin")
         if journal.last_number() < 0:
+            # A mistyped folder must not become the warehouse's origin for good.
+            if not Folder(self.spark, self.source).exists():
+                return self.source
             journal.claim(0, self.source)
         return journal.read(0)
 

@@ -7,16 +7,23 @@ from datetime import date, datetime
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pacehouse.learning.forecast import forecast_weekly_volume
-from pacehouse.learning.kudos_model import retrain_kudos_model_weekly, train_kudos_model
+from pacehouse.learning.kudos_model import (
+    predict,
+    retrain_kudos_model_weekly,
+    train,
+    train_kudos_model,
+)
 from pacehouse.learning.linear import ridge_weights, summed_products
 from pacehouse.learning.suspects import flag_suspect_activities
 from pacehouse.learning.workout_tags import TAGS, infer_workout_type
 from pacehouse.specifications import specification
+from pacehouse.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.compare import query, values
-from tests.support.rows import activity, land, line, record
+from tests.support.rows import activity, frame, land, line, record
 
 RUNS = f"({specification('unambiguous_runs')})"
 RECORDS = f"({specification('good_records')})"
@@ -48,8 +55,8 @@ def test_ridge_weights_recover_a_plane_despite_a_constant_feature(spark):
     assert ridge_weights(sum(products.values()), 0) == pytest.approx([3, 2, -1, 0], abs=1e-4)
 
 
-def test_kudos_model_beats_the_median_without_seeing_test_labels(spark, sample, warehouse, source):
-    scored = train_kudos_model(spark, sample, warehouse.root)
+def test_kudos_model_beats_the_median_without_seeing_test_labels(spark, sample, root, source):
+    scored, warehouse = train_kudos_model(spark, sample, root), Warehouse(spark, sample, root)
     training = f"{RUNS} WHERE start_date < '2022-10-01'"
     median = query(sample, f"SELECT median(kudos_count) FROM {training}")
     assert error_against_median(scored, median[0][0].as_py()) <= 0.85
@@ -63,6 +70,18 @@ def test_kudos_model_beats_the_median_without_seeing_test_labels(spark, sample,
     assert values(train_kudos_model(spark, changed), *columns) == values(scored, *columns)
 
 
+def test_a_flood_of_copies_does_not_bend_the_weights(spark):
+    def run(athlete: int, company: int, kudos: int) -> dict:
+        return activity("1", athlete_id=athlete, athlete_count=company, kudos_count=kudos)
+
+    rows = [run(athlete, n, athlete * n - 1) for athlete in (2, 3, 4) for n in (1, 2, 4)]
+    rows += [run(9, 4, 0)] * 500
+    model = train(frame(spark, rows).withColumn("held_by", F.lit("0")))
+    scored = predict(frame(spark, [run(3, 1, 0), run(3, 8, 0)]), model, F.lit(0))
+    alone, with_eight = values(scored, "predicted_kudos")
+    assert (1 + with_eight) / (1 + alone) == pytest.approx(8, rel=0.01)
+
+
 def test_weekly_models_beat_the_median(spark, sample):
     median = query(sample, "SELECT median(kudos_count) FROM activities WHERE type = 'Run'")
     scored = retrain_kudos_model_weekly(spark, sample)

@@ -25,6 +25,13 @@ def test_initial_tables_are_read_in_place_and_never_changed(spark, warehouse, so
     assert values(warehouse.input("activities"), "kudos_count") == [None]
 
 
+def test_a_warehouse_starts_from_the_first_source_that_exists(spark, root, tmp_path):
+    Warehouse(spark, tmp_path / "mistyped", root)
+    Warehouse(spark, land(tmp_path / "first", activities=[activity("1")]), root)
+    later = Warehouse(spark, land(tmp_path / "later", activities=[activity("2")]), root)
+    assert values(later.activities(), "id") == ["1"]
+
+
 def test_default_warehouse_lies_in_the_shared_folder(spark, source):
     assert spark.conf.get("spark.checkpoint.dir") in Warehouse(spark, source).root
 

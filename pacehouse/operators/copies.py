@@ -1,0 +1,20 @@
+"""Dropping repeated deliveries from a stream, however many copies one row has."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each non-null ``key``, ever. The state holds the keys seen, nothing else.
+
+    Spark's streaming de-duplication sends every copy of a row to the same task. So copies are
+    first dropped within each batch of rows that a task reads, before the shuffle.
+    """
+
+    # Defined here, so that it travels to the executors by value.
+    def thin_out(batches):
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

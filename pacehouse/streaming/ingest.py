@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.measures import is_dated, sum_or_zero
+from pacehouse.operators.copies import first_deliveries
 from pacehouse.plans.extraction import EXTRACTED_COLUMNS, unusable_pages
 from pacehouse.plans.watermarks import current_watermarks, with_watermark
 from pacehouse.sources.documents import flatten_pages
@@ -89,13 +90,13 @@ class ExportTotals(UpdatingJob):
 
 
 class MessageLog(AppendingJob):
-    """Appends the first delivery of every message. The state holds the ids seen, nothing else."""
+    """Appends the first delivery of every message, however late its copies come."""
 
     name = "message_log"
     reads = "activity_feed"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["message_id"])
+        return first_deliveries(stream, "message_id")
 
     def result(self) -> DataFrame:
         return self.stored()

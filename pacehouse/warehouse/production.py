@@ -47,6 +47,8 @@ class ProductionTable(VersionedTable):
     def prepare_load(self, incoming: DataFrame, batch: Batch | None = None) -> Version:
         """Write the files of a load, and return the draft that would make them visible."""
         base = self.latest()
+        if not base.overlays and incoming.isEmpty():
+            return base.followed_by("load", batch)
         affected, kept = self.affected_by(base, incoming)
         written = self.write_in_layout(base, upsert(affected, incoming.to(base.schema)))
         return base.followed_by("load", batch, folders=kept + written, overlays=[])

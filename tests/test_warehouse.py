@@ -47,6 +47,13 @@ def test_unpublished_files_are_never_read_and_stale_drafts_are_refused(spark, wa
     assert values(warehouse.activities(), "id") == ["1", "3"]
 
 
+def test_an_empty_load_rewrites_nothing(spark, warehouse, source):
+    land(source, activities=[activity("1")])
+    warehouse.production.load(frame(spark, []), Batch("empty"))
+    before, after = warehouse.production.history()
+    assert after.folders == before.folders and after.has_applied(Batch("empty"))
+
+
 def test_a_batch_is_appended_once(spark, warehouse):
     table = warehouse.table("numbers")
     for number in (0, 1, 1, 0):

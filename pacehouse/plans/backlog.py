@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pacehouse.functions.measures import has_id, sum_or_zero
 from pacehouse.operators.joins import stacked
 from pacehouse.operators.reuse import materialized_briefly
-from pacehouse.operators.upsert import replaced_rows, surviving_rows, with_replacing_batch
+from pacehouse.operators.upsert import replaced_rows, with_replacing_batch
 from pacehouse.parallel import side_by_side
 from pacehouse.plans.staging import export_batch, quarantine_by_date
 from pacehouse.schema import INT, TEXT, struct_of
@@ -72,22 +72,29 @@ def _prepare_loads(
     with materialized_briefly(parse_records(of_these_dates)) as parsed:
         step = F.array_position(F.lit(list(dates)), F.col("export_date"))
         records = good_records(parsed).withColumn("added_by", step).drop("line_id", "export_date")
-        affected, kept = production.affected_by(version, records)
-        changing = stacked(replaced_rows(affected, records), records).fillna({"added_by": 0})
-        lifetimes = with_replacing_batch(changing, records).fillna({"replaced_by": len(dates) + 1})
-        write = partial(production.write_in_layout, version)
+        changing = _changing_rows(production.rows_of(version), records, len(dates))
         lasting, passing, _ = side_by_side(
             warehouse.spark,
-            partial(write, surviving_rows(affected, records)),
-            partial(write, lifetimes.where("replaced_by > 1"), "added_by", "replaced_by"),
+            partial(production.write_survivors, version, records),
+            partial(production.write_in_layout, version, changing, "added_by", "replaced_by"),
             partial(quarantine_by_date, warehouse, "records", rejected_records(parsed)),
         )
     for number, day in enumerate(dates, start=1):
-        folders = kept + lasting + [folder for folder in passing if number in _lifetime(folder)]
+        folders = lasting + [folder for folder in passing if number in _lifetime(folder)]
         version = version.followed_by("load", export_batch(day), folders=folders, overlays=[])
         yield version
 
 
+def _changing_rows(stored: DataFrame, records: DataFrame, loads: int) -> DataFrame:
+    """The records, and the stored rows that outlive the first load but not the last."""
+    changing = records
+    if loads > 1:
+        outlived = replaced_rows(stored, records.where("added_by > 1"))
+        changing = stacked(outlived.withColumn("added_by", F.lit(0)), records)
+    lifetimes = with_replacing_batch(changing, records).fillna({"replaced_by": loads + 1})
+    return lifetimes.where("replaced_by > 1")
+
+
 def _lifetime(folder: str) -> range:
     return range(int(partition_of(folder, "added_by")), int(partition_of(folder, "replaced_by")))
 

@@ -10,6 +10,7 @@ from pacehouse.functions.measures import is_dated, is_run, or_zero
 from pacehouse.functions.stats import within_limit, z_score
 from pacehouse.operators.joins import stacked, stacked_by_name
 from pacehouse.operators.ordered import with_preceding
+from pacehouse.operators.reuse import materialized
 from pacehouse.schema import MEASURE_COLUMNS, TEXT, struct_of
 from pacehouse.session import small_table
 from pacehouse.warehouse import Warehouse
@@ -65,21 +66,20 @@ def distribution_gaps(
     Equal values are counted map-side, and the counts are cumulated block by block along the value
     axis, so no task sorts a whole metric.
     """
-    both = stacked_by_name("is_batch", {True: staged, False: production})
-    values = both.unpivot("is_batch", list(metrics), "metric", "value")
-    value = F.col("value")
-    in_batch = F.count(F.when(F.col("is_batch"), value))
-    in_history = F.count(F.when(~F.col("is_batch"), value))
-
-    sizes = values.groupBy("metric").agg(in_batch.alias("n"), in_history.alias("m"))
-    steps = (
-        values.where(value.isNotNull())
+    value, is_batch = F.col("value"), F.col("is_batch")
+    steps = materialized(
+        stacked_by_name("is_batch", {True: staged, False: production})
+        .unpivot("is_batch", list(metrics), "metric", "value")
+        .where(value.isNotNull())
         .groupBy("metric", "value")
-        .agg(in_batch.alias("batch_here"), in_history.alias("history_here"))
-        .withColumn("block", F.floor(F.signum(value) * F.log1p(F.abs(value)) * BLOCKS_PER_LOG_UNIT))
+        .agg(F.count_if(is_batch).alias("batch_here"), F.count_if(~is_batch).alias("history_here"))
+    )
+    sizes = steps.groupBy("metric").agg(
+        F.sum("batch_here").alias("n"), F.sum("history_here").alias("m")
     )
+    block = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BLOCKS_PER_LOG_UNIT)
     cumulated = with_preceding(
-        steps,
+        steps.withColumn("block", block),
         ["metric"],
         ["value"],
         batch_below=(F.sum, F.col("batch_here")),

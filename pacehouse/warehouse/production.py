@@ -6,24 +6,29 @@ kept by month.
 
 import logging
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacehouse.functions.dates import month_start
-from pacehouse.operators.upsert import replaced_rows, upsert
+from pacehouse.operators.joins import lookup
+from pacehouse.operators.reuse import materialized_briefly
+from pacehouse.operators.upsert import replaced_rows, surviving_rows
+from pacehouse.parallel import side_by_side
 from pacehouse.warehouse.table import MAX_PIECES, VersionedTable, gathered
 from pacehouse.warehouse.versions import Batch, Version, partition_of
 
 logger = logging.getLogger(__name__)
 
 MONTH = "month"
+# Deleted ids are broadcast up to this measured size, which spares their months a shuffle.
+MAX_BROADCAST_BYTES = 64 << 20
 
-
-def month_label() -> Column:
-    """The name of the partition that an activity belongs to."""
-    return F.coalesce(month_start("start_date").cast("string"), F.lit("undated"))
+_BYTES_PER_ROW = 24
 
 
 class ProductionTable(VersionedTable):
@@ -49,34 +54,72 @@ class ProductionTable(VersionedTable):
         base = self.latest()
         if not base.overlays and incoming.isEmpty():
             return base.followed_by("load", batch)
-        affected, kept = self.affected_by(base, incoming)
-        written = self.write_in_layout(base, upsert(affected, incoming.to(base.schema)))
-        return base.followed_by("load", batch, folders=kept + written, overlays=[])
-
-    def affected_by(self, base: Version, incoming: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The rows that a load has to write again, and the folders that it can keep.
-
-        The months that lose rows are looked up by id, not taken from the incoming dates: an edit
-        may have moved an activity out of the month that holds it. Only month names are collected.
-        """
-        if base.partitioned_by != MONTH or not base.folders:
-            return self.rows_of(base), []
-        ids = incoming.select("id").union(self.scan(base.overlays, base.schema).select("id"))
-        replaced = replaced_rows(self.scan(base.folders, base.schema), ids)
-        losing = {month for (month,) in replaced.select(month_label()).distinct().collect()}
-        # A month that only gains rows gains a folder, until it has too many.
-        pieces = Counter(partition_of(folder, MONTH) for folder in base.folders)
-        scattered = {month for month, count in pieces.items() if count >= MAX_PIECES}
-        rewritten, kept = base.split(losing | scattered)
-        return self.rows_of(replace(base, folders=rewritten)), kept
+        survivors, inserted = side_by_side(
+            self.spark,
+            partial(self.write_survivors, base, incoming),
+            partial(self.write_in_layout, base, incoming.to(base.schema)),
+        )
+        return base.followed_by("load", batch, folders=survivors + inserted, overlays=[])
+
+    def write_survivors(self, base: Version, incoming: DataFrame) -> list[str]:
+        """Folders, kept or new, that hold the rows of ``base`` whose id is not incoming."""
+        if base.partitioned_by != MONTH:
+            return self.write(surviving_rows(self.rows_of(base), incoming))
+        if not base.overlays:
+            return self._months_without(base, incoming)
+        overlaid = self.rows_of(replace(base, folders=[]))
+        months = self._months_without(base, incoming.select("id").union(overlaid.select("id")))
+        return months + self.write_in_layout(base, surviving_rows(overlaid, incoming))
 
     def write_in_layout(self, base: Version, rows: DataFrame, *also_by: str) -> list[str]:
         """Write activities the way the table is laid out, without publishing them."""
         if base.partitioned_by == MONTH:
-            rows, also_by = rows.withColumn(MONTH, month_label()), (*also_by, MONTH)
+            rows, also_by = _with_month(rows), (*also_by, MONTH)
         return self.write(gathered(rows, *also_by), *also_by)
 
     def compact(self) -> None:
         """Merge the overlays into the months that they concern, as any load does."""
-        draft = self.prepare_load(self.scan([], self.latest().schema))
-        self.publish(replace(draft, operation="compact"))
+        base = self.latest()
+        folders = self.write_survivors(base, self.scan([], base.schema))
+        self.publish(base.followed_by("compact", folders=folders, overlays=[]))
+
+    def _months_without(self, base: Version, incoming: DataFrame) -> list[str]:
+        """Rewrite the months that hold incoming ids, and keep the folders of the others.
+
+        Those months are looked up by id, not taken from the incoming dates: an edit may have moved
+        an activity out of the month that holds it. Only one size per month is collected.
+        """
+        if not base.folders:
+            return []
+        replaced = _with_month(replaced_rows(self.scan(base.folders, base.schema), incoming))
+        with materialized_briefly(replaced.select(MONTH, "id").distinct()) as deleted:
+            # A month that only gains rows gains a folder, until it has too many.
+            pieces = Counter(partition_of(folder, MONTH) for folder in base.folders)
+            sizes = {month: 0 for month, count in pieces.items() if count >= MAX_PIECES}
+            size = F.sum(F.octet_length("id") + _BYTES_PER_ROW)
+            sizes.update(deleted.groupBy(MONTH).agg(size).collect())
+            rewrites = (partial(self._rewrite, base, months, deleted) for months in _packed(sizes))
+            return list(chain(base.split(sizes)[1], *side_by_side(self.spark, *rewrites)))
+
+    def _rewrite(self, base: Version, months: Mapping[str, int], deleted: DataFrame) -> list[str]:
+        """Several months stay apart because nothing is shuffled, and a single one cannot mix."""
+        ids = deleted.where(F.col(MONTH).isin(*months)).select("id")
+        if sum(months.values()) <= MAX_BROADCAST_BYTES:
+            ids = F.broadcast(ids)
+        rows = self.scan(base.split(months)[0], base.schema)
+        return self.write(_with_month(lookup(rows, ids, ["id"], "left_anti")), MONTH)
+
+
+def _with_month(activities: DataFrame) -> DataFrame:
+    label = F.coalesce(month_start("start_date").cast("string"), F.lit("undated"))
+    return activities.withColumn(MONTH, label)
+
+
+def _packed(sizes: Mapping[str, int]) -> list[dict[str, int]]:
+    """Groups of months whose deleted ids fit in one broadcast. A month with more is on its own."""
+    groups = []
+    for month, size in sorted(sizes.items()):
+        if not groups or sum(groups[-1].values()) + size > MAX_BROADCAST_BYTES:
+            groups.append({})
+        groups[-1][month] = size
+    return groups

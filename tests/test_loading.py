@@ -9,9 +9,10 @@ from pacehouse.plans.repair import repair_duplicate_ids
 from pacehouse.plans.staging import load_export_to_staging
 from pacehouse.quality.history import weekly_rollup
 from pacehouse.reports.running import athlete_months
+from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, specified, values
 from tests.support.failures import crash_on_publish
-from tests.support.rows import activity, land, line, record
+from tests.support.rows import activity, frame, land, line, record
 
 
 def test_restaging_a_date_replaces_its_rows_and_its_rejects(spark, warehouse, source):
@@ -50,6 +51,25 @@ def test_a_moved_activity_leaves_no_copy_and_other_files_stay(spark, warehouse,
     assert set(before.folders) - set(after.folders) == set(before.split({"2022-01-01"})[0])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 300], ids=["month by month", "a few at a time"])
+def test_a_load_is_the_same_whatever_fits_a_broadcast(warehouse, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("pacehouse.warehouse.production.MAX_BROADCAST_BYTES", broadcast_bytes)
+    source = land(warehouse.source, **awkward_tables())
+    warehouse.production.keep_by_month()
+    loading.load_staging(warehouse)
+    assert_same_rows(warehouse.activities(), specified(source, "upsert_staging_to_production"))
+
+
+def test_a_month_that_only_gains_rows_is_merged_once_it_is_scattered(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("pacehouse.warehouse.production.MAX_PIECES", 2)
+    land(warehouse.source, activities=[activity("1")])
+    warehouse.production.keep_by_month()
+    for id in "234":
+        warehouse.production.load(frame(spark, [activity(id)]))
+    assert values(warehouse.activities(), "id") == list("1234")
+    assert len(warehouse.production.latest().folders) == 2
+
+
 def test_a_batch_with_a_repeated_id_is_held_whole(spark, warehouse, source):
     held = [activity(None), activity(None), activity("1", kudos_count=9)]
     staged = [*held, activity("2", athlete_id=2)]

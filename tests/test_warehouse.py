@@ -134,7 +134,7 @@ def test_superseded_folders_leave_out_sources_and_what_any_table_needs(spark, wa
     for _ in range(3):
         production.load(frame(spark, [activity("2")]))
     warehouse.table("snapshot").create_from(production.version(2))
-    assert warehouse.superseded_folders(keep=1) == production.version(1).folders
+    assert warehouse.superseded_folders(keep=1) == sorted(production.version(1).folders)
 
 
 def test_a_model_name_cannot_leave_the_warehouse(warehouse):

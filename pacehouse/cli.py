@@ -25,6 +25,13 @@ logger = logging.getLogger(__name__)
 
 Command = Callable[[Warehouse, argparse.Namespace], None]
 
+# How a job's option is read, by the type of its default.
+OPTION_READERS = {
+    bool: {"action": "store_true"},
+    date: {"type": date.fromisoformat},
+    int: {"type": int},
+    tuple: {"nargs": "*"},
+}
 RAW_READERS = {"api_pages": read_page_files, "export_lines": read_export_files}
 STREAMS = {
     stream.name: stream
@@ -169,9 +176,8 @@ def _add_described(choices, name: str, function: Callable) -> argparse.ArgumentP
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.set_defaults(job=job)
     parser.add_argument("--output", help="a new folder for the result, as Parquet")
-    readers = {date: {"type": date.fromisoformat}, int: {"type": int}, tuple: {"nargs": "*"}}
     for option in options_of(job):
-        flag, reader = f"--{option.name.replace('_', '-')}", readers[type(option.default)]
+        flag, reader = f"--{option.name.replace('_', '-')}", OPTION_READERS[type(option.default)]
         parser.add_argument(flag, default=option.default, help="default: %(default)s", **reader)
 
 

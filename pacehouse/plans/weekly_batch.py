@@ -5,7 +5,7 @@ nothing. To resume after any failure, run the job again.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from contextlib import suppress
 from enum import Enum
 
@@ -23,6 +23,7 @@ from pacehouse.plans.extraction import (
 from pacehouse.plans.staging import stage
 from pacehouse.plans.summaries import rebuild_monthly_summary
 from pacehouse.plans.watermarks import current_watermarks, or_never_extracted, seed_watermarks
+from pacehouse.quality.script_checks import ScriptCheck, configured_checks, run_checks
 from pacehouse.quality.standing_checks import standing_checks
 from pacehouse.quality.verdicts import announce, record_checks
 from pacehouse.reports.running import monthly_summary
@@ -52,15 +53,21 @@ class Stopped(RuntimeError):
 class WeeklyJob:
     """One attempt at the weekly job.
 
-    Standing checks named in ``halt_on`` raise `CheckHalted` when they fail, before production is
-    touched; the others warn. ``stop_at`` ends the attempt at a given point, to rehearse recovery.
+    Standing checks named in ``halt_on``, and ``extra_checks`` of severity halt, raise `CheckHalted`
+    when they fail, before production is touched; the others warn. ``stop_at`` ends the attempt at a
+    given point, to rehearse recovery.
     """
 
     def __init__(
-        self, warehouse: Warehouse, halt_on: Collection[str] = (), stop_at: Step | None = None
+        self,
+        warehouse: Warehouse,
+        halt_on: Collection[str] = (),
+        extra_checks: Sequence[ScriptCheck] = (),
+        stop_at: Step | None = None,
     ):
         self.warehouse = warehouse
         self.halt_on = halt_on
+        self.extra_checks = extra_checks
         self.stop_at = stop_at
         self._lease = warehouse.lease()
         self._finished = warehouse.finished_batches
@@ -120,6 +127,8 @@ class WeeklyJob:
     def _validate(self, batch: Batch) -> None:
         """Checks that only warn are recorded once. A gate has to be passed by every attempt."""
         warehouse = self.warehouse
+        if self.extra_checks:
+            announce(run_checks(warehouse, self.extra_checks))
         if self.halt_on or not warehouse.check_results.has_applied(batch):
             production, staged = warehouse.activities(), warehouse.staged()
             checks = standing_checks(production, staged, batch.name, self.halt_on)
@@ -167,14 +176,20 @@ def stored_state(warehouse: Warehouse) -> DataFrame:
 
 
 def weekly_batch_run(
-    spark: SparkSession, sf_dir: str, root: str | None = None, halt_on: Collection[str] = ()
+    spark: SparkSession,
+    sf_dir: str,
+    root: str | None = None,
+    halt_on: Collection[str] = (),
+    with_configured_checks: bool = False,
 ) -> DataFrame:
     """Run the whole weekly job, and return the rebuilt monthly summary as stored.
 
-    When nothing is new it stores nothing, and returns the summary of production as it is.
+    By default only the standing checks run, and they only warn. When nothing is new the job stores
+    nothing, and returns the summary of production as it is.
     """
     warehouse = Warehouse(spark, sf_dir, root)
-    if WeeklyJob(warehouse, halt_on).run(warehouse.input("api_pages")):
+    extra_checks = configured_checks(warehouse) if with_configured_checks else ()
+    if WeeklyJob(warehouse, halt_on, extra_checks).run(warehouse.input("api_pages")):
         return warehouse.monthly_summary.read()
     return monthly_summary(warehouse.activities())
 

@@ -18,23 +18,25 @@ from tests.support.rows import RUN_AT, activity, land, message, page
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 ARRIVING = ("api_pages", "export_lines", "activity_feed")
-DELIVERIES = 3
+DELIVERIES = 4
 
 
 @pytest.fixture(scope="module")
 def followed(spark, tmp_path_factory):
     """Each stream's warehouse and result, after a restart for each shuffled part of the rows.
 
-    The last restart finds nothing new.
+    Tables are compacted on the way, and the last restart finds nothing new.
     """
     folder, tables = tmp_path_factory.mktemp("streams"), awkward_tables(seed=2)
     source = land(folder / "source", **{t: rows for t, rows in tables.items() if t not in ARRIVING})
     for table in ARRIVING:
         random.Random(1).shuffle(tables[table])
     runs = [partial(job, spark, source, str(folder / name)) for name, job in STREAMS.items()]
-    for part in range(DELIVERIES):
-        land(source, **{table: tables[table][part::DELIVERIES] for table in ARRIVING})
-        side_by_side(spark, *runs)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("pacehouse.warehouse.table.MAX_PIECES", 2)
+        for part in range(DELIVERIES):
+            land(source, **{table: tables[table][part::DELIVERIES] for table in ARRIVING})
+            side_by_side(spark, *runs)
     return {
         name: (Warehouse(spark, source, folder / name), result)
         for name, result in zip(STREAMS, side_by_side(spark, *runs), strict=True)

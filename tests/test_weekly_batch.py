@@ -12,6 +12,7 @@ from pacehouse.plans.weekly_batch import (
     first_load_from_scratch,
     weekly_batch_run,
 )
+from pacehouse.quality.script_checks import ScriptCheck
 from pacehouse.quality.verdicts import CheckHalted
 from pacehouse.warehouse import WarehouseBusy
 from tests.support.compare import values
@@ -62,6 +63,16 @@ def test_a_halting_check_keeps_the_batch_out_until_it_is_waived(spark, warehouse
     assert production(warehouse) == AFTER
 
 
+def test_a_configured_check_sees_the_staged_batch_and_can_halt_it(spark, warehouse, source):
+    check = ScriptCheck(
+        "ids_filled", "SELECT count(id) FROM staged_activities", "SELECT 2", "equals", "halt"
+    )
+    land(source, validation_checks=[check._asdict()])
+    with pytest.raises(CheckHalted, match="1.0 equals 2.0"):
+        weekly_batch_run(spark, source, warehouse.root, with_configured_checks=True)
+    assert production(warehouse) == BEFORE
+
+
 def test_next_week_finishes_a_batch_that_was_left_halfway(spark, warehouse, tmp_path):
     with pytest.raises(Stopped):
         WeeklyJob(warehouse, stop_at=Step.LOGGED).run(warehouse.input("api_pages"))

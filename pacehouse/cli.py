@@ -13,6 +13,7 @@ from pathlib import Path
 
 from pacehouse.catalog import Job, jobs, options_of
 from pacehouse.plans.model_scripts import build_model
+from pacehouse.plans.weekly_batch import WeeklyJob
 from pacehouse.quality.script_checks import configured_checks, run_check, run_checks
 from pacehouse.quality.verdicts import COMPARISONS, HALT, WARN, CheckHalted, announce
 from pacehouse.session import build_session
@@ -116,6 +117,12 @@ def superseded(warehouse: Warehouse, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def discard(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Give up the weekly batches that a halt or a crash left halfway."""
+    for batch in WeeklyJob(warehouse).discard_unfinished():
+        print(batch.name)
+
+
 def unlock(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """End the lease of an attempt that has crashed."""
     warehouse.lease().revoke()
@@ -162,7 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(roll_back).add_argument("version", type=int)
     add(superseded).add_argument("--keep", type=int, default=8, metavar="VERSIONS")
-    for command in (check_all, versions, unlock):
+    for command in (check_all, versions, discard, unlock):
         add(command)
     return parser
 

@@ -88,6 +88,18 @@ class WeeklyJob:
             self._finish(batch)
         return True
 
+    def discard_unfinished(self) -> list[Batch]:
+        """Give up the batches that were left halfway, so that a halted one blocks no later week.
+
+        Their exports stay in the lake.
+        """
+        with self._lease:
+            batches = self._left_halfway()
+            for batch in batches:
+                self._drop_staging(batch)
+                self._close(batch, "discard")
+        return batches
+
     def _left_halfway(self) -> list[Batch]:
         begun = map(Batch, self.warehouse.extracted_runs.latest().partitions())
         exported = filter(self.warehouse.exports.has_applied, begun)
@@ -112,11 +124,9 @@ class WeeklyJob:
             self._stage(batch)
             self._validate(batch)
             self._load(batch)
-        if warehouse.staged_batch() == batch:
-            warehouse.staging.drop()
+        self._drop_staging(batch)
         rebuild_monthly_summary(warehouse)
-        if not self._finished.has_applied(batch):
-            self._finished.publish(self._finished.latest().followed_by("finish", batch))
+        self._close(batch, "finish")
         self._reached(batch, Step.SUMMARISED)
 
     def _stage(self, batch: Batch) -> None:
@@ -141,6 +151,14 @@ class WeeklyJob:
         self.warehouse.production.publish(draft)
         self._reached(batch, Step.LOAD_PUBLISHED)
 
+    def _drop_staging(self, batch: Batch) -> None:
+        if self.warehouse.staged_batch() == batch:
+            self.warehouse.staging.drop()
+
+    def _close(self, batch: Batch, how: str) -> None:
+        if not self._finished.has_applied(batch):
+            self._finished.publish(self._finished.latest().followed_by(how, batch))
+
     def _reached(self, batch: Batch, step: Step) -> None:
         logger.info("%s: %s", batch.name, step.value)
         if step is self.stop_at:

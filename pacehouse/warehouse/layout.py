@@ -104,7 +104,7 @@ class Warehouse:
 
     @cached_property
     def finished_batches(self) -> VersionLog:
-        """The batches that the weekly job has taken through all its steps. It holds no rows."""
+        """The batches that the weekly job has finished or given up. It holds no rows."""
         return VersionLog(self.spark, f"{self.root}/finished_batches")
 
     @cached_property

@@ -73,13 +73,16 @@ def test_a_configured_check_sees_the_staged_batch_and_can_halt_it(spark, warehou
     assert production(warehouse) == BEFORE
 
 
-def test_next_week_finishes_a_batch_that_was_left_halfway(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("discarded", [False, True])
+def test_next_week_finishes_a_batch_left_halfway(spark, warehouse, tmp_path, discarded):
     with pytest.raises(Stopped):
         WeeklyJob(warehouse, stop_at=Step.LOGGED).run(warehouse.input("api_pages"))
+    if discarded:
+        WeeklyJob(warehouse).discard_unfinished()
     run_at = RUN_AT + timedelta(days=7)
     pages = [page(1, body(3, "2023-03-10"), run_at=run_at), page(2, body(1), run_at=run_at)]
     weekly_batch_run(spark, land(tmp_path / "next week", api_pages=pages), warehouse.root)
-    assert production(warehouse) == [*AFTER, ("3", None)]
+    assert production(warehouse) == [*(BEFORE if discarded else AFTER), ("3", None)]
 
 
 def test_a_second_attempt_is_kept_out(spark, warehouse, source):

@@ -1,4 +1,4 @@
-"""The model that predicts a run's kudos, its test, and its weekly retraining.
+"""The model that predicts a run's kudos, and its test.
 
 Kudos multiply: an athlete's following sets the level, and a race or a long run raises it by some
 factor. So the model is linear in log(1 + kudos), with a level for each athlete and shared weights
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pacehouse.functions.dates import utc_time
-from pacehouse.functions.measures import has_kudos, is_run
+from pacehouse.functions.measures import has_kudos
 from pacehouse.learning.features import TEST_FROM, bounded_log_sql, unambiguous_runs
 from pacehouse.learning.linear import (
     ridge_weights,
@@ -29,13 +29,10 @@ from pacehouse.learning.linear import (
 from pacehouse.operators.joins import lookup, stacked, with_totals
 from pacehouse.operators.reuse import materialized
 from pacehouse.parallel import side_by_side
-from pacehouse.plans.backlog import export_dates, load_backlog
-from pacehouse.plans.staging import export_batch
 from pacehouse.schema import DOUBLE, INT, struct_of
 from pacehouse.session import small_table
-from pacehouse.sources.records import good_records, parse_records
-from pacehouse.warehouse import Batch, Version, Warehouse
-from pacehouse.warehouse.history import each_holder, holders_of, rows_of_versions
+from pacehouse.warehouse import Warehouse
+from pacehouse.warehouse.history import each_holder, holders_of
 
 FEATURES = {
     "length": bounded_log_sql("distance", 500, 8000, 60000),
@@ -124,19 +121,6 @@ def prediction_errors(scored: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
-def retrain(warehouse: Warehouse, versions: list[Version]) -> DataFrame:
-    """Store a model of each version of production that has none, and return all stored models.
-
-    A model has its version's number. Rows that the versions share are read once for all of them.
-    """
-    table, production = warehouse.table("weekly_kudos_models"), warehouse.production
-    trained = {model for name in table.latest().applied for model in holders_of(name)}
-    if missing := [version for version in versions if version.number not in trained]:
-        numbers = ",".join(str(version.number) for version in missing)
-        table.append(train(rows_of_versions(production, missing).where(is_run())), Batch(numbers))
-    return table.read()
-
-
 def train_kudos_model(
     spark: SparkSession, sf_dir: str, root: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
@@ -156,32 +140,3 @@ def train_kudos_model(
     scored = warehouse.store("kudos_model_test", scored["id", "kudos_count", "predicted_kudos"])
     warehouse.table("kudos_model_errors").append(prediction_errors(scored, number.alias("model")))
     return scored
-
-
-def retrain_kudos_model_weekly(
-    spark: SparkSession, sf_dir: str, root: str | None = None
-) -> DataFrame:
-    """Load the waiting exports, retrain on each load, and score each date with the model before it.
-
-    Publishing triggers the retraining. A date is scored by the model of the version of production
-    that it was loaded into, so no model has seen what it scores. ``model_version`` counts the
-    earlier dates. Every model is stored, and so is its error on the week that it scored.
-    """
-    warehouse = Warehouse(spark, sf_dir, root)
-    production, lines = warehouse.production, warehouse.input("export_lines")
-    first = production.latest()
-    load_backlog(warehouse, lines, on_published=lambda loads: retrain(warehouse, [first, *loads]))
-
-    dates = export_dates(lines)
-    trained_on = [production.before(export_batch(day)) for day in dates] or [first]
-    earlier_dates = F.array_position(F.lit(dates), F.col("export_date")).cast("int") - 1
-    runs = good_records(parse_records(lines)).where(is_run())
-    scored = predict(
-        runs.withColumn("model_version", earlier_dates),
-        retrain(warehouse, trained_on),
-        F.get(F.lit([version.number for version in trained_on]), F.col("model_version")),
-    ).select("line_id", "export_date", "model_version", "kudos_count", "predicted_kudos")
-    scored = warehouse.store("weekly_kudos_predictions", scored)
-    errors = prediction_errors(scored, "model_version", "export_date")
-    warehouse.store("weekly_kudos_errors", errors)
-    return scored

@@ -30,15 +30,21 @@ def export_dates(lines: DataFrame) -> list[date]:
     return sorted(day for (day,) in lines.select("export_date").distinct().collect())
 
 
+def lines_of(lines: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The lines of some consecutive export dates."""
+    return lines.where(F.col("export_date").between(dates[0], dates[-1]))
+
+
 def load_backlog(
     warehouse: Warehouse,
     lines: DataFrame,
-    on_published: Callable[[list[Version]], object] | None = None,
+    on_published: Callable[[Sequence[date], DataFrame], None] | None = None,
 ) -> list[date]:
     """Load the export dates that production lacks, oldest first, and return them.
 
     Each date becomes a version of its own, which also records it as loaded, so the job can stop
-    after any date. ``on_published`` is called with the versions of each pass over production.
+    after any date. After each pass over production, ``on_published`` is called with the dates that
+    it published and their good records.
     """
     production = warehouse.production
     with warehouse.lease() as lease:
@@ -49,16 +55,18 @@ def load_backlog(
                 f"the export of {waiting[0]} would overwrite later loads; roll those back first"
             )
         for some_dates in batched(waiting, DATES_PER_PASS):
-            drafts = list(_prepare_loads(warehouse, lines, some_dates))
-            lease.renew()
-            published = [production.publish(draft) for draft in drafts]
-            if on_published:
-                on_published(published)
+            with materialized_briefly(parse_records(lines_of(lines, some_dates))) as parsed:
+                drafts = list(_prepare_loads(warehouse, parsed, some_dates))
+                lease.renew()
+                for draft in drafts:
+                    production.publish(draft)
+                if on_published:
+                    on_published(some_dates, good_records(parsed))
     return waiting
 
 
 def _prepare_loads(
-    warehouse: Warehouse, lines: DataFrame, dates: Sequence[date]
+    warehouse: Warehouse, parsed: DataFrame, dates: Sequence[date]
 ) -> Iterator[Version]:
     """The drafts of several consecutive loads, for which production is rewritten only once.
 
@@ -68,17 +76,15 @@ def _prepare_loads(
     """
     production = warehouse.production
     version = production.latest()
-    of_these_dates = lines.where(F.col("export_date").between(dates[0], dates[-1]))
-    with materialized_briefly(parse_records(of_these_dates)) as parsed:
-        step = F.array_position(F.lit(list(dates)), F.col("export_date"))
-        records = good_records(parsed).withColumn("added_by", step).drop("line_id", "export_date")
-        changing = _changing_rows(production.rows_of(version), records, len(dates))
-        lasting, passing, _ = side_by_side(
-            warehouse.spark,
-            partial(production.write_survivors, version, records),
-            partial(production.write_in_layout, version, changing, "added_by", "replaced_by"),
-            partial(quarantine_by_date, warehouse, "records", rejected_records(parsed)),
-        )
+    step = F.array_position(F.lit(list(dates)), F.col("export_date"))
+    records = good_records(parsed).withColumn("added_by", step).drop("line_id", "export_date")
+    changing = _changing_rows(production.rows_of(version), records, len(dates))
+    lasting, passing, _ = side_by_side(
+        warehouse.spark,
+        partial(production.write_survivors, version, records),
+        partial(production.write_in_layout, version, changing, "added_by", "replaced_by"),
+        partial(quarantine_by_date, warehouse, "records", rejected_records(parsed)),
+    )
     for number, day in enumerate(dates, start=1):
         folders = lasting + [folder for folder in passing if number in _lifetime(folder)]
         version = version.followed_by("load", export_batch(day), folders=folders, overlays=[])

@@ -10,19 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from pacehouse.learning.forecast import forecast_weekly_volume
-from pacehouse.learning.kudos_model import (
-    predict,
-    retrain_kudos_model_weekly,
-    train,
-    train_kudos_model,
-)
+from pacehouse.learning.kudos_model import predict, train, train_kudos_model
 from pacehouse.learning.linear import ridge_weights, summed_products
+from pacehouse.learning.retraining import retrain_kudos_model_weekly
 from pacehouse.learning.suspects import flag_suspect_activities
 from pacehouse.learning.workout_tags import TAGS, infer_workout_type
 from pacehouse.specifications import specification
 from pacehouse.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.compare import query, values
+from tests.support.failures import crash_on_publish
 from tests.support.rows import activity, frame, land, line, record
 
 RUNS = f"({specification('unambiguous_runs')})"
@@ -93,9 +90,11 @@ def test_each_week_is_scored_by_a_model_of_the_loads_before_it(spark, warehouse,
         return line(record("1", kudos_count=kudos), day)
 
     land(source, export_lines=[week(10, "2023-01-22"), week(20, "2023-01-29")])
-    retrain_kudos_model_weekly(spark, source, warehouse.root)
+    with crash_on_publish("weekly_kudos_predictions", skip=1):
+        retrain_kudos_model_weekly(spark, source, warehouse.root)
     land(source, export_lines=[week(50, "2023-02-05")])
-    scored = retrain_kudos_model_weekly(spark, source, warehouse.root)
+    for _ in range(2):
+        scored = retrain_kudos_model_weekly(spark, source, warehouse.root)
     assert values(scored, "model_version", "predicted_kudos") == [(0, 0), (1, 10), (2, 20)]
     errors = warehouse.table("weekly_kudos_errors").read()
     assert values(errors, "model_version", "mean_absolute_error") == [(0, 10), (1, 10), (2, 30)]

@@ -43,6 +43,8 @@ def test_an_export_file_is_landed_staged_loaded_and_undone(pacehouse, warehouse,
     assert capsys.readouterr().out.split() == "0 initial 1 load 2023-01-22 2 rollback".split()
     assert pacehouse("show", "production", "--version", 1) == 0
     assert "Father’s day" in capsys.readouterr().out
+    assert pacehouse("superseded", "--keep", 1) == 0
+    assert set(warehouse.production.version(1).folders) <= set(capsys.readouterr().out.split())
 
 
 def test_page_files_are_landed_and_extracted(pacehouse, warehouse, tmp_path):

@@ -7,7 +7,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pacehouse.schema import INPUT_SCHEMAS
 from pacehouse.specifications import specification
 from tests.support.rows import table_path
 
@@ -15,10 +14,10 @@ from tests.support.rows import table_path
 def query(source: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a source folder."""
     with duckdb.connect() as database:
-        for table in INPUT_SCHEMAS:
-            path = table_path(source, table)
+        pattern = table_path(source, "*")
+        for path in pattern.parent.glob(pattern.name):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(table)
+            database.read_parquet(str(files)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 

@@ -64,7 +64,12 @@ class Corpus:
         rows = self._docs.select(*self._key, F.struct("*").alias("row"))
         if not self._unique_ids:
             rows = rows.groupBy(*KEY).agg(F.min_by("row", F.to_json("row")).alias("row"))
-        return lookup(rows, keys.select(*KEY), KEY, "left_anti").select("row.*")
+        return other_documents(rows, keys).select("row.*")
+
+
+def other_documents(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not given. The narrow keys are hashed, so that no text is sorted."""
+    return lookup(rows, keys.select(*KEY).hint("shuffle_hash"), KEY, "left_anti")
 
 
 def repeated(rows: DataFrame, column: str) -> DataFrame:

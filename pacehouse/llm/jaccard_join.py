@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from pacehouse.llm import arrays
 from pacehouse.llm.arrays import Batches
-from pacehouse.llm.corpus import KEY, KEY_COLUMNS, Corpus, repeated
+from pacehouse.llm.corpus import KEY, KEY_COLUMNS, Corpus, other_documents, repeated
 from pacehouse.llm.scratch import Store, scratch, stored
 from pacehouse.llm.words import SHINGLE_WORDS, Words
 from pacehouse.operators.components import connected_components
@@ -107,7 +107,7 @@ class _SetJoin:
             raise ValueError("the threshold must be in (0, 1], and shingles need words")
         exact = Fraction(threshold).limit_denominator(1_000_000)
         loners = store(_loners(_shingle_sets(texts, shingle_words), exact))
-        others = lookup(texts, loners.select(*KEY), KEY, "left_anti")
+        others = other_documents(texts, loners)
         with scratch() as store_briefly:
             contenders = store_briefly(_shingle_sets(others, shingle_words))
             members = store(stacked(contenders.drop("segments"), loners))

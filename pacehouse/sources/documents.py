@@ -12,10 +12,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, MapType, StructType
 
 from pacehouse.operators.reuse import spread, with_derived_columns
 from pacehouse.schema import DOUBLE, RECORD, TENTHS, TEXT, UTC_TIME, struct_of
+from pacehouse.sources.json_limits import (
+    LONG_NAME,
+    LONG_NAME_VALUE,
+    NO_LIMITS,
+    with_shallow_values,
+    with_short_names,
+)
 from pacehouse.sources.values import (
     DAY,
     INTEGER,
@@ -45,8 +52,8 @@ _MISMATCH = "_mismatch"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": _MISMATCH,
+    **NO_LIMITS,
 }
 # Text columns accept any JSON value, so text like this may not have been a string or an integer.
 _MAYBE_OTHER_KIND = r'^(?:[\[{"]|true\z|false\z|-?\d++\.)'
@@ -56,11 +63,12 @@ _BRACKETED = r"[(\[][^)\]]*+[)\]]"
 
 def flatten_pages(pages: DataFrame, fields: Sequence[str] = tuple(RECORD.names)) -> DataFrame:
     """Add ``page_kind`` (document, empty or failed) and the document's activity ``fields``."""
-    declared = _parsed("body", StructType([*DOCUMENT_SCHEMA, *struct_of(**{_MISMATCH: TEXT})]))
+    declared = _parsed("json", StructType([*DOCUMENT_SCHEMA, *struct_of(**{_MISMATCH: TEXT})]))
     raw = F.when(_is_doubtful("declared"), _raw_values(_RAW_SCHEMA))
     read = _with_page_kind(pages).withColumn("declared", declared)
-    columns = {name: _field_sql(name) for name in fields}
-    return with_derived_columns(read, raw, **columns).drop("declared")
+    flattened = with_derived_columns(read, raw, **{name: _field_sql(name) for name in fields})
+    tenths = {name: _in_tenths(name) for name in fields if RECORD[name].dataType == TENTHS}
+    return flattened.withColumns(tenths).drop("declared", "json")
 
 
 def only_documents(flattened: DataFrame) -> DataFrame:
@@ -71,49 +79,69 @@ def only_documents(flattened: DataFrame) -> DataFrame:
 def document_shapes(pages: DataFrame) -> DataFrame:
     """Each document's top-level ``keys`` as written, and the JSON ``kinds`` of their values."""
     kind = """
-        CASE left(coalesce(value, 'null'), 1)
+        CASE left(coalesce(entry.value, 'null'), 1)
             WHEN ' ' THEN 'string' WHEN '[' THEN 'array' WHEN '{' THEN 'object'
             WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
             ELSE 'number' END"""
+    name = f"substr(if(key = ' {LONG_NAME_VALUE}', map_values(it)[at - 1], key), 2)"
+    own = f"key != ' {LONG_NAME}'"
     return with_derived_columns(
         only_documents(_with_page_kind(pages)),
         _raw_values(MapType(TEXT, TEXT)),
-        keys="transform(map_keys(it), key -> substr(key, 2))",
-        kinds=f"transform(map_values(it), value -> {kind})",
+        keys=f"array_compact(transform(map_keys(it), (key, at) -> if({own}, {name}, NULL)))",
+        kinds=f"array_compact(transform(map_entries(it), entry -> if(entry.{own}, {kind}, NULL)))",
     ).select("keys", "kinds")
 
 
 def _with_page_kind(pages: DataFrame) -> DataFrame:
-    first_token = F.when(_is_valid_json("body"), F.regexp_extract("body", r"^\s*\[\s*(.)", 1))
-    kind = f"CASE it WHEN '{{' THEN '{DOCUMENT}' WHEN ']' THEN '{EMPTY}' ELSE '{FAILED}' END"
-    return with_derived_columns(spread(pages, "request_id"), first_token, page_kind=kind)
+    """Add ``page_kind``, and as ``json`` a valid body in a form that the parser can read."""
+    readable = F.array(with_short_names(F.col("body")))
+    valid = F.transform(readable, lambda text: F.when(_is_valid(text), with_shallow_values(text)))
+    first_token = r"regexp_extract(it, r'^\s*\[\s*(.)')"
+    kinds = f"WHEN '{{' THEN '{DOCUMENT}' WHEN ']' THEN '{EMPTY}' ELSE '{FAILED}'"
+    kind = f"CASE {first_token} {kinds} END"
+    return with_derived_columns(spread(pages, "request_id"), valid[0], json="it", page_kind=kind)
 
 
-def _is_valid_json(text: str) -> Column:
+def _is_valid(text: Column) -> Column:
     """The text is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. So the text is skipped over as part of
-    a larger one, and has to leave the parser at a random token that was put behind it.
+    a larger one, and has to leave the parser at a random token that was put behind it. Only a
+    single value does that both in an object and in an array.
     """
     token = uuid.uuid4().hex
-    envelope = F.concat(F.lit('{"skipped":'), text, F.lit(f',"end":"{token}"}}'))
-    reaches_end = F.from_json(envelope, "end string", _STANDARD_JSON)["end"] == token
-    return reaches_end & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
 
+    def is_skipped(before: str, after: str) -> Column:
+        parts = F.lit(f'{{"skipped":{before}'), text, F.lit(f'{after},"end":"{token}"}}')
+        return F.from_json(F.concat(*parts), "end string", _STANDARD_JSON)["end"] == token
+
+    return is_skipped("", "") & is_skipped("[", "]")
 
-def _parsed(body: str, schema: DataType) -> Column:
+
+def _parsed(json: str, schema: DataType) -> Column:
     """The first element of a body that has a document."""
-    document = F.from_json(F.expr(f"substr({body}, instr(body, '{{'))"), schema, _STANDARD_JSON)
+    document = F.from_json(F.expr(f"substr({json}, instr(json, '{{'))"), schema, _STANDARD_JSON)
     return F.when(F.col("page_kind") == DOCUMENT, document)
 
 
+def _in_tenths(name: str) -> Column:
+    """A number that was read as a double, rounded as its digits say.
+
+    Only a double that lies on a half can have come from either side, and is read again.
+    """
+    is_half = F.expr(f"abs(try_cast({name} AS decimal(30,20))) % 0.1 = 0.05")
+    exact = _parsed("json", struct_of(**{name: DecimalType(20, 1)}))[name].try_cast(TENTHS)
+    return F.when(is_half, exact).otherwise(F.expr(tenths_sql(name)))
+
+
 def _raw_values(schema: DataType) -> Column:
     """The document with every value as text, and with a space in front of every string.
 
     That space tells "5" from 5, and key names get it too. It is put after every quote: behind a
     closing one it is mere layout, and behind an escaped one it is taken back.
     """
-    marked = r"""replace(replace(body, '"', '" '), r'\" ', r'\"')"""
+    marked = r"""replace(replace(json, '"', '" '), r'\" ', r'\"')"""
     return _parsed(marked, schema)
 
 
@@ -153,6 +181,5 @@ def _field_sql(name: str) -> str:
         return f"ltrim(regexp_replace({value}, r'{_BRACKETED}', ''))"
     return {
         DOUBLE: finite_sql(value),
-        TENTHS: tenths_sql(value),
         UTC_TIME: real_time_sql(value, f"{DAY}T{TIME}Z"),
     }.get(kind, value)

@@ -131,6 +131,38 @@ def test_very_long_bodies_are_read_whole(spark):
     assert_flattened_like_by_hand(spark, [body(1, map='\\"' * 10**6, name="é" * 10**6)])
 
 
+def test_no_limit_of_the_parser_loses_a_document(spark):
+    deep, name = '[{"a":' * 3000 + '"]"' + "}]" * 3000, 'k\\"' * 40_000
+    extras = [
+        ("map", deep),
+        ("type", deep),
+        ("upload", "9" * 5000),
+        ("distance", "0." + "9" * 5000),
+        (name, f'{{"{name}": "{name}"}}'),
+    ]
+    sound = [f'[{{"id": 1, "{key}" : {value}, "name": "kept"}}]' for key, value in extras]
+    damaged = [text.replace("[", "[[", 1) for text in sound] + [f'[{{"{name}\\x": 1}}]']
+    pages = as_pages(spark, sound + damaged)
+    rows = [row[1:] for row in values(flatten_pages(pages), "request_id", "id", "name", "type")]
+    assert rows == [("1", "kept", None)] * len(sound) + [(None, None, None)] * len(damaged)
+    assert values(key_inventory(pages), "key_name", "value_kind") == [
+        ("distance", "number"),
+        ("id", "number"),
+        ('k"' * 40_000, "object"),
+        ("map", "array"),
+        ("name", "string"),
+        ("type", "array"),
+        ("upload", "number"),
+    ]
+
+
+def test_elevation_is_rounded_from_all_of_its_digits(spark):
+    rounded = {"0.04999999999999999999": "0.0", "-7.2499999999999999999": "-7.2", "0.05": "0.1"}
+    bodies = [f'[{{"total_elevation_gain": {it}, "id": {id}}}]' for id in (1, []) for it in rounded]
+    found = values(flatten_pages(as_pages(spark, bodies)), "request_id", "total_elevation_gain")
+    assert [str(tenths) for _, tenths in found] == list(rounded.values()) * 2
+
+
 def test_inventory_counts_the_last_value_of_each_key_by_kind(spark):
     kinds = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
     bodies = ODD_BODIES + with_each_odd_value("id")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.operators.joins import lookup, stacked_by_name, with_totals
-from pacehouse.operators.reuse import with_derived_columns
+from pacehouse.operators.reuse import materialized, with_derived_columns
 from pacehouse.quality.rules import VALUE_RULES
 from pacehouse.warehouse import Warehouse
 
@@ -54,12 +54,12 @@ UNUSUAL_FOR_ATHLETE = 5
 MAX_INFLUENCE = 4
 # An athlete's norm starts from the sport's, weighted like this many activities.
 PRIOR_ACTIVITIES = 3
-MIN_SPORT_VALUES = 20
+# A sport's spread starts from that of all sports, weighted like this many values.
+PRIOR_VALUES = 10
 MIN_LOG_SPREAD = 0.05
 BINS_PER_LOG_UNIT = 200
-# A type is an established sport, which a mislabelled activity may belong to, from this share of
-# all rows on. That also bounds the number of such sports.
-MAIN_SPORT_SHARE = 0.001
+# A row is compared with the sports whose speeds reach into its own band of speeds.
+BANDS_PER_LOG_UNIT = 4
 
 _NORMAL_INTERQUARTILE_RANGE = 1.349
 
@@ -68,7 +68,7 @@ def sport_norms(activities: DataFrame) -> DataFrame:
     """Each sport's usual spelling and size, and the centre and spread of each signal.
 
     Quartiles come from a histogram with bins half a percent wide, which is counted map-side and
-    does not depend on the order of the rows.
+    does not depend on the order of the rows. Every sport has a norm, however few its rows.
     """
     typed = _with_sport(activities).where(F.isnotnull("sport"))
     bins = ", ".join(f"floor(ln({s.value}) * {BINS_PER_LOG_UNIT})" for s in SIGNALS.values())
@@ -82,13 +82,19 @@ def sport_norms(activities: DataFrame) -> DataFrame:
         value = F.when(F.col("signal") == position, (F.col("bin") + 0.5) / BINS_PER_LOG_UNIT)
         quartiles = F.percentile(value, [0.25, 0.5, 0.75], F.col("count"))
         spread = (quartiles[2] - quartiles[0]) / _NORMAL_INTERQUARTILE_RANGE
-        spread = F.greatest(spread, F.lit(MIN_LOG_SPREAD))
-        is_known = F.sum(F.when(value.isNotNull(), F.col("count"))) >= MIN_SPORT_VALUES
-        return F.when(is_known, F.struct(quartiles[1].alias("centre"), spread.alias("spread")))
-
-    norms = histogram.groupBy("sport").agg(
-        *(norm(position).alias(f"sport_{name}") for position, name in enumerate(SIGNALS))
-    )
+        size = F.sum(F.when(value.isNotNull(), F.col("count"))).alias("size")
+        return F.struct(quartiles[1].alias("centre"), spread.alias("spread"), size)
+
+    def steadied(name: str) -> str:
+        total = f"{name}.size * {name}.spread + {PRIOR_VALUES} * pooled_{name}"
+        spread = f"greatest(({total}) / ({name}.size + {PRIOR_VALUES}), {MIN_LOG_SPREAD}D)"
+        return f"struct({name}.centre, {spread} AS spread) AS sport_{name}"
+
+    own = histogram.groupBy("sport").agg(*(norm(at).alias(name) for at, name in enumerate(SIGNALS)))
+    own = materialized(own)
+    mean_spread = "sum({0}.size * {0}.spread) / sum({0}.size) AS pooled_{0}"
+    pooled = own.selectExpr(*map(mean_spread.format, SIGNALS))
+    norms = with_totals(own, pooled).selectExpr("sport", *map(steadied, SIGNALS))
     spellings = (
         typed.groupBy("sport", "type")
         .count()
@@ -132,11 +138,13 @@ def suspects(activities: DataFrame, sports: DataFrame, athletes: DataFrame) -> D
     compared = lookup(odd, athletes, ["athlete_id", "sport"])
     flagged = with_derived_columns(compared, _findings(), findings="it").where("size(findings) > 0")
 
-    sized = with_totals(sports, sports.agg(F.sum("sport_rows").alias("all_rows")))
-    main_sports = sized.where(F.col("sport_rows") >= MAIN_SPORT_SHARE * F.col("all_rows"))
+    odd_speed = "arrays_overlap(findings.name, array('high_speed', 'low_speed'))"
+    logs = ", ".join(f"ln({SIGNALS[name].value}) AS {name}" for name in TELLING_SIGNALS)
+    profile = F.expr(f"if(average_speed > 0 AND {odd_speed}, struct({logs}), NULL)")
+    flagged = materialized(flagged.withColumn("profile", profile))
     return (
-        with_totals(flagged, main_sports.agg(F.collect_list(F.struct("*")).alias("main_sports")))
-        .withColumn("likely_type", _likely_type())
+        lookup(flagged, _fitting_sports(flagged, sports), ["profile"])
+        .withColumn("likely_type", F.coalesce("fitting_type", F.nullif("usual_type", "type")))
         .selectExpr(
             *activities.columns,
             f"if(likely_type IS NULL, findings[0].kind, '{MISLABELLED}') AS suspicion",
@@ -151,13 +159,12 @@ def _with_sport(activities: DataFrame) -> DataFrame:
     return activities.withColumn("sport", F.lower(F.trim("type")))
 
 
-def _deviation_sql(name: str, norms: str = "") -> str:
-    norm = f"{norms}sport_{name}"
-    return f"((ln({SIGNALS[name].value}) - {norm}.centre) / {norm}.spread)"
+def _deviation_sql(name: str, logarithm: str) -> str:
+    return f"({logarithm} - sport_{name}.centre) / sport_{name}.spread AS z_{name}"
 
 
 def _within_sport(activities: DataFrame, sports: DataFrame) -> DataFrame:
-    deviations = (f"{_deviation_sql(name)} AS z_{name}" for name in SIGNALS)
+    deviations = (_deviation_sql(name, f"ln({signal.value})") for name, signal in SIGNALS.items())
     return lookup(_with_sport(activities), sports, ["sport"]).selectExpr("*", *deviations)
 
 
@@ -180,14 +187,25 @@ def _findings() -> Column:
     return F.expr(f"concat({', '.join(findings)})")
 
 
-def _likely_type() -> Column:
-    """For a row whose speed is wrong for its sport, the sport in which it would be ordinary."""
-    misfit = ", ".join(f"abs({_deviation_sql(name, 'other.')})" for name in TELLING_SIGNALS)
-    fit = f"struct(greatest({misfit}) AS misfit, other.usual_type)"
-    fits = f"filter(transform(main_sports, other -> {fit}), it -> it.misfit < {UNUSUAL_FOR_SPORT})"
-    odd_speed = "arrays_overlap(findings.name, array('high_speed', 'low_speed'))"
-    other_sport = F.expr(f"if(average_speed > 0 AND {odd_speed}, array_min({fits}), NULL)")
-    return F.coalesce(other_sport["usual_type"], F.nullif("usual_type", "type"))
+def _fitting_sports(flagged: DataFrame, sports: DataFrame) -> DataFrame:
+    """For each ``profile`` with a wrong speed, the likeliest sport in which it would be ordinary.
+
+    Any sport can be that one. A larger sport is likelier, by as much as it has more rows.
+    """
+    reach = f"{UNUSUAL_FOR_SPORT} * sport_speed.spread"
+    ends = (f"floor((sport_speed.centre {sign} {reach}) * {BANDS_PER_LOG_UNIT})" for sign in "-+")
+    by_band = sports.withColumn("band", F.explode(F.sequence(*map(F.expr, ends))))
+    profiles = flagged.select("profile").where(F.isnotnull("profile")).distinct()
+    banded = profiles.withColumn("band", F.floor(F.col("profile.speed") * BANDS_PER_LOG_UNIT))
+    surprise = " + ".join(f"z_{it} * z_{it} / 2 + ln(sport_{it}.spread)" for it in TELLING_SIGNALS)
+    likeliest = F.min(F.expr(f"struct({surprise} - ln(sport_rows), usual_type)"))
+    return (
+        lookup(banded, by_band, ["band"], "inner")
+        .selectExpr("*", *(_deviation_sql(name, f"profile.{name}") for name in TELLING_SIGNALS))
+        .where(" AND ".join(f"abs(z_{name}) < {UNUSUAL_FOR_SPORT}" for name in TELLING_SIGNALS))
+        .groupBy("profile")
+        .agg(likeliest["usual_type"].alias("fitting_type"))
+    )
 
 
 def flag_suspect_activities(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:

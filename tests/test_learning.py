@@ -195,3 +195,16 @@ def test_planted_faults_are_flagged_and_a_fast_athlete_is_not(spark, source):
         ("no clock", "mis_recorded", None),
         ("typo", "mislabelled", "Run"),
     ]
+
+
+def test_a_rare_sport_has_norms_and_can_be_the_likely_one(spark, source):
+    def outing(id: str, sport: str, speed: float, number: int = 0) -> dict:
+        speed, seconds = speed * (1 + number % 7 / 100), 3000.0 + number % 10 * 50
+        measured = {"average_speed": speed, "moving_time": seconds, "distance": speed * seconds}
+        return activity(id, type=sport, **measured)
+
+    usual = [outing(f"run {n}", "Run", 3, n) for n in range(12_000)]
+    usual += [outing(f"sail {n}", "IceSail", 15, n) for n in range(9)]
+    land(source, activities=[*usual, outing("absurd", "IceSail", 900), outing("sailed", "Run", 15)])
+    flagged = values(flag_suspect_activities(spark, source), "id", "suspicion", "likely_type")
+    assert flagged == [("absurd", "inflated", None), ("sailed", "mislabelled", "IceSail")]

@@ -16,6 +16,7 @@ Combine = Callable[[str], Column]
 BUSY_ROWS = 5_000
 # This bounds the broadcast. Any further key holds at most one in this many of all rows.
 MAX_BUSY_KEYS = 100_000
+MAX_CUTS = 100_000
 
 
 def with_blocks(
@@ -31,6 +32,27 @@ def with_blocks(
     return found.withColumn("block", F.when(F.isnotnull("_rows"), block)).drop("_rows")
 
 
+def with_even_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], busy_rows: int = BUSY_ROWS
+) -> DataFrame:
+    """Add a ``block`` of about ``busy_rows`` rows along ``order``, however close in time they lie.
+
+    Blocks begin at a bounded number of rows that are drawn by hash. A key without one gets null.
+    """
+    place, lot = F.struct(*order), F.xxhash64(*keys, *order)
+    drawn = rows.where(F.pmod(lot, F.lit(busy_rows)) == 0).select(*keys, *order).distinct()
+    cuts = drawn.orderBy(lot).limit(MAX_CUTS).groupBy(*keys)
+    cuts = cuts.agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
+
+    def bisect(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.get("_cuts", further - 1) <= place, further).otherwise(passed)
+
+    strides = F.lit([1 << power for power in reversed(range(MAX_CUTS.bit_length()))])
+    block = F.when(F.isnotnull("_cuts"), F.aggregate(strides, F.lit(0), bisect))
+    return lookup(rows, F.broadcast(cuts), keys).withColumn("block", block).drop("_cuts")
+
+
 def with_preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: tuple[Combine, Column]
 ) -> DataFrame:

@@ -5,7 +5,7 @@ bounded cost per membership. Larger groups, the crowds, are counted:
 
 - Members who attend exactly the same crowds are of one kind, and each kind is worked out once.
 - A kind's largest crowd, its anchor, counts by its size and is never enumerated.
-- Its other crowds add the kinds that they hold and the anchor does not, each with its head count.
+- Its other crowds are united as bitmaps of members, of which one *page* stands for up to 32,768.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,11 @@ from pacehouse.operators.reuse import materialized
 
 SMALL_GROUP = 32
 
+# Where a member's number lies in the bitmaps, and whether that bit is set.
+_PAGE = "bitmap_bucket_number(number) AS page"
+_BIT = "bitmap_bit_position(number)"
+_IS_MET = "bit_get(int(conv(hex(substring(met, bit DIV 8 + 1, 1)), 16, 10)), bit % 8)"
+
 
 def shared_groups(memberships: DataFrame) -> DataFrame:
     """The distinct (``group``, ``member``) rows of groups with company, stored.
@@ -37,25 +42,20 @@ def partner_counts(shared: DataFrame, small_group: int = SMALL_GROUP) -> DataFra
         return companions.groupBy("member").agg(F.count("*").alias("partners"))
 
     kinds = materialized(_kinds(crowds))
-    census = kinds.groupBy("kind", "anchor").agg(
-        F.count("*").alias("heads"), F.min("member").alias("member")
-    )
-    attendance = materialized(lookup(crowds, census, ["member"], "inner"))
-    present = attendance.select("group", F.col("kind").alias("other_kind"), "heads")
-    in_anchor = present.withColumnRenamed("group", "anchor")
-
-    elsewhere = attendance.where("group != anchor").select("kind", "anchor", "group")
-    met = elsewhere.join(present, "group").drop("group").distinct()
-    beyond_anchor = materialized(not_matching(met, in_anchor, ["anchor", "other_kind"]))
-    extra = beyond_anchor.groupBy("kind").agg(F.sum("heads").alias("extra"))
+    numbered = lookup(crowds, kinds, ["member"])
+    roster = F.bitmap_construct_agg(F.expr(_BIT)).alias("roster")
+    rosters = numbered.groupBy("group", F.expr(_PAGE)).agg(roster)
+    known = materialized(_met_beyond_anchor(crowds, kinds, materialized(rosters)))
+    extra = known.groupBy("kind").agg(F.sum("extra").alias("extra"))
     from_crowds = lookup(kinds, extra, ["kind"]).selectExpr(
         "member", "anchor_size - 1 + coalesce(extra, 0) AS partners"
     )
 
-    other_kinds = kinds.selectExpr("member AS other", "kind AS other_kind")
-    uncounted = lookup(lookup(companions, kinds, ["member"]), other_kinds, ["other"])
-    uncounted = not_matching(uncounted, in_anchor, ["anchor", "other_kind"])
-    uncounted = not_matching(uncounted, beyond_anchor, ["kind", "other_kind"])
+    others = kinds.selectExpr("member AS other", _PAGE, f"{_BIT} AS bit")
+    uncounted = lookup(lookup(companions, kinds, ["member"]), others, ["other"])
+    in_anchor = crowds.selectExpr("group AS anchor", "member AS other")
+    uncounted = not_matching(uncounted, in_anchor, ["anchor", "other"])
+    uncounted = lookup(uncounted, known, ["kind", "page"]).where(f"NOT {_IS_MET} <=> 1")
     return (
         stacked(from_crowds, uncounted.selectExpr("member", "1L AS partners"))
         .groupBy("member")
@@ -75,11 +75,39 @@ def _companions(small: DataFrame) -> DataFrame:
     )
 
 
+def _met_beyond_anchor(crowds: DataFrame, kinds: DataFrame, rosters: DataFrame) -> DataFrame:
+    """On each page that a kind's other crowds touch, whom it has ``met`` in any crowd.
+
+    ``extra`` counts those of them who are not in its anchor.
+    """
+    delegates = kinds.groupBy("kind", "anchor").agg(F.min("member").alias("member"))
+    elsewhere = lookup(crowds, delegates, ["member"], "inner").where("group != anchor")
+    met = (
+        lookup(elsewhere, rosters, ["group"], "inner")
+        .groupBy("kind", F.col("anchor").alias("group"), "page")
+        .agg(F.bitmap_or_agg("roster").alias("others"))
+    )
+    both = lookup(met, rosters, ["group", "page"]).select(
+        "kind",
+        "page",
+        F.coalesce(F.bitmap_count("roster"), F.lit(0)).alias("in_anchor"),
+        F.explode(F.array("others", "roster")).alias("met"),
+    )
+    united = F.bitmap_or_agg("met")
+    extra = F.bitmap_count(united) - F.max("in_anchor")
+    return both.groupBy("kind", "page").agg(united.alias("met"), extra.alias("extra"))
+
+
 def _kinds(crowds: DataFrame) -> DataFrame:
-    """Each member's anchor, and a 128-bit fingerprint of the set of their crowds as ``kind``."""
+    """Each member's anchor, a 128-bit fingerprint of their crowds as ``kind``, and a ``number``.
+
+    Numbers are dense within a task and follow the anchors, so a crowd lies on few pages.
+    """
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "group")).alias(f"half_{seed}") for seed in (1, 2))
-    return crowds.groupBy("member").agg(
+    members = crowds.groupBy("member").agg(
         F.struct(*halves).alias("kind"),
         F.max_by("group", F.struct("size", "group")).alias("anchor"),
         F.max("size").alias("anchor_size"),
     )
+    in_order = members.orderBy("anchor", "member")
+    return in_order.withColumn("number", F.monotonically_increasing_id() + 1)

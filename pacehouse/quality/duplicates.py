@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pacehouse.functions.dates import MICROS_PER_SECOND, epoch_micros, seconds_between
 from pacehouse.functions.measures import has_id, is_dated
 from pacehouse.operators.joins import lookup, stacked_by_name
-from pacehouse.operators.ordered import with_blocks, with_preceding
+from pacehouse.operators.ordered import with_even_blocks, with_preceding
 from pacehouse.operators.reuse import materialized
 from pacehouse.parallel import side_by_side
 from pacehouse.warehouse import Warehouse
@@ -73,7 +73,7 @@ def _overlapping_starts(recordings: DataFrame) -> DataFrame:
     """
     start, start_micros = F.col("start_date"), epoch_micros(F.col("start_date"))
     starts = (
-        with_blocks(recordings, ["athlete_id"], F.to_date(start))
+        with_even_blocks(recordings, ["athlete_id"], ["start_date"])
         .groupBy(*_START, "block")
         .agg(F.max("elapsed_time").alias("longest"), F.count("*").alias("recordings"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pacehouse.functions.dates import seconds_between
 from pacehouse.functions.measures import has_id, sum_or_zero
 from pacehouse.operators.joins import stacked, with_totals
-from pacehouse.operators.ordered import with_blocks, with_preceding
+from pacehouse.operators.ordered import with_even_blocks, with_preceding
 from pacehouse.operators.reuse import materialized
 from pacehouse.operators.upsert import unknown_rows
 from pacehouse.plans.extraction import RUN, productive_runs, with_extracted_flag
@@ -83,7 +83,7 @@ def audit_watermark_log(log: DataFrame, production: DataFrame) -> DataFrame:
     """Each athlete's entries, their longest gap, and the stored rows beyond the watermark."""
     entry = F.col("last_updated")
     distinct_entries = (
-        with_blocks(log, ["athlete_id"], F.to_date(entry))
+        with_even_blocks(log, ["athlete_id"], ["last_updated"])
         .groupBy("athlete_id", "block", "last_updated")
         .count()
     )

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacehouse.functions.dates import hour_number
 from pacehouse.functions.measures import has_id, has_kudos, is_dated, or_zero
 from pacehouse.operators.joins import lookup, with_totals
-from pacehouse.operators.ordered import with_blocks, with_preceding
+from pacehouse.operators.ordered import with_even_blocks, with_preceding
 from pacehouse.operators.reuse import materialized
 from pacehouse.schema import FEED_ORDER
 from pacehouse.warehouse import Warehouse
@@ -21,10 +20,10 @@ def version_history(feed: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -
     """One row for each period in which an activity's tracked columns stayed the same.
 
     One sweep finds the messages that change the state and a second one numbers them. Both take a
-    busy activity an hour at a time.
+    busy activity a block at a time.
     """
     position = ["id", "block", *FEED_ORDER]
-    messages = with_blocks(feed.where(has_id()), ["id"], hour_number("received_at"))
+    messages = with_even_blocks(feed.where(has_id()), ["id"], FEED_ORDER)
     state = F.struct(*tracked)
     compared = with_preceding(
         messages.select(*position, *tracked).distinct(),

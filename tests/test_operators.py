@@ -6,8 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from pacehouse.operators import components
-from pacehouse.operators.ordered import with_blocks, with_preceding
+from pacehouse.operators import components, partners
+from pacehouse.operators.ordered import with_blocks, with_even_blocks, with_preceding
 from pacehouse.operators.partners import partner_counts, shared_groups
 from pacehouse.operators.sampling import stratified_sample
 from pacehouse.operators.upsert import replaced_rows, surviving_rows, unknown_rows, upsert
@@ -47,6 +47,14 @@ def test_running_aggregates_do_not_depend_on_which_keys_are_cut(spark, busy_rows
     assert values(swept, "at", "total", "best") == expected
 
 
+def test_a_burst_within_one_moment_is_cut_evenly(spark):
+    burst = spark.range(20_000).selectExpr("1 AS key", "0 AS moment", "id")
+    blocks = with_even_blocks(burst, ["key"], ["moment", "id"], busy_rows=200)
+    assert max(values(blocks.groupBy("block").count(), "count")) < 2000
+    swept = with_preceding(blocks, ["key"], ["moment", "id"], earlier=(F.sum, F.lit(1)))
+    assert values(swept.where("NOT earlier <=> id"), "id", "earlier") == [(0, None)]
+
+
 @pytest.mark.parametrize("edges_per_chunk", [4, 10_000])
 def test_components_are_named_by_their_least_node(spark, monkeypatch, edges_per_chunk):
     draw = random.Random(1)
@@ -70,15 +78,36 @@ def test_components_are_named_by_their_least_node(spark, monkeypatch, edges_per_
 def test_partner_counts_are_exact(spark, small_group):
     draw = random.Random(1)
     groups = [draw.sample(range(120), size) for size in [60, 25, 9, 9, 6, 1] + [2, 3, 4] * 12]
-    partners = defaultdict(set)
+    met = defaultdict(set)
     for group in groups:
         for member in group:
-            partners[member] |= set(group) - {member}
+            met[member] |= set(group) - {member}
 
     rows = [(number, member) for number, group in enumerate(groups) for member in group * 2]
     counts = partner_counts(shared_groups(numbers(spark, rows, "group", "member")), small_group)
-    expected = sorted((member, len(others)) for member, others in partners.items() if others)
+    expected = sorted((member, len(others)) for member, others in met.items() if others)
+    assert values(counts, "member", "partners") == expected
+
+
+def test_overlapping_crowds_are_counted_without_their_pairs(spark, monkeypatch):
+    draw, sizes, join = random.Random(1), [], partners.lookup
+    starts = [draw.sample(range(8000), 2000) for _ in range(20)]
+    met = defaultdict(int)
+    for runners in starts:
+        roster = sum(1 << runner for runner in runners)
+        for runner in runners:
+            met[runner] |= roster
+
+    def measured(*sides):
+        sizes.append(join(*sides).count())
+        return join(*sides)
+
+    monkeypatch.setattr(partners, "lookup", measured)
+    rows = [(start, runner << 40) for start, runners in enumerate(starts) for runner in runners]
+    counts = partner_counts(shared_groups(numbers(spark, rows, "group", "member")))
+    expected = sorted((runner << 40, others.bit_count() - 1) for runner, others in met.items())
     assert values(counts, "member", "partners") == expected
+    assert max(sizes) <= 3 * len(rows)
 
 
 def test_samples_are_repeatable_and_draw_identical_rows_one_by_one(spark):

@@ -1,7 +1,7 @@
 """Run Pacehouse's jobs and look after a warehouse.
 
-The exit status is 1 if a check of severity halt failed or the warehouse is busy, so a scheduler
-can hold back the steps that follow.
+The exit status is 1 if a check of severity halt failed, a load was refused or the warehouse is
+busy, so a scheduler can hold back the steps that follow.
 """
 
 import argparse
@@ -12,6 +12,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 from pacehouse.catalog import Job, jobs, options_of
+from pacehouse.files import Folder
 from pacehouse.plans.model_scripts import build_model
 from pacehouse.plans.weekly_batch import WeeklyJob
 from pacehouse.quality.script_checks import configured_checks, run_check, run_checks
@@ -20,7 +21,7 @@ from pacehouse.session import build_session
 from pacehouse.sources.inputs import input_path
 from pacehouse.sources.raw_files import read_export_files, read_page_files
 from pacehouse.streaming import feed_metrics, ingest, live_tables, request_metrics
-from pacehouse.warehouse import Warehouse, WarehouseBusy
+from pacehouse.warehouse import AlreadyLoaded, Warehouse, WarehouseBusy
 
 logger = logging.getLogger(__name__)
 
@@ -88,7 +89,11 @@ def model(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def land(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Add raw page or export files to the source folder's table."""
     rows = RAW_READERS[args.table](warehouse.spark, args.folder)
-    rows.write.mode("append").parquet(input_path(warehouse.source, args.table))
+    path = input_path(warehouse.source, args.table)
+    if "line_id" in rows.columns and Folder(warehouse.spark, path).exists():
+        free = warehouse.input(args.table).selectExpr("coalesce(max(line_id) + 1, 0)").first()[0]
+        rows = rows.withColumn("line_id", rows.line_id + free)
+    rows.write.mode("append").parquet(path)
 
 
 def show(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -197,7 +202,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.info("warehouse: %s", warehouse.root)
     try:
         args.command(warehouse, args)
-    except (CheckHalted, WarehouseBusy) as reason:
+    except (AlreadyLoaded, CheckHalted, WarehouseBusy) as reason:
         logger.error("stopped: %s", reason)
         return 1
     return 0

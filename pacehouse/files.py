@@ -30,6 +30,10 @@ class Folder:
         entries = (entry.getPath().getName() for entry in self._fs.listStatus(self._at(subfolder)))
         return sorted(name for name in entries if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._at("")).getLength()
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

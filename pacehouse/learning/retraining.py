@@ -38,6 +38,11 @@ def retrain(warehouse: Warehouse, versions: Sequence[Version]) -> DataFrame:
     return table.read()
 
 
+def retrain_on_latest(warehouse: Warehouse) -> DataFrame:
+    """`retrain` for production as it is now."""
+    return retrain(warehouse, [warehouse.production.latest()])
+
+
 def retrain_and_score(
     warehouse: Warehouse, all_dates: list[date], loaded: Sequence[date], records: DataFrame
 ) -> None:

@@ -19,11 +19,14 @@ from pacehouse.session import small_table
 from pacehouse.sources.records import good_records, parse_records, rejected_records
 from pacehouse.warehouse import Version, VersionedTable, Warehouse
 from pacehouse.warehouse.history import each_holder, rows_of_versions
+from pacehouse.warehouse.production import MONTH, ProductionTable, joined_by_id
 from pacehouse.warehouse.versions import partition_of
 
 # The folders of one pass grow with the square of its dates.
 DATES_PER_PASS = 8
 
+_LIFETIME = ("added_by", "replaced_by")
+
 
 def export_dates(lines: DataFrame) -> list[date]:
     """The dates that have export lines, oldest first."""
@@ -70,19 +73,17 @@ def _prepare_loads(
 ) -> Iterator[Version]:
     """The drafts of several consecutive loads, for which production is rewritten only once.
 
-    The rows that no date touches are copied straight through. Every other row is written to the
-    folder of its lifetime, from the date that adds it to the date that replaces it, and a date's
-    version lists the folders that are alive then.
+    Every row is written to the folder of its lifetime, from the date that adds it to the date that
+    replaces it, and a date's version lists the folders that are alive then.
     """
     production = warehouse.production
     version = production.latest()
     step = F.array_position(F.lit(list(dates)), F.col("export_date"))
     records = good_records(parsed).withColumn("added_by", step).drop("line_id", "export_date")
-    changing = _changing_rows(production.rows_of(version), records, len(dates))
-    lasting, passing, _ = side_by_side(
+    write = _write_months if version.partitioned_by == MONTH else _write_buckets
+    (lasting, passing), _ = side_by_side(
         warehouse.spark,
-        partial(production.write_survivors, version, records),
-        partial(production.write_in_layout, version, changing, "added_by", "replaced_by"),
+        partial(write, production, version, records, len(dates)),
         partial(quarantine_by_date, warehouse, "records", rejected_records(parsed)),
     )
     for number, day in enumerate(dates, start=1):
@@ -91,18 +92,39 @@ def _prepare_loads(
         yield version
 
 
-def _changing_rows(stored: DataFrame, records: DataFrame, loads: int) -> DataFrame:
-    """The records, and the stored rows that outlive the first load but not the last."""
+def _write_buckets(
+    production: ProductionTable, base: Version, records: DataFrame, loads: int
+) -> Sequence[list[str]]:
+    """The folders without and with a lifetime. One join tells every stored row its own."""
+    never = {"replaced_by": loads + 1}
+    first_loads = records.groupBy("id").agg(F.min("added_by").alias("replaced_by"))
+    replaced = joined_by_id(first_loads, "left")
+
+    def with_lifetime(stored: DataFrame) -> DataFrame:
+        lasting = replaced(stored).fillna(never).where("replaced_by > 1")
+        return lasting.withColumn("added_by", F.lit(0))
+
+    added = with_replacing_batch(records, records).fillna(never)
+    return [], production.write_by_id(base, with_lifetime, added, *_LIFETIME)
+
+
+def _write_months(
+    production: ProductionTable, base: Version, records: DataFrame, loads: int
+) -> Sequence[list[str]]:
+    """The same for a table kept by month, where the rows that no date touches stay in place."""
     changing = records
     if loads > 1:
-        outlived = replaced_rows(stored, records.where("added_by > 1"))
+        outlived = replaced_rows(production.rows_of(base), records.where("added_by > 1"))
         changing = stacked(outlived.withColumn("added_by", F.lit(0)), records)
     lifetimes = with_replacing_batch(changing, records).fillna({"replaced_by": loads + 1})
-    return lifetimes.where("replaced_by > 1")
+    lasting = partial(production.write_surviving_months, base, records)
+    alive = lifetimes.where("replaced_by > 1")
+    passing = partial(production.write_in_layout, base, alive, *_LIFETIME)
+    return side_by_side(production.spark, lasting, passing)
 
 
 def _lifetime(folder: str) -> range:
-    return range(int(partition_of(folder, "added_by")), int(partition_of(folder, "replaced_by")))
+    return range(*(int(partition_of(folder, column)) for column in _LIFETIME))
 
 
 def version_statistics(production: VersionedTable) -> DataFrame:

@@ -1,7 +1,7 @@
 """Extraction: from landed pages to a dated export of what is new.
 
-A run is one athlete's series of requests, one activity a page and newest first. The pages in the
-source folder form one batch.
+A run is one athlete's series of requests, one activity a page and newest first. It is landed whole.
+The source folder keeps every run; those that no earlier batch has extracted form the next batch.
 """
 
 from datetime import timedelta
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.measures import has_id, is_dated
-from pacehouse.operators.joins import lookup
+from pacehouse.operators.joins import lookup, matching, not_matching
 from pacehouse.operators.reuse import materialized
 from pacehouse.operators.upsert import latest_per_key
 from pacehouse.parallel import side_by_side
@@ -40,8 +40,34 @@ class LandedBatch(NamedTuple):
 
 
 def batch_of(pages: DataFrame) -> Batch:
-    """The batch that some landed pages form, named after the date of their last run."""
-    return Batch(f"run-{pages.agg(F.to_date(F.max('run_at'))).first()[0]}")
+    """The batch that some pages form, named after its last run's date and a hash of its runs."""
+    runs = pages.select(*RUN).distinct()
+    day, digest = runs.agg(F.to_date(F.max("run_at")), F.hex(F.bit_xor(F.xxhash64(*RUN)))).first()
+    return Batch(f"run-{day}-{digest}")
+
+
+def extracted_batches(warehouse: Warehouse) -> list[Batch]:
+    """The batches whose export is complete, in the order of their extraction."""
+    noted = warehouse.extracted_runs.latest().partitions()
+    return [Batch(name) for name in warehouse.exports.latest().applied if name in noted]
+
+
+def unextracted_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    """The pages of the runs that are in no batch yet.
+
+    Those runs are found on two narrow columns. The start of the earliest then reaches the scan, so
+    the bodies that were landed in earlier weeks are not read.
+    """
+    if not (done := {batch.name for batch in extracted_batches(warehouse)}):
+        return pages
+    known = warehouse.extracted_runs.read_partitions(done)
+    return _pages_of(pages, materialized(not_matching(pages.select(*RUN).distinct(), known, RUN)))
+
+
+def _pages_of(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    earliest = runs.agg(F.min("run_at").cast("string")).first()[0]
+    recent = pages.where(F.col("run_at") >= F.lit(earliest).cast("timestamp_ntz"))
+    return matching(recent, runs, RUN)
 
 
 def flatten_batch(pages: DataFrame) -> LandedBatch:
@@ -104,29 +130,44 @@ def new_documents(landed: LandedBatch, runs: DataFrame) -> DataFrame:
 
 
 def export_runs(warehouse: Warehouse, landed: LandedBatch, runs: DataFrame) -> None:
-    """Note the runs and the unusable pages, then publish the documents under their runs' dates."""
+    """Note all runs and the unusable pages, then publish the documents under their runs' dates."""
+    all_runs = lookup(landed.flattened.select(*RUN).distinct(), runs, RUN)
     side_by_side(
         warehouse.spark,
-        partial(warehouse.extracted_runs.replace_batch, runs, landed.batch),
+        partial(warehouse.extracted_runs.replace_batch, all_runs, landed.batch),
         partial(quarantine_pages, warehouse, landed),
     )
-    attempt = warehouse.exports.again(landed.batch)
-    warehouse.exports.export(new_documents(landed, runs), F.to_date("run_at"), attempt)
+    warehouse.exports.export(new_documents(landed, runs), F.to_date("run_at"), landed.batch)
 
 
 def advance_watermarks(warehouse: Warehouse, batch: Batch) -> None:
-    """Log the runs of a batch whose export is complete. It needs stored state only."""
-    log_runs(warehouse.watermark_log, warehouse.extracted_runs.read_partitions({batch.name}), batch)
+    """Log the productive runs of a batch whose export is complete. It needs stored state only."""
+    runs = warehouse.extracted_runs.read_partitions({batch.name})
+    log_runs(warehouse.watermark_log, runs.where(F.isnotnull("last_page")), batch)
+
+
+def _next_or_last_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    """The pages of the next batch. If there are none, those of the last, if they are all there."""
+    waiting, done = unextracted_pages(warehouse, pages), extracted_batches(warehouse)
+    if done and waiting.isEmpty():
+        again = _pages_of(pages, warehouse.extracted_runs.read_partitions({done[-1].name}))
+        if batch_of(again) == done[-1]:
+            return again
+    return waiting
 
 
 def extract_new_activities(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Extract what is new since each athlete's watermark, export it and advance the watermark.
 
-    Returns one row per extracted document. A rerun for the same date replaces that date's export
-    and logs no run twice. When nothing is new, neither an export nor a log entry is written.
+    Returns one row per extracted document. Without new runs it repeats the last extraction, which
+    replaces that one's export and logs no run twice. When the runs hold nothing new, neither an
+    export nor a log entry is written.
     """
     warehouse = Warehouse(spark, sf_dir, root)
-    landed = flatten_batch(warehouse.input("api_pages"))
+    for earlier in extracted_batches(warehouse):
+        if not warehouse.watermark_log.has_applied(earlier):
+            advance_watermarks(warehouse, earlier)
+    landed = flatten_batch(_next_or_last_pages(warehouse, warehouse.input("api_pages")))
     runs = new_runs(warehouse, landed)
     if runs.isEmpty():
         quarantine_pages(warehouse, landed)
@@ -157,7 +198,7 @@ def extract_with_lookback(
         partial(materialized, latest_per_key(recent, ["id"], ["fetched_at", "request_id"])),
         partial(quarantine_pages, warehouse, landed, "id", "start_date"),
     )
-    warehouse.exports.export(documents, F.to_date("run_at"))
+    warehouse.exports.export(documents, F.to_date("run_at"), Batch(f"lookback-{landed.batch.name}"))
     return documents.select(*EXTRACTED_COLUMNS)
 
 
@@ -177,9 +218,11 @@ def export_activities_round_trip(
     """Write production back to the lake as weekly exports, and return what loads from them.
 
     An activity goes to the export of the Sunday after its day. Every value comes back unchanged,
-    except that empty text becomes null and starts lose their fractions of a second.
+    except that empty text becomes null and starts lose their fractions of a second. The files of
+    extractions are left alone.
     """
     warehouse = Warehouse(spark, sf_dir, root)
-    exports, batch = warehouse.exports, warehouse.exports.again(Batch("write-back"))
-    dated = warehouse.activities().withColumn("sunday", F.next_day(F.to_date("start_date"), "Sun"))
+    exports, batch = warehouse.exports, Batch("write-back")
+    sunday = F.next_day(F.to_date("start_date"), "Sun")
+    dated = warehouse.activities().replace("", None).withColumn("sunday", sunday)
     return exports.export(gathered(dated, "sunday"), F.col("sunday"), batch).read_batch(batch)

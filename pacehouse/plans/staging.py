@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from pacehouse.operators.reuse import cached
 from pacehouse.parallel import side_by_side
+from pacehouse.plans.extraction import extracted_batches
+from pacehouse.schema import ACTIVITY_COLUMNS
 from pacehouse.sources.records import good_records, parse_records, rejected_records
 from pacehouse.warehouse import Batch, Warehouse
 from pacehouse.warehouse.table import BATCH, gathered
@@ -28,19 +30,52 @@ def quarantine_by_date(warehouse: Warehouse, name: str, records: DataFrame) -> D
 
 
 def stage(warehouse: Warehouse, rows: DataFrame, batch: Batch, *extra: str) -> None:
-    """Replace staging by ``rows``, shaped like production after any ``extra`` columns."""
+    """Replace staging by ``rows``, shaped like production after any ``extra`` columns.
+
+    Staging a batch's rows again is the same attempt, and staging other rows is its next. By that, a
+    load tells a harmless retry from a correction.
+    """
+    staging, base = warehouse.staging, warehouse.staging.latest()
     shape = StructType([*rows.select(*extra).schema, *warehouse.production.latest().schema])
-    warehouse.staging.replace(rows.to(shape), warehouse.staging.again(batch))
+    folders, attempt = staging.write(rows.to(shape)), staging.again(batch)
+    if attempt.number:
+        former = staging.version(staging.before(Batch(batch.name, attempt.number - 1)).number + 1)
+        if _fingerprint(staging.rows_of(former)) == _fingerprint(staging.scan(folders, shape)):
+            attempt = former.change
+    staging.publish(base.shaped_like(shape).followed_by("replace", attempt, folders=folders))
+
+
+def _fingerprint(activities: DataFrame) -> tuple:
+    row_hash = F.xxhash64(F.to_json(F.struct(*ACTIVITY_COLUMNS))).cast("decimal(38,0)")
+    return activities.agg(F.count("*"), F.sum(row_hash)).first()
+
+
+def stage_extraction(warehouse: Warehouse, run_date: date) -> None:
+    """Stage the first extraction of a date that is not loaded yet, or else the last."""
+    dated = warehouse.exports.batches_of(run_date)
+    if not (batches := [batch for batch in extracted_batches(warehouse) if batch in dated]):
+        raise LookupError(f"no extraction has written an export of {run_date}")
+    batch = next((it for it in batches if not warehouse.production.has_applied(it)), batches[-1])
+    rows = warehouse.exports.read_batch(batch)
+    stage(warehouse, rows.withColumn("line_id", F.monotonically_increasing_id()), batch, "line_id")
 
 
 def load_export_to_staging(
-    spark: SparkSession, sf_dir: str, root: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    sf_dir: str,
+    root: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    extracted: bool = False,
 ) -> DataFrame:
     """Load one run date's export into staging, and return staging as stored.
 
-    Bad records go to quarantine with their raw text. A rerun replaces both.
+    Bad records go to quarantine with their raw text. A rerun replaces both. With ``extracted``, the
+    export is not that of the source folder but the one that `extract_new_activities` has written.
     """
     warehouse, batch = Warehouse(spark, sf_dir, root), export_batch(run_date)
+    if extracted:
+        stage_extraction(warehouse, run_date)
+        return warehouse.staging.read()
     lines = warehouse.input("export_lines").where(F.col("export_date") == run_date)
     with cached(parse_records(lines)) as parsed:
         side_by_side(

@@ -5,7 +5,7 @@ nothing. To resume after any failure, run the job again.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from enum import Enum
 
@@ -13,23 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.measures import has_id, sum_or_zero
+from pacehouse.learning.retraining import retrain_on_latest
 from pacehouse.plans.extraction import (
     advance_watermarks,
-    batch_of,
     export_runs,
+    extracted_batches,
     flatten_batch,
     new_runs,
+    unextracted_pages,
 )
 from pacehouse.plans.staging import stage
 from pacehouse.plans.summaries import rebuild_monthly_summary
 from pacehouse.plans.watermarks import current_watermarks, or_never_extracted, seed_watermarks
+from pacehouse.quality.history import production_weeks
 from pacehouse.quality.script_checks import ScriptCheck, configured_checks, run_checks
 from pacehouse.quality.standing_checks import standing_checks
 from pacehouse.quality.verdicts import announce, record_checks
+from pacehouse.reports.dashboard import refresh_dashboard
 from pacehouse.reports.running import monthly_summary
 from pacehouse.schema import ACTIVITY, WATERMARK_LOG
 from pacehouse.warehouse import Batch, Warehouse
-from pacehouse.warehouse.production import MONTH
 
 logger = logging.getLogger(__name__)
 
@@ -54,8 +57,9 @@ class WeeklyJob:
     """One attempt at the weekly job.
 
     Standing checks named in ``halt_on``, and ``extra_checks`` of severity halt, raise `CheckHalted`
-    when they fail, before production is touched; the others warn. ``stop_at`` ends the attempt at a
-    given point, to rehearse recovery.
+    when they fail, before production is touched; the others warn. The steps in ``afterwards`` run
+    once a batch is published, and again if the job fails before they are all done. ``stop_at`` ends
+    the attempt at a given point, to rehearse recovery.
     """
 
     def __init__(
@@ -63,30 +67,30 @@ class WeeklyJob:
         warehouse: Warehouse,
         halt_on: Collection[str] = (),
         extra_checks: Sequence[ScriptCheck] = (),
+        afterwards: Sequence[Callable[[Warehouse], object]] = (),
         stop_at: Step | None = None,
     ):
         self.warehouse = warehouse
         self.halt_on = halt_on
         self.extra_checks = extra_checks
+        self.afterwards = afterwards
         self.stop_at = stop_at
         self._lease = warehouse.lease()
         self._finished = warehouse.finished_batches
 
     def run(self, pages: DataFrame) -> bool:
-        """Run or resume the batch that ``pages`` form. Returns false if they hold nothing new.
+        """Load the runs among ``pages`` that are in no batch yet. False if there was nothing to do.
 
         An earlier batch that was left halfway is finished first, since its watermarks may have
         moved already. Raises `WarehouseBusy` while another attempt is active.
         """
-        batch = batch_of(pages)
         with self._lease:
-            for earlier in self._left_halfway():
-                if earlier != batch:
-                    self._finish(earlier)
-            if not self.warehouse.exports.has_applied(batch) and not self._export(pages):
-                return False
-            self._finish(batch)
-        return True
+            resumed = self._left_halfway()
+            for earlier in resumed:
+                self._finish(earlier)
+            if batch := self._export(unextracted_pages(self.warehouse, pages)):
+                self._finish(batch)
+        return bool(resumed or batch)
 
     def discard_unfinished(self) -> list[Batch]:
         """Give up the batches that were left halfway, so that a halted one blocks no later week.
@@ -101,18 +105,19 @@ class WeeklyJob:
         return batches
 
     def _left_halfway(self) -> list[Batch]:
-        begun = map(Batch, self.warehouse.extracted_runs.latest().partitions())
-        exported = filter(self.warehouse.exports.has_applied, begun)
+        exported = extracted_batches(self.warehouse)
         return [batch for batch in exported if not self._finished.has_applied(batch)]
 
-    def _export(self, pages: DataFrame) -> bool:
+    def _export(self, pages: DataFrame) -> Batch | None:
+        if pages.isEmpty():
+            return None
         landed = flatten_batch(pages)
         runs = new_runs(self.warehouse, landed)
         if runs.isEmpty():
-            return False
+            return None
         export_runs(self.warehouse, landed, runs)
         self._reached(landed.batch, Step.EXPORTED)
-        return True
+        return landed.batch
 
     def _finish(self, batch: Batch) -> None:
         """Everything after the export, from stored state alone."""
@@ -126,11 +131,14 @@ class WeeklyJob:
             self._load(batch)
         self._drop_staging(batch)
         rebuild_monthly_summary(warehouse)
+        for step in self.afterwards:
+            self._lease.renew()
+            step(warehouse)
         self._close(batch, "finish")
         self._reached(batch, Step.SUMMARISED)
 
     def _stage(self, batch: Batch) -> None:
-        if self.warehouse.staged_batch() != batch:
+        if self.warehouse.staged_batch().name != batch.name:
             stage(self.warehouse, self.warehouse.exports.read_batch(batch), batch)
             self._reached(batch, Step.STAGED)
 
@@ -141,18 +149,20 @@ class WeeklyJob:
             announce(run_checks(warehouse, self.extra_checks))
         if self.halt_on or not warehouse.check_results.has_applied(batch):
             production, staged = warehouse.activities(), warehouse.staged()
-            checks = standing_checks(production, staged, batch.name, self.halt_on)
+            weeks = production_weeks(warehouse)
+            checks = standing_checks(production, staged, batch.name, self.halt_on, weeks)
             announce(record_checks(warehouse, checks, warehouse.check_results.again(batch)))
             self._reached(batch, Step.VALIDATED)
 
     def _load(self, batch: Batch) -> None:
-        draft = self.warehouse.production.prepare_load(self.warehouse.staged(), batch)
+        staged, attempt = self.warehouse.staged(), self.warehouse.staged_batch()
+        draft = self.warehouse.production.prepare_load(staged, attempt)
         self._reached(batch, Step.LOAD_WRITTEN)
         self.warehouse.production.publish(draft)
         self._reached(batch, Step.LOAD_PUBLISHED)
 
     def _drop_staging(self, batch: Batch) -> None:
-        if self.warehouse.staged_batch() == batch:
+        if self.warehouse.staged_batch().name == batch.name:
             self.warehouse.staging.drop()
 
     def _close(self, batch: Batch, how: str) -> None:
@@ -168,7 +178,7 @@ class WeeklyJob:
 
 def set_up(warehouse: Warehouse, athletes: DataFrame) -> None:
     """Create the tables that are missing, empty, and give new athletes their initial watermark."""
-    production = warehouse.production.create(ACTIVITY, keys=["id"], partitioned_by=MONTH)
+    production = warehouse.production.create(ACTIVITY, keys=["id"])
     warehouse.monthly_summary.create(monthly_summary(production.read()).schema)
     seed_watermarks(warehouse.watermark_log.create(WATERMARK_LOG), athletes)
 
@@ -199,15 +209,19 @@ def weekly_batch_run(
     root: str | None = None,
     halt_on: Collection[str] = (),
     with_configured_checks: bool = False,
+    with_dashboard: bool = False,
+    with_retraining: bool = False,
 ) -> DataFrame:
     """Run the whole weekly job, and return the rebuilt monthly summary as stored.
 
     By default only the standing checks run, and they only warn. When nothing is new the job stores
-    nothing, and returns the summary of production as it is.
+    nothing, and returns the summary of production as it is. On request, a load is followed by a
+    rebuild of the dashboard's other tables, and by a new kudos model.
     """
     warehouse = Warehouse(spark, sf_dir, root)
     extra_checks = configured_checks(warehouse) if with_configured_checks else ()
-    if WeeklyJob(warehouse, halt_on, extra_checks).run(warehouse.input("api_pages")):
+    afterwards = [refresh_dashboard] * with_dashboard + [retrain_on_latest] * with_retraining
+    if WeeklyJob(warehouse, halt_on, extra_checks, afterwards).run(warehouse.input("api_pages")):
         return warehouse.monthly_summary.read()
     return monthly_summary(warehouse.activities())
 

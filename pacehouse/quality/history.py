@@ -17,6 +17,14 @@ def weekly_rollup(activities: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def production_weeks(warehouse: Warehouse) -> DataFrame:
+    """Production's weekly rollup: the stored one if it reflects the last change, or a new one."""
+    table, source = warehouse.table("weekly_rollup"), warehouse.production.latest()
+    if table.latest().batch and table.latest().change == source.change:
+        return table.read()
+    return weekly_rollup(warehouse.production.rows_of(source))
+
+
 def weekly_baseline(weeks: DataFrame, *by: str) -> DataFrame:
     """Mean and sample deviation of a rollup's counts and kudos means, weighing weeks equally."""
     return weeks.groupBy(*by).agg(

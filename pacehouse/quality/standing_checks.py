@@ -10,7 +10,7 @@ from pacehouse.functions.stats import Z_LIMIT, denoised, within_limit, z_score
 from pacehouse.operators.joins import with_totals
 from pacehouse.operators.reuse import materialized
 from pacehouse.quality.duplicates import repeated_ids
-from pacehouse.quality.history import weekly_baseline, weekly_rollup
+from pacehouse.quality.history import production_weeks, weekly_baseline, weekly_rollup
 from pacehouse.quality.verdicts import HALT, WARN, record_checks
 from pacehouse.sources.records import is_good, parse_records
 from pacehouse.warehouse import Warehouse
@@ -27,21 +27,27 @@ _ONE_ROW_PER_CHECK = f"""
 
 
 def standing_checks(
-    production: DataFrame, staged: DataFrame, subject: str, halt_on: Collection[str] = ()
+    production: DataFrame,
+    staged: DataFrame,
+    subject: str,
+    halt_on: Collection[str] = (),
+    weeks: DataFrame | None = None,
 ) -> DataFrame:
     """The three checks of one staged batch, ready for `record_checks`.
 
     Duplicates are counted in production. Checks named in ``halt_on`` halt, the others warn.
+    ``weeks`` is production's weekly rollup, where one is at hand.
     """
     if unknown := set(halt_on) - set(STANDING_CHECKS):
         raise ValueError(f"there is no standing check named {', '.join(sorted(unknown))}")
     batch = staged.agg(F.count("*").alias("batch_rows"), F.avg("kudos_count").alias("batch_kudos"))
     duplicates = repeated_ids(production).agg(F.count("*").alias("duplicate_ids"))
-    scored = _with_drift_scores(with_totals(batch, duplicates), production)
+    weeks = weekly_rollup(production) if weeks is None else weeks
+    scored = _with_drift_scores(with_totals(batch, duplicates), weeks)
     return _as_checks(scored, F.lit(subject), halt_on)
 
 
-def export_checks(lines: DataFrame, production: DataFrame) -> DataFrame:
+def export_checks(lines: DataFrame, weeks: DataFrame) -> DataFrame:
     """The measurements of each export date, from one pass over the lines."""
     good = F.col("good")
     per_id = (
@@ -59,11 +65,11 @@ def export_checks(lines: DataFrame, production: DataFrame) -> DataFrame:
         F.count_if(good & (F.col("records") > 1)).alias("duplicate_ids"),
         *(F.sum(F.when(good, F.col(part))).alias(part) for part in ("kudos_values", "kudos_sum")),
     )
-    return _with_drift_scores(batches.withColumn("batch_kudos", mean_of_kudos_parts()), production)
+    return _with_drift_scores(batches.withColumn("batch_kudos", mean_of_kudos_parts()), weeks)
 
 
-def _with_drift_scores(batches: DataFrame, production: DataFrame) -> DataFrame:
-    return with_totals(batches, weekly_baseline(weekly_rollup(production))).withColumns(
+def _with_drift_scores(batches: DataFrame, weeks: DataFrame) -> DataFrame:
+    return with_totals(batches, weekly_baseline(weeks)).withColumns(
         {
             "count_std": denoised(F.col("count_std")),
             "kudos_std": denoised(F.col("kudos_std")),
@@ -86,8 +92,8 @@ def validate_staged_batch(spark: SparkSession, sf_dir: str, root: str | None = N
     deviations of the weekly history.
     """
     warehouse = Warehouse(spark, sf_dir, root)
-    subject = warehouse.staged_batch().name
-    checks = standing_checks(warehouse.activities(), warehouse.staged(), subject)
+    subject, weeks = warehouse.staged_batch().name, production_weeks(warehouse)
+    checks = standing_checks(warehouse.activities(), warehouse.staged(), subject, weeks=weeks)
     return record_checks(warehouse, checks).select(
         "check_name", "batch_value", "history_mean", "history_std", "result", "threshold", "passed"
     )
@@ -99,7 +105,8 @@ def validate_each_export(spark: SparkSession, sf_dir: str, root: str | None = No
     Here duplicates are counted within the export. Returns one row per date.
     """
     warehouse = Warehouse(spark, sf_dir, root)
-    scored = materialized(export_checks(warehouse.input("export_lines"), warehouse.activities()))
+    lines = warehouse.input("export_lines")
+    scored = materialized(export_checks(lines, production_weeks(warehouse)))
     subject = F.concat(F.lit("the export of "), F.col("export_date").cast("string"))
     record_checks(warehouse, _as_checks(scored, subject))
     failures = (F.col("duplicate_ids") > 0, ~within_limit("count_z"), ~within_limit("kudos_z"))

@@ -1,5 +1,7 @@
 """The stored tables behind the dashboard's charts and filters."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from pacehouse.functions.measures import (
 )
 from pacehouse.operators.joins import lookup
 from pacehouse.operators.sampling import stratified_sample
+from pacehouse.parallel import side_by_side
+from pacehouse.reports.maps import kudos_map_tiles
 from pacehouse.warehouse import Warehouse
 
 SAMPLE_ROWS_PER_STRATUM = 200
@@ -77,6 +81,13 @@ def filter_totals(activities: DataFrame) -> DataFrame:
     )
 
 
+def refresh_dashboard(warehouse: Warehouse) -> None:
+    """Rebuild the country, map, totals and sample tables from production."""
+    jobs = (kudos_by_country_and_month, kudos_map_tiles, dashboard_totals, dashboard_sample)
+    place = (warehouse.spark, warehouse.source, warehouse.root)
+    side_by_side(warehouse.spark, *(partial(job, *place) for job in jobs))
+
+
 def kudos_by_country_and_month(
     spark: SparkSession, sf_dir: str, root: str | None = None
 ) -> DataFrame:

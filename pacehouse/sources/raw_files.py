@@ -36,7 +36,7 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Exports named ``athlete_id=7/2023_01_22_export_file.csv``, as ``export_lines``.
 
     Records may end in LF or CRLF. ``line_id`` rises through each file and is unique within one
-    call, so all files of a date have to be read together.
+    call; whoever appends the rows to a table shifts it past the ids that are there.
     """
     day = F.to_date(_from_path(r"(\d{4}_\d\d_\d\d)[^/]*$"), "yyyy_MM_dd")
     records = _whole_files(spark, folder, "????_??_??_export_file*.csv").select(

@@ -1,25 +1,29 @@
 """The lake of dated exports: headerless, pipe-delimited UTF-8 files.
 
 An export is a folder of part files, so that any number of tasks can write and read it. Each record
-holds the 24 activity fields and then the athlete's id.
+holds the 24 activity fields and then the athlete's id. A null is an empty field, and empty text is
+a pair of quotes.
 """
 
+import uuid
 from collections.abc import Sequence
+from datetime import date
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from pacehouse.schema import ACTIVITY, TEXT
-from pacehouse.warehouse.table import VersionedTable, stored_partition
-from pacehouse.warehouse.versions import Batch
+from pacehouse.schema import ACTIVITY, TEXT, UTC_TIME
+from pacehouse.warehouse.table import BATCH, VersionedTable, stored_partition
+from pacehouse.warehouse.versions import Batch, partition_of
 
 EXPORT_NAME = "export_name"
 
 # Names may hold line breaks, so a file is read by one task; this keeps files near 100 MB.
 RECORDS_PER_FILE = 500_000
 
+_NAME_END = "_export_file.csv"
 _DIALECT = {
     "sep": "|",
     "quote": '"',
@@ -35,33 +39,49 @@ _DIALECT = {
 def export_name(export_date: Column) -> Column:
     """The name of a date's export, such as ``2021_04_11_export_file.csv``."""
     day = F.replace(export_date.cast("string"), F.lit("-"), F.lit("_"))
-    return F.concat(F.coalesce(day, F.lit("undated")), F.lit("_export_file.csv"))
+    return F.concat(F.coalesce(day, F.lit("undated")), F.lit(_NAME_END))
 
 
 class ExportLake(VersionedTable):
-    """Exports by name. An export becomes visible when it is complete, replacing an earlier one."""
+    """Exports by batch and name. A batch's files appear together, replacing its earlier ones."""
 
-    def export(self, activities: DataFrame, day: Column, batch: Batch | None = None) -> Self:
-        """Write each activity to the export of its ``day``. Empty text is written as null."""
-        fields = [
-            f"nullif({field.name}, '') AS {field.name}" if field.dataType == TEXT else field.name
-            for field in ACTIVITY
-        ]
-        named = activities.withColumn(EXPORT_NAME, export_name(day))
-        return self.replace_partitions(named.selectExpr(*fields, EXPORT_NAME), EXPORT_NAME, batch)
+    def export(self, activities: DataFrame, day: Column, batch: Batch) -> Self:
+        """Write each activity to the batch's part of the export of its ``day``."""
+        record = F.concat_ws("|", *map(_written, ACTIVITY)).alias("record")
+        named = activities.select(record, export_name(day).alias(EXPORT_NAME))
+        written = self.write(named, EXPORT_NAME, label=f"{BATCH}={batch.name}")
+        base = self.latest().shaped_like(ACTIVITY, BATCH)
+        folders = base.split({batch.name})[1] + written
+        self.publish(base.followed_by("replace", self.again(batch), folders=folders))
+        return self
 
     def read_batch(self, batch: Batch) -> DataFrame:
         """The activities that a batch's last attempt exported, each with its ``export_name``."""
-        version = self.latest()
-        while version.batch != batch.name:
-            version = self.version(version.number - 1)
-        older = set(self.before(version.change).folders)
-        rows = self.scan([folder for folder in version.folders if folder not in older], ACTIVITY)
+        rows = self.read_partitions({batch.name})
         return rows.select(stored_partition(EXPORT_NAME).alias(EXPORT_NAME), "*")
 
+    def batches_of(self, day: date) -> list[Batch]:
+        """The batches that have a part in a date's export, in the order in which they wrote it."""
+        name, folders = f"{day:%Y_%m_%d}{_NAME_END}", self.latest().folders
+        dated = (folder for folder in folders if partition_of(folder, EXPORT_NAME) == name)
+        return [Batch(partition_of(folder, BATCH)) for folder in dated]
+
     def _save(self, writer: DataFrameWriter, path: str) -> None:
-        writer.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+        writer.options(maxRecordsPerFile=RECORDS_PER_FILE).text(path)
 
     def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).options(**_DIALECT)
-        return reader.csv(list(folders), multiLine=True, mode="FAILFAST")
+        # The reader would take empty text for null, so it goes by a random name for a moment.
+        empty = uuid.uuid4().hex
+        reader = self.spark.read.schema(schema).options(**_DIALECT, emptyValue=empty)
+        return reader.csv(list(folders), multiLine=True, mode="FAILFAST").replace(empty, "")
+
+
+def _written(field: StructField) -> Column:
+    """A field's text. Unquoted, a leading U+FEFF could be taken for a byte order mark."""
+    text = F.col(field.name).cast("string")
+    if field.dataType == UTC_TIME:
+        text = F.substring_index(text, ".", 1)
+    elif field.dataType == TEXT:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when(text.rlike(r'[|"\r\n\x00]|\A(?:\uFEFF|\z)'), quoted).otherwise(text)
+    return F.coalesce(text, F.lit(""))

@@ -48,7 +48,7 @@ class Warehouse:
     def staged_batch(self) -> Batch:
         """The batch under which the rows in staging are loaded."""
         version = self.staging.latest()
-        return Batch(version.batch or f"staging-{version.number}")
+        return version.change if version.batch else Batch(f"staging-{version.number}")
 
     def input(self, name: str) -> DataFrame:
         """A table of the source folder."""
@@ -99,7 +99,7 @@ class Warehouse:
 
     @cached_property
     def extracted_runs(self) -> VersionedTable:
-        """For each batch, the runs that gave rows."""
+        """The runs of each batch; those that gave rows have a ``last_page``."""
         return self.table("extracted_runs")
 
     @cached_property

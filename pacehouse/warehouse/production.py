@@ -1,24 +1,26 @@
 """The production table, whose rows are replaced by id.
 
-A load rewrites what it has to: the whole table, or only the months that lose rows if the table is
-kept by month.
+The table is kept in buckets by id, so a load shuffles only its own batch and streams the stored
+rows past it. Kept by month instead, a load rewrites only the months that lose rows.
 """
 
 import logging
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from pacehouse.files import Folder
 from pacehouse.functions.dates import month_start
-from pacehouse.operators.joins import lookup
+from pacehouse.operators.joins import lookup, stacked
 from pacehouse.operators.reuse import materialized_briefly
 from pacehouse.operators.upsert import replaced_rows, surviving_rows
 from pacehouse.parallel import side_by_side
+from pacehouse.warehouse.buckets import bucket_label, buckets_of, read_bucketed, save_bucketed
 from pacehouse.warehouse.table import MAX_PIECES, VersionedTable, gathered
 from pacehouse.warehouse.versions import Batch, Version, partition_of
 
@@ -28,7 +30,33 @@ MONTH = "month"
 # Deleted ids are broadcast up to this measured size, which spares their months a shuffle.
 MAX_BROADCAST_BYTES = 64 << 20
 
+# Buckets get about this size, but a small table is shared among the cores as far as it is worth it.
+BUCKET_BYTES = 256 << 20
+MIN_BUCKET_BYTES = 1 << 20
+MAX_BUCKETS = 100_000
+# Ids with more rows stay outside the buckets, where joins can split them. At most so many do.
+BUSY_ID_ROWS = 1_000_000
+MAX_BUSY_IDS = 10_000
+
 _BYTES_PER_ROW = 24
+_STORED_BYTES_PER_ROW = 64
+
+Change = Callable[[DataFrame], DataFrame]
+
+
+class AlreadyLoaded(RuntimeError):
+    """Other rows were loaded under the batch's name."""
+
+
+def joined_by_id(keyed: DataFrame, how: str) -> Change:
+    """A join of stored rows with one row per id, in a form that keeps them in their buckets."""
+    # Dealt out anew, so that the join can be split even if the rows were just grouped by id.
+    by_id = keyed.where(F.isnotnull("id")).withColumn("id", F.concat("id", F.lit("")))
+    return lambda rows: rows.join(by_id.hint("shuffle_hash"), "id", how)
+
+
+def _without_ids(others: DataFrame) -> Change:
+    return joined_by_id(others.select("id").distinct(), "left_anti")
 
 
 class ProductionTable(VersionedTable):
@@ -43,28 +71,60 @@ class ProductionTable(VersionedTable):
             self.publish(by_month.followed_by("lay out", folders=folders, overlays=[]))
 
     def load(self, incoming: DataFrame, batch: Batch | None = None) -> None:
-        """Delete the incoming ids, insert all incoming rows, and publish both together."""
+        """Delete the incoming ids, insert all incoming rows, and publish both together.
+
+        Loading a batch again changes nothing. Another attempt of it raises `AlreadyLoaded`, since
+        the rows that it lacks, and those without an id, could not be told from older ones.
+        """
         if self.has_applied(batch):
-            logger.warning("%s is loaded already; roll it back to load it anew", batch.name)
+            logger.info("%s is loaded already", batch.name)
+        elif batch and self.has_applied(Batch(batch.name)):
+            before = self.before(Batch(batch.name)).number
+            raise AlreadyLoaded(f"to load {batch.name} anew, roll back to version {before}")
         else:
             self.publish(self.prepare_load(incoming, batch))
 
     def prepare_load(self, incoming: DataFrame, batch: Batch | None = None) -> Version:
         """Write the files of a load, and return the draft that would make them visible."""
         base = self.latest()
+        incoming = incoming.to(base.schema)
         if not base.overlays and incoming.isEmpty():
             return base.followed_by("load", batch)
-        survivors, inserted = side_by_side(
-            self.spark,
-            partial(self.write_survivors, base, incoming),
-            partial(self.write_in_layout, base, incoming.to(base.schema)),
-        )
-        return base.followed_by("load", batch, folders=survivors + inserted, overlays=[])
-
-    def write_survivors(self, base: Version, incoming: DataFrame) -> list[str]:
+        if base.partitioned_by == MONTH:
+            survivors = partial(self.write_surviving_months, base, incoming)
+            inserted = partial(self.write_in_layout, base, incoming)
+            folders = list(chain(*side_by_side(self.spark, survivors, inserted)))
+        else:
+            folders = self.write_by_id(base, _without_ids(incoming), incoming)
+        return base.followed_by("load", batch, folders=folders, overlays=[])
+
+    def write_by_id(self, base: Version, change: Change, added: DataFrame, *by: str) -> list[str]:
+        """Write the rows of ``base`` after a `joined_by_id`, and the added ones, into buckets.
+
+        Rows that are in buckets already are not shuffled. The others are, once. So is everything
+        when the table has outgrown its buckets fourfold.
+        """
+        buckets = self._bucket_count(base, added)
+        in_place = [folder for folder in base.folders if buckets_of(folder) == buckets]
+        settled = [read_bucketed(self.spark, folder, base.schema, "id") for folder in in_place]
+        if base.overlays:
+            settled = map(_without_ids(self.scan(base.overlays, base.schema)), settled)
+        others = replace(base, folders=[it for it in base.folders if it not in in_place])
+        loose = [self.rows_of(others)] if others.folders or others.overlays else []
+
+        busy = _busy_ids(stacked(*(rows.select("id") for rows in (added, *loose))))
+        is_busy = F.coalesce(F.col("id").isin(busy - {None}), F.lit(False))
+        is_busy = is_busy | (F.isnull("id") & F.lit(None in busy))
+        new, *dealt = (rows.where(~is_busy).repartition(buckets, "id") for rows in (added, *loose))
+        rows = stacked(*map(change, chain(settled, dealt)), new)
+        folders = self.write(rows, *by, label=bucket_label(buckets))
+        if busy:
+            crowded = (change(rows.where(is_busy)) for rows in loose)
+            folders += self.write(stacked(*crowded, added.where(is_busy)), *by)
+        return folders
+
+    def write_surviving_months(self, base: Version, incoming: DataFrame) -> list[str]:
         """Folders, kept or new, that hold the rows of ``base`` whose id is not incoming."""
-        if base.partitioned_by != MONTH:
-            return self.write(surviving_rows(self.rows_of(base), incoming))
         if not base.overlays:
             return self._months_without(base, incoming)
         overlaid = self.rows_of(replace(base, folders=[]))
@@ -77,11 +137,27 @@ class ProductionTable(VersionedTable):
             rows, also_by = _with_month(rows), (*also_by, MONTH)
         return self.write(gathered(rows, *also_by), *also_by)
 
-    def compact(self) -> None:
-        """Merge the overlays into the months that they concern, as any load does."""
-        base = self.latest()
-        folders = self.write_survivors(base, self.scan([], base.schema))
-        self.publish(base.followed_by("compact", folders=folders, overlays=[]))
+    def compact_if_scattered(self) -> None:
+        """Merge the overlays with each other. Folding them into the table is left to a load."""
+        if len(self.latest().overlays) >= MAX_PIECES:
+            self.compact_overlays()
+
+    def _bucket_count(self, base: Version, added: DataFrame) -> int:
+        size = sum(Folder(self.spark, folder).size() for folder in base.folders + base.overlays)
+        size = size or added.count() * _STORED_BYTES_PER_ROW
+        worthwhile = min(self.spark.sparkContext.defaultParallelism, size // MIN_BUCKET_BYTES)
+        wanted = min(max(size // BUCKET_BYTES, worthwhile, 2), MAX_BUCKETS)
+        present = max(map(buckets_of, base.folders), default=0)
+        return present if 4 * present > wanted else wanted
+
+    def _copied(self, base: Version) -> list[str]:
+        return self.write_by_id(base, lambda rows: rows, self.scan([], base.schema))
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        if buckets_of(path):
+            save_bucketed(self.spark, writer, path, "id")
+        else:
+            writer.parquet(path)
 
     def _months_without(self, base: Version, incoming: DataFrame) -> list[str]:
         """Rewrite the months that hold incoming ids, and keep the folders of the others.
@@ -110,6 +186,11 @@ class ProductionTable(VersionedTable):
         return self.write(_with_month(lookup(rows, ids, ["id"], "left_anti")), MONTH)
 
 
+def _busy_ids(rows: DataFrame) -> set[str | None]:
+    busy = rows.groupBy("id").count().where(F.col("count") > BUSY_ID_ROWS)
+    return {row.id for row in busy.orderBy(F.desc("count")).limit(MAX_BUSY_IDS).collect()}
+
+
 def _with_month(activities: DataFrame) -> DataFrame:
     label = F.coalesce(month_start("start_date").cast("string"), F.lit("undated"))
     return activities.withColumn(MONTH, label)

@@ -5,6 +5,7 @@ instead of copying them, so its cost is that of the rows it touches.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from contextlib import suppress
 from dataclasses import replace
@@ -107,7 +108,7 @@ class VersionedTable(VersionLog):
     def copy_in(self) -> Self:
         """Start from a copy of the initial files, so that the table does not depend on them."""
         if not self.exists():
-            self.publish(replace(self.latest(), folders=self.write(self.read())))
+            self.publish(replace(self.latest(), folders=self._copied(self.latest())))
         return self
 
     def replace(
@@ -132,6 +133,16 @@ class VersionedTable(VersionLog):
             self.publish(base.followed_by("replace", batch, folders=kept + written))
         return self
 
+    def append_to_partitions(self, rows: DataFrame, column: str, batch: Batch) -> None:
+        """Add rows to their partitions. One that has grown scattered is merged on the way."""
+        base = self.latest().shaped_like(rows.drop(column).schema, column)
+        if not base.has_applied(batch):
+            pieces = Counter(partition_of(folder, column) for folder in base.folders)
+            merged, kept = base.split({name for name in pieces if pieces[name] >= MAX_PIECES})
+            old = self.scan(merged, base.schema).withColumn(column, stored_partition(column))
+            written = self.write(gathered(old.unionByName(rows), column), column)
+            self.publish(base.followed_by("append", batch, folders=kept + written))
+
     def replace_batch(self, rows: DataFrame, batch: Batch) -> Self:
         """Store a batch's rows as its own partition, in place of those of its earlier attempts."""
         written = self.write(rows, label=f"{BATCH}={batch.name}")
@@ -175,15 +186,26 @@ class VersionedTable(VersionLog):
             self.compact()
 
     def compact(self) -> None:
-        """Publish the same rows in one piece."""
+        """Publish the same rows in one piece, sorted for filters on the last key."""
         base = self.latest()
-        folders = self.write_in_layout(base, self.rows_of(base))
+        rows = self.rows_of(base)
+        folders = self.write_in_layout(base, rows.orderBy(base.keys[::-1]) if base.keys else rows)
         self.publish(base.followed_by("compact", folders=folders, overlays=[]))
 
+    def compact_overlays(self) -> None:
+        """Publish the same rows with one overlay, leaving the folders below it as they are."""
+        base = self.latest()
+        newest = self.rows_of(replace(base, folders=[]))
+        overlays = self.write(newest, label=f"{_OVERLAY}={base.number + 1}")
+        self.publish(base.followed_by("compact", overlays=overlays))
+
     def drop(self) -> None:
         """Withdraw all rows. Their files stay for readers that have already begun."""
         self.publish(self.latest().followed_by("drop", folders=[], overlays=[]))
 
+    def _copied(self, base: Version) -> list[str]:
+        return self.write(self.rows_of(base))
+
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.parquet(path)
 

@@ -69,6 +69,11 @@ def test_a_longer_lookback_finds_later_uploads(spark, warehouse, source):
     assert values(warehouse.quarantine("pages").read(), "reason") == ["no_id", "no_start_date"]
 
 
+def test_a_leading_byte_order_mark_survives_an_export(spark, source):
+    land(source, activities=[activity("\ufeff1", name="")])
+    assert values(export_activities_round_trip(spark, source), "id", "name") == [("\ufeff1", None)]
+
+
 def test_any_text_and_number_survives_an_export(spark, warehouse, source):
     texts = [*filter(None, NAMES), "\r", "\n", '"', '""', " ", "#", "\x00", "\\N", '|"']
     doubles = [5e-324, 1.7976931348623157e308, 0.1 + 0.2, -1e23, 2e-3]

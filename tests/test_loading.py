@@ -9,6 +9,8 @@ from pacehouse.plans.repair import repair_duplicate_ids
 from pacehouse.plans.staging import load_export_to_staging
 from pacehouse.quality.history import weekly_rollup
 from pacehouse.reports.running import athlete_months
+from pacehouse.warehouse import AlreadyLoaded
+from pacehouse.warehouse.buckets import buckets_of
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, specified, values
 from tests.support.failures import crash_on_publish
@@ -38,6 +40,36 @@ def test_staging_is_dropped_only_after_its_load_and_is_loaded_once(spark, wareho
     assert warehouse.staged().isEmpty()
 
 
+def test_a_corrected_export_of_a_loaded_date_is_refused_and_stays_staged(spark, warehouse, source):
+    def stage_and_load():
+        load_export_to_staging(spark, source, warehouse.root, run_date=date(2023, 1, 22))
+        return values(loading.upsert_staging_to_production(spark, source, warehouse.root), "id")
+
+    land(source, export_lines=[line(record("1")), line(record(""))])
+    assert stage_and_load() == stage_and_load() == [None, "1"]
+    land(source, export_lines=[line(record("2"))])
+    with pytest.raises(AlreadyLoaded, match="roll back to version 0"):
+        stage_and_load()
+    assert values(warehouse.staged(), "id") == [None, "1", "2"]
+    warehouse.production.roll_back(0)
+    assert stage_and_load() == [None, "1", "2"]
+
+
+def test_busy_ids_overlays_and_growth_do_not_change_a_load(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("pacehouse.warehouse.production.BUSY_ID_ROWS", 2)
+    land(warehouse.source, activities=[activity(id) for id in ["hot", None] * 3 + list("123")])
+    production = warehouse.production
+    production.load(frame(spark, [activity("1", kudos_count=1)]))
+    assert sorted(map(buckets_of, production.latest().folders)) == [0, 2]
+    production.put(frame(spark, [activity("2", kudos_count=2)]))
+    production.load(frame(spark, [activity("hot", kudos_count=3)]))
+    monkeypatch.setattr("pacehouse.warehouse.production.BUCKET_BYTES", 2000)
+    production.load(frame(spark, [activity("3", kudos_count=4)] * 3))
+    assert max(map(buckets_of, production.latest().folders)) >= 8
+    expected = [(None, None)] * 3 + [("1", 1), ("2", 2)] + [("3", 4)] * 3 + [("hot", 3)]
+    assert values(production.read(), "id", "kudos_count") == expected
+
+
 def test_a_moved_activity_leaves_no_copy_and_other_files_stay(spark, warehouse, source):
     land(
         source,

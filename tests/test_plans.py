@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pacehouse.catalog import jobs
 from pacehouse.operators.joins import lookup
 from pacehouse.operators.upsert import upsert
+from pacehouse.warehouse.production import ProductionTable
 from tests.support.compare import assert_same_rows, specified
 from tests.support.rows import land
 from tests.support.settings import settings
@@ -56,6 +57,30 @@ def test_a_hot_key_is_split_in_an_upsert(spark, hot_rows, final_plan):
         assert "skew=true" in final_plan(upsert(hot_rows, hot_rows.where("value < 900"), "key"))
 
 
+@pytest.mark.parametrize("name", ["upsert_latest_version", "catch_up_missed_weeks"])
+def test_a_load_reads_stored_production_once_and_never_shuffles_it(
+    spark, data_dir, root, monkeypatch, capsys, name
+):
+    write = ProductionTable.write
+
+    def explained(table, rows, *by, **options):
+        rows.explain()
+        return write(table, rows, *by, **options)
+
+    jobs()["gated_load_with_halt"](spark, data_dir / "sf0.001", root)
+    monkeypatch.setattr(ProductionTable, "write", explained)
+    with settings(spark, NOTHING_IS_SMALL):
+        jobs()[name](spark, data_dir / "sf0.001", root)
+
+    nodes = re.findall(r"^(\W*)(\w+)(.*)", capsys.readouterr().out, re.MULTILINE)
+    (scan,) = (at for at, node in enumerate(nodes) if "SelectedBucketsCount" in node[2])
+    depth, above = len(nodes[scan][0]), []
+    for indent, kind, _ in reversed(nodes[:scan]):
+        if len(indent) < depth:
+            depth, above = len(indent), [*above, kind]
+    assert "ShuffledHashJoin" in above and not {"Exchange", "Sort"} & set(above)
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir, final_plan):
     plan = final_plan(jobs()["weekly_kudos_change_by_week_start"](spark, data_dir / "sf0.001"))
     assert "EqualTo(type,Run)" in plan and "LessThan(start_date,2023-01-01" in plan

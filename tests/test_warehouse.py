@@ -9,7 +9,6 @@ import pytest
 from pacehouse.files import Folder, Journal
 from pacehouse.operators.reuse import materialized_briefly
 from pacehouse.warehouse import Batch, PublishConflict, Warehouse, WarehouseBusy
-from pacehouse.warehouse import table as table_module
 from tests.support.compare import values
 from tests.support.rows import activity, frame, land
 
@@ -90,7 +89,7 @@ def test_a_missing_table_cannot_be_read(warehouse):
 
 @pytest.mark.parametrize("by_month", [False, True])
 def test_later_overlays_win_also_after_a_merge(spark, warehouse, source, monkeypatch, by_month):
-    monkeypatch.setattr(table_module, "MAX_PIECES", 3)
+    monkeypatch.setattr("pacehouse.warehouse.production.MAX_PIECES", 3)
     land(source, activities=[activity("1"), activity("1"), activity(None), activity("2", None)])
     production = warehouse.production
     if by_month:

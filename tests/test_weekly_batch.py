@@ -5,6 +5,10 @@ from datetime import timedelta
 import pytest
 
 from pacehouse.files import Folder
+from pacehouse.plans import extraction
+from pacehouse.plans.loading import upsert_staging_to_production
+from pacehouse.plans.staging import load_export_to_staging
+from pacehouse.plans.summaries import refresh_weekly_rollup
 from pacehouse.plans.weekly_batch import (
     Step,
     Stopped,
@@ -12,8 +16,11 @@ from pacehouse.plans.weekly_batch import (
     first_load_from_scratch,
     weekly_batch_run,
 )
+from pacehouse.quality.history import production_weeks
 from pacehouse.quality.script_checks import ScriptCheck
+from pacehouse.quality.standing_checks import validate_staged_batch
 from pacehouse.quality.verdicts import CheckHalted
+from pacehouse.sources.documents import flatten_pages
 from pacehouse.warehouse import WarehouseBusy
 from tests.support.compare import values
 from tests.support.rows import RUN_AT, activity, at, body, land, log_entry, page
@@ -85,6 +92,76 @@ def test_next_week_finishes_a_batch_left_halfway(spark, warehouse, tmp_path, dis
     assert production(warehouse) == [*(BEFORE if discarded else AFTER), ("3", None)]
 
 
+def test_weeks_landed_in_one_folder_leave_each_other_alone(spark, warehouse, source, monkeypatch):
+    def run(days: float, *documents: str, athlete_id: int = 1) -> list[dict]:
+        start = {"run_at": RUN_AT + timedelta(days), "athlete_id": athlete_id}
+        return [page(number, text, **start) for number, text in enumerate(documents, start=1)]
+
+    def counted(pages):
+        parsed.append(pages.count())
+        return flatten_pages(pages)
+
+    landings = [
+        run(0, body(10, None), athlete_id=2) + run(0, body(11, "2030-01-01"), athlete_id=3),
+        run(0.1, body(12), athlete_id=4),
+        run(7, body(None, "2023-03-10"), body(13, "2023-03-09"), body(1)),
+        [],
+        run(14, body(14, "2023-03-16")),
+    ]
+    parsed, exported = [], set()
+    monkeypatch.setattr(extraction, "flatten_pages", counted)
+    for pages in landings:
+        weekly_batch_run(spark, land(source, api_pages=pages), warehouse.root)
+        assert exported <= (exported := set(warehouse.exports.latest().folders))
+
+    assert parsed == [4, 1, 3, 1]
+    extracted = [None, None, "1", "10", "11", "12", "13", "14"]
+    assert values(warehouse.exports.read(), "id") == extracted
+    assert values(warehouse.activities(), "id") == [None, *extracted, "2", "2"]
+    runs = set(values(warehouse.input("api_pages"), "athlete_id", "run_at"))
+    log = values(warehouse.watermark_log.read(), "athlete_id", "last_updated")
+    assert log == sorted(runs | {(1, at("2023-02-26"))})
+
+
+def test_the_steps_one_by_one_give_the_same_whatever_else_is_exported(spark, warehouse, source):
+    job = (spark, land(source, activities=[activity("9", "2023-03-01")]), warehouse.root)
+    extraction.extract_new_activities(*job)
+    extraction.export_activities_round_trip(*job)
+    extraction.extract_with_lookback(*job)
+    load_export_to_staging(*job, run_date=RUN_AT.date(), extracted=True)
+    validate_staged_batch(*job)
+    for finish in (upsert_staging_to_production, weekly_batch_run):
+        finish(*job)
+        assert production(warehouse) == [*AFTER, ("9", None)]
+
+
+def test_the_empty_id_is_an_id_like_any_other(spark, warehouse, source):
+    land(source, activities=[activity("")], api_pages=[page(3, body("", kudos_count=4))])
+    weekly_batch_run(spark, source, warehouse.root)
+    assert production(warehouse) == [*AFTER[:2], ("", 4), *AFTER[2:]]
+
+
+def test_the_dashboard_and_the_model_can_follow_a_load(spark, warehouse, source):
+    weekly_batch_run(spark, source, warehouse.root, with_dashboard=True, with_retraining=True)
+    assert values(warehouse.table("dashboard_sample").read(), "id", "kudos_count") == AFTER
+    assert sum(name.startswith("dashboard_") for name in warehouse.table_names()) == 4
+    assert warehouse.table("weekly_kudos_models").latest().batch == "1"
+
+
+def test_drift_checks_use_the_stored_rollup_only_while_it_is_current(spark, warehouse, source):
+    def is_stored() -> bool:
+        return all("/weekly_rollup/" in file for file in production_weeks(warehouse).inputFiles())
+
+    job = (spark, land(source, staged_activities=[activity("3")]), warehouse.root)
+    refresh_weekly_rollup(*job)
+    assert not is_stored()
+    upsert_staging_to_production(*job)
+    assert is_stored()
+    assert values(validate_staged_batch(*job), "history_mean") == [None, 1.0, 5.0]
+    weekly_batch_run(*job)
+    assert not is_stored()
+
+
 def test_a_second_attempt_is_kept_out(spark, warehouse, source):
     with warehouse.lease(), pytest.raises(WarehouseBusy):
         weekly_batch_run(spark, source, warehouse.root)

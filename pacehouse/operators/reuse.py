@@ -57,9 +57,9 @@ def with_derived_columns(rows: DataFrame, costly: Column, /, **columns: str) ->
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Share a scan among all cores before parsing it, if it has too few splits to occupy them.
 
-    A large table has splits enough, and is not shuffled. A micro-batch is bounded, so it always is.
+    A large table has splits enough, and is not shuffled. Nor is a stream, whose size is unknown.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not rows.isStreaming and rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores, unique_key)

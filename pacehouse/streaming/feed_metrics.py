@@ -1,18 +1,20 @@
 """Counts, alerts and kudos movements, kept current from the feed."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacehouse.functions.dates import hour_number, week_start
+from pacehouse.functions.dates import week_start
 from pacehouse.functions.measures import has_id, has_kudos, is_dated, or_zero
 from pacehouse.functions.stats import Z_LIMIT, z_score
 from pacehouse.operators.joins import lookup, matching, stacked
-from pacehouse.operators.ordered import with_blocks, with_preceding
+from pacehouse.operators.ordered import with_even_blocks, with_preceding
 from pacehouse.operators.reuse import materialized_briefly
-from pacehouse.operators.upsert import latest_per_key, unknown_rows
 from pacehouse.quality.history import athlete_baselines
 from pacehouse.schema import BIGINT, DATE, DOUBLE, FEED_ORDER, TEXT, struct_of
-from pacehouse.streaming.job import UpdatingJob, with_stored_amounts
+from pacehouse.streaming.extremes import EVENT_COLUMNS, sortable, sortable_feed_order
+from pacehouse.streaming.job import UpdatingJob, dates_in, with_stored_amounts
 from pacehouse.warehouse import Batch, Warehouse
 
 WEEKLY_COUNTS = struct_of(
@@ -29,16 +31,15 @@ KUDOS_GAINS = struct_of(
     kudos_lost=BIGINT,
 )
 
-_ACTIVITY = ["athlete_id", "id"]
+_READING = [*FEED_ORDER, "athlete_id", "kudos_count"]
 
 
 class WeeklyCounts(UpdatingJob):
     """Counts each week's activities, and those among them that arrived before the week was over.
 
     An activity is counted by the micro-batch that first sees it, and again as punctual by the one
-    that first sees it on time, so no count ever has to be taken back. The state tells micro-batches
-    apart by their timestamps, which a replay keeps. It is an aggregate because, unlike dropping
-    duplicates, that combines a busy activity's messages before the shuffle.
+    that first sees it on time, so no count ever has to be taken back. The state holds, for each
+    of an activity's weeks, whether any message came on time.
     """
 
     name = "weekly_counts"
@@ -49,23 +50,15 @@ class WeeklyCounts(UpdatingJob):
         self.last_table = warehouse.table(self.name).create(WEEKLY_COUNTS, keys=["week_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        now = F.current_timestamp()
-
-        def only_now(seen: str) -> Column:
-            return F.min(seen).eqNullSafe(now) & F.max(seen).eqNullSafe(now)
-
         on_time = week_start("received_at") <= week_start("start_date")
-        return (
-            stream.where(has_id() & is_dated())
-            .withColumns({"seen": now, "seen_on_time": F.when(on_time, now)})
-            .groupBy(week_start("start_date").alias("week_start"), "id")
-            .agg(only_now("seen").alias("is_new"), only_now("seen_on_time").alias("is_punctual"))
-        )
+        events = _events(stream.where(is_dated()), F.unix_date(week_start("start_date")), on_time)
+        weeks = self.remembering(events).select("sign", F.explode("slots").alias("week", "on_time"))
+        return weeks.withColumn("week_start", F.expr("date_from_unix_date(int(week))"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         gains = rows.groupBy("week_start").agg(
-            F.count_if("is_new").alias("activity_count"),
-            F.count_if("is_punctual").alias("on_time_count"),
+            F.sum("sign").alias("activity_count"),
+            F.sum(F.expr("if(boolean(on_time.greatest), sign, 0)")).alias("on_time_count"),
         )
         counts = (
             stacked(self.last_table.read(), gains)
@@ -80,8 +73,8 @@ class DriftAlerts(UpdatingJob):
     """Scores each athlete's weekly inflow of activities that production did not hold at the start.
 
     An activity counts in the week of its first message. If an even earlier message turns up, the
-    activity moves to that week. Those weeks are published last, so that a replayed micro-batch
-    finds the same moves again.
+    activity moves to that week. The state holds each id's first week for each athlete, and marks
+    the ids of production.
     """
 
     name = "drift_alerts"
@@ -89,32 +82,32 @@ class DriftAlerts(UpdatingJob):
 
     def __init__(self, warehouse: Warehouse, stream: DataFrame | None = None):
         super().__init__(warehouse, stream)
-        self.history = warehouse.table("alert_history").create_from(warehouse.production.latest())
         self.baselines = warehouse.table("alert_baselines")
-        self.baselines.replace(athlete_baselines(self.history.read()), Batch("first start"))
-        self.alerts = warehouse.table(self.name).create(DRIFT_ALERTS, ["athlete_id", "week_start"])
-        self.last_table = warehouse.table("first_weeks").create(self.output.schema, _ACTIVITY)
+        self.baselines.replace(athlete_baselines(warehouse.activities()), Batch("first start"))
+        keys = ["athlete_id", "week_start"]
+        self.last_table = warehouse.table(self.name).create(DRIFT_ALERTS, keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        received = week_start("received_at").alias("week_start")
-        return stream.where(has_id()).select(*_ACTIVITY, received)
+        def seed(production: DataFrame) -> DataFrame:
+            return _events(production, F.lit("known"), F.lit(""))
+
+        week = F.unix_date(week_start("received_at")).cast("bigint")
+        events = _events(stream, F.col("athlete_id"), F.concat_ws(",", sortable(week), week))
+        return (
+            self.remembering(events, seed)
+            .where("NOT map_contains_key(slots, 'known')")
+            .select("sign", F.explode("slots").alias("athlete", "weeks"))
+            .selectExpr(
+                "bigint(athlete) AS athlete_id",
+                "date_from_unix_date(int(split_part(weeks.least, ',', 2))) AS week_start",
+                "sign AS new_count",
+            )
+        )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        in_and_out = "stack(2, week_start, 1L, former_week, -1L) AS (week_start, new_count)"
-        with materialized_briefly(self._moves(rows)) as moves:
-            changes = moves.selectExpr("athlete_id", in_and_out).dropna()
-            self.alerts.put(self._scored(with_stored_amounts(self.alerts, changes)), batch)
-            self.last_table.put(moves, batch)
-
-    def _moves(self, rows: DataFrame) -> DataFrame:
-        """The activities that get their first week, or one before their ``former_week``."""
-        earliest = rows.groupBy(*_ACTIVITY).agg(F.min("week_start").alias("week_start"))
-        stored = matching(self.last_table.read(), rows, _ACTIVITY)
-        return lookup(
-            unknown_rows(earliest, self.history.read()),
-            stored.withColumnRenamed("week_start", "former_week"),
-            _ACTIVITY,
-        ).where("former_week IS NULL OR week_start < former_week")
+        with materialized_briefly(rows) as moves:
+            counts = with_stored_amounts(self.last_table, moves, dates_in(moves, "week_start"))
+            self.last_table.put(self._scored(counts), batch)
 
     def _scored(self, counts: DataFrame) -> DataFrame:
         score = F.col("z_score")
@@ -126,16 +119,16 @@ class DriftAlerts(UpdatingJob):
         )
 
     def result(self) -> DataFrame:
-        return self.alerts.read().where("new_count > 0")
+        return self.last_table.read().where("new_count > 0")
 
 
 class KudosGains(UpdatingJob):
     """Totals the steps between each activity's consecutive kudos counts, per athlete and day.
 
-    A late message can fall between any two others, so all counts are kept, in a narrow table
-    instead of in one ever-growing state row per activity. A micro-batch revisits an activity only
-    from the message before its earliest new one, and adds the difference between the steps with
-    and without the new messages. The counts are published last, so a replay sees the same news.
+    A late message can fall between any two others, so all counts are kept, in a narrow table by
+    day. The state holds each activity's first and last count of every day. A micro-batch therefore
+    reads only the days of its own messages, and adds the difference between the steps with and
+    without those. The counts are published last, so a replay sees the same news.
     """
 
     name = "kudos_gains"
@@ -144,39 +137,55 @@ class KudosGains(UpdatingJob):
     def __init__(self, warehouse: Warehouse, stream: DataFrame | None = None):
         super().__init__(warehouse, stream)
         self.totals = warehouse.table(self.name).create(KUDOS_GAINS, ["athlete_id", "received_day"])
-        self.last_table = warehouse.table("kudos_readings").create(self.output.schema)
+        readings = self.output.drop("is_stored").schema
+        self.last_table = warehouse.table("kudos_readings").create(readings, partitioned_by="day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        counted = stream.where(has_id() & has_kudos())
-        return counted.select("id", *FEED_ORDER, "athlete_id", "kudos_count")
+        """The messages, and the stored ones at the ends of their activities' days."""
+        counted = stream.where(has_id() & has_kudos()).select("id", *_READING)
+        reading = F.concat_ws(",", sortable_feed_order(), *_READING)
+        events = _events(counted, F.to_date("received_at"), reading)
+        ends = "explode(concat(map_values(slots).least, map_values(slots).greatest)) AS written"
+        fields = [
+            F.split("written", ",")[place].cast(counted.schema[name].dataType).alias(name)
+            for place, name in enumerate(_READING, start=1)
+        ]
+        stored = self.remembering(events).where("sign < 0").selectExpr("key AS id", ends)
+        return stacked(counted, stored.select("id", *fields, F.lit(True).alias("is_stored")))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.last_table.compact_if_scattered()
-        distinct_messages = (
-            stacked(self._neighbours(rows).withColumn("is_stored", F.lit(True)), rows)
-            .groupBy(*rows.columns)
-            .agg((F.count("is_stored") > 0).alias("is_stored"))
-        )
-        with materialized_briefly(distinct_messages) as messages:
-            self.totals.put(with_stored_amounts(self.totals, _step_changes(messages)), batch)
-            self.last_table.append(messages.where("NOT is_stored").drop("is_stored"), batch)
-
-    def _neighbours(self, rows: DataFrame) -> DataFrame:
-        """The stored messages whose steps new ones can change, and the one just before those."""
-        earliest = rows.groupBy("id").agg(F.min("received_at").alias("since"))
-        stored = lookup(self.last_table.read(), earliest, ["id"], "inner")
-        last_before = latest_per_key(stored.where("received_at < since"), ["id"], FEED_ORDER)
-        return stacked(stored.where("received_at >= since"), last_before).drop("since")
+        day = F.to_date("received_at")
+        with materialized_briefly(rows) as arrived:
+            days = dates_in(arrived.where("is_stored IS NULL"), day)
+            with materialized_briefly(self._with_neighbours(arrived, days)) as messages:
+                changes, changed_days = _step_changes(messages), dates_in(messages, day)
+                self.totals.put(with_stored_amounts(self.totals, changes, changed_days), batch)
+                news = messages.where("NOT is_stored").drop("is_stored")
+                dated = news.withColumn("day", day.cast("string"))
+                self.last_table.append_to_partitions(dated, "day", batch)
+
+    def _with_neighbours(self, arrived: DataFrame, days: list[date]) -> DataFrame:
+        """Each new message once, with at least the stored ones just before and after it."""
+        same_days = self.last_table.read_partitions({day.isoformat() for day in days})
+        stored = matching(same_days, arrived, ["id"]).withColumn("is_stored", F.lit(True))
+        messages = stacked(arrived, stored).groupBy("id", *_READING)
+        return messages.agg((F.count("is_stored") > 0).alias("is_stored"))
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
+def _events(rows: DataFrame, slot: Column, value: Column) -> DataFrame:
+    """What `UpdatingJob.remembering` takes, from the rows that have an id."""
+    texts = (column.cast("string") for column in (slot, value))
+    return rows.where(has_id()).select("id", *texts).toDF(*EVENT_COLUMNS)
+
+
 def _step_changes(messages: DataFrame) -> DataFrame:
     """What each message adds to the totals now, less what it added while it ``is_stored``."""
     is_stored, reading = F.col("is_stored"), F.struct(*FEED_ORDER, "kudos_count")
     ordered = with_preceding(
-        with_blocks(messages, ["id"], hour_number("received_at")),
+        with_even_blocks(messages, ["id"], FEED_ORDER),
         ["id"],
         FEED_ORDER,
         previous=(F.max, reading),

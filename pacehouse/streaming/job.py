@@ -5,17 +5,19 @@ tables, both of which can outgrow memory.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import date, timedelta
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pacehouse.files import Journal
 from pacehouse.operators.joins import matching, stacked
 from pacehouse.sources.inputs import stream_files, stream_input
+from pacehouse.streaming.extremes import changing_extremes
 from pacehouse.warehouse import Batch, VersionedTable, Warehouse
 
 # They apply unless the session has chosen otherwise.
@@ -112,6 +114,24 @@ class UpdatingJob(StreamJob):
     def writer(self) -> DataStreamWriter:
         return self.output.writeStream.outputMode("update").foreachBatch(self._apply_once)
 
+    def remembering(
+        self, events: DataFrame, seed: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The `changing_extremes` of events about activities, sized for production at the start.
+
+        ``seed`` turns production, as it is at the first start, into further events. They are stored
+        once, and all arrive in the first micro-batch.
+        """
+        spark, production = self.warehouse.spark, self.warehouse.activities
+        size = Journal(spark, f"{self.folder}/size")
+        if size.last_number() < 0:
+            size.claim(0, production().count())
+        if seed:
+            seeds = self.warehouse.table(f"{self.name}_seeds")
+            (folder,) = seeds.replace(seed(production()), Batch("first start")).latest().folders
+            events = events.union(spark.readStream.schema(events.schema).parquet(folder))
+        return changing_extremes(events, size.read(0))
+
     def _apply_once(self, rows: DataFrame, number: int) -> None:
         batch = Batch(self.name, number)
         if self.last_table.has_applied(batch):
@@ -121,10 +141,19 @@ class UpdatingJob(StreamJob):
             self.apply(rows, batch)
 
 
-def with_stored_amounts(table: VersionedTable, changes: DataFrame) -> DataFrame:
-    """Add up ``changes`` by the table's keys, together with what the table holds for those keys."""
+def dates_in(rows: DataFrame, day: Column | str) -> list[date]:
+    """The distinct dates of a micro-batch, whose number the calendar bounds."""
+    return [found for (found,) in rows.select(day).distinct().collect()]
+
+
+def with_stored_amounts(table: VersionedTable, changes: DataFrame, dates: list[date]) -> DataFrame:
+    """Add up ``changes`` by the table's keys, together with what the table holds for those keys.
+
+    The last key is a date, and only the stored rows of the given ``dates`` are read.
+    """
     keys = table.latest().keys
-    stored = matching(table.read().select(*changes.columns), changes, keys)
+    recent = table.read().where(F.col(keys[-1]).isin(dates))
+    stored = matching(recent.select(*changes.columns), changes, keys)
     amounts = (F.sum(name).alias(name) for name in changes.columns if name not in keys)
     return stacked(stored, changes).groupBy(*keys).agg(*amounts)
 

@@ -6,37 +6,37 @@ it. Only the activities that a micro-batch mentions are passed on.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pacehouse.functions.dates import month_start
 from pacehouse.functions.measures import has_id, is_run
 from pacehouse.operators.joins import stacked
 from pacehouse.operators.reuse import materialized_briefly
-from pacehouse.operators.upsert import latest_per_key, replaced_rows
+from pacehouse.operators.upsert import latest_per_key
 from pacehouse.reports.running import rounded_summary
-from pacehouse.schema import ACTIVITY, FEED_ORDER, INPUT_SCHEMAS
+from pacehouse.schema import ACTIVITY, BIGINT, FEED_ORDER, INPUT_SCHEMAS, INT, struct_of
+from pacehouse.session import small_table
+from pacehouse.streaming.extremes import EVENT_COLUMNS, FEED_ORDER_DIGITS, sortable_feed_order
 from pacehouse.streaming.job import UpdatingJob
 from pacehouse.warehouse import Batch, Warehouse
 
-# What the monthly summary adds up, in types in which taking a row back leaves no residue.
+# What the summary needs to know of a run, and how many such rows there are.
+_MEASURES = ["distance", "moving_time", "total_elevation_gain", "athlete_count", "kudos_count"]
+_RUN = struct_of(month=INT, **{name: ACTIVITY[name].dataType for name in _MEASURES}, rows=BIGINT)
+# What it adds up, in types in which taking a row back leaves no residue. A double that is too large
+# for them is counted in a larger unit, a power of two, and each unit has sums of its own.
+_UNITS = {
+    f"{name}_unit": f"if(abs({value}) < 1e12, 1D, pow(2, floor(log2(abs({value}))) - 38))"
+    for name, value in (("metres", "distance"), ("seconds", "moving_time"))
+}
 _SUMMED = {
-    "metres": "try_cast(distance AS decimal(32,10))",
-    "seconds": "try_cast(moving_time AS decimal(32,10))",
+    "metres": "cast(distance / metres_unit AS decimal(23,10))",
+    "seconds": "cast(moving_time / seconds_unit AS decimal(23,10))",
     "climb": "total_elevation_gain",
-    "people": "bigint(athlete_count)",
-    "kudos": "bigint(kudos_count)",
-    "kudos_squares": "cast(bigint(kudos_count) * kudos_count AS decimal(38,0))",
+    "people": "athlete_count",
+    "kudos": "kudos_count",
+    "kudos_squares": "bigint(kudos_count) * kudos_count",
 }
-_SUMMARY_INPUTS = (
-    "id",
-    "type",
-    "start_date",
-    "distance",
-    "moving_time",
-    "total_elevation_gain",
-    "athlete_count",
-    "kudos_count",
-)
+_SUMS_KEY = ["activity_month", *_UNITS]
 
 
 class LiveProduction(UpdatingJob):
@@ -65,9 +65,8 @@ class LiveProduction(UpdatingJob):
 class LiveMonthlySummary(UpdatingJob):
     """Adds each activity's newest state to the monthly sums and takes back the rows it replaces.
 
-    To know those rows, the job follows the feed in a narrow table of its own. That table begins as
-    production's files at the first start, without a copy. It is published last, so that a replayed
-    micro-batch still finds the rows that it has to take back.
+    The state knows those rows: it holds each id's runs in production at the first start, one slot
+    for each different one, and in the slot "feed" the id's newest message.
     """
 
     name = "live_monthly_summary"
@@ -75,60 +74,62 @@ class LiveMonthlySummary(UpdatingJob):
 
     def __init__(self, warehouse: Warehouse, stream: DataFrame | None = None):
         super().__init__(warehouse, stream)
-        narrow = StructType([ACTIVITY[name] for name in _SUMMARY_INPUTS])
-        self.last_table = warehouse.table("summarised_rows")
-        self.last_table.create_from(warehouse.production.latest().shaped_like(narrow))
-        self.sums = warehouse.table("monthly_sums")
-        self.summary = warehouse.table(self.name)
-        if not self.summary.exists():
-            self._publish(monthly_sums(self.last_table.read()), Batch("first start"))
+        no_sums = monthly_sums(small_table(warehouse.spark, [], self.output.schema))
+        self.sums = warehouse.table("monthly_sums").create(no_sums.schema)
+        self.last_table = warehouse.table(self.name).create(summary_of_sums(no_sums).schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        messages = stream.where(has_id()).select(*_SUMMARY_INPUTS, *FEED_ORDER)
-        return latest_per_key(messages, ["id"], FEED_ORDER)
+        run = F.to_csv(F.struct(F.unix_date(month_start("start_date")), *_MEASURES))
+        key = F.col("id").alias("key")
+
+        def seed(production: DataFrame) -> DataFrame:
+            runs = production.where(is_run()).groupBy(key, run.alias("slot")).count()
+            return runs.selectExpr("key", "slot", "string(count) AS value")
+
+        value = F.concat_ws("", sortable_feed_order(), F.when(is_run(), F.concat(run, F.lit(",1"))))
+        messages = stream.where(has_id()).select(key, F.lit("feed"), value).toDF(*EVENT_COLUMNS)
+        counted = f"""if(
+            map_contains_key(slots, 'feed'),
+            array_remove(array(substr(slots.feed.greatest, {FEED_ORDER_DIGITS + 1})), ''),
+            transform(map_entries(slots), it -> it.key || ',' || it.value.least))"""
+        runs = f"inline(transform({counted}, written -> from_csv(written, '{_RUN.toDDL()}')))"
+        return self.remembering(messages, seed).selectExpr("sign", runs)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with materialized_briefly(rows) as newest:
-            replaced = monthly_sums(replaced_rows(self.last_table.read(), newest))
-            amounts = replaced.columns[1:]
-            taken_back = replaced.withColumns({name: F.negative(name) for name in amounts})
-            sums = (
-                stacked(self.sums.read(), monthly_sums(newest), taken_back)
-                .groupBy("activity_month")
-                .agg(*(F.sum(name).alias(name) for name in amounts))
-            )
-            self._publish(sums.where("runs > 0"), batch)
-            self.last_table.put(newest, batch)
-
-    def _publish(self, sums: DataFrame, batch: Batch) -> None:
-        self.summary.replace(summary_of_sums(self.sums.replace(sums, batch).read()), batch)
-
-    def result(self) -> DataFrame:
-        return self.summary.read()
-
-
-def monthly_sums(activities: DataFrame) -> DataFrame:
-    """Each month's runs, with the sum and the number of values of everything that is summed."""
-    parts = ["count(*) AS runs"]
+        with materialized_briefly(monthly_sums(rows)) as changes:
+            amounts = (F.sum(name).alias(name) for name in changes.drop(*_SUMS_KEY).columns)
+            sums = stacked(self.sums.read(), changes).groupBy(*_SUMS_KEY).agg(*amounts)
+            self.sums.replace(sums.where("runs > 0"), batch)
+        self.last_table.replace(summary_of_sums(self.sums.read()), batch)
+
+
+def monthly_sums(runs: DataFrame) -> DataFrame:
+    """By month and units, the signed sum and number of values of everything that is summed."""
+    parts = ["sum(sign * rows) AS runs"]
     for name, value in _SUMMED.items():
-        parts += [f"sum({value}) AS {name}_sum", f"count({value}) AS {name}_values"]
-    return (
-        activities.where(is_run())
-        .groupBy(month_start("start_date").alias("activity_month"))
-        .agg(*map(F.expr, parts))
-    )
+        parts.append(f"sum(({value}) * cast(sign * rows AS decimal(14,0))) AS {name}_sum")
+        parts.append(f"sum(if(({value}) IS NULL, 0, sign * rows)) AS {name}_values")
+    keys = {"activity_month": "date_from_unix_date(month)", **_UNITS}
+    keyed = runs.withColumns({name: F.expr(key) for name, key in keys.items()})
+    return keyed.groupBy(*keys).agg(*map(F.expr, parts))
 
 
 def summary_of_sums(sums: DataFrame) -> DataFrame:
     """The monthly summary from `monthly_sums`. A sum whose values were all taken back is null."""
-    spread = "kudos_values * kudos_squares_sum - cast(kudos_sum AS decimal(19,0)) * kudos_sum"
-    totals = sums.selectExpr(
-        "activity_month",
-        *(f"if({name}_values > 0, {name}_sum, NULL) AS {name}" for name in _SUMMED),
-        "try_divide(people_sum, people_values) AS people_mean",
-        "try_divide(kudos_sum, kudos_values) AS kudos_mean",
-        f"sqrt(try_divide(double({spread}), kudos_values * (kudos_values - 1D))) AS kudos_std",
-    )
+    parts = []
+    for name in _SUMMED:
+        amount = f"{name}_sum * {name}_unit" if f"{name}_unit" in _UNITS else f"{name}_sum"
+        parts.append(f"sum(if({name}_values > 0, {amount}, NULL)) AS {name}")
+        parts.append(f"sum({name}_values) AS {name}_count")
+    months = sums.groupBy("activity_month").agg(*map(F.expr, parts))
+    spread = "kudos_count * kudos_squares - cast(kudos AS decimal(19,0)) * bigint(kudos)"
+    derived = {
+        "people": "bigint(people)",
+        "people_mean": "try_divide(bigint(people), people_count)",
+        "kudos_mean": "try_divide(bigint(kudos), kudos_count)",
+        "kudos_std": f"sqrt(try_divide(double({spread}), kudos_count * (kudos_count - 1D)))",
+    }
+    totals = months.withColumns({name: F.expr(value) for name, value in derived.items()})
     return rounded_summary(totals, "activity_month")
 
 

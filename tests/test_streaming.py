@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -14,7 +15,7 @@ from pacehouse.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, query, specified, values
 from tests.support.failures import crash_on_publish
-from tests.support.rows import RUN_AT, activity, land, message, page
+from tests.support.rows import RUN_AT, activity, frame, land, message, page
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 ARRIVING = ("api_pages", "export_lines", "activity_feed")
@@ -33,7 +34,8 @@ def followed(spark, tmp_path_factory):
         random.Random(1).shuffle(tables[table])
     runs = [partial(job, spark, source, str(folder / name)) for name, job in STREAMS.items()]
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("pacehouse.warehouse.table.MAX_PIECES", 2)
+        for module in ("table", "production"):
+            patch.setattr(f"pacehouse.warehouse.{module}.MAX_PIECES", 2)
         for part in range(DELIVERIES):
             land(source, **{table: tables[table][part::DELIVERIES] for table in ARRIVING})
             side_by_side(spark, *runs)
@@ -68,9 +70,9 @@ def test_unusable_rows_are_quarantined_exactly_once(followed):
     "name, last_table",
     [
         ("stream_upsert_production", "production"),
-        ("stream_monthly_summary", "summarised_rows"),
+        ("stream_monthly_summary", "live_monthly_summary"),
         ("stream_weekly_counts", "weekly_counts"),
-        ("stream_drift_alerts", "first_weeks"),
+        ("stream_drift_alerts", "drift_alerts"),
         ("stream_kudos_gains", "kudos_readings"),
     ],
 )
@@ -92,6 +94,39 @@ def test_a_replayed_micro_batch_takes_effect_once(spark, source, root, name, las
     assert_same_rows(STREAMS[name](spark, source, root), specified(source, name))
 
 
+def test_huge_distances_are_counted_and_taken_back_without_residue(spark, source, root):
+    land(source, activities=[activity("1", distance=1609.0), activity("2", distance=1e300)])
+    for day, distance, miles in ((11, 1.2e22, pytest.approx(1.2e22 / 1609)), (12, 3218.0, 3)):
+        edit = message("2", f"2023-01-{day}", "2022-06-01", distance=distance)
+        summary = STREAMS["stream_monthly_summary"](spark, land(source, activity_feed=[edit]), root)
+        assert values(summary, "total_miles_ran") == [miles]
+
+
+@pytest.mark.parametrize("name", ["monthly_summary", "drift_alerts", "kudos_gains"])
+def test_a_micro_batch_reads_neither_production_nor_earlier_days(spark, source, root, name):
+    history = [activity(str(n), kudos_count=n) for n in range(50)]
+    feed = [message(str(n), "2023-01-11", kudos_count=n) for n in range(40, 60)]
+    STREAMS[f"stream_{name}"](spark, land(source, activities=history, activity_feed=feed), root)
+    news = [message(id, "2023-01-18", kudos_count=1) for id in ("7", "55", "new")]
+    land(source, activity_feed=news)
+    expected = specified(source, f"stream_{name}")
+
+    # Deliberately damaged, so that any attempt to read them fails.
+    old_files = "source/activities.parquet/*", "*/tables/*_seeds/data/*/p*", "**/day=2023-01-11/p*"
+    for file in (file for pattern in old_files for file in Path(root).parent.glob(pattern)):
+        file.write_bytes(b"damaged")
+    assert_same_rows(STREAMS[f"stream_{name}"](spark, source, root), expected)
+
+
+def test_small_batches_never_rewrite_production(spark, warehouse, source):
+    land(source, activities=[activity("1"), activity("2")])
+    for kudos in range(40):
+        warehouse.production.put(frame(spark, [activity("1", kudos_count=kudos)]))
+    first, *_, last = warehouse.production.history()
+    assert last.folders == first.folders and len(last.overlays) < 10
+    assert values(warehouse.activities(), "id", "kudos_count") == [("1", 39), ("2", None)]
+
+
 def test_a_running_stream_joins_two_bursts_when_a_late_request_lands(warehouse, source):
     def requests(*minutes: int) -> list[dict]:
         return [page(1, None, fetched_at=RUN_AT + timedelta(minutes=after)) for after in minutes]

@@ -57,7 +57,7 @@ class Corpus:
         """The table's rows with the columns that ``results`` has for their keys, or nulls."""
         added = [name for name in results.columns if name not in KEY]
         rows = self._docs.drop(*added).select(*self._key, F.struct("*").alias("row"))
-        return lookup(rows, results, KEY).select("row.*", *added)
+        return lookup(rows, results.hint("shuffle_hash"), KEY).select("row.*", *added)
 
     def without(self, keys: DataFrame) -> DataFrame:
         """One of the table's rows for each document but those with the given keys."""

@@ -80,13 +80,13 @@ def _first_windows(texts: DataFrame, suspects: DataFrame, depth: int, store: Sto
         partial(_cut_out_stretches, depth=depth),
         f"{KEY_COLUMNS}, start int, bucket bigint, divided boolean, piece binary",
     )
-    in_buckets = pieces.repartition("bucket").sortWithinPartitions("bucket", *KEY, "start")
-    firsts = store(
-        in_buckets.mapInArrow(
-            partial(_sort_buckets, depth=depth),
-            f"{KEY_COLUMNS}, start int, windows int, contested binary",
-        )
-    )
+    sort = partial(_sort_buckets, depth=depth)
+    columns = f"{KEY_COLUMNS}, start int, windows int, contested binary"
+    # Stored in between, so that the two shuffles of text are never on disk together.
+    with scratch() as store_briefly:
+        in_buckets = store_briefly(pieces).repartition("bucket")
+        in_order = in_buckets.sortWithinPartitions("bucket", *KEY, "start")
+        firsts = store(in_order.mapInArrow(sort, columns))
     contests = firsts.where("contested IS NOT NULL").groupBy("contested")
     winners = contests.agg(F.min(F.struct(*KEY, "start", "windows")).alias("first"))
     return firsts.where("contested IS NULL").drop("contested").union(winners.select("first.*"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pacehouse.llm import arrays
 from pacehouse.llm.arrays import Batches
-from pacehouse.llm.corpus import doc_id, whole_text
+from pacehouse.llm.corpus import doc_id, unicode_text
 from pacehouse.llm.merges import Merges
 
 DEFAULT_FILE = "word_bpe_49k.json"
@@ -171,7 +171,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             ids = arrays.lists(*tokenizer.encode(chunk["text"]))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
 
-    texts = docs.select(doc_id(), whole_text())
+    texts = docs.select(doc_id(), unicode_text())
     return texts.mapInArrow(encode_batches, "doc_id bigint, ids array<int>")
 
 

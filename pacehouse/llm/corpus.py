@@ -30,6 +30,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def unicode_text() -> Column:
+    """`whole_text` for work on characters: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 class Corpus:
     """A table of documents as texts with unique keys, and the way back to the table's rows."""
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pacehouse.llm import arrays
 from pacehouse.llm.arrays import Batches
 from pacehouse.llm.bpe import ENCODE_BYTES, Tokenizer
-from pacehouse.llm.corpus import doc_id, whole_text
+from pacehouse.llm.corpus import doc_id, unicode_text
 from pacehouse.llm.packing_plan import Plan, plan_sequences
 from pacehouse.llm.scratch import stored
 from pacehouse.llm.tables import constant_table
@@ -60,7 +60,7 @@ def document_pieces(
             )
 
     columns = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, tokens binary"
-    return docs.select(doc_id(), whole_text()).mapInArrow(cut, columns)
+    return docs.select(doc_id(), unicode_text()).mapInArrow(cut, columns)
 
 
 def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:

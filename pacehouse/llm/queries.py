@@ -1,6 +1,6 @@
 """Each operator applied to a whole table of a source folder, with the settings used in production.
 
-The results are for audits and for comparing runs, so bulky outputs are given as digests.
+The results are for audits and for comparing runs, so most bulky outputs are given as digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,13 +81,16 @@ def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document repeats passages of earlier ones, and a digest of the rest."""
-    return _removal_report(remove_repeated_passages(_documents(spark, sf_dir)), "kept_text")
+    """How much of each document repeats passages of earlier ones, which those are, and the rest."""
+    sources = F.sort_array(F.array_distinct("removed_spans.source_id")).alias("source_ids")
+    cut = remove_repeated_passages(_documents(spark, sf_dir))
+    return cut.select("doc_id", *_removal_figures(), sources, F.col("kept_text").alias("text"))
 
 
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document lies in 100 bytes that came before, and a digest of the rest."""
-    return _removal_report(remove_repeated_bytes(_documents(spark, sf_dir)), "kept_bytes")
+    cut = remove_repeated_bytes(_documents(spark, sf_dir))
+    return cut.select("doc_id", *_removal_figures(), F.sha2("kept_bytes", 256).alias("kept_sha256"))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,12 +124,10 @@ def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % LABEL_FOLDS).eqNullSafe(0)
 
 
-def _removal_report(cut: DataFrame, kept: str) -> DataFrame:
+def _removal_figures() -> list[Column]:
     removed = F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)")
-    return cut.select(
-        "doc_id",
+    return [
         F.octet_length(whole_text()).cast("bigint").alias("n_bytes"),
         removed.alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
-        F.sha2(kept, 256).alias("kept_sha256"),
-    )
+    ]

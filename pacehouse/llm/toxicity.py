@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType
 
 from pacehouse.llm import arrays
 from pacehouse.llm.arrays import Batches
-from pacehouse.llm.corpus import doc_id, whole_text
+from pacehouse.llm.corpus import doc_id, unicode_text
 from pacehouse.llm.descent import minimize
 from pacehouse.llm.scratch import scratch
 from pacehouse.llm.words import ALPHANUMERIC, Words
@@ -76,7 +76,7 @@ def train_toxicity_model(
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
-    texts = docs.select(doc_id(), whole_text()).withColumn("text_hash", F.xxhash64("text"))
+    texts = docs.select(doc_id(), unicode_text()).withColumn("text_hash", F.xxhash64("text"))
     known = labels.select(doc_id(), F.col("toxic").cast("int")).dropna()
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
     with scratch() as store:
@@ -114,7 +114,7 @@ def _score(model: ToxicityModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         return model.score(texts)
 
-    return F.arrow_udf(score, DoubleType())(whole_text())
+    return F.arrow_udf(score, DoubleType())(unicode_text())
 
 
 def _sketch(batches: Batches) -> Batches:

@@ -73,6 +73,12 @@ def test_a_byte_level_vocabulary_gives_the_text_back():
     assert own.decode(arrays.lists(*own.encode(texts))) == texts
 
 
+def test_a_text_that_is_not_utf8_is_mended(spark, both):
+    # Deliberately cut within a character.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61C3') AS text")
+    assert values(bpe.encode(docs, both[0]), "ids") == [both[1].encode("a\ufffd").ids]
+
+
 def test_odd_ids(spark, both):
     own, library = both
     rows = [(1, None), (2, [None, -1, 70, 10**6, 10**12, 127])]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pacehouse.llm import license_templates as templates
 from pacehouse.llm.corpus import KEY, Corpus, whole_text
 from pacehouse.llm.descent import minimize
-from pacehouse.llm.tables import constant, constant_table
+from pacehouse.llm.tables import constant, constant_table, drawn_by_lot
 
 UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *sorted(templates.NAMES.keys() | templates.NOTICES.keys())]
@@ -182,7 +182,7 @@ def _written_examples() -> list[tuple[str, str]]:
 
 def _sampled_prose(docs: DataFrame, grams: list[int], documents: int, size: int) -> np.ndarray:
     """Which features each sampled paragraph has. The last row stands for those that have none."""
-    texts = docs.select(whole_text()).orderBy(F.xxhash64("doc_id", "text")).limit(documents)
+    texts = drawn_by_lot(docs.select("doc_id", whole_text()), documents, "doc_id", "text")
     paragraphs = texts.select(_paragraphs().alias("number", "paragraph")).drop("number").distinct()
     drawn = paragraphs.withColumn("lot", F.xxhash64("paragraph")).orderBy("lot").limit(size)
     described = sorted(_features(drawn, ["lot"], grams).collect())

@@ -1,4 +1,4 @@
-"""The corpus tables of a source folder, and small tables made of constants."""
+"""The corpus tables of a source folder, bounded samples, and small tables made of constants."""
 
 import json
 from collections.abc import Iterable
@@ -15,6 +15,16 @@ def read_table(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(input_path(sf_dir, table))
 
 
+def drawn_by_lot(rows: DataFrame, size: int, *by: str) -> DataFrame:
+    """At most ``size`` rows, those with the least hashes of some columns.
+
+    Lots that stand no chance are dropped where they are read. Otherwise each task would send its
+    own best to one last task, whose input would grow with the table.
+    """
+    lot, share = F.xxhash64(*by), (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(size)
+
+
 def constant(value: object, data_type: str) -> Column:
     """Nested lists and dicts as one literal, which is planned faster than one per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -84,15 +84,14 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = Non
         partial(_signed_stretches, search=search),
         f"{KEY_COLUMNS}, signature bigint, start int, end int",
     )
+    columns = f"{KEY_COLUMNS}, start int, end int, source_id bigint, unsettled bigint"
     with scratch() as store:
-        shared = store(repeated(stretches, "signature").drop("occurrences"))
-        candidates = store(_candidates(shared))
-        findings = store(
-            _with_texts(candidates, corpus.texts).mapInArrow(
-                partial(_verify, search=search),
-                f"{KEY_COLUMNS}, start int, end int, source_id bigint, unsettled bigint",
-            )
-        )
+        with scratch() as store_briefly:
+            shared = store_briefly(repeated(stretches, "signature").drop("occurrences"))
+            candidates = store(_candidates(shared))
+        sourced = store(_with_sources(candidates, corpus.texts))
+        suspects = lookup(corpus.texts, sourced, KEY, "inner")
+        findings = store(suspects.mapInArrow(partial(_verify, search=search), columns))
         verified = findings.where("unsettled IS NULL").drop("unsettled")
         spans = verified.unionByName(_settled_by_content(findings.where("unsettled IS NOT NULL")))
         removed = stored(merged_spans(spans, F.min("source_id").alias("source_id")))
@@ -124,16 +123,15 @@ def _candidates(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each document with its ``candidates``, which hold the ``passage`` of their source."""
+def _with_sources(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each document's ``candidates``, which hold the ``passage`` of their source."""
     sourced = lookup(candidates, texts.toDF(*SOURCE_KEY, "text"), SOURCE_KEY, "inner")
     passage = F.expr(
         "if(doc_id <=> source_id AND variant = source_variant, '',"
         " string(substring(binary(text), source_start + 1, source_end - source_start)))"
     )
     candidate = F.struct("start", "end", "stretches", "source_id", passage.alias("passage"))
-    by_document = sourced.groupBy(*KEY).agg(F.collect_list(candidate).alias("candidates"))
-    return lookup(texts, by_document, KEY, "inner")
+    return sourced.groupBy(*KEY).agg(F.collect_list(candidate).alias("candidates"))
 
 
 def _settled_by_content(passages: DataFrame) -> DataFrame:

@@ -2,22 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacehouse.functions.dates import MICROS_PER_HOUR, epoch_micros, hour_number
+from pacehouse.functions.dates import MICROS_PER_HOUR, epoch_micros
 from pacehouse.functions.measures import (
-    KUDOS_PARTS,
     METRES_PER_MILE,
     has_id,
-    has_kudos,
     is_dated,
     is_run,
+    kudos_parts,
     or_zero,
-    summed_kudos_parts,
 )
-from pacehouse.operators.joins import lookup
-from pacehouse.operators.ordered import with_blocks
+from pacehouse.operators.joins import lookup, stacked
+from pacehouse.operators.ordered import with_even_blocks, with_preceding
 from pacehouse.operators.reuse import materialized
 from pacehouse.quality.duplicates import repeated_ids
 from pacehouse.warehouse import Warehouse
@@ -43,62 +41,38 @@ def bounded_log_sql(value: str, low: float, typical: float, high: float) -> str:
 def with_history(runs: DataFrame) -> DataFrame:
     """Add what the athlete's strictly earlier runs say: all of them, the recent ones and the last.
 
-    The runs pass through one window. A busy athlete's are dealt into lanes by their hour, so that
-    a run shares its lane with the runs at the far edge of its recent span. The other lanes then
-    matter only in whole hours, and what they add comes from a table of hourly totals.
+    Runs that start together are summed first. Each such moment is taken back from the recent totals
+    where its span ends, so one running sum per athlete gives everything, in blocks for a busy one.
     """
-    marked = with_blocks(runs, ["athlete_id"], hour_number("start_date")).withColumns(
-        {
-            "lane": F.pmod("block", F.lit(RECENT_HOURS)),
-            "micros": epoch_micros(F.col("start_date")),
-            "activity_count": F.lit(1),
-            "kudos_values": has_kudos().cast("int"),
-            "kudos_sum": F.col("kudos_count"),
-        }
+    moment = ["athlete_id", "micros"]
+    timed = runs.withColumn("micros", epoch_micros(F.col("start_date")))
+    starts = materialized(timed.groupBy(*moment).agg(*kudos_parts()))
+    ends = starts.select(
+        "athlete_id",
+        (F.col("micros") + RECENT_HOURS * MICROS_PER_HOUR).alias("micros"),
+        *(F.col(part).alias(f"old_{part}") for part in ("kudos_sum", "kudos_values")),
     )
-    lane = Window.partitionBy("athlete_id", "lane").orderBy("micros")
-
-    def earlier(part: str) -> Column:
-        return _sum_back_from(1, part, lane) + or_zero(f"earlier_{part}")
-
-    def recent(part: str) -> Column:
-        too_old = _sum_back_from(RECENT_HOURS * MICROS_PER_HOUR + 1, part, lane)
-        return _sum_back_from(1, part, lane) - too_old + or_zero(f"recent_{part}")
-
-    last_micros = F.greatest(F.max("micros").over(_back_from(1, lane)), "last_micros")
-    return lookup(marked, _other_lanes(marked), ["athlete_id", "block"]).select(
-        *runs.columns,
-        earlier("activity_count").alias("earlier_runs"),
-        F.try_divide(earlier("kudos_sum"), earlier("kudos_values")).alias("earlier_avg_kudos"),
-        F.try_divide(recent("kudos_sum"), recent("kudos_values")).alias("recent_avg_kudos"),
-        ((F.col("micros") - last_micros) / MICROS_PER_HOUR).alias("rest_hours"),
+    events = stacked(starts, ends).withColumn("is_end", F.isnull("activity_count"))
+    totals = {part: (F.sum, F.col(part)) for part in events.drop(*moment, "is_end").columns}
+    swept = with_preceding(
+        with_even_blocks(events, ["athlete_id"], ["micros"]),
+        ["athlete_id"],
+        ["micros", "is_end"],
+        last_micros=(F.max, F.when(~F.col("is_end"), F.col("micros"))),
+        **totals,
     )
 
+    def recent(part: str) -> Column:
+        return F.col(part) - or_zero(f"old_{part}")
 
-def _other_lanes(marked: DataFrame) -> DataFrame:
-    """For each hour of a busy athlete, what the earlier hours outside its own lane hold."""
-    hours = Window.partitionBy("athlete_id").orderBy("block")
-    own_lane = Window.partitionBy("athlete_id", "lane").orderBy("block")
-    figures = [F.max("micros").over(_back_from(1, hours)).alias("last_micros")]
-    for part in KUDOS_PARTS:
-        so_far = _sum_back_from(1, part, hours)
-        figures.append((so_far - _sum_back_from(1, part, own_lane)).alias(f"earlier_{part}"))
-        figures.append((so_far - _sum_back_from(RECENT_HOURS, part, hours)).alias(f"recent_{part}"))
-    return materialized(
-        marked.where(F.isnotnull("block"))
-        .groupBy("athlete_id", "block", "lane")
-        .agg(*summed_kudos_parts(), F.max("micros").alias("micros"))
-        .select("athlete_id", "block", *figures)
+    history = swept.where("NOT is_end").select(
+        *moment,
+        or_zero("activity_count").alias("earlier_runs"),
+        F.try_divide("kudos_sum", "kudos_values").alias("earlier_avg_kudos"),
+        F.try_divide(recent("kudos_sum"), recent("kudos_values")).alias("recent_avg_kudos"),
+        ((F.col("micros") - F.col("last_micros")) / MICROS_PER_HOUR).alias("rest_hours"),
     )
-
-
-def _back_from(distance: int, ordered: WindowSpec) -> WindowSpec:
-    """Everything at least that far back. Unlike a sliding frame, it is never summed afresh."""
-    return ordered.rangeBetween(Window.unboundedPreceding, -distance)
-
-
-def _sum_back_from(distance: int, part: str, ordered: WindowSpec) -> Column:
-    return or_zero(F.sum(part).over(_back_from(distance, ordered)))
+    return lookup(timed, history, moment).drop("micros")
 
 
 def run_features(activities: DataFrame) -> DataFrame:

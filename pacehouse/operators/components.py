@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacehouse.operators.joins import lookup
-from pacehouse.operators.reuse import materialized
+from pacehouse.operators.reuse import materialized, materialized_briefly
 
 # Of Spark's Arrow batches of 10,000 rows, so a task holds a million edges at a time.
 BATCHES_PER_CHUNK = 100
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     forest = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     forest = materialized(_combined(forest.where("high != low")))
     while not _is_stars(forest):
-        forest = materialized(_combined(_small_star(materialized(_large_star(forest)))))
+        with materialized_briefly(_large_star(forest)) as flatter:
+            forest = materialized(_combined(_small_star(flatter)))
     return forest.toDF("node", "root")
 
 

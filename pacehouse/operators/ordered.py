@@ -1,7 +1,7 @@
 """Running aggregates over keys of any size.
 
 A window partitioned by a key sorts all of that key's rows in one task. Here a busy key is cut into
-blocks instead, such as the days of a timestamp, which different tasks can sort.
+blocks instead, which different tasks can sort.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,24 +14,10 @@ from pacehouse.operators.joins import lookup, stacked
 Combine = Callable[[str], Column]
 
 BUSY_ROWS = 5_000
-# This bounds the broadcast. Any further key holds at most one in this many of all rows.
-MAX_BUSY_KEYS = 100_000
+# This bounds the broadcast. Beyond it, a block holds about one in this many of all rows.
 MAX_CUTS = 100_000
 
 
-def with_blocks(
-    rows: DataFrame, keys: Sequence[str], block: Column, busy_rows: int = BUSY_ROWS
-) -> DataFrame:
-    """Add the ``block`` of the rows of busy keys, and null for the keys that need no cutting.
-
-    Which keys are cut changes only how the work is shared, never a result.
-    """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    busy = sizes.where(F.col("_rows") > busy_rows).orderBy(F.desc("_rows"), *keys)
-    found = lookup(rows, F.broadcast(busy.limit(MAX_BUSY_KEYS)), keys)
-    return found.withColumn("block", F.when(F.isnotnull("_rows"), block)).drop("_rows")
-
-
 def with_even_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], busy_rows: int = BUSY_ROWS
 ) -> DataFrame:

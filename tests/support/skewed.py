@@ -7,7 +7,7 @@ from pacehouse.operators.ordered import BUSY_ROWS
 from tests.support.awkward import awkward_tables
 from tests.support.rows import activity, body, log_entry, message, page
 
-HOT_ROWS = BUSY_ROWS + 1000
+HOT_ROWS = 3 * BUSY_ROWS
 
 
 def skewed_tables() -> dict[str, list[dict]]:

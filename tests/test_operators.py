@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pacehouse.operators import components, partners
-from pacehouse.operators.ordered import with_blocks, with_even_blocks, with_preceding
+from pacehouse.operators.ordered import with_even_blocks, with_preceding
 from pacehouse.operators.partners import partner_counts, shared_groups
 from pacehouse.operators.sampling import stratified_sample
 from pacehouse.operators.upsert import replaced_rows, surviving_rows, unknown_rows, upsert
@@ -30,7 +30,7 @@ def test_a_null_key_matches_nothing_and_repeats_are_kept(spark):
     assert values(upsert(current, incoming), "id") == [None, None, 1, 2, 2, 3, 3]
 
 
-@pytest.mark.parametrize("busy_rows", [0, 50, 10_000], ids=["all cut", "hot key cut", "none cut"])
+@pytest.mark.parametrize("busy_rows", [1, 50, 10_000], ids=["all cut", "hot key cut", "none cut"])
 def test_running_aggregates_do_not_depend_on_which_keys_are_cut(spark, busy_rows):
     draw = random.Random(1)
     keys, amounts = [1] * 60 + [None] * 30 + list(range(2, 32)), [None] * 19 + list(range(-9, 10))
@@ -41,7 +41,7 @@ def test_running_aggregates_do_not_depend_on_which_keys_are_cut(spark, busy_rows
         seen[key] += [] if value is None else [value]
 
     table = numbers(spark, rows, "key", "at", "value")
-    blocks = with_blocks(table, ["key"], F.floor(F.col("at") / 7), busy_rows)
+    blocks = with_even_blocks(table, ["key"], ["at"], busy_rows)
     value = F.col("value")
     swept = with_preceding(blocks, ["key"], ["at"], total=(F.sum, value), best=(F.max, value))
     assert values(swept, "at", "total", "best") == expected

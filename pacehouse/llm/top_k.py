@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pacehouse.llm import arrays
 from pacehouse.llm.arrays import Batches
 from pacehouse.llm.scratch import scratch, stored
+from pacehouse.llm.tables import drawn_by_lot
 
 PIVOTS = 32
 # The pivots are chosen among so many vectors. That affects the speed, never the result.
@@ -63,7 +64,7 @@ def top_inner_products(
             store(items.groupBy("vec_id").agg(F.max("vector").alias("vector")))
             for items in (queries, candidates)
         )
-        sample = candidates.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE).toArrow()
+        sample = drawn_by_lot(candidates, PIVOT_SAMPLE, "vec_id").toArrow()
         measure = partial(_measure, pivots=_far_apart(_matrix(sample["vector"]), pivots))
         columns = "vec_id bigint, vector array<bigint>, distances array<double>"
         queries, candidates = (

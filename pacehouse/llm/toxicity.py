@@ -23,6 +23,7 @@ from pacehouse.llm.arrays import Batches
 from pacehouse.llm.corpus import doc_id, unicode_text
 from pacehouse.llm.descent import minimize
 from pacehouse.llm.scratch import scratch
+from pacehouse.llm.tables import drawn_by_lot
 from pacehouse.llm.words import ALPHANUMERIC, Words
 from pacehouse.operators.joins import lookup
 
@@ -148,8 +149,7 @@ def _toxic_share(sketched: DataFrame) -> float:
 
 
 def _drawn(sketched: DataFrame, size: int) -> DataFrame:
-    lot = F.xxhash64("text_hash")
-    return _without_copies(sketched).select("text_hash").orderBy(lot).limit(size)
+    return drawn_by_lot(_without_copies(sketched).select("text_hash"), size, "text_hash")
 
 
 def _telling_features(sample: DataFrame, prior: float) -> np.ndarray:

@@ -39,8 +39,10 @@ def cut_spans(corpus: Corpus, removed: DataFrame, into: str) -> DataFrame:
     spans = F.coalesce("removed_spans", F.array().cast(removed.schema["removed_spans"].dataType))
     rows = corpus.with_results(removed).withColumn("removed_spans", spans)
     edges = F.flatten(F.transform("removed_spans", lambda span: F.array(span.start, span.end)))
-    outside = F.arrow_udf(_outside, BinaryType())(whole_text(), edges)
-    return rows.drop(into).withColumn(into, outside)
+    # Texts that lose nothing stay in the JVM.
+    is_cut, whole = F.size("removed_spans") > 0, whole_text().cast("binary")
+    outside = F.arrow_udf(_outside, BinaryType())(F.when(is_cut, whole).otherwise(b""), edges)
+    return rows.drop(into).withColumn(into, F.when(is_cut, outside).otherwise(whole))
 
 
 def _outside(texts: pa.Array, edges: pa.Array) -> pa.Array:
@@ -48,5 +50,5 @@ def _outside(texts: pa.Array, edges: pa.Array) -> pa.Array:
         parts = zip([0, *cuts[1::2]], [*cuts[::2], len(text)], strict=True)
         return b"".join(text[start:end] for start, end in parts)
 
-    whole = (text.as_py() for text in texts.cast(pa.binary()))
+    whole = (text.as_py() for text in texts)
     return pa.array(map(kept, whole, edges.to_pylist()), pa.binary(), size=len(texts))

@@ -131,7 +131,9 @@ def _with_sources(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         " string(substring(binary(text), source_start + 1, source_end - source_start)))"
     )
     candidate = F.struct("start", "end", "stretches", "source_id", passage.alias("passage"))
-    return sourced.groupBy(*KEY).agg(F.collect_list(candidate).alias("candidates"))
+    # Cut out before the aggregate, or the join would hold a copy of the source per candidate.
+    narrow = sourced.select(*KEY, candidate.alias("candidate"))
+    return narrow.groupBy(*KEY).agg(F.collect_list("candidate").alias("candidates"))
 
 
 def _settled_by_content(passages: DataFrame) -> DataFrame:

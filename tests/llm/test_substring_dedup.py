@@ -78,6 +78,13 @@ def test_odd_rows(spark):
         assert row.kept_text.encode() == brute_force.outside(text, masks[row.doc_id, text])
 
 
+def test_a_long_source_of_very_many_candidates_is_not_held_once_for_each(spark, tmp_path):
+    text = "ab " * 200_000
+    documents(spark, [(1, text), (2, text)]).write.parquet(str(tmp_path / "docs"))
+    found = remove_repeated_passages(spark.read.parquet(str(tmp_path / "docs"))).collect()
+    assert {row.doc_id: row.kept_text for row in found} == {1: text, 2: " "}
+
+
 def test_empty_table(spark):
     assert cut(spark, []) == []
 

@@ -20,6 +20,7 @@ from pacehouse.sources.records import good_records, parse_records
 from pacehouse.warehouse import Batch, Version, VersionedTable, Warehouse
 from pacehouse.warehouse.history import holders_of, rows_of_versions
 
+MODEL_TABLE = "weekly_kudos_models"
 PREDICTIONS = struct_of(
     line_id=BIGINT, export_date=DATE, model_version=INT, kudos_count=INT, predicted_kudos=DOUBLE
 )
@@ -30,7 +31,7 @@ def retrain(warehouse: Warehouse, versions: Sequence[Version]) -> DataFrame:
 
     Rows that the versions share are read once for all of them.
     """
-    table, production = warehouse.table("weekly_kudos_models"), warehouse.production
+    table, production = warehouse.table(MODEL_TABLE), warehouse.production
     trained = {model for name in table.latest().applied for model in holders_of(name)}
     if missing := [version for version in versions if version.number not in trained]:
         numbers = ",".join(str(version.number) for version in missing)

@@ -30,6 +30,8 @@ from pacehouse.warehouse.table import gathered
 RUN = ["athlete_id", "run_at"]
 EXTRACTED_COLUMNS = ["request_id", *ACTIVITY_COLUMNS]
 DEFAULT_LOOKBACK_DAYS = 7
+# Tells the exports of extractions from the others in the lake.
+EXTRACTION_PREFIX = "run-"
 
 
 class LandedBatch(NamedTuple):
@@ -43,7 +45,7 @@ def batch_of(pages: DataFrame) -> Batch:
     """The batch that some pages form, named after its last run's date and a hash of its runs."""
     runs = pages.select(*RUN).distinct()
     day, digest = runs.agg(F.to_date(F.max("run_at")), F.hex(F.bit_xor(F.xxhash64(*RUN)))).first()
-    return Batch(f"run-{day}-{digest}")
+    return Batch(f"{EXTRACTION_PREFIX}{day}-{digest}")
 
 
 def extracted_batches(warehouse: Warehouse) -> list[Batch]:

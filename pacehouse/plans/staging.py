@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pacehouse.operators.joins import stacked
 from pacehouse.operators.reuse import cached
 from pacehouse.parallel import side_by_side
-from pacehouse.plans.extraction import extracted_batches
-from pacehouse.schema import ACTIVITY_COLUMNS
+from pacehouse.plans.extraction import EXTRACTION_PREFIX, extract_new_activities
+from pacehouse.schema import ACTIVITY, ACTIVITY_COLUMNS, DATE, struct_of
+from pacehouse.session import small_table
 from pacehouse.sources.records import good_records, parse_records, rejected_records
 from pacehouse.warehouse import Batch, Warehouse
+from pacehouse.warehouse.exports import ExportPart
 from pacehouse.warehouse.table import BATCH, gathered
 
 DEFAULT_RUN_DATE = date(2023, 2, 5)
+DATED_ACTIVITY = StructType([*struct_of(export_date=DATE), *ACTIVITY])
 
 
 def export_batch(export_date: date) -> Batch:
@@ -50,14 +54,41 @@ def _fingerprint(activities: DataFrame) -> tuple:
     return activities.agg(F.count("*"), F.sum(row_hash)).first()
 
 
-def stage_extraction(warehouse: Warehouse, run_date: date) -> None:
-    """Stage the first extraction of a date that is not loaded yet, or else the last."""
-    dated = warehouse.exports.batches_of(run_date)
-    if not (batches := [batch for batch in extracted_batches(warehouse) if batch in dated]):
+def waiting_parts(warehouse: Warehouse) -> list[ExportPart]:
+    """The extracted parts that production has received neither alone nor with their whole batch."""
+    has_loaded = warehouse.production.latest().has_applied
+    parts = warehouse.exports.parts(EXTRACTION_PREFIX)
+    return [part for part in parts if not (has_loaded(part.batch) or has_loaded(part.writer))]
+
+
+def stage_extraction(warehouse: Warehouse, run_date: date) -> DataFrame:
+    """Stage a date's extracted export from the lake, and return staging as stored.
+
+    Several extractions of one date are staged one at a time, since the later replaces rows of the
+    earlier: it is the turn of the first that is not loaded yet, or else of the last.
+    """
+    parts = [part for part in warehouse.exports.parts(EXTRACTION_PREFIX) if part.day == run_date]
+    if not parts:
         raise LookupError(f"no extraction has written an export of {run_date}")
-    batch = next((it for it in batches if not warehouse.production.has_applied(it)), batches[-1])
-    rows = warehouse.exports.read_batch(batch)
-    stage(warehouse, rows.withColumn("line_id", F.monotonically_increasing_id()), batch, "line_id")
+    part = next((part for part in waiting_parts(warehouse) if part in parts), parts[-1])
+    batch = part.writer if warehouse.production.has_applied(part.writer) else part.batch
+    stage(warehouse, warehouse.exports.read_parts([part]), batch)
+    return warehouse.staging.read()
+
+
+def stage_extracted_export(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Extract, then stage each exported date in a task of its own, and return what staging held.
+
+    The tasks share only the lake. Each date replaces the one before it in staging, so the latest
+    is left there for the checks and the upsert. Dates that are loaded already are passed over.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    extract_new_activities(spark, sf_dir, warehouse.root)
+    held = (
+        stage_extraction(warehouse, day).select(F.lit(day).alias("export_date"), *ACTIVITY_COLUMNS)
+        for day in sorted({part.day for part in waiting_parts(warehouse)})
+    )
+    return stacked(small_table(spark, [], DATED_ACTIVITY), *held)
 
 
 def load_export_to_staging(
@@ -70,12 +101,12 @@ def load_export_to_staging(
     """Load one run date's export into staging, and return staging as stored.
 
     Bad records go to quarantine with their raw text. A rerun replaces both. With ``extracted``, the
-    export is not that of the source folder but the one that `extract_new_activities` has written.
+    export is not that of the source folder but the one that `extract_new_activities` has written,
+    whose records have no ``line_id``.
     """
     warehouse, batch = Warehouse(spark, sf_dir, root), export_batch(run_date)
     if extracted:
-        stage_extraction(warehouse, run_date)
-        return warehouse.staging.read()
+        return stage_extraction(warehouse, run_date)
     lines = warehouse.input("export_lines").where(F.col("export_date") == run_date)
     with cached(parse_records(lines)) as parsed:
         side_by_side(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pacehouse.functions.measures import has_id, sum_or_zero
 from pacehouse.learning.retraining import retrain_on_latest
+from pacehouse.plans.consumers import has_consumers, refresh_consumers
 from pacehouse.plans.extraction import (
     advance_watermarks,
     export_runs,
@@ -22,7 +23,7 @@ from pacehouse.plans.extraction import (
     new_runs,
     unextracted_pages,
 )
-from pacehouse.plans.staging import stage
+from pacehouse.plans.staging import stage, waiting_parts
 from pacehouse.plans.summaries import rebuild_monthly_summary
 from pacehouse.plans.watermarks import current_watermarks, or_never_extracted, seed_watermarks
 from pacehouse.quality.history import production_weeks
@@ -131,6 +132,8 @@ class WeeklyJob:
             self._load(batch)
         self._drop_staging(batch)
         rebuild_monthly_summary(warehouse)
+        if has_consumers(warehouse):
+            refresh_consumers(warehouse)
         for step in self.afterwards:
             self._lease.renew()
             step(warehouse)
@@ -138,8 +141,10 @@ class WeeklyJob:
         self._reached(batch, Step.SUMMARISED)
 
     def _stage(self, batch: Batch) -> None:
+        """Dates of the batch that were loaded by separate tasks are left out."""
         if self.warehouse.staged_batch().name != batch.name:
-            stage(self.warehouse, self.warehouse.exports.read_batch(batch), batch)
+            parts = [part for part in waiting_parts(self.warehouse) if part.writer == batch]
+            stage(self.warehouse, self.warehouse.exports.read_parts(parts), batch)
             self._reached(batch, Step.STAGED)
 
     def _validate(self, batch: Batch) -> None:
@@ -215,8 +220,9 @@ def weekly_batch_run(
     """Run the whole weekly job, and return the rebuilt monthly summary as stored.
 
     By default only the standing checks run, and they only warn. When nothing is new the job stores
-    nothing, and returns the summary of production as it is. On request, a load is followed by a
-    rebuild of the dashboard's other tables, and by a new kudos model.
+    nothing, and returns the summary of production as it is. A load is followed by a rebuild of the
+    dashboard's other tables and by a new kudos model: on request, or always once the warehouse
+    stores any of them.
     """
     warehouse = Warehouse(spark, sf_dir, root)
     extra_checks = configured_checks(warehouse) if with_configured_checks else ()

@@ -18,8 +18,12 @@ from pacehouse.functions.measures import (
 from pacehouse.operators.joins import lookup
 from pacehouse.operators.sampling import stratified_sample
 from pacehouse.parallel import side_by_side
-from pacehouse.reports.maps import kudos_map_tiles
-from pacehouse.warehouse import Warehouse
+from pacehouse.reports.maps import MAP_TABLE, map_tiles
+from pacehouse.warehouse import Batch, Warehouse
+
+COUNTRY_TABLE = "dashboard_country_months"
+TOTALS_TABLE = "dashboard_totals"
+SAMPLE_TABLE = "dashboard_sample"
 
 SAMPLE_ROWS_PER_STRATUM = 200
 
@@ -81,11 +85,33 @@ def filter_totals(activities: DataFrame) -> DataFrame:
     )
 
 
+def sample_by_year_and_sport(activities: DataFrame) -> DataFrame:
+    """A weighted sample with the same number of rows for each sport of each year."""
+    strata = [F.year("start_date"), F.col("type")]
+    return stratified_sample(activities, strata, SAMPLE_ROWS_PER_STRATUM)
+
+
+DASHBOARD_TABLES = {
+    COUNTRY_TABLE: country_months,
+    MAP_TABLE: map_tiles,
+    TOTALS_TABLE: filter_totals,
+    SAMPLE_TABLE: sample_by_year_and_sport,
+}
+
+
 def refresh_dashboard(warehouse: Warehouse) -> None:
-    """Rebuild the country, map, totals and sample tables from production."""
-    jobs = (kudos_by_country_and_month, kudos_map_tiles, dashboard_totals, dashboard_sample)
-    place = (warehouse.spark, warehouse.source, warehouse.root)
-    side_by_side(warehouse.spark, *(partial(job, *place) for job in jobs))
+    """Rebuild the tables that were not built from production's newest version, all from that one.
+
+    They count distinct athletes, which cannot be corrected from a batch's changes alone.
+    """
+    version = warehouse.production.latest()
+    source, activities = Batch("production", version.number), warehouse.production.rows_of(version)
+
+    def rebuild(name: str) -> None:
+        if not (table := warehouse.table(name)).has_applied(source):
+            table.replace(DASHBOARD_TABLES[name](activities), source)
+
+    side_by_side(warehouse.spark, *(partial(rebuild, name) for name in DASHBOARD_TABLES))
 
 
 def kudos_by_country_and_month(
@@ -96,7 +122,7 @@ def kudos_by_country_and_month(
     ``kudos_share`` is the country's part of all kudos of that month.
     """
     warehouse = Warehouse(spark, sf_dir, root)
-    return warehouse.store("dashboard_country_months", country_months(warehouse.activities()))
+    return warehouse.store(COUNTRY_TABLE, country_months(warehouse.activities()))
 
 
 def dashboard_totals(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
@@ -105,7 +131,7 @@ def dashboard_totals(spark: SparkSession, sf_dir: str, root: str | None = None)
     The ``all_`` flags tell a filter that is totalled over from a value that is really null.
     """
     warehouse = Warehouse(spark, sf_dir, root)
-    return warehouse.store("dashboard_totals", filter_totals(warehouse.activities()))
+    return warehouse.store(TOTALS_TABLE, filter_totals(warehouse.activities()))
 
 
 def dashboard_sample(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
@@ -114,6 +140,4 @@ def dashboard_sample(spark: SparkSession, sf_dir: str, root: str | None = None)
     A rerun on the same rows draws the same sample, and the weights add up to the table's size.
     """
     warehouse = Warehouse(spark, sf_dir, root)
-    strata = [F.year("start_date"), F.col("type")]
-    sample = stratified_sample(warehouse.activities(), strata, SAMPLE_ROWS_PER_STRATUM)
-    return warehouse.store("dashboard_sample", sample)
+    return warehouse.store(SAMPLE_TABLE, sample_by_year_and_sport(warehouse.activities()))

@@ -12,6 +12,7 @@ from pacehouse.operators.joins import lookup
 from pacehouse.operators.reuse import materialized
 from pacehouse.warehouse import Warehouse
 
+MAP_TABLE = "dashboard_map_tiles"
 ZOOM_LEVELS = (1, 16, 256)
 LEVEL = "level"
 
@@ -127,7 +128,7 @@ def kudos_map_tiles(spark: SparkSession, sf_dir: str, root: str | None = None) -
     """
     warehouse = Warehouse(spark, sf_dir, root)
     tiles = map_tiles(warehouse.activities()).withColumn(LEVEL, F.col("cells_per_degree"))
-    return warehouse.table("dashboard_map_tiles").replace(tiles, partition_by=LEVEL).read()
+    return warehouse.table(MAP_TABLE).replace(tiles, partition_by=LEVEL).read()
 
 
 def kudos_home_and_away(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:

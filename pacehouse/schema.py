@@ -1,6 +1,7 @@
 """Declared schemas of the input tables."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()

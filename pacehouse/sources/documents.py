@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, MapType, StructType
 
 from pacehouse.operators.reuse import spread, with_derived_columns
-from pacehouse.schema import DOUBLE, RECORD, TENTHS, TEXT, UTC_TIME, struct_of
+from pacehouse.schema import BOOLEAN, DOUBLE, RECORD, TENTHS, TEXT, UTC_TIME, struct_of
+from pacehouse.sources.extra_fields import ExtraField
 from pacehouse.sources.json_limits import (
     LONG_NAME,
     LONG_NAME_VALUE,
@@ -48,6 +49,7 @@ DOCUMENT_SCHEMA = struct_of(
 )
 _RAW_SCHEMA = struct_of(**{f" {key}": TEXT for key in DOCUMENT_SCHEMA.names})
 
+_SENT_TIME = f"{DAY}T{TIME}Z"
 _MISMATCH = "_mismatch"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -76,6 +78,22 @@ def only_documents(flattened: DataFrame) -> DataFrame:
     return flattened.where(F.col("page_kind") == DOCUMENT)
 
 
+def extra_values(pages: DataFrame, fields: Sequence[ExtraField]) -> DataFrame:
+    """The pages that have a document, with its ``id`` and the given fields as the struct ``extra``.
+
+    A field takes only the JSON kind of its type, so a string is never made of a number.
+    """
+    keys = dict.fromkeys([" id", *(f" {field.within or field.key}" for field in fields)], TEXT)
+    documents, raw = only_documents(_with_page_kind(pages)), _raw_values(struct_of(**keys))
+    read = with_derived_columns(documents, raw, id=_text_sql("it.` id`"), raw="it")
+    sent = F.array(*(_raw_field(F.col("raw"), field) for field in fields))
+    typed = ", ".join(
+        f"{_strict_sql(f'it[{position}]', field.kind)} AS `{field.column}`"
+        for position, field in enumerate(fields)
+    )
+    return with_derived_columns(read, sent, extra=f"struct({typed})").drop("raw", "json")
+
+
 def document_shapes(pages: DataFrame) -> DataFrame:
     """Each document's top-level ``keys`` as written, and the JSON ``kinds`` of their values."""
     kind = """
@@ -145,6 +163,32 @@ def _raw_values(schema: DataType) -> Column:
     return _parsed(marked, schema)
 
 
+def _raw_field(raw: Column, field: ExtraField) -> Column:
+    """A field's text among `_raw_values`. The strings of an inner object are marked already."""
+    if field.within:
+        inner, schema = raw[f" {field.within}"], struct_of(**{f" {field.key}": TEXT})
+        raw = F.from_json(F.when(inner.startswith("{"), inner), schema, _STANDARD_JSON)
+    return raw[f" {field.key}"]
+
+
+def _string_sql(raw: str) -> str:
+    return f"if(startswith({raw}, ' '), substr({raw}, 2), NULL)"
+
+
+def _text_sql(raw: str) -> str:
+    """A string as it is, or an integer as its digits."""
+    return f"if({matches_sql(raw, INTEGER)}, {raw}, {_string_sql(raw)})"
+
+
+def _strict_sql(raw: str, kind: DataType) -> str:
+    """A raw value in a type, if it is of that type's own JSON kind."""
+    return {
+        BOOLEAN: f"CASE {raw} WHEN 'true' THEN true WHEN 'false' THEN false END",
+        TEXT: _string_sql(raw),
+        UTC_TIME: real_time_sql(_string_sql(raw), _SENT_TIME),
+    }.get(kind) or typed_sql(raw, kind)
+
+
 def _is_doubtful(declared: str) -> Column:
     """The document may hold a value of the wrong kind."""
     doubts = [f"{declared}.{_MISMATCH} IS NOT NULL", matches_sql(f"{declared}.timezone", INTEGER)]
@@ -157,14 +201,13 @@ def _is_doubtful(declared: str) -> Column:
 def _value_sql(key: str) -> str:
     """A key's value in its declared type: as first read, or else from the raw values ``it``."""
     raw, kind = f"it.` {key}`", DOCUMENT_SCHEMA[key].dataType
-    string = f"if(startswith({raw}, ' '), substr({raw}, 2), NULL)"
     if key in ("start_date", "timezone"):
-        converted = string
+        converted = _string_sql(raw)
     elif key == "start_latlng":
         is_pair = matches_sql(raw, rf"\[\s*{NUMBER}\s*,\s*{NUMBER}\s*\]")
         converted = f"if({is_pair}, from_json({raw}, '{kind.simpleString()}'), NULL)"
     elif kind == TEXT:
-        converted = f"if({matches_sql(raw, INTEGER)}, {raw}, {string})"
+        converted = _text_sql(raw)
     else:
         converted = typed_sql(raw, kind)
     return f"if(it IS NULL, declared.{key}, {converted})"
@@ -181,5 +224,5 @@ def _field_sql(name: str) -> str:
         return f"ltrim(regexp_replace({value}, r'{_BRACKETED}', ''))"
     return {
         DOUBLE: finite_sql(value),
-        UTC_TIME: real_time_sql(value, f"{DAY}T{TIME}Z"),
+        UTC_TIME: real_time_sql(value, _SENT_TIME),
     }.get(kind, value)

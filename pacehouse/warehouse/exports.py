@@ -8,7 +8,7 @@ a pair of quotes.
 import uuid
 from collections.abc import Sequence
 from datetime import date
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ EXPORT_NAME = "export_name"
 RECORDS_PER_FILE = 500_000
 
 _NAME_END = "_export_file.csv"
+_UNDATED = "undated"
 _DIALECT = {
     "sep": "|",
     "quote": '"',
@@ -39,7 +40,20 @@ _DIALECT = {
 def export_name(export_date: Column) -> Column:
     """The name of a date's export, such as ``2021_04_11_export_file.csv``."""
     day = F.replace(export_date.cast("string"), F.lit("-"), F.lit("_"))
-    return F.concat(F.coalesce(day, F.lit("undated")), F.lit(_NAME_END))
+    return F.concat(F.coalesce(day, F.lit(_UNDATED)), F.lit(_NAME_END))
+
+
+class ExportPart(NamedTuple):
+    """The files that one batch has written to the export of one date."""
+
+    writer: Batch
+    day: date
+    folder: str
+
+    @property
+    def batch(self) -> Batch:
+        """The name under which this part is loaded without the writer's other dates."""
+        return Batch(f"{self.writer.name}-of-{self.day}")
 
 
 class ExportLake(VersionedTable):
@@ -60,11 +74,20 @@ class ExportLake(VersionedTable):
         rows = self.read_partitions({batch.name})
         return rows.select(stored_partition(EXPORT_NAME).alias(EXPORT_NAME), "*")
 
-    def batches_of(self, day: date) -> list[Batch]:
-        """The batches that have a part in a date's export, in the order in which they wrote it."""
-        name, folders = f"{day:%Y_%m_%d}{_NAME_END}", self.latest().folders
-        dated = (folder for folder in folders if partition_of(folder, EXPORT_NAME) == name)
-        return [Batch(partition_of(folder, BATCH)) for folder in dated]
+    def parts(self, writer_prefix: str) -> list[ExportPart]:
+        """The dated parts whose batch has a name with this beginning, in the order of writing."""
+        found = []
+        for folder in self.latest().folders:
+            writer = partition_of(folder, BATCH)
+            day = partition_of(folder, EXPORT_NAME).removesuffix(_NAME_END).replace("_", "-")
+            if writer.startswith(writer_prefix) and day != _UNDATED:
+                found.append(ExportPart(Batch(writer), date.fromisoformat(day), folder))
+        return found
+
+    def read_parts(self, parts: Sequence[ExportPart]) -> DataFrame:
+        """The activities of some parts as they are loaded: empty text is null, except in the id."""
+        rows = self.scan([part.folder for part in parts], ACTIVITY)
+        return rows.replace("", None, [name for name in rows.columns if name != "id"])
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.options(maxRecordsPerFile=RECORDS_PER_FILE).text(path)

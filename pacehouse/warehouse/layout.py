@@ -34,8 +34,8 @@ class Warehouse:
         self._origin = self._first_source() if root else self.source
 
     def activities(self) -> DataFrame:
-        """The rows of production."""
-        return self.production.read()
+        """The rows of production, without the columns that a backfill has added."""
+        return self.production.read().select(*ACTIVITY.names)
 
     def staged(self) -> DataFrame:
         """The rows that wait in staging, in production's columns."""

@@ -84,9 +84,14 @@ class ProductionTable(VersionedTable):
         else:
             self.publish(self.prepare_load(incoming, batch))
 
-    def prepare_load(self, incoming: DataFrame, batch: Batch | None = None) -> Version:
-        """Write the files of a load, and return the draft that would make them visible."""
-        base = self.latest()
+    def prepare_load(
+        self, incoming: DataFrame, batch: Batch | None = None, base: Version | None = None
+    ) -> Version:
+        """Write the files of a load, and return the draft that would make them visible.
+
+        It builds on ``base``, by default the newest version. Columns that its files lack are null.
+        """
+        base = base or self.latest()
         incoming = incoming.to(base.schema)
         if not base.overlays and incoming.isEmpty():
             return base.followed_by("load", batch)
@@ -98,6 +103,12 @@ class ProductionTable(VersionedTable):
             folders = self.write_by_id(base, _without_ids(incoming), incoming)
         return base.followed_by("load", batch, folders=folders, overlays=[])
 
+    def rows_with_ids(self, base: Version, ids: DataFrame) -> DataFrame:
+        """The rows that have one of the given ids. Those in buckets are found without a shuffle."""
+        buckets = max(map(buckets_of, base.folders), default=0)
+        pieces = chain(*self._settled_and_loose(base, buckets)) if buckets else [self.rows_of(base)]
+        return stacked(*map(joined_by_id(ids.select("id").distinct(), "left_semi"), pieces))
+
     def write_by_id(self, base: Version, change: Change, added: DataFrame, *by: str) -> list[str]:
         """Write the rows of ``base`` after a `joined_by_id`, and the added ones, into buckets.
 
@@ -105,13 +116,7 @@ class ProductionTable(VersionedTable):
         when the table has outgrown its buckets fourfold.
         """
         buckets = self._bucket_count(base, added)
-        in_place = [folder for folder in base.folders if buckets_of(folder) == buckets]
-        settled = [read_bucketed(self.spark, folder, base.schema, "id") for folder in in_place]
-        if base.overlays:
-            settled = map(_without_ids(self.scan(base.overlays, base.schema)), settled)
-        others = replace(base, folders=[it for it in base.folders if it not in in_place])
-        loose = [self.rows_of(others)] if others.folders or others.overlays else []
-
+        settled, loose = self._settled_and_loose(base, buckets)
         busy = _busy_ids(stacked(*(rows.select("id") for rows in (added, *loose))))
         is_busy = F.coalesce(F.col("id").isin(busy - {None}), F.lit(False))
         is_busy = is_busy | (F.isnull("id") & F.lit(None in busy))
@@ -142,6 +147,15 @@ class ProductionTable(VersionedTable):
         if len(self.latest().overlays) >= MAX_PIECES:
             self.compact_overlays()
 
+    def _settled_and_loose(self, base: Version, buckets: int) -> tuple[list[DataFrame], ...]:
+        """The rows that lie in so many buckets, folder by folder, and all the others."""
+        in_place = [folder for folder in base.folders if buckets_of(folder) == buckets]
+        settled = [read_bucketed(self.spark, folder, base.schema, "id") for folder in in_place]
+        if base.overlays:
+            settled = list(map(_without_ids(self.scan(base.overlays, base.schema)), settled))
+        others = replace(base, folders=[it for it in base.folders if it not in in_place])
+        return settled, [self.rows_of(others)] if others.folders or others.overlays else []
+
     def _bucket_count(self, base: Version, added: DataFrame) -> int:
         size = sum(Folder(self.spark, folder).size() for folder in base.folders + base.overlays)
         size = size or added.count() * _STORED_BYTES_PER_ROW

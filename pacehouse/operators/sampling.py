@@ -8,47 +8,70 @@ from pyspark.sql import functions as F
 from pacehouse.operators.joins import lookup
 from pacehouse.operators.reuse import materialized
 
+LOTS_PER_STRATUM = 8192
+
 
 def stratified_sample(
-    rows: DataFrame, strata: Sequence[Column], size: int, seed: int = 0
+    rows: DataFrame,
+    strata: Sequence[Column],
+    size: int,
+    seed: int = 0,
+    dealt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Draw ``size`` rows per stratum without replacement, with ``stratum_rows`` and ``weight``.
 
-    Every row gets a ticket from the hash of its content, and the lowest tickets win. Only hashes
-    are shuffled, and each task passes on no more than its own ``size`` lowest per stratum. The
-    winners are then fetched from the table.
+    A stratum's rows are dealt into lots, and its places are shared among the lots by their counts.
+    Only the rows of the at most ``size`` lots with a place are shuffled. Each gets a ticket from
+    the hash of its content, and the lowest tickets of a lot win.
+
+    Every row has the same chance whatever the columns in ``dealt_by``, by default all. A few varied
+    ones are best, since the count reads no others.
     """
+    stratum = {f"_stratum_{position}": value for position, value in enumerate(strata)}
+    lot = [*stratum, "_lot"]
+    number = F.pmod(F.xxhash64(F.lit(seed), *dealt_by or rows.columns), F.lit(LOTS_PER_STRATUM))
+    dealt = rows.withColumns({**stratum, "_lot": number})
+    places = materialized(_places(dealt.groupBy(*lot).count(), list(stratum), size, seed))
+
     # The hash skips nulls, so it is also told where they are.
     content = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)
-    stratum = {f"_stratum_{position}": value for position, value in enumerate(strata)}
-    identity = [*stratum, "_hash"]
-    keyed = rows.withColumns({**stratum, "_hash": F.expr(f"xxhash64({seed}, {content})")})
-    tickets = keyed.groupBy(*identity).count().withColumn("ticket", _lowest_tickets(size))
-    place = F.row_number().over(Window.partitionBy(*stratum).orderBy("ticket", "_hash"))
-    winners = materialized(
-        tickets.withColumn("place", place)
-        .where(F.col("place") <= size)
-        .groupBy(*identity)
-        .agg(F.count("*").alias("_wins"))
-    )
-    drawn = (
-        lookup(keyed, winners, identity, "inner")
-        .dropDuplicates(identity)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_wins")))
-    )
-    sizes = keyed.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
+    place = F.row_number().over(Window.partitionBy(*lot).orderBy("ticket", "_hash"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return lookup(drawn, sizes, list(stratum)).select(
-        *rows.columns, "stratum_rows", weight.alias("weight")
+    return (
+        lookup(dealt, places, lot, "inner")
+        .groupBy(*places.columns, F.expr(f"xxhash64({seed}, {content}) AS _hash"))
+        .agg(F.count("*").alias("count"), F.first(F.struct(*rows.columns)).alias("row"))
+        .withColumn("ticket", _lowest_tickets())
+        .withColumn("place", place)
+        # The constant bound lets each task drop its hopeless tickets before the shuffle.
+        .where(f"place <= {size} AND place <= _places")
+        .select("row.*", "stratum_rows", weight.alias("weight"))
+    )
+
+
+def _places(lots: DataFrame, stratum: Sequence[str], size: int, seed: int) -> DataFrame:
+    """The lots with ``_places``: marks at even steps along their stratum, from a drawn start."""
+    whole = Window.partitionBy(*stratum)
+    start = f"pmod(xxhash64({', '.join([str(seed), *stratum])}), stratum_rows)"
+
+    def marks(up_to: str) -> str:
+        return f"(({up_to}) * least(stratum_rows, {size}) + {start}) DIV stratum_rows"
+
+    return (
+        lots.withColumn("stratum_rows", F.sum("count").over(whole))
+        .withColumn("so_far", F.sum("count").over(whole.orderBy("_lot")))
+        .withColumn("_places", F.expr(f"{marks('so_far')} - {marks('so_far - count')}"))
+        .where("_places > 0")
+        .drop("count", "so_far")
     )
 
 
-def _lowest_tickets(size: int) -> Column:
+def _lowest_tickets() -> Column:
     """One row for each of the lowest tickets among a row's ``count`` identical copies.
 
     Copies must not win or lose together. Tickets are exponentially distributed, so the lowest ones
     can be drawn directly: after j of n, the next lies an Exp(1) / (n - j) higher. A row with a
-    billion copies therefore costs ``size`` tickets.
+    billion copies therefore costs only as many tickets as its lot has places.
     """
 
     def gap(j: str) -> str:
@@ -56,5 +79,5 @@ def _lowest_tickets(size: int) -> Column:
         return f"-ln({uniform}) / (count - {j})"
 
     kth_lowest = f"aggregate(sequence(0L, k), 0D, (sum, j) -> sum + {gap('j')})"
-    lowest = f"transform(sequence(0L, least(count, {size}) - 1), k -> {kth_lowest})"
+    lowest = f"transform(sequence(0L, least(count, _places) - 1), k -> {kth_lowest})"
     return F.explode(F.expr(f"if(count = 1, array({gap('0L')}), {lowest})"))

@@ -122,3 +122,14 @@ def test_samples_are_repeatable_and_draw_identical_rows_one_by_one(spark):
     assert drawn.total() == 200
     assert 45 <= drawn.pop((1, 0, 30.0)) <= 90
     assert set(drawn.values()) == {1}
+
+
+def test_rows_of_a_crowded_lot_have_the_same_chance_as_the_others(spark):
+    table = spark.range(30_000).selectExpr("id % 1000 AS stratum", "id DIV 1000 AS value")
+    lopsided = table.withColumn("key", F.greatest("value", F.lit(19)))
+    sample = stratified_sample(lopsided, [F.col("stratum")], 6, dealt_by=["key"])
+    drawn = values(sample, "stratum", "value")
+    assert len(set(drawn)) == len(drawn)
+    assert Counter(stratum for stratum, _ in drawn) == dict.fromkeys(range(1000), 6)
+    wins = Counter(value for _, value in drawn)
+    assert all(150 <= wins[value] <= 250 for value in range(30))

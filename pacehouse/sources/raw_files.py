@@ -1,18 +1,14 @@
 """Files as a fetcher or an older exporter leaves them, as rows of the input tables.
 
-Both kinds lie in folders named ``athlete_id=<id>``. A file holds one page, or one athlete's records
-of one date, so it is read in one piece; the work is shared out file by file.
+Both kinds lie in folders named ``athlete_id=<id>``. A page is small and is read in one piece. An
+export holds all of an athlete's records of one date, and is shared among tasks like any text file.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.dates import utc_time
-from pacehouse.sources.records import QUOTED_FIELD
-
-# A record ends at the first line break outside a sound quoted field.
-_FIELD = rf"(?:{QUOTED_FIELD}(?=\||\r?\n|\z)|(?:[^|\r\n]++|\r(?!\n))*+)"
-_RECORD = rf"(?!\z)({_FIELD}(?:\|{_FIELD})*+)(?:\r?\n|\z)"
+from pacehouse.sources.lines import joined_into_records, numbered_lines
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +18,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     run_at = F.to_timestamp_ntz(_from_path(r"run_at=(\w+)/"), F.lit("yyyyMMdd'T'HHmmss"))
     fetched = F.col("_metadata.file_modification_time").cast("decimal(20,6)")
-    return _whole_files(spark, folder, "page=*.json").select(
+    return _text_files(spark, folder, "page=*.json", wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("request_id"),
         _from_path(r"athlete_id=(\d+)/").cast("bigint").alias("athlete_id"),
         run_at.alias("run_at"),
@@ -38,18 +34,19 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     Records may end in LF or CRLF. ``line_id`` rises through each file and is unique within one
     call; whoever appends the rows to a table shifts it past the ids that are there.
     """
-    day = F.to_date(_from_path(r"(\d{4}_\d\d_\d\d)[^/]*$"), "yyyy_MM_dd")
-    records = _whole_files(spark, folder, "????_??_??_export_file*.csv").select(
+    text = _text_files(spark, folder, "????_??_??_export_file*.csv", lineSep="\n")
+    day = F.to_date(_from_path(r"(\d{4}_\d\d_\d\d)[^/]*$", "file"), "yyyy_MM_dd")
+    return joined_into_records(numbered_lines(text)).select(
+        "line_id",
         day.alias("export_date"),
-        _from_path(r"athlete_id=(\d+)/").cast("bigint").alias("athlete_id"),
-        F.explode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("line"),
+        _from_path(r"athlete_id=(\d+)/", "file").cast("bigint").alias("athlete_id"),
+        "line",
     )
-    return records.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
-def _whole_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
+def _text_files(spark: SparkSession, folder: str, names: str, **options: object) -> DataFrame:
+    return spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=names, **options)
 
 
-def _from_path(pattern: str) -> Column:
-    return F.regexp_extract("_metadata.file_path", f"/{pattern}", 1)
+def _from_path(pattern: str, path: str = "_metadata.file_path") -> Column:
+    return F.regexp_extract(path, f"/{pattern}", 1)

@@ -83,7 +83,7 @@ def model(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Build one model from a SQL script over activities and other stored models."""
     tables = {name: warehouse.model(name).read() for name in args.reads}
     script = args.script.read_text(encoding="utf-8")
-    build_model(warehouse, args.name, script, {"activities": warehouse.activities(), **tables})
+    build_model(warehouse, args.name, script, {"activities": warehouse.production.read(), **tables})
 
 
 def land(warehouse: Warehouse, args: argparse.Namespace) -> None:

@@ -73,4 +73,4 @@ def run_model_scripts(spark: SparkSession, sf_dir: str, root: str | None = None)
     """
     warehouse = Warehouse(spark, sf_dir, root)
     models = [ModelScript(*row) for row in warehouse.input("model_scripts").collect()]
-    return build_models(warehouse, models, {"activities": warehouse.activities()})
+    return build_models(warehouse, models, {"activities": warehouse.production.read()})

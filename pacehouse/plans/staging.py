@@ -79,14 +79,16 @@ def stage_extraction(warehouse: Warehouse, run_date: date) -> DataFrame:
 def stage_extracted_export(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Extract, then stage each exported date in a task of its own, and return what staging held.
 
-    The tasks share only the lake. Each date replaces the one before it in staging, so the latest
-    is left there for the checks and the upsert. Dates that are loaded already are passed over.
+    The tasks share only the lake. Each date replaces the one before it in staging. The oldest comes
+    last and is left there, since it is the next to be checked and loaded. Dates that are loaded
+    already are passed over.
     """
     warehouse = Warehouse(spark, sf_dir, root)
     extract_new_activities(spark, sf_dir, warehouse.root)
+    days = {part.day for part in waiting_parts(warehouse)}
     held = (
         stage_extraction(warehouse, day).select(F.lit(day).alias("export_date"), *ACTIVITY_COLUMNS)
-        for day in sorted({part.day for part in waiting_parts(warehouse)})
+        for day in sorted(days, reverse=True)
     )
     return stacked(small_table(spark, [], DATED_ACTIVITY), *held)
 

@@ -34,6 +34,7 @@ from pacehouse.reports.dashboard import refresh_dashboard
 from pacehouse.reports.running import monthly_summary
 from pacehouse.schema import ACTIVITY, WATERMARK_LOG
 from pacehouse.warehouse import Batch, Warehouse
+from pacehouse.warehouse.exports import ExportPart
 
 logger = logging.getLogger(__name__)
 
@@ -126,8 +127,9 @@ class WeeklyJob:
         if not warehouse.watermark_log.has_applied(batch):
             advance_watermarks(warehouse, batch)
             self._reached(batch, Step.LOGGED)
-        if not warehouse.production.has_applied(batch):
-            self._stage(batch)
+        # Separate tasks may have loaded some of the batch's dates, or all.
+        if parts := [part for part in waiting_parts(warehouse) if part.writer == batch]:
+            self._stage(batch, parts)
             self._validate(batch)
             self._load(batch)
         self._drop_staging(batch)
@@ -140,10 +142,8 @@ class WeeklyJob:
         self._close(batch, "finish")
         self._reached(batch, Step.SUMMARISED)
 
-    def _stage(self, batch: Batch) -> None:
-        """Dates of the batch that were loaded by separate tasks are left out."""
+    def _stage(self, batch: Batch, parts: Sequence[ExportPart]) -> None:
         if self.warehouse.staged_batch().name != batch.name:
-            parts = [part for part in waiting_parts(self.warehouse) if part.writer == batch]
             stage(self.warehouse, self.warehouse.exports.read_parts(parts), batch)
             self._reached(batch, Step.STAGED)
 

@@ -52,7 +52,8 @@ def run_checks(warehouse: Warehouse, checks: Sequence[ScriptCheck]) -> DataFrame
     Scripts see ``activities`` and ``staged_activities``. A script that several checks share runs
     once, and different scripts run side by side.
     """
-    spark, tables = warehouse.spark, warehouse.activity_tables()
+    spark = warehouse.spark
+    tables = warehouse.activity_tables() | {"activities": warehouse.production.read()}
     scripts = sorted({script for check in checks for script in (check.script_1, check.script_2)})
     results = side_by_side(spark, *(partial(_read, spark, script, tables) for script in scripts))
     readings = dict(zip(scripts, results, strict=True))

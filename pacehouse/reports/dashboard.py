@@ -18,7 +18,8 @@ from pacehouse.functions.measures import (
 from pacehouse.operators.joins import lookup
 from pacehouse.operators.sampling import stratified_sample
 from pacehouse.parallel import side_by_side
-from pacehouse.reports.maps import MAP_TABLE, map_tiles
+from pacehouse.reports.maps import LEVEL, MAP_TABLE, tiles_by_level
+from pacehouse.schema import ACTIVITY_COLUMNS
 from pacehouse.warehouse import Batch, Warehouse
 
 COUNTRY_TABLE = "dashboard_country_months"
@@ -87,15 +88,16 @@ def filter_totals(activities: DataFrame) -> DataFrame:
 
 def sample_by_year_and_sport(activities: DataFrame) -> DataFrame:
     """A weighted sample with the same number of rows for each sport of each year."""
-    strata = [F.year("start_date"), F.col("type")]
-    return stratified_sample(activities, strata, SAMPLE_ROWS_PER_STRATUM)
+    strata, varied = [F.year("start_date"), F.col("type")], ["id", "start_date"]
+    return stratified_sample(activities, strata, SAMPLE_ROWS_PER_STRATUM, dealt_by=varied)
 
 
+# How each stored table is built from the activities, and its partition column.
 DASHBOARD_TABLES = {
-    COUNTRY_TABLE: country_months,
-    MAP_TABLE: map_tiles,
-    TOTALS_TABLE: filter_totals,
-    SAMPLE_TABLE: sample_by_year_and_sport,
+    COUNTRY_TABLE: (country_months, None),
+    MAP_TABLE: (tiles_by_level, LEVEL),
+    TOTALS_TABLE: (filter_totals, None),
+    SAMPLE_TABLE: (sample_by_year_and_sport, None),
 }
 
 
@@ -105,11 +107,13 @@ def refresh_dashboard(warehouse: Warehouse) -> None:
     They count distinct athletes, which cannot be corrected from a batch's changes alone.
     """
     version = warehouse.production.latest()
-    source, activities = Batch("production", version.number), warehouse.production.rows_of(version)
+    source = Batch("production", version.number)
+    activities = warehouse.production.rows_of(version).select(*ACTIVITY_COLUMNS)
 
     def rebuild(name: str) -> None:
+        build, partition_by = DASHBOARD_TABLES[name]
         if not (table := warehouse.table(name)).has_applied(source):
-            table.replace(DASHBOARD_TABLES[name](activities), source)
+            table.replace(build(activities), source, partition_by)
 
     side_by_side(warehouse.spark, *(partial(rebuild, name) for name in DASHBOARD_TABLES))
 

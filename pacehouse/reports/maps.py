@@ -50,6 +50,11 @@ def map_tiles(activities: DataFrame, levels: Sequence[int] = ZOOM_LEVELS) -> Dat
     )
 
 
+def tiles_by_level(activities: DataFrame) -> DataFrame:
+    """The `map_tiles` with the partition that each is stored in."""
+    return map_tiles(activities).withColumn(LEVEL, F.col("cells_per_degree"))
+
+
 def home_and_away(
     activities: DataFrame, cells_per_degree: int = 8, home_radius_km: float = 50
 ) -> DataFrame:
@@ -127,7 +132,7 @@ def kudos_map_tiles(spark: SparkSession, sf_dir: str, root: str | None = None) -
     Each zoom level is a partition of its own, so it can be read alone.
     """
     warehouse = Warehouse(spark, sf_dir, root)
-    tiles = map_tiles(warehouse.activities()).withColumn(LEVEL, F.col("cells_per_degree"))
+    tiles = tiles_by_level(warehouse.activities())
     return warehouse.table(MAP_TABLE).replace(tiles, partition_by=LEVEL).read()
 
 

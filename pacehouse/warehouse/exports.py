@@ -47,7 +47,7 @@ class ExportPart(NamedTuple):
     """The files that one batch has written to the export of one date."""
 
     writer: Batch
-    day: date
+    day: date | None
     folder: str
 
     @property
@@ -75,14 +75,12 @@ class ExportLake(VersionedTable):
         return rows.select(stored_partition(EXPORT_NAME).alias(EXPORT_NAME), "*")
 
     def parts(self, writer_prefix: str) -> list[ExportPart]:
-        """The dated parts whose batch has a name with this beginning, in the order of writing."""
-        found = []
-        for folder in self.latest().folders:
-            writer = partition_of(folder, BATCH)
-            day = partition_of(folder, EXPORT_NAME).removesuffix(_NAME_END).replace("_", "-")
-            if writer.startswith(writer_prefix) and day != _UNDATED:
-                found.append(ExportPart(Batch(writer), date.fromisoformat(day), folder))
-        return found
+        """The parts whose batch has a name with this beginning, in the order of writing."""
+        found = (
+            ExportPart(Batch(partition_of(folder, BATCH)), _day_of(folder), folder)
+            for folder in self.latest().folders
+        )
+        return [part for part in found if part.writer.name.startswith(writer_prefix)]
 
     def read_parts(self, parts: Sequence[ExportPart]) -> DataFrame:
         """The activities of some parts as they are loaded: empty text is null, except in the id."""
@@ -99,6 +97,11 @@ class ExportLake(VersionedTable):
         return reader.csv(list(folders), multiLine=True, mode="FAILFAST").replace(empty, "")
 
 
+def _day_of(folder: str) -> date | None:
+    day = partition_of(folder, EXPORT_NAME).removesuffix(_NAME_END)
+    return None if day == _UNDATED else date.fromisoformat(day.replace("_", "-"))
+
+
 def _written(field: StructField) -> Column:
     """A field's text. Unquoted, a leading U+FEFF could be taken for a byte order mark."""
     text = F.col(field.name).cast("string")

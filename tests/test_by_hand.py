@@ -1,12 +1,12 @@
 """Reports and audits on a few rows, against results that were worked out by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from pacehouse.catalog import jobs
-from tests.support.rows import activity, at, body, land, line, log_entry, page, record
+from tests.support.rows import activity, at, body, land, line, log_entry, message, page, record
 
 
 @pytest.fixture
@@ -124,3 +124,250 @@ def test_a_rollback_repeats_the_version_before_the_last_load(result):
         (2, "load", date(2023, 1, 29), 3, 2, 5),
         (3, "rollback", None, 2, 1, 5),
     ]
+
+
+def test_the_summary_has_no_deviation_of_a_single_value(result):
+    kudos = [("2022-01-01", 1), ("2022-01-31", 2), ("2022-02-01", 3), ("2022-02-02", None)]
+    runs = [activity("1", day, kudos_count=count) for day, count in kudos]
+    rows = result("build_monthly_summary", "avg_kudos", "std_kudos", activities=runs)
+    assert sorted(rows) == [(1.5, 0.7), (3.0, None)]
+
+
+def test_a_restarted_week_is_loaded_and_logged_once(result):
+    rows = result(
+        "weekly_batch_restart",
+        activities=[activity("1", kudos_count=1), activity(None, kudos_count=1)],
+        api_pages=[page(1, body(1, kudos_count=5)), page(2, body(None, kudos_count=7))],
+        last_extracted=[log_entry("2023-02-26")],
+    )
+    assert rows == [(1, 3, 2, 13, 2, at("2023-03-05"))]
+
+
+def weeks_of(sizes: list[int], kudos: list[int | None] | None = None) -> list[dict]:
+    """So many activities in each of the weeks from 6 June 2022 on."""
+    return [
+        activity("1", at("2022-06-06") + timedelta(weeks=week), kudos_count=kudos and kudos[week])
+        for week, size in enumerate(sizes)
+        for _ in range(size)
+    ]
+
+
+def test_weeks_weigh_equally_in_the_history_of_a_metric(result):
+    staged = [activity("2", kudos_count=25), activity("3", type="Ride", kudos_count=1)]
+    history = weeks_of([5, 1, 1, 1], [10, 20, None, 30])
+    rows = result("all_metrics_drift", activities=history, staged_activities=staged)
+    assert len(rows) == 2 * 15
+    assert ("Run", "kudos_count", 25.0, 3, 20.0, 0.5, True) in rows
+    assert ("Ride", "kudos_count", 1.0, 0, None, None, False) in rows
+
+
+def test_one_freak_week_hides_another_until_it_is_removed(result):
+    rows = result("clipped_drift_baseline", activities=weeks_of([1] * 20 + [10, 100]))
+    assert rows == [(1, 20, 2, 2, 1.0, 0.0)]
+
+
+def test_a_past_week_is_scored_against_earlier_ones_only(result):
+    history = weeks_of([1, 2, 3, 2], [10, None, 10, 50])
+    assert [row[2:] for row in sorted(result("drift_check_backtest", activities=history))] == [
+        (1, 10.0, 0, None, None, False),
+        (2, None, 1, None, None, False),
+        (3, 10.0, 2, pytest.approx(1.5 / 0.5**0.5), None, True),
+        (2, 50.0, 3, 0.0, None, False),
+    ]
+
+
+def test_idle_weeks_count_up_to_the_latest_week_of_anyone(result):
+    history = [*weeks_of([2, 1]), activity("2", "2022-06-20", athlete_id=2)]
+    assert sorted(result("volume_drift_with_empty_weeks", activities=history)) == [
+        (1, 3, 1, 1.0, 1.0, 0, 1.0, True),
+        (2, 1, 0, 1.0, None, 0, None, False),
+    ]
+
+
+def test_a_profile_counts_code_points_and_tells_empty_from_null(result):
+    stored = [activity("1", "1970-01-02", name=name) for name in ("é🏃", "é🏃", "", None)]
+    rows = result("column_profile", activities=stored)
+    assert len(rows) == 50
+    assert ("activities", "name", 4, 1, 2, None, None, 2) in rows
+    assert ("activities", "start_date", 4, 0, 1, 86_400.0, 86_400.0, None) in rows
+    assert ("staged_activities", "id", 0, 0, 0, None, None, None) in rows
+
+
+def test_the_inventory_lists_top_level_keys_by_their_last_value(result):
+    bodies = ['[{"id":1,"id":"1","map":{"id":2}}]', '[{"id":2,"ID":null}]', "[]"]
+    assert sorted(result("document_key_inventory", api_pages=[page(1, it) for it in bodies])) == [
+        ("ID", "null", 1, 0.5, False),
+        ("id", "number", 1, 0.5, True),
+        ("id", "string", 1, 0.5, True),
+        ("map", "object", 1, 0.5, False),
+    ]
+
+
+def test_copies_are_told_from_conflicts_table_by_table(result):
+    stored = [activity("1"), activity("1"), activity("2"), activity(None), activity(None, name="")]
+    rows = result("duplicate_activity_ids", activities=stored, staged_activities=[activity("2")])
+    assert set(rows) == {("activities", "1", 2, 1), ("activities", None, 2, 2)}
+
+
+def test_the_routes_are_compared_by_their_latest_versions(result):
+    sent = [("1", "2023-01-11", 7), ("1", "2023-01-10", 1), ("2", "2023-01-10", 1)]
+    exported = [("1", "2023-01-29", 4), ("1", "2023-01-22", 9), ("3", "2023-01-22", 1)]
+    rows = result(
+        "reconcile_feed_with_exports",
+        activity_feed=[message(id, day, kudos_count=kudos) for id, day, kudos in sent],
+        export_lines=[line(record(id, kudos_count=kudos), day) for id, day, kudos in exported],
+    )
+    assert rows == [(1, 1, 1, 1, 1, 3)]
+
+
+def test_a_preview_names_the_columns_that_change(result):
+    stored = [activity("1", name="a", kudos_count=1), activity("2"), activity("2")]
+    staged = [activity("1", name="A"), activity("2"), activity("3"), activity("3"), activity(None)]
+    assert sorted(result("upsert_change_report", activities=stored, staged_activities=staged)) == [
+        ("1", 1, 1, "changed", "name,kudos_count"),
+        ("2", 1, 2, "unchanged", ""),
+        ("3", 2, 0, "new", None),
+    ]
+
+
+def test_streaks_cross_the_new_year_and_ties_go_to_the_earliest(result):
+    days = ["2021-12-31", "2022-01-09", "2022-01-17", "2022-01-24", "2022-02-07"]
+    stored = [activity("1", day) for day in days] + [activity("2", "2022-01-31", athlete_id=2)]
+    assert sorted(result("activity_streaks", activities=stored)) == [
+        (1, 5, 3, 2, date(2021, 12, 27), 1),
+        (2, 1, 1, 1, date(2022, 1, 31), 0),
+    ]
+
+
+def test_no_older_week_stands_in_for_an_idle_one(result):
+    rows = sorted(result("athlete_weekly_kudos_change", activities=WEEKLY_RUNS))
+    assert [row[2:] for row in rows] == [
+        (date(2021, 12, 27), 54, 0, None),
+        (date(2022, 1, 3), 8, 54, pytest.approx(-4600 / 54)),
+        (date(2022, 2, 28), 7, 0, None),
+        (date(2022, 12, 26), 10, 0, None),
+    ]
+
+
+def test_an_unknown_year_is_told_from_all_years(result):
+    runs = [run("2022-01-01", 1609.0, 3600.0, kudos_count=2), run(None, 3218.0, athlete_id=2)]
+    rows = result("dashboard_totals", activities=runs)
+    assert len(rows) == 12
+    assert (True, True, True, None, None, None, 2, 2, 3.0, 1.0, 2.0) in rows
+    assert (False, True, True, None, None, None, 1, 1, 2.0, None, None) in rows
+
+
+def test_a_country_is_the_same_in_any_case_and_padding(result):
+    figures = [(" PERÚ ", 1, 1), ("perú", 2, 2), ("", 1, 1), (None, None, 1)]
+    stored = [activity("1", location_country=c, kudos_count=k, athlete_id=a) for c, k, a in figures]
+    assert set(result("kudos_by_country_and_month", activities=stored)) == {
+        ("perú", date(2022, 6, 1), 2, 2, 3, 1.5, 0.75),
+        (None, date(2022, 6, 1), 2, 1, 1, 1.0, 0.25),
+    }
+
+
+def starts_at(*places: tuple[float, float, int | None]) -> list[dict]:
+    return [activity("1", lat=lat, lng=lng, kudos_count=kudos) for lat, lng, kudos in places]
+
+
+def test_tiles_round_toward_minus_infinity_and_skip_invalid_places(result):
+    stored = starts_at((-0.001, 0.5, 3), (0.0, 0.0, 9), (91.0, 1.0, 9))
+    assert sorted(result("kudos_map_tiles", activities=stored)) == [
+        (1, -1, 0, 1, 1, 3, 3.0),
+        (16, -1, 8, 1, 1, 3, 3.0),
+        (256, -1, 128, 1, 1, 3, 3.0),
+    ]
+
+
+def test_corners_link_busy_cells_and_a_quiet_cell_links_nothing(result):
+    cells = [(64, 64)] * 5 + [(65, 63)] * 5 + [(66, 62)] * 4 + [(67, 61)] * 5
+    stored = starts_at(*((y / 64, x / 64, y) for y, x in cells))
+    assert sorted(result("hotspot_regions", activities=stored)) == [
+        (64, 64, 2, 10, 1, 64.5),
+        (67, 61, 1, 5, 1, 67.0),
+    ]
+
+
+def test_home_is_the_southern_of_two_equal_cells_and_reaches_fifty_kilometres(result):
+    # The last two lie 48.6 and 50.9 km from the centre of the first cell.
+    stored = starts_at((10.0, 10.06, 1), (10.0, 10.06, 2), (10.5, 10.06, 6), (10.52, 10.06, 9))
+    assert result("kudos_home_and_away", activities=stored) == [(1, 80, 80, 3, 1, 3.0, 9.0)]
+
+
+def test_a_start_changes_cluster_once_the_centres_have_moved(result):
+    stored = starts_at(*[(10.125, 10.5, 1)] * 3, (10.9375, 10.5, 2), (11.0625, 10.5, None))
+    assert sorted(result("start_point_clusters", activities=stored)) == [
+        (1, 10.125, 10.5, 3, 1.0),
+        (2, 11.0, 10.5, 2, 2.0),
+    ]
+
+
+def test_local_hours_follow_daylight_saving_and_exact_zone_names(result):
+    stored = [
+        activity("1", "2022-07-03 23:30", timezone="Europe/London", kudos_count=1),
+        activity("1", "2022-01-02 23:30", timezone="Europe/London"),
+        activity("1", timezone="europe/london", kudos_count=3),
+        activity("1", None, timezone="Europe/London"),
+    ]
+    rows = result("kudos_by_local_hour", activities=stored)
+    assert set(rows) == {(1, 0, 1, 1.0), (7, 23, 1, None), (None, None, 2, 3.0)}
+
+
+def test_a_word_counts_once_a_title_and_needs_five(result):
+    titles = [("Hill-hill 5K", 4)] * 5 + [("flat flat", 0)] * 4 + [(None, 0)]
+    stored = [activity("1", name=name, kudos_count=kudos) for name, kudos in titles]
+    rows = result("kudos_by_name_word", activities=stored)
+    assert sorted(rows) == [("5k", 5, 1, 4.0, 2.0), ("hill", 5, 1, 4.0, 2.0)]
+
+
+def test_a_constant_has_no_correlation(result):
+    pairs = [(10.0, 1), (20.0, 3), (30.0, 2), (99.0, None)]
+    stored = [activity("1", distance=d, kudos_count=k, athlete_count=1) for d, k in pairs]
+    rows = result("kudos_correlations", activities=stored)
+    assert (None, "distance", 3, pytest.approx(0.5), pytest.approx(0.05)) in rows
+    assert (None, "athlete_count", 3, None, None) in rows
+    assert (None, "suffer_score", 0, None, None) in rows
+
+
+def test_idle_days_use_up_the_spans_of_the_training_load(result):
+    seconds = {"2022-01-01": 3600.0, "2022-01-07": 7200.0, "2022-01-08": 3600.0, "2022-01-29": None}
+    stored = [run(day, seconds=time) for day, time in seconds.items()]
+    assert [row[2:] for row in sorted(result("rolling_training_load", activities=stored))] == [
+        (1.0, 1.0, 1.0, 4.0),
+        (2.0, 3.0, 3.0, 4.0),
+        (1.0, 3.0, 4.0, 3.0),
+        (0.0, 0.0, 3.0, 0.0),
+    ]
+
+
+def test_last_years_miles_count_through_a_month_without_runs(result):
+    metres = {"2021-01-31": 1609.0, "2021-04-30": 3218.0, "2022-03-01": 6436.0, "2022-04-01": None}
+    stored = [run(day, distance) for day, distance in metres.items()]
+    assert sorted(result("year_to_date_miles", activities=stored)) == [
+        (1, date(2021, 1, 1), 1.0, 1.0, 0.0),
+        (1, date(2021, 4, 1), 2.0, 3.0, 0.0),
+        (1, date(2022, 3, 1), 4.0, 4.0, 1.0),
+        (1, date(2022, 4, 1), 0.0, 4.0, 3.0),
+    ]
+
+
+def test_a_reading_at_the_very_age_counts_and_a_null_one_never(result):
+    readings = {"2023-01-10 14:00": 2, "2023-01-10 14:01": 5, "2023-01-11 08:00": None}
+    feed = [message("1", moment, kudos_count=kudos) for moment, kudos in readings.items()]
+    rows = result("kudos_as_of_age", "age_hours", "kudos_count", "matured", activity_feed=feed)
+    assert sorted(rows) == [(6, 2, True), (24, 5, True), (168, 5, False)]
+
+
+def test_equal_contents_are_no_redelivery(result):
+    feed = [message(None, "2023-01-10", message_id=number) for number in (7, 8, 7)]
+    rows = result("stream_drop_redeliveries", "message_id", activity_feed=feed)
+    assert sorted(rows) == [(7,), (8,)]
+
+
+def test_a_pause_of_exactly_ten_minutes_continues_a_burst(result):
+    times = [at(f"2023-03-05 00:{time}") for time in ("00:00", "10:00", "20:01")]
+    pages = [page(number, None, fetched_at=time) for number, time in enumerate(times, start=1)]
+    assert sorted(result("stream_request_bursts", api_pages=pages)) == [
+        (1, times[0], times[1], 2, 1, 2),
+        (1, times[2], times[2], 1, 3, 3),
+    ]

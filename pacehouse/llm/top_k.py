@@ -1,36 +1,47 @@
 """Exact top-k search by pivot-table elimination (LAESA: Micó, Oncina and Vidal, 1994).
 
-Every vector's distances to a few dozen pivots are computed once. By the triangle inequality, two
-vectors are at least as far apart as their distances to any one pivot differ. The largest of those
-lower bounds caps their inner product, which is ``(|q|² + |x|² - distance²) / 2``. A query scores
-its candidates in the order of their caps, and stops when no cap reaches its k-th best score.
+Every vector's distances to a few dozen pivots are computed once, and `pivots` turns them into caps
+on inner products. The caps first decide what is shuffled, and then what is scored:
 
-Queries and candidates meet in blocks of a bounded size. How much the caps save depends on the data:
-most scores where the vectors cluster, and few where they are spread evenly over many dimensions.
+1. All vectors are sorted by their nearest pivots and cut into *blocks*, which thus hold neighbours.
+2. A query's k-th best score among its neighbours is its *floor*: nothing lower can be a result.
+3. A query visits only the blocks whose ranges of pivot distances leave room for its floor.
+4. There it scores candidates in the order of their caps, until no cap reaches its k-th best score.
+
+How much the caps save depends on the data: nearly all visits where the vectors cluster, and few
+where they are spread evenly over many dimensions.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacehouse.llm import arrays
 from pacehouse.llm.arrays import Batches
-from pacehouse.llm.scratch import scratch, stored
+from pacehouse.llm.pivots import NO_FLOOR, PivotTable, block_caps, distances_to, far_apart
+from pacehouse.llm.scratch import Store, scratch, stored
 from pacehouse.llm.tables import drawn_by_lot
+from pacehouse.operators.joins import lookup, stacked_by_name
 
 PIVOTS = 32
 # The pivots are chosen among so many vectors. That affects the speed, never the result.
 PIVOT_SAMPLE = 2048
-QUERIES_PER_BLOCK = 4096
+# A vector's cell is the list of so many pivots, the nearest first.
+CELL_PIVOTS = 4
+# Bounds on what a task works on at once.
 CANDIDATES_PER_BLOCK = 4096
+QUERIES_PER_GROUP = 4096
+BLOCKS_PER_GROUP = 512
 # Below this squared length, every inner product fits in 64 bits.
 MAX_SQUARED_LENGTH = 2.0**62
-# Caps are computed in doubles, and widened by far more than their rounding error.
-_SLACK = 1e-9
+
+_ITEM = "is_query boolean, vec_id bigint, vector array<bigint>, distances array<double>"
 
 
 def quantized(embeddings: DataFrame, scale: float = 256) -> DataFrame:
@@ -59,105 +70,159 @@ def top_inner_products(
     """
     if min(k, pivots) < 1:
         raise ValueError("k and the number of pivots must be positive")
-    with scratch() as store:
-        queries, candidates = (
-            store(items.groupBy("vec_id").agg(F.max("vector").alias("vector")))
-            for items in (queries, candidates)
-        )
-        sample = drawn_by_lot(candidates, PIVOT_SAMPLE, "vec_id").toArrow()
-        measure = partial(_measure, pivots=_far_apart(_matrix(sample["vector"]), pivots))
-        columns = "vec_id bigint, vector array<bigint>, distances array<double>"
-        queries, candidates = (
-            stored(items.mapInArrow(measure, columns)) for items in (queries, candidates)
-        )
-
-    blocks = {
-        "query_block": math.ceil(queries.count() / QUERIES_PER_BLOCK) or 1,
-        "candidate_block": math.ceil(candidates.count() / CANDIDATES_PER_BLOCK) or 1,
-    }
-    meetings = _in_blocks(queries, "query_block", blocks).cogroup(
-        _in_blocks(candidates, "candidate_block", blocks)
+    queries, candidates = (
+        items.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+        for items in (queries, candidates)
     )
-    found = meetings.applyInArrow(
-        lambda asked, offered: _search_block(asked, offered, k),
+    with scratch() as store:
+        items = _in_blocks(queries, _contenders(candidates, k), k, pivots, store)
+        queries, candidates = items.where("is_query").drop("block"), items.where("NOT is_query")
+        visits = store(_visits(queries, store(_extents(candidates, pivots))))
+        found = _visited(visits, candidates, k, store)
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first).alias("rank")
+        return stored(found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k))
+
+
+def _contenders(candidates: DataFrame, k: int) -> DataFrame:
+    """Equal vectors tie, so only their first k ids can be found, or one more by one of those.
+
+    Spark applies the limit before the shuffle too, so a vector may have any number of copies.
+    """
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    return candidates.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+
+
+def _in_blocks(
+    queries: DataFrame, candidates: DataFrame, k: int, pivots: int, store: Store
+) -> DataFrame:
+    """Both sides with their ``distances``; queries have a ``floor`` and candidates a ``block``."""
+    with scratch() as store_briefly:
+        items = store_briefly(stacked_by_name("is_query", {True: queries, False: candidates}))
+        sample = drawn_by_lot(items.where("NOT is_query"), PIVOT_SAMPLE, "vec_id").toArrow()
+        measure = partial(_measure, pivots=far_apart(_matrix(sample["vector"]), pivots))
+        measured = store_briefly(items.mapInArrow(measure, f"{_ITEM}, cell array<bigint>"))
+
+        # The order is total, so every attempt of a task gives the same blocks.
+        order = ["cell", F.xxhash64("vec_id"), "vec_id", "is_query"]
+        in_order = measured.repartitionByRange(*order).sortWithinPartitions(*order).drop("cell")
+        floors = partial(_set_floors, k=k, neighbours=CANDIDATES_PER_BLOCK)
+        block = F.expr(f"monotonically_increasing_id() DIV {CANDIDATES_PER_BLOCK}")
+        floored = in_order.mapInArrow(floors, f"{_ITEM}, floor bigint")
+        return store(floored.withColumn("block", block))
+
+
+def _extents(candidates: DataFrame, pivots: int) -> DataFrame:
+    """Each block's least and greatest distance to every pivot, as ``lows`` and ``highs``."""
+
+    def each(extreme: Callable[[Column], Column]) -> Column:
+        return F.array_compact(F.array([extreme(F.get("distances", n)) for n in range(pivots)]))
+
+    return candidates.groupBy("block").agg(each(F.min).alias("lows"), each(F.max).alias("highs"))
+
+
+def _visits(queries: DataFrame, extents: DataFrame) -> DataFrame:
+    """The queries with the ``blocks`` that may hold a result, in one row per group of blocks."""
+    query_groups = F.lit(math.ceil(queries.count() / QUERIES_PER_GROUP) or 1)
+    block_groups = F.lit(math.ceil(extents.count() / BLOCKS_PER_GROUP) or 1)
+    return _cogrouped(
+        queries.withColumn("group", _one_of(query_groups, "vec_id")).withColumn(
+            "block_group", _each_of(block_groups)
+        ),
+        extents.withColumn("group", _each_of(query_groups)).withColumn(
+            "block_group", _one_of(block_groups, "block")
+        ),
+        ["group", "block_group"],
+    ).applyInArrow(_choose_blocks, f"{_ITEM}, floor bigint, blocks array<bigint>")
+
+
+def _visited(visits: DataFrame, candidates: DataFrame, k: int, store: Store) -> DataFrame:
+    """Each query's best in each of its blocks. A block is copied once per group of visitors."""
+    visitors = visits.withColumn("block", F.explode("blocks")).drop("blocks")
+    groups = F.ceil(F.count("*") / QUERIES_PER_GROUP).cast("int").alias("groups")
+    demand = store(visitors.groupBy("block").agg(groups))
+    asked, offered = (lookup(items, demand, ["block"], "inner") for items in (visitors, candidates))
+    return _cogrouped(
+        asked.withColumn("group", _one_of(F.col("groups"), "vec_id")).drop("groups"),
+        offered.withColumn("group", _each_of(F.col("groups"))).drop("groups"),
+        ["group", "block"],
+    ).applyInArrow(
+        lambda queries, block: _search_block(queries, block, k),
         "query_id bigint, vec_id bigint, score bigint",
     )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    rank = F.row_number().over(best_first).alias("rank")
-    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _in_blocks(items: DataFrame, own: str, blocks: dict[str, int]):
-    """The items grouped by meeting: each lies in one block, which meets all of the other side."""
-    (other,) = set(blocks) - {own}
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int")
-    met = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
-    # A stated number, or adaptive execution would take few bytes for little work and merge tasks.
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = items.withColumn(own, block).withColumn(other, met)
-    return copies.repartition(tasks, *blocks).groupBy(*blocks)
+def _one_of(groups: Column, key: str) -> Column:
+    return F.pmod(F.xxhash64(key), groups).cast("int")
 
 
-def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
-    """Pivots that begin with the origin; each is the vector farthest from those before it."""
-    pivots, nearest = [np.zeros(sample.shape[1], np.int64)], np.inf
-    while len(pivots) < min(count, len(sample) + 1):
-        nearest = np.minimum(nearest, np.linalg.norm(sample - pivots[-1], axis=1))
-        pivots.append(sample[nearest.argmax()])
-    return np.array(pivots)
+def _each_of(groups: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), groups - 1))
+
+
+def _cogrouped(left: DataFrame, right: DataFrame, keys: list[str]):
+    # A stated number, or adaptive execution would take few bytes for little work and merge tasks.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (left, right))
+    return left.cogroup(right)
 
 
 def _measure(batches: Batches, pivots: np.ndarray) -> Batches:
     for batch in batches:
-        vectors = _matrix(batch["vector"], pivots.shape[1])
-        padded = np.pad(pivots, [(0, 0), (0, vectors.shape[1] - pivots.shape[1])])
-        table = np.column_stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in padded])
-        bounds = np.arange(len(batch) + 1) * len(pivots)
-        yield batch.append_column("distances", arrays.lists(table.ravel(), bounds))
-
-
-class PivotTable:
-    """A block of candidates with their distances to the pivots."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
-        self._ids, self._vectors = ids, vectors
-        self._distances = np.ascontiguousarray(distances.T)
-        self._squares = np.square(vectors, dtype=np.float64).sum(axis=1)
-        self._farthest = distances.max()
-        self.scored = 0
-
-    def best(self, own_id: int, query: np.ndarray, distances: np.ndarray, k: int) -> np.ndarray:
-        """The ids and the scores, as two rows, of a query's best candidates."""
-        apart = np.abs(self._distances - distances[:, None]).max(axis=0)
-        slack = _SLACK * (self._farthest + distances.max()) ** 2
-        caps = (np.square(query, dtype=np.float64).sum() + self._squares - apart**2) / 2 + slack
-        waiting = np.argsort(-caps)
-        waiting = waiting[self._ids[waiting] != own_id]
-
-        best, step = np.zeros((2, 0), np.int64), 8 * k
-        while len(waiting):
-            rows, waiting = waiting[:step], waiting[step:]
-            scored = np.stack([self._ids[rows], self._vectors[rows] @ query])
-            self.scored += len(rows)
-            if best.size:
-                scored = scored[:, scored[1] >= best[1, -1]]
-            best = np.hstack([best, scored])
-            best = best[:, np.lexsort((best[0], -best[1]))[:k]]
-            waiting, step = waiting[caps[waiting] >= best[1, -1]], step * 2
-        return best
+        distances = distances_to(pivots, _matrix(batch["vector"], pivots.shape[1]))
+        cells = distances.argsort(axis=1, kind="stable")[:, :CELL_PIVOTS]
+        for name, rows in (("distances", distances), ("cell", cells)):
+            bounds = np.arange(len(batch) + 1) * rows.shape[1]
+            batch = batch.append_column(name, arrays.lists(rows.ravel(), bounds))
+        yield batch
+
+
+def _set_floors(batches: Batches, k: int, neighbours: int) -> Batches:
+    for batch in batches:
+        for start in range(0, len(batch), neighbours):
+            items = batch[start : start + neighbours]
+            is_query, floors = items["is_query"], np.full(len(items), NO_FLOOR)
+            found = _searched(items.filter(is_query), items.filter(pc.invert(is_query)), k)
+            floors[np.array(is_query)] = [s[-1] if len(s) == k else NO_FLOOR for _, s in found]
+            yield items.append_column("floor", pa.array(floors))
+
+
+def _choose_blocks(queries: pa.Table, extents: pa.Table) -> pa.Table:
+    blocks = extents["block"].to_numpy()
+    lows, highs = _matrix(extents["lows"]), _matrix(extents["highs"])
+    chosen = [
+        blocks[block_caps(own, lows, highs) >= floor] if len(blocks) else blocks
+        for own, floor in zip(_matrix(queries["distances"]), _floors(queries), strict=True)
+    ]
+    visits = queries.drop_columns(["group", "block_group"])
+    return visits.append_column("blocks", pa.array(chosen, pa.list_(pa.int64())))
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    found = [np.zeros((3, 0), np.int64)]
-    if len(queries) and len(candidates):
-        both = pa.concat_tables(
-            items.select(["vec_id", "vector", "distances"]) for items in (queries, candidates)
-        )
-        columns = [both["vec_id"].to_numpy(), _matrix(both["vector"]), _matrix(both["distances"])]
-        table = PivotTable(*(column[len(queries) :] for column in columns))
-        for query in zip(*(column[: len(queries)] for column in columns), strict=True):
-            found.append(np.insert(table.best(*query, k), 0, query[0], axis=0))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+    searches = zip(queries["vec_id"].to_numpy(), _searched(queries, candidates, k), strict=True)
+    found = [np.insert(best, 0, query_id, axis=0) for query_id, best in searches]
+    columns = np.hstack([np.zeros((3, 0), np.int64), *found])
+    return pa.table(list(columns), ["query_id", "vec_id", "score"])
+
+
+def _searched(
+    queries: pa.Table | pa.RecordBatch, candidates: pa.Table | pa.RecordBatch, k: int
+) -> list[np.ndarray]:
+    """For each query, the ids and the scores of its best candidates."""
+    if not (len(queries) and len(candidates)):
+        return [np.zeros((2, 0), np.int64)] * len(queries)
+    width = max(arrays.list_lengths(items["vector"]).max() for items in (queries, candidates))
+    asked, offered = (
+        (items["vec_id"].to_numpy(), _matrix(items["vector"], width), _matrix(items["distances"]))
+        for items in (queries, candidates)
+    )
+    table, floors = PivotTable(*offered), _floors(queries)
+    return [table.best(*query, k, floor) for *query, floor in zip(*asked, floors, strict=True)]
+
+
+def _floors(queries: pa.Table | pa.RecordBatch) -> np.ndarray:
+    known = "floor" in queries.column_names
+    return queries["floor"].to_numpy() if known else np.full(len(queries), NO_FLOOR)
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, min_width: int = 0) -> np.ndarray:

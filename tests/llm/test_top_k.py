@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pacehouse.llm import top_k
+from pacehouse.llm.pivots import PivotTable
 from pacehouse.llm.queries import nearest_embeddings
-from pacehouse.llm.top_k import PivotTable, quantized, top_inner_products
+from pacehouse.llm.top_k import quantized, top_inner_products
 from tests.llm.samples import table
 from tests.support.compare import assert_same_rows, specified, values
 
@@ -26,7 +27,8 @@ def by_definition(vectors: np.ndarray, query: int, k: int) -> list[tuple[int, in
 
 
 def test_many_blocks_ties_and_a_hot_vector(spark, monkeypatch):
-    monkeypatch.setattr(top_k, "QUERIES_PER_BLOCK", 200)
+    monkeypatch.setattr(top_k, "QUERIES_PER_GROUP", 200)
+    monkeypatch.setattr(top_k, "BLOCKS_PER_GROUP", 1)
     monkeypatch.setattr(top_k, "CANDIDATES_PER_BLOCK", 150)
     vectors = np.random.default_rng(0).integers(-4, 5, (600, 3))
     vectors[::3] = vectors[1]
@@ -49,6 +51,43 @@ def test_clustered_vectors_are_mostly_eliminated():
     assert candidates.scored < 0.1 * 20 * len(vectors)
 
 
+def test_clustered_queries_travel_to_few_blocks(spark, monkeypatch):
+    shares, visited = [], top_k._visited
+
+    def counted(visits, candidates, *rest):
+        blocks = candidates.select("block").distinct().count()
+        shares.append(visits.agg(F.avg(F.size("blocks"))).first()[0] / blocks)
+        return visited(visits, candidates, *rest)
+
+    monkeypatch.setattr(top_k, "_visited", counted)
+    monkeypatch.setattr(top_k, "CANDIDATES_PER_BLOCK", 40)
+    chance = np.random.default_rng(2)
+    vectors = np.tile(chance.normal(0, 1, (10, 16)), (200, 1)) + chance.normal(0, 0.05, (2000, 16))
+    vectors = (256 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.int64)
+    assert search(spark, enumerate(vectors.tolist()), 3) == [
+        (query, rank, *hit)
+        for query in range(len(vectors))
+        for rank, hit in enumerate(by_definition(vectors, query, 3), 1)
+    ]
+    assert shares[0] < 0.2
+
+
+def test_copies_find_the_first_of_the_others(spark):
+    found = search(spark, [(vec_id, [1.0, 2.0]) for vec_id in range(50)], 2)
+    assert [hit[2] for hit in found] == [1, 2, 0, 2] + [0, 1] * 48
+
+
+def test_queries_from_another_table(spark):
+    queries, candidates, nothing = (
+        table(spark, rows, "vec_id bigint, vector array<bigint>")
+        for rows in ([(7, [-1, -1, 5]), (1, [1])], [(1, [9]), (2, [1, 1]), (3, [4])], [])
+    )
+    found = top_inner_products(queries, candidates, 1, pivots=1)
+    assert values(found, *found.columns) == [(1, 1, 3, 4), (7, 1, 2, -2)]
+    assert top_inner_products(queries, nothing, 1).isEmpty()
+    assert top_inner_products(nothing, candidates, 1).isEmpty()
+
+
 def test_odd_rows(spark):
     unusable = [None, [1, None], [math.nan, 1], [math.inf, 1], [3e38, 1]]
     rows = [(1, [2.9, -0.5]), (1, [2.9, -0.5]), (2, [1]), (2, [3]), (3, []), (None, [9, 9])]

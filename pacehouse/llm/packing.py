@@ -2,7 +2,8 @@
 
 Documents are cut into pieces that fit a sequence. Only the histogram of their lengths is collected,
 and `packing_plan` turns it into numbered places for each length. The pieces of a length are
-numbered too, and the n-th piece takes the n-th place. So the tokens are shuffled once.
+numbered too, and the n-th piece takes the n-th place. The pieces are shuffled once to be numbered,
+and once more if `sequences` joins them.
 """
 
 from collections import Counter

@@ -59,9 +59,14 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Each piece of a document, a checksum of its tokens, and its place in a training sequence."""
+    return pack(token_pieces(docs).drop("tokens"))
+
+
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The `document_pieces` under the production vocabulary, each with a checksum of its tokens."""
     pieces = document_pieces(docs, bpe.Tokenizer(), END_OF_DOCUMENT_ID)
     checksum = F.crc32("tokens").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "tokens")
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pacehouse.llm.exact_dedup import drop_exact_copies
 from pacehouse.llm.jaccard_join import drop_near_duplicates
-from pacehouse.llm.queries import packing_manifest, toxicity_model
+from pacehouse.llm.packing import pack
+from pacehouse.llm.queries import token_pieces, toxicity_model
 from pacehouse.llm.scratch import scratch, stored
 from pacehouse.llm.substring_dedup import remove_repeated_passages
 from pacehouse.llm.tables import read_table
@@ -48,8 +49,11 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a sequence of 2048 tokens."""
-    return packing_manifest(docs)
+    """Tokenize the documents, and give each piece its place in a sequence of 2048 tokens.
+
+    The pieces carry their ``tokens``, which `pacehouse.llm.packing.sequences` joins and pads.
+    """
+    return pack(token_pieces(docs))
 
 
 STAGES = [

@@ -1,9 +1,13 @@
 """Each stage drops what it is there for, and hands on the rest."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from pacehouse.llm.bpe import Tokenizer
+from pacehouse.llm.packing import sequences
 from pacehouse.llm.scratch import stored
 from tests.llm.samples import cluttered, documents, edited, odd_rows, prose, table
 from tests.llm.test_toxicity import ROWS
@@ -45,6 +49,14 @@ def test_stage_by_stage(spark, tmp_path):
     packed = corpus_pipeline.run(spark, source)
     assert values(packed.where("start = 0"), "doc_id") == values(docs, "doc_id")
 
+    (trained_on,) = (
+        np.frombuffer(sequence.tokens, "<u4")[piece.offset :][: piece.length].tolist()
+        for sequence in sequences(packed, pad_id=0).collect()
+        for piece in sequence.pieces
+        if piece.doc_id == 5005
+    )
+    assert trained_on == [*Tokenizer().encode(pa.array([OWN]))[0], 1]
+
 
 @pytest.mark.parametrize(
     "rows, kept", [([], set()), (odd_rows(), {None, 2, 3, 4, 6, 8, 9, 10, 11, 12, 13})]

@@ -1,10 +1,12 @@
 """Widening production with fields that the source has always sent and the extraction ignores.
 
 A backfill is a load of production's own rows. Only the ids that have a document are taken out,
-filled and put back, so the other rows stay in their buckets or months.
+filled and put back, so the other rows stay in their buckets or months. Production remembers the
+fields, and each extracted batch that is loaded later takes them from its own pages.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from pyspark.sql.types import StructField, StructType
 
 from pacehouse.functions.measures import has_id
 from pacehouse.operators.joins import lookup
-from pacehouse.operators.reuse import materialized_briefly
+from pacehouse.operators.reuse import materialized, materialized_briefly
 from pacehouse.operators.upsert import latest_per_key
+from pacehouse.plans.extraction import EXTRACTION_PREFIX, extracted_pages
 from pacehouse.schema import ACTIVITY_COLUMNS
 from pacehouse.sources.documents import extra_values
 from pacehouse.sources.extra_fields import ExtraField
@@ -55,6 +58,22 @@ def filled(activities: DataFrame, extras: DataFrame) -> DataFrame:
     return found.withColumns(columns).drop("_sent")
 
 
+def staged_for_loading(warehouse: Warehouse, pages: DataFrame | None = None) -> DataFrame:
+    """The staged rows, with production's backfilled columns if an extraction wrote them.
+
+    Of ``pages``, by default the landed ones, only that extraction's runs are parsed.
+    """
+    staged, base = warehouse.staged(), warehouse.production.latest()
+    parts = warehouse.exports.parts(EXTRACTION_PREFIX) if base.backfilled else []
+    writers = {batch.name: part.writer for part in parts for batch in (part.batch, part.writer)}
+    if not (writer := writers.get(warehouse.staged_batch().name)):
+        return staged
+    pages = warehouse.input("api_pages") if pages is None else pages
+    fields = list(map(ExtraField.parse, base.backfilled.values()))
+    extras = latest_extras(extracted_pages(warehouse, pages, writer), fields)
+    return materialized(filled(staged.to(base.schema), extras))
+
+
 def backfill_new_fields(
     spark: SparkSession,
     sf_dir: str,
@@ -66,14 +85,16 @@ def backfill_new_fields(
     A field is written ``[column=][object.]key:type``. A row takes all its values from the last
     fetched document of its athlete and id, whatever the watermark; a value that is missing there or
     of the wrong kind is null. A row without a document has nulls, or keeps what an earlier backfill
-    gave it. Columns and values appear together, and a rerun changes no row. Later loads bring their
-    rows with nulls, until the job is run again.
+    gave it. Columns and values appear together, and a rerun changes no row. Later extractions are
+    loaded with the fields. Rows from export files or the feed have nulls until the next backfill.
     """
     warehouse, wanted = Warehouse(spark, sf_dir, root), list(map(ExtraField.parse, fields))
     production, pages = warehouse.production, warehouse.input("api_pages")
     with warehouse.lease():
         base = production.latest()
         wide = base.shaped_like(widened_schema(base.schema, wanted), base.partitioned_by)
+        declared = {field.column.lower(): text for field, text in zip(wanted, fields, strict=True)}
+        wide = replace(wide, backfilled=base.backfilled | declared)
         with materialized_briefly(latest_extras(pages, wanted)) as extras:
             documented = production.rows_with_ids(wide, extras)
             with materialized_briefly(filled(documented, extras)) as rows:

@@ -66,6 +66,11 @@ def unextracted_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     return _pages_of(pages, materialized(not_matching(pages.select(*RUN).distinct(), known, RUN)))
 
 
+def extracted_pages(warehouse: Warehouse, pages: DataFrame, batch: Batch) -> DataFrame:
+    """The pages of the runs that a batch has extracted."""
+    return _pages_of(pages, warehouse.extracted_runs.read_partitions({batch.name}))
+
+
 def _pages_of(pages: DataFrame, runs: DataFrame) -> DataFrame:
     earliest = runs.agg(F.min("run_at").cast("string")).first()[0]
     recent = pages.where(F.col("run_at") >= F.lit(earliest).cast("timestamp_ntz"))
@@ -152,7 +157,7 @@ def _next_or_last_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """The pages of the next batch. If there are none, those of the last, if they are all there."""
     waiting, done = unextracted_pages(warehouse, pages), extracted_batches(warehouse)
     if done and waiting.isEmpty():
-        again = _pages_of(pages, warehouse.extracted_runs.read_partitions({done[-1].name}))
+        again = extracted_pages(warehouse, pages, done[-1])
         if batch_of(again) == done[-1]:
             return again
     return waiting

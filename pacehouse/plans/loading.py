@@ -14,6 +14,7 @@ from pacehouse.operators.joins import matching, not_matching, stacked_by_name
 from pacehouse.operators.reuse import materialized
 from pacehouse.operators.upsert import latest_per_key, replaced_rows, unknown_rows
 from pacehouse.parallel import side_by_side
+from pacehouse.plans.backfill import staged_for_loading
 from pacehouse.plans.staging import quarantine_by_date
 from pacehouse.quality.verdicts import HALT, record_checks
 from pacehouse.schema import RECORD_ORDER
@@ -26,7 +27,7 @@ LOADED, HELD = "loaded", "held"
 def load_staging(warehouse: Warehouse) -> None:
     """Move the staged batch into production, then drop staging. It is safe to retry."""
     if warehouse.staging.latest().folders:
-        warehouse.production.load(warehouse.staged(), warehouse.staged_batch())
+        warehouse.production.load(staged_for_loading(warehouse), warehouse.staged_batch())
         warehouse.staging.drop()
 
 
@@ -106,7 +107,7 @@ def upsert_by_month_partition(
     production, staged, batch = warehouse.production, warehouse.staged(), warehouse.staged_batch()
     before = production.rows_of(production.before(batch))
     production.keep_by_month()
-    production.load(staged, batch)
+    production.load(staged_for_loading(warehouse), batch)
     return monthly_load_report(before, staged, production.read())
 
 
@@ -125,7 +126,7 @@ def gated_load_with_halt(spark: SparkSession, sf_dir: str, root: str | None = No
         partial(record_checks, warehouse, _as_checks(gates), Batch(f"gates-{batch.name}")),
         partial(warehouse.table("held_batches").replace_batch, held_rows, batch),
     )
-    production.load(not_matching(staged, held, ["athlete_id"]), batch)
+    production.load(not_matching(staged_for_loading(warehouse), held, ["athlete_id"]), batch)
 
     before = production.rows_of(production.before(batch))
     sides = {"rows_before": before, "rows_after": production.read()}
@@ -160,14 +161,15 @@ def append_new_activities(spark: SparkSession, sf_dir: str, root: str | None = N
     quarantine.
     """
     warehouse = Warehouse(spark, sf_dir, root)
-    production, staged = warehouse.production.copy_in(), warehouse.staged()
+    production, staged = warehouse.production.copy_in(), staged_for_loading(warehouse)
     base = production.latest()
     unknown = unknown_rows(staged.where(has_id()), production.rows_of(base)).distinct()
     quarantine = warehouse.quarantine("staged_without_id")
+    without_id = warehouse.staged().where(~has_id())
     added, _ = side_by_side(
         spark,
         partial(production.write_in_layout, base, unknown),
-        partial(quarantine.replace_batch, staged.where(~has_id()), warehouse.staged_batch()),
+        partial(quarantine.replace_batch, without_id, warehouse.staged_batch()),
     )
     production.publish(base.followed_by("append", folders=base.folders + added))
     return production.scan(added, base.schema)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pacehouse.functions.measures import has_id, sum_or_zero
 from pacehouse.learning.retraining import retrain_on_latest
+from pacehouse.plans.backfill import staged_for_loading
 from pacehouse.plans.consumers import has_consumers, refresh_consumers
 from pacehouse.plans.extraction import (
     advance_watermarks,
@@ -89,9 +90,9 @@ class WeeklyJob:
         with self._lease:
             resumed = self._left_halfway()
             for earlier in resumed:
-                self._finish(earlier)
+                self._finish(earlier, pages)
             if batch := self._export(unextracted_pages(self.warehouse, pages)):
-                self._finish(batch)
+                self._finish(batch, pages)
         return bool(resumed or batch)
 
     def discard_unfinished(self) -> list[Batch]:
@@ -121,8 +122,8 @@ class WeeklyJob:
         self._reached(landed.batch, Step.EXPORTED)
         return landed.batch
 
-    def _finish(self, batch: Batch) -> None:
-        """Everything after the export, from stored state alone."""
+    def _finish(self, batch: Batch, pages: DataFrame) -> None:
+        """Everything after the export, from stored state. Only backfilled columns need pages."""
         warehouse = self.warehouse
         if not warehouse.watermark_log.has_applied(batch):
             advance_watermarks(warehouse, batch)
@@ -131,7 +132,7 @@ class WeeklyJob:
         if parts := [part for part in waiting_parts(warehouse) if part.writer == batch]:
             self._stage(batch, parts)
             self._validate(batch)
-            self._load(batch)
+            self._load(batch, pages)
         self._drop_staging(batch)
         rebuild_monthly_summary(warehouse)
         if has_consumers(warehouse):
@@ -159,8 +160,8 @@ class WeeklyJob:
             announce(record_checks(warehouse, checks, warehouse.check_results.again(batch)))
             self._reached(batch, Step.VALIDATED)
 
-    def _load(self, batch: Batch) -> None:
-        staged, attempt = self.warehouse.staged(), self.warehouse.staged_batch()
+    def _load(self, batch: Batch, pages: DataFrame) -> None:
+        staged, attempt = staged_for_loading(self.warehouse, pages), self.warehouse.staged_batch()
         draft = self.warehouse.production.prepare_load(staged, attempt)
         self._reached(batch, Step.LOAD_WRITTEN)
         self.warehouse.production.publish(draft)

@@ -31,7 +31,8 @@ class Version:
     """One state of a table. Number -1 stands for a table that does not exist yet.
 
     Its rows are those of ``folders``, except where one of the ``overlays`` holds a row with the
-    same ``keys``; then the row of the last such overlay stands in for them.
+    same ``keys``; then the row of the last such overlay stands in for them. ``backfilled`` has, for
+    each column that was added later, the declaration of the field that fills it.
     """
 
     number: int = -1
@@ -43,6 +44,7 @@ class Version:
     folders: list[str] = field(default_factory=list)
     overlays: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
+    backfilled: dict[str, str] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:

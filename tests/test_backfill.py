@@ -107,3 +107,19 @@ def test_later_changes_keep_the_new_columns(spark, source, warehouse, by_month):
         jobs()[name](spark, source, warehouse.root)
     stored = values(warehouse.production.read(), "id", "commute")
     assert stored == list(zip_longest("123456", [True]))
+
+
+@pytest.mark.parametrize(
+    "tasks", [["weekly_batch_run"], ["stage_extracted_export", "upsert_staging_to_production"]]
+)
+def test_a_later_extraction_is_loaded_with_the_new_fields(spark, source, warehouse, tasks):
+    pages = [page(1, body(2, average_watts=5)), page(2, body(1, commute=True)), page(3, body(None))]
+    land(source, activities=[activity("1")], api_pages=pages)
+    for name in ("backfill_new_fields", *tasks):
+        jobs()[name](spark, source, warehouse.root)
+    assert values(warehouse.production.read(), "id", *NEW) == [
+        (None, *NOTHING),
+        ("1", True, None, None),
+        ("2", None, 5.0, None),
+    ]
+    assert warehouse.production.roll_back(0).backfilled == {}

@@ -13,6 +13,7 @@ from pathlib import Path
 
 from pacehouse.catalog import Job, jobs, options_of
 from pacehouse.files import Folder
+from pacehouse.plans.consumers import keep_consumers_current
 from pacehouse.plans.model_scripts import build_model
 from pacehouse.plans.weekly_batch import WeeklyJob
 from pacehouse.quality.script_checks import configured_checks, run_check, run_checks
@@ -114,6 +115,7 @@ def roll_back(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Publish an earlier version of production again."""
     with warehouse.lease():
         warehouse.production.roll_back(args.version)
+        keep_consumers_current(warehouse)
 
 
 def superseded(warehouse: Warehouse, args: argparse.Namespace) -> None:

@@ -12,38 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.measures import is_run
-from pacehouse.learning.kudos_model import predict, prediction_errors, train
+from pacehouse.learning.kudos_model import predict, prediction_errors
+from pacehouse.learning.weekly_models import retrain
 from pacehouse.plans.backlog import export_dates, lines_of, load_backlog
+from pacehouse.plans.consumers import keep_consumers_current
 from pacehouse.plans.staging import export_batch
 from pacehouse.schema import BIGINT, DATE, DOUBLE, INT, struct_of
 from pacehouse.sources.records import good_records, parse_records
-from pacehouse.warehouse import Batch, Version, VersionedTable, Warehouse
-from pacehouse.warehouse.history import holders_of, rows_of_versions
+from pacehouse.warehouse import Batch, VersionedTable, Warehouse
 
-MODEL_TABLE = "weekly_kudos_models"
 PREDICTIONS = struct_of(
     line_id=BIGINT, export_date=DATE, model_version=INT, kudos_count=INT, predicted_kudos=DOUBLE
 )
 
 
-def retrain(warehouse: Warehouse, versions: Sequence[Version]) -> DataFrame:
-    """Store a model of each version of production that has none, and return all stored models.
-
-    Rows that the versions share are read once for all of them.
-    """
-    table, production = warehouse.table(MODEL_TABLE), warehouse.production
-    trained = {model for name in table.latest().applied for model in holders_of(name)}
-    if missing := [version for version in versions if version.number not in trained]:
-        numbers = ",".join(str(version.number) for version in missing)
-        table.append(train(rows_of_versions(production, missing).where(is_run())), Batch(numbers))
-    return table.read()
-
-
-def retrain_on_latest(warehouse: Warehouse) -> DataFrame:
-    """`retrain` for production as it is now."""
-    return retrain(warehouse, [warehouse.production.latest()])
-
-
 def retrain_and_score(
     warehouse: Warehouse, all_dates: list[date], loaded: Sequence[date], records: DataFrame
 ) -> None:
@@ -85,6 +67,7 @@ def retrain_kudos_model_weekly(
     if unscored := [day for day in loaded if not predictions.has_applied(_scored_up_to(day))]:
         after_load(unscored, good_records(parse_records(lines_of(lines, unscored))))
     load_backlog(warehouse, lines, on_published=after_load)
+    keep_consumers_current(warehouse)
 
     errors = prediction_errors(predictions.read(), "model_version", "export_date")
     warehouse.store("weekly_kudos_errors", errors)

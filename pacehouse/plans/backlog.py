@@ -13,6 +13,7 @@ from pacehouse.operators.joins import stacked
 from pacehouse.operators.reuse import materialized_briefly
 from pacehouse.operators.upsert import replaced_rows, with_replacing_batch
 from pacehouse.parallel import side_by_side
+from pacehouse.plans.consumers import keep_consumers_current
 from pacehouse.plans.staging import export_batch, quarantine_by_date
 from pacehouse.schema import INT, TEXT, struct_of
 from pacehouse.session import small_table
@@ -164,6 +165,7 @@ def catch_up_missed_weeks(spark: SparkSession, sf_dir: str, root: str | None = N
     """
     warehouse = Warehouse(spark, sf_dir, root)
     load_backlog(warehouse, warehouse.input("export_lines"))
+    keep_consumers_current(warehouse)
     return warehouse.activities()
 
 
@@ -176,5 +178,6 @@ def publish_and_roll_back(spark: SparkSession, sf_dir: str, root: str | None = N
     production = warehouse.production
     if load_backlog(warehouse, warehouse.input("export_lines")):
         production.roll_back(production.latest().number - 1)
+    keep_consumers_current(warehouse)
     described = version_statistics(production).withColumn("batch", F.col("batch").try_cast("date"))
     return described.withColumnRenamed("batch", "export_date")

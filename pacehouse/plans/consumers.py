@@ -6,12 +6,11 @@ run again, and does only what is still missing.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from pacehouse.learning.retraining import MODEL_TABLE, retrain_on_latest
+from pacehouse.learning.weekly_models import MODEL_TABLE, retrain_on_latest
 from pacehouse.operators.joins import stacked_by_name
 from pacehouse.parallel import side_by_side
-from pacehouse.plans.loading import load_staging
 from pacehouse.plans.summaries import rebuild_monthly_summary
 from pacehouse.reports.dashboard import (
     COUNTRY_TABLE,
@@ -50,6 +49,14 @@ def refresh_consumers(warehouse: Warehouse, with_model: bool = True) -> None:
     side_by_side(warehouse.spark, *(partial(step, warehouse) for step in steps))
 
 
+def keep_consumers_current(warehouse: Warehouse) -> None:
+    """After a change to production, refresh the dashboard and the model, each if it is stored."""
+    if any(warehouse.table(name).exists() for name in DASHBOARD_TABLES):
+        refresh_consumers(warehouse, with_model=False)
+    if warehouse.table(MODEL_TABLE).exists():
+        retrain_on_latest(warehouse)
+
+
 def stored_views(warehouse: Warehouse) -> DataFrame:
     """The stored country, map and totals tables in one, with the measures that they share."""
     totals = warehouse.table(TOTALS_TABLE).read()
@@ -59,23 +66,3 @@ def stored_views(warehouse: Warehouse) -> DataFrame:
         "totals": totals.withColumnRenamed("location_country", "country"),
     }
     return stacked_by_name("view_name", views).select(*VIEW_COLUMNS)
-
-
-def refresh_after_weekly_load(
-    spark: SparkSession, sf_dir: str, root: str | None = None
-) -> DataFrame:
-    """Load the staged batch, refresh the dashboard and the kudos model, and return the views.
-
-    A warehouse without a dashboard first gets one of production as it is, which readers can use
-    during the load. After a failure, run the job again: a published batch is not loaded twice. The
-    result has each occupied group of each stored view, with null in the other views' columns.
-    """
-    warehouse = Warehouse(spark, sf_dir, root)
-    lease = warehouse.lease()
-    with lease:
-        if not has_consumers(warehouse):
-            refresh_consumers(warehouse, with_model=False)
-        load_staging(warehouse)
-        lease.renew()
-        refresh_consumers(warehouse)
-    return stored_views(warehouse)

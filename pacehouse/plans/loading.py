@@ -1,6 +1,7 @@
 """Ways to load one batch into production: replace by id, gate by athlete, merge or append.
 
-Ids are compared exactly as text, whatever the athlete, and a null id matches nothing.
+Ids are compared exactly as text, whatever the athlete, and a null id matches nothing. Every job
+ends by refreshing a stored dashboard and kudos model, so that no load leaves them stale.
 """
 
 from functools import partial
@@ -15,6 +16,12 @@ from pacehouse.operators.reuse import materialized
 from pacehouse.operators.upsert import latest_per_key, replaced_rows, unknown_rows
 from pacehouse.parallel import side_by_side
 from pacehouse.plans.backfill import staged_for_loading
+from pacehouse.plans.consumers import (
+    has_consumers,
+    keep_consumers_current,
+    refresh_consumers,
+    stored_views,
+)
 from pacehouse.plans.staging import quarantine_by_date
 from pacehouse.quality.verdicts import HALT, record_checks
 from pacehouse.schema import RECORD_ORDER
@@ -93,9 +100,30 @@ def upsert_staging_to_production(
     warehouse = Warehouse(spark, sf_dir, root)
     side_by_side(spark, warehouse.production.copy_in, warehouse.staging.copy_in)
     load_staging(warehouse)
+    keep_consumers_current(warehouse)
     return warehouse.activities()
 
 
+def refresh_after_weekly_load(
+    spark: SparkSession, sf_dir: str, root: str | None = None
+) -> DataFrame:
+    """Load the staged batch, refresh the dashboard and the kudos model, and return the views.
+
+    A warehouse without a dashboard first gets one of production as it is, which readers can use
+    during the load. After a failure, run the job again: a published batch is not loaded twice. The
+    result has each occupied group of each stored view, with null in the other views' columns.
+    """
+    warehouse = Warehouse(spark, sf_dir, root)
+    lease = warehouse.lease()
+    with lease:
+        if not has_consumers(warehouse):
+            refresh_consumers(warehouse, with_model=False)
+        load_staging(warehouse)
+        lease.renew()
+        refresh_consumers(warehouse)
+    return stored_views(warehouse)
+
+
 def upsert_by_month_partition(
     spark: SparkSession, sf_dir: str, root: str | None = None
 ) -> DataFrame:
@@ -108,6 +136,7 @@ def upsert_by_month_partition(
     before = production.rows_of(production.before(batch))
     production.keep_by_month()
     production.load(staged_for_loading(warehouse), batch)
+    keep_consumers_current(warehouse)
     return monthly_load_report(before, staged, production.read())
 
 
@@ -127,6 +156,7 @@ def gated_load_with_halt(spark: SparkSession, sf_dir: str, root: str | None = No
         partial(warehouse.table("held_batches").replace_batch, held_rows, batch),
     )
     production.load(not_matching(staged_for_loading(warehouse), held, ["athlete_id"]), batch)
+    keep_consumers_current(warehouse)
 
     before = production.rows_of(production.before(batch))
     sides = {"rows_before": before, "rows_after": production.read()}
@@ -151,6 +181,7 @@ def upsert_latest_version(spark: SparkSession, sf_dir: str, root: str | None = N
         partial(quarantine_by_date, warehouse, "records", rejected_records(parsed)),
         partial(quarantine_by_date, warehouse, "records_without_id", records.where(~has_id())),
     )
+    keep_consumers_current(warehouse)
     return warehouse.activities()
 
 
@@ -172,4 +203,5 @@ def append_new_activities(spark: SparkSession, sf_dir: str, root: str | None = N
         partial(quarantine.replace_batch, without_id, warehouse.staged_batch()),
     )
     production.publish(base.followed_by("append", folders=base.folders + added))
+    keep_consumers_current(warehouse)
     return production.scan(added, base.schema)

@@ -9,6 +9,7 @@ from pacehouse.functions.measures import has_id
 from pacehouse.operators.joins import lookup, stacked
 from pacehouse.operators.reuse import materialized
 from pacehouse.parallel import side_by_side
+from pacehouse.plans.consumers import keep_consumers_current
 from pacehouse.warehouse import Batch, Warehouse
 
 
@@ -56,4 +57,5 @@ def repair_duplicate_ids(spark: SparkSession, sf_dir: str, root: str | None = No
         partial(quarantine.replace_batch, losing_copies(variants, winners), batch),
     )
     published = production.publish(base.followed_by("repair", folders=folders, overlays=[]))
+    keep_consumers_current(warehouse)
     return lookup(production.rows_of(published), doubtful, ["id"]).fillna({"copies": 1})

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.measures import has_id, sum_or_zero
-from pacehouse.learning.retraining import retrain_on_latest
+from pacehouse.learning.weekly_models import retrain_on_latest
 from pacehouse.plans.backfill import staged_for_loading
 from pacehouse.plans.consumers import has_consumers, refresh_consumers
 from pacehouse.plans.extraction import (

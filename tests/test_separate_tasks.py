@@ -4,18 +4,24 @@ from datetime import date
 
 import pytest
 
-from pacehouse.learning.retraining import MODEL_TABLE
-from pacehouse.plans.consumers import refresh_after_weekly_load, stored_views
-from pacehouse.plans.loading import upsert_staging_to_production
+from pacehouse.catalog import jobs
+from pacehouse.learning.weekly_models import MODEL_TABLE
+from pacehouse.plans.consumers import stored_views
+from pacehouse.plans.loading import refresh_after_weekly_load, upsert_staging_to_production
 from pacehouse.plans.staging import stage_extracted_export, stage_extraction
 from pacehouse.plans.weekly_batch import weekly_batch_run
 from pacehouse.quality.standing_checks import validate_staged_batch
-from pacehouse.reports.dashboard import COUNTRY_TABLE, DASHBOARD_TABLES, TOTALS_TABLE
+from pacehouse.reports.dashboard import (
+    COUNTRY_TABLE,
+    DASHBOARD_TABLES,
+    TOTALS_TABLE,
+    refresh_dashboard,
+)
 from pacehouse.reports.maps import MAP_TABLE
 from pacehouse.schema import ACTIVITY
 from tests.support.compare import values
 from tests.support.failures import crash_on_publish
-from tests.support.rows import activity, at, body, land, page
+from tests.support.rows import activity, at, body, land, line, page, record
 
 SUNDAY, MONDAY = date(2023, 3, 5), date(2023, 3, 6)
 # Made up to hold everything that an export has to quote.
@@ -98,3 +104,18 @@ def test_the_weekly_job_leaves_no_stored_consumer_stale(moved_run, source, wareh
     weekly_batch_run(*moved_run)
     assert countries(stored_views(warehouse)) == [(None, 1, None), ("cuba", 1, 9.0)]
     assert set(values(warehouse.table(MODEL_TABLE).read(), "model")) == {1, 2}
+
+
+def test_other_loads_refresh_a_stored_dashboard_and_start_no_model(moved_run, source, warehouse):
+    land(source, export_lines=[line(record("4"))])
+    refresh_dashboard(warehouse)
+    everything = "all_years AND all_types AND all_countries"
+    loads = {
+        "upsert_staging_to_production": 2,
+        "catch_up_missed_weeks": 3,
+        "repair_duplicate_ids": 2,
+    }
+    for name, rows in loads.items():
+        jobs()[name](*moved_run)
+        assert values(stored_views(warehouse).where(everything), "activity_count") == [rows]
+    assert not warehouse.table(MODEL_TABLE).exists()

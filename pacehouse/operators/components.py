@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacehouse.operators.joins import lookup
-from pacehouse.operators.reuse import materialized, materialized_briefly
+from pacehouse.operators.reuse import iterated
 
 # Of Spark's Arrow batches of 10,000 rows, so a task holds a million edges at a time.
 BATCHES_PER_CHUNK = 100
@@ -26,11 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     forest = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    forest = materialized(_combined(forest.where("high != low")))
-    while not _is_stars(forest):
-        with materialized_briefly(_large_star(forest)) as flatter:
-            forest = materialized(_combined(_small_star(flatter)))
-    return forest.toDF("node", "root")
+    steps = [_large_star, lambda flatter: _combined(_small_star(flatter))]
+    stars = iterated(_combined(forest.where("high != low")), steps, until=_is_stars)
+    return stars.toDF("node", "root")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ways to do costly work once and on all cores. All of them survive the loss of an executor."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,22 @@ def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def iterated(
+    rows: DataFrame,
+    steps: Sequence[Callable[[DataFrame], DataFrame]],
+    until: Callable[[DataFrame], bool],
+) -> DataFrame:
+    """Repeat some steps until a condition holds. Each result is stored, and only the last stays."""
+    folder = ScratchFolder(rows.sparkSession)
+    rows = _written_to(folder, rows)
+    while not until(rows):
+        for step in steps:
+            former, folder = folder, ScratchFolder(rows.sparkSession)
+            rows = _written_to(folder, step(rows))
+            former.remove()
+    return rows
+
+
 def _written_to(folder: ScratchFolder, rows: DataFrame) -> DataFrame:
     path = f"{folder.path}/rows"
     rows.write.parquet(path)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pacehouse.operators import components, partners
 from pacehouse.operators.ordered import with_even_blocks, with_preceding
 from pacehouse.operators.partners import partner_counts, shared_groups
+from pacehouse.operators.reuse import iterated
 from pacehouse.operators.sampling import stratified_sample
 from pacehouse.operators.upsert import replaced_rows, surviving_rows, unknown_rows, upsert
 from pacehouse.schema import BIGINT, struct_of
@@ -133,3 +135,12 @@ def test_rows_of_a_crowded_lot_have_the_same_chance_as_the_others(spark):
     assert Counter(stratum for stratum, _ in drawn) == dict.fromkeys(range(1000), 6)
     wins = Counter(value for _, value in drawn)
     assert all(150 <= wins[value] <= 250 for value in range(30))
+
+
+def test_a_loop_keeps_only_its_last_result(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/scratch-*"))
+    steps = [lambda rows: rows.selectExpr("id + 1 AS id")]
+    counted = iterated(spark.range(1), steps, until=lambda rows: rows.first().id == 3)
+    assert values(counted, "id") == [3]
+    assert len(set(shared.glob("*/scratch-*")) - before) == 1

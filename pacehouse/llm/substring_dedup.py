@@ -12,6 +12,8 @@ token in 23 has a window that is wide enough for a passage.
 3. Candidates are verified on the two texts.
 4. Where the earliest holders of a passage's signatures turn out not to have it, some other document
    may. Those few passages are compared by content, so that no exact repeat is missed.
+5. Stretches that could still lose a word go on to the other distinct earlier holders of their
+   signature, in ever larger batches, until those words are cut or no holder is left.
 """
 
 from collections.abc import Iterator
@@ -21,22 +23,28 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacehouse.llm import arrays
 from pacehouse.llm.arrays import Batches
 from pacehouse.llm.corpus import KEY, KEY_COLUMNS, Corpus, repeated
-from pacehouse.llm.scratch import scratch, stored
+from pacehouse.llm.scratch import Store, scratch, stored
 from pacehouse.llm.spans import cut_spans, islands, merged_spans
 from pacehouse.llm.words import SHINGLE_WORDS, Words
-from pacehouse.operators.joins import lookup
+from pacehouse.operators.joins import lookup, matching
 
 SOURCE_KEY = ["source_id", "source_variant"]
+# The first batch of a signature's holders has about so many, and each next one so many times more.
+BATCH_GROWTH = 16
+
+_STRETCH_COLUMNS = f"{KEY_COLUMNS}, signature bigint, start int, end int"
 
 # Multiplying by it shuffles 32-bit positions, and multiplying by its inverse brings them back.
 _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE = pow(_SHUFFLE, -1, 1 << 32)
+# Keeps a range that is exactly at the threshold from being lost to inexact sums.
+_SUM_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -80,31 +88,115 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = Non
     repeats both id and text is not a repeat of its twin. Other odd rows follow `corpus`.
     """
     corpus, search = Corpus(docs), search or PassageSearch()
-    stretches = corpus.texts.mapInArrow(
-        partial(_signed_stretches, search=search),
-        f"{KEY_COLUMNS}, signature bigint, start int, end int",
-    )
-    columns = f"{KEY_COLUMNS}, start int, end int, source_id bigint, unsettled bigint"
+    stretches = corpus.texts.mapInArrow(partial(_signed_stretches, search=search), _STRETCH_COLUMNS)
     with scratch() as store:
+        shared = store(repeated(stretches, "signature"))
         with scratch() as store_briefly:
-            shared = store_briefly(repeated(stretches, "signature").drop("occurrences"))
-            candidates = store(_candidates(shared))
-        sourced = store(_with_sources(candidates, corpus.texts))
-        suspects = lookup(corpus.texts, sourced, KEY, "inner")
-        findings = store(suspects.mapInArrow(partial(_verify, search=search), columns))
-        verified = findings.where("unsettled IS NULL").drop("unsettled")
-        spans = verified.unionByName(_settled_by_content(findings.where("unsettled IS NOT NULL")))
-        removed = stored(merged_spans(spans, F.min("source_id").alias("source_id")))
+            candidates = store_briefly(_candidates(_with_earliest_holder(shared)))
+            sourced = store_briefly(_with_sources(candidates, corpus.texts))
+            findings = store_briefly(_compared(sourced, corpus.texts, search))
+            settled = _settled_by_content(findings.where("unsettled IS NOT NULL"))
+            removed = store(_merged(_verified(findings).unionByName(settled)))
+        crowded = shared.where("occurrences > 2")
+        removed = stored(_with_other_holders(removed, crowded, corpus.texts, search, store))
     cut = cut_spans(corpus, removed, into="kept_text")
     return cut.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
-def _candidates(stretches: DataFrame) -> DataFrame:
-    """Ranges of a document and of its source, with the ``stretches`` that they match on."""
+def _with_earliest_holder(stretches: DataFrame) -> DataFrame:
+    """All stretches but the earliest of each signature, with that one as their ``source``."""
     place = F.struct(*KEY, "start", "end")
-    firsts = stretches.groupBy("signature").agg(F.min(place).alias("first"))
-    matches = lookup(stretches, firsts, ["signature"]).where(place != F.col("first"))
-    matches = matches.select(*KEY, "start", "end", "first.*").toDF(
+    firsts = stretches.groupBy("signature").agg(F.min(place).alias("source"))
+    return lookup(stretches, firsts, ["signature"]).where(place != F.col("source"))
+
+
+def _with_other_holders(
+    removed: DataFrame, stretches: DataFrame, texts: DataFrame, search: PassageSearch, store: Store
+) -> DataFrame:
+    """The ``removed_spans``, with those added that any earlier holder of a signature confirms."""
+    held = store(lookup(texts, _contested(stretches, removed).hint("shuffle_hash"), KEY, "inner"))
+    shingles = held.mapInArrow(
+        partial(_held_shingles, search=search), f"{KEY_COLUMNS}, token bigint, word int"
+    )
+    firsts = shingles.groupBy("token").agg(F.min(F.struct(*KEY)).alias("first"))
+    known = lookup(shingles, firsts, ["token"]).where(F.struct(*KEY) != F.col("first"))
+    opened = store(
+        lookup(_marked(held, known), removed, KEY).mapInArrow(
+            partial(_open_stretches, search=search),
+            f"{_STRETCH_COLUMNS}, uncut array<int>, tokens array<bigint>",
+        )
+    )
+    if opened.isEmpty():
+        return removed
+
+    sought = matching(shingles, opened.select(F.explode("tokens").alias("token")), ["token"])
+    contents = _marked(held, sought).mapInArrow(
+        partial(_stretch_contents, search=search), f"{_STRETCH_COLUMNS}, content bigint"
+    )
+    alike = matching(contents, opened, ["signature"]).groupBy("signature", "content")
+    holders = store(alike.agg(F.min(F.struct(*KEY, "start", "end")).alias("source")))
+    sizes = holders.groupBy("signature").agg(F.count("*").alias("holders"))
+    # Turns go by lot, since ranking would put all holders of a signature into one task.
+    lot = F.pmod(F.xxhash64("source.doc_id", "source.variant"), F.lit(1 << 30)) / (1 << 30)
+    holders = lookup(holders, sizes, ["signature"]).withColumn("turn", lot * F.col("holders"))
+    pending = lookup(opened.drop("tokens"), sizes, ["signature"])
+
+    spans, tried, limit = removed.select(*KEY, F.inline("removed_spans")), 0, BATCH_GROWTH
+    while True:
+        batch = holders.where(f"turn >= {tried} AND turn < {limit}").select("signature", "source")
+        matches = lookup(pending.drop("uncut"), batch, ["signature"], "inner").where(
+            F.struct("source.doc_id", "source.variant") < F.struct(*KEY)
+        )
+        own = held.select(*KEY, "text")
+        sourced = _with_sources(_candidates(matches), own, parts=limit // BATCH_GROWTH)
+        found = store(_merged(_verified(_compared(sourced, own, search))))
+        spans = spans.unionByName(found.select(*KEY, F.inline("removed_spans")))
+        pending = store(_still_open(pending.where(F.col("holders") > limit), found))
+        if pending.isEmpty():
+            return _merged(spans)
+        tried, limit = limit, limit * BATCH_GROWTH
+
+
+def _contested(stretches: DataFrame, removed: DataFrame) -> DataFrame:
+    """Each document's ``stretches`` that are uncut repeats of a signature, or come before one."""
+    key = F.struct(*KEY)
+    uncut = F.when(~_is_removed(F.col("start"), F.col("end")), key)
+    extremes = (
+        lookup(stretches, removed, KEY)
+        .groupBy("signature")
+        .agg(F.min(key).alias("first"), F.max(uncut).alias("last"))
+        .where(F.col("first") < F.col("last"))
+    )
+    needed = lookup(stretches, extremes, ["signature"], "inner").where(key <= F.col("last"))
+    stretch = F.struct("signature", "start", "end")
+    return needed.groupBy(*KEY).agg(F.collect_list(stretch).alias("stretches"))
+
+
+def _marked(held: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The documents that have any of the shingles, with the words where they start, ``marked``."""
+    marked = shingles.groupBy(*KEY).agg(F.collect_list("word").alias("marked"))
+    return lookup(held, marked, KEY, "inner")
+
+
+def _still_open(stretches: DataFrame, removed: DataFrame) -> DataFrame:
+    """The stretches that have ``uncut`` words outside the removed spans, with only those."""
+    uncut = F.filter("uncut", lambda start: ~_is_removed(start, start + 1))
+    left = lookup(stretches, removed, KEY).withColumn("uncut", uncut)
+    return left.where(F.size("uncut") > 0).drop("removed_spans")
+
+
+def _is_removed(start: Column, end: Column) -> Column:
+    within = F.exists("removed_spans", lambda span: (span.start <= start) & (end <= span.end))
+    return F.coalesce(within, F.lit(False))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    return merged_spans(spans, F.min("source_id").alias("source_id"))
+
+
+def _candidates(matches: DataFrame) -> DataFrame:
+    """Ranges of a document and of its source, with the ``stretches`` that they match on."""
+    matches = matches.select(*KEY, "start", "end", "source.*").toDF(
         *KEY, "start", "end", *SOURCE_KEY, "source_start", "source_end"
     )
     in_order = Window.partitionBy(*KEY, *SOURCE_KEY).orderBy("start", "end")
@@ -123,8 +215,8 @@ def _candidates(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _with_sources(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each document's ``candidates``, which hold the ``passage`` of their source."""
+def _with_sources(candidates: DataFrame, texts: DataFrame, parts: int = 1) -> DataFrame:
+    """Each document's ``candidates`` with the ``passage`` of their source, in ``parts`` rows."""
     sourced = lookup(candidates, texts.toDF(*SOURCE_KEY, "text"), SOURCE_KEY, "inner")
     passage = F.expr(
         "if(doc_id <=> source_id AND variant = source_variant, '',"
@@ -132,8 +224,18 @@ def _with_sources(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     )
     candidate = F.struct("start", "end", "stretches", "source_id", passage.alias("passage"))
     # Cut out before the aggregate, or the join would hold a copy of the source per candidate.
-    narrow = sourced.select(*KEY, candidate.alias("candidate"))
-    return narrow.groupBy(*KEY).agg(F.collect_list("candidate").alias("candidates"))
+    part = F.pmod(F.hash(*SOURCE_KEY), F.lit(parts)).alias("part")
+    narrow = sourced.select(*KEY, part, candidate.alias("candidate")).groupBy(*KEY, "part")
+    return narrow.agg(F.collect_list("candidate").alias("candidates")).drop("part")
+
+
+def _compared(sourced: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    columns = f"{KEY_COLUMNS}, start int, end int, source_id bigint, unsettled bigint"
+    return lookup(texts, sourced, KEY, "inner").mapInArrow(partial(_verify, search=search), columns)
+
+
+def _verified(findings: DataFrame) -> DataFrame:
+    return findings.where("unsettled IS NULL").drop("unsettled")
 
 
 def _settled_by_content(passages: DataFrame) -> DataFrame:
@@ -201,7 +303,7 @@ def compact_windows(
 
 def _verify(batches: Batches, search: PassageSearch) -> Batches:
     """The confirmed spans with their ``source_id``, and the ``unsettled`` shortest passages."""
-    for chunk in arrays.text_chunks(batches):
+    for chunk in _candidate_chunks(batches):
         candidates = chunk["candidates"].flatten()
         own = _Tokenized(chunk["text"], search)
         sources = _Tokenized(candidates.field("passage"), search)
@@ -233,6 +335,16 @@ def _verify(batches: Batches, search: PassageSearch) -> Batches:
         yield _findings(own.located(chunk, starts, starts + search.min_words), None, hashes)
 
 
+def _candidate_chunks(batches: Batches) -> Batches:
+    """Like `arrays.text_chunks`, but the passages count too: they can far outweigh the text."""
+    for batch in batches:
+        passages = arrays.byte_lengths(batch["candidates"].flatten().field("passage"))
+        bounds = arrays.bounds_of(arrays.list_lengths(batch["candidates"]))
+        sizes = arrays.byte_lengths(batch["text"]) + np.diff(arrays.bounds_of(passages)[bounds])
+        for rows in arrays.slices(sizes, arrays.CHUNK_BYTES):
+            yield batch[rows]
+
+
 def _similar_ranges(
     tokens: np.ndarray, source: np.ndarray, search: PassageSearch
 ) -> Iterator[tuple[int, int]]:
@@ -258,6 +370,88 @@ def _similar_ranges(
             pending += np.split(hits, [np.argmax(gaps - off_centre) + 1])
 
 
+def _held_shingles(batches: Batches, search: PassageSearch) -> Batches:
+    """The ``token`` at each ``word`` of a document that lies in any of its stretches."""
+    for chunk in arrays.text_chunks(batches):
+        text = _Stretched(chunk, search)
+        places = np.flatnonzero(text.held_tokens())
+        rows = arrays.owners(text.words.counts)[places]
+        yield pa.record_batch(
+            {
+                **{name: chunk[name].take(rows) for name in KEY},
+                "token": text.tokens[places].view(np.int64),
+                "word": (places - text.words.bounds[rows]).astype(np.int32),
+            }
+        )
+
+
+def _open_stretches(batches: Batches, search: PassageSearch) -> Batches:
+    """The stretches that could still lose words, with the bytes where those start, ``uncut``.
+
+    The marked shingles are those that an earlier document has. They are a stretch's ``tokens``.
+    """
+    for chunk in arrays.text_chunks(batches):
+        text = _Stretched(chunk, search)
+        known, is_held = text.marked_words(), text.held_tokens()
+        new = np.setdiff1d(np.flatnonzero(is_held), known, assume_unique=True)
+        gains = np.zeros(len(is_held))
+        # Similarity is between sets, so a token that repeats the one before it adds nothing.
+        gains[known] = (1 - search.threshold) * arrays.changes(text.tokens)[known]
+        gains[new[np.unique(text.tokens[new], return_index=True)[1]]] = -search.threshold
+        reach = [np.zeros((2, 0), np.int64)]
+        for start, end in zip(*arrays.true_runs(is_held), strict=True):
+            hits = known[slice(*np.searchsorted(known, [start, end]))] - start
+            reach.append(start + _possible_ranges(hits, gains[start:end], search))
+        rows = arrays.owners(arrays.list_lengths(chunk["removed_spans"]))
+        is_cut = text.within(*text.word_ranges(rows, chunk["removed_spans"].flatten()))
+        uncut = np.flatnonzero(text.within(*np.concatenate(reach, axis=1)) & ~is_cut)
+
+        is_open = np.searchsorted(uncut, text.starts) < np.searchsorted(uncut, text.ends)
+        starts, ends = text.starts[is_open], text.ends[is_open]
+        offsets = text.located(chunk, uncut, uncut + 1)["start"].to_numpy()
+        tokens = text.tokens[known].view(np.int64)
+        yield (
+            text.stretches.filter(is_open)
+            .append_column("uncut", _listed(offsets, uncut, starts, ends))
+            .append_column("tokens", _listed(tokens, known, starts, ends))
+        )
+
+
+def _possible_ranges(hits: np.ndarray, gains: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """The starts and ends of the longest ranges of words that might be similar to some source.
+
+    No source shares more than the known tokens, ``hits``. So such a range runs from one to another,
+    and their share in it reaches the threshold, so that the sum of its ``gains`` is not negative.
+    """
+    sums = np.concatenate([[0], np.cumsum(gains)])
+    best_ends = np.maximum.accumulate(sums[hits[::-1] + 1])
+    # A range's first token always gains, even if it repeats the one before the range.
+    needed = sums[hits + 1] - (1 - search.threshold) - _SUM_TOLERANCE
+    lasts = hits[::-1][np.searchsorted(best_ends, needed)]
+    return np.stack([hits, lasts + search.shingle_words])[:, lasts - hits + 1 >= search.min_tokens]
+
+
+def _stretch_contents(batches: Batches, search: PassageSearch) -> Batches:
+    """The stretches with a hash, ``content``, of their tokens from the first to the last marked.
+
+    The marked shingles are those that open stretches have. What lies around them matches nothing,
+    so the copies of a passage count as one holder even in different surroundings.
+    """
+    for chunk in arrays.text_chunks(batches):
+        text = _Stretched(chunk, search)
+        sought = text.marked_words()
+        first, stop = np.searchsorted(sought, [text.starts, text.ends - search.shingle_words + 1])
+        has_any = first < stop
+        starts = sought[first[has_any]]
+        lengths = sought[stop[has_any] - 1] + 1 - starts
+        contents = np.zeros(len(starts), np.uint64)
+        for step in range(lengths.max(initial=0)):
+            longer = lengths > step
+            contents[longer] = arrays.mix(contents[longer] + text.tokens[starts[longer] + step])
+        contents = pa.array(contents.view(np.int64))
+        yield text.stretches.filter(has_any).append_column("content", contents)
+
+
 class _Tokenized:
     """Texts as ``words``, with a hash of the shingle and of the shortest passage at each word."""
 
@@ -291,6 +485,43 @@ class _Tokenized:
         return tuple(np.searchsorted(self.words.starts, edges + self.words.text_starts[rows]))
 
 
+class _Stretched(_Tokenized):
+    """Texts with their ``stretches``, and the words at which those have ``starts`` and ``ends``."""
+
+    def __init__(self, chunk: pa.RecordBatch, search: PassageSearch):
+        super().__init__(chunk["text"], search)
+        self._chunk = chunk
+        flat = chunk["stretches"].flatten()
+        rows = arrays.owners(arrays.list_lengths(chunk["stretches"]))
+        self.starts, self.ends = self.word_ranges(rows, flat)
+        places = self.located(chunk, self.starts, self.ends)
+        self.stretches = places.add_column(len(KEY), "signature", flat.field("signature"))
+
+    def within(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each word lies in any of some ranges."""
+        size = len(self.words.starts) + 1
+        steps = np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)
+        return np.cumsum(steps)[:-1] > 0
+
+    def held_tokens(self) -> np.ndarray:
+        """Whether each word lies in a stretch and starts a shingle."""
+        text_ends = np.repeat(self.words.bounds[1:], self.words.counts)
+        fits = np.arange(len(text_ends)) + self._search.shingle_words <= text_ends
+        return self.within(self.starts, self.ends) & fits
+
+    def marked_words(self) -> np.ndarray:
+        """The ``marked`` words of all texts, in order."""
+        marked = self._chunk["marked"]
+        origins = np.repeat(self.words.bounds[:-1], arrays.list_lengths(marked))
+        return np.sort(origins + marked.flatten().to_numpy())
+
+
+def _listed(values: np.ndarray, places: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+    """For each range, a list of the values whose ascending places lie in it."""
+    first, stop = np.searchsorted(places, [starts, ends])
+    return arrays.lists(values[arrays.ranges(first, stop - first)], arrays.bounds_of(stop - first))
+
+
 def _findings(spans: pa.RecordBatch, source_ids: pa.Array | None, unsettled: pa.Array | None):
     for name, column in (("source_id", source_ids), ("unsettled", unsettled)):
         column = pa.nulls(len(spans), pa.int64()) if column is None else column

@@ -69,6 +69,29 @@ def test_no_exact_repeat_hides_behind_earlier_holders_of_its_signatures(spark, b
             assert any(span.start <= start and end <= span.end for span in row.removed_spans)
 
 
+@pytest.mark.parametrize("variants", [12, 300])
+def test_no_near_repeat_hides_behind_earlier_variants_of_a_template(spark, variants):
+    def variant(number: int, *slots: int) -> list[str]:
+        return [f"slot{number}x{n}" if n in slots else w for n, w in enumerate(words(50, "form"))]
+
+    # Variants share only 48 words, too few. A repeat differs from its source in one inner word.
+    sources = [" ".join(variant(n, 0, 49)) for n in range(variants)]
+    repeats = [" ".join(variant(n, 0, 49, 10 + n % 30)) for n in range(variants)]
+    texts = sources + repeats
+    sets = [brute_force.shingles(text) for text in texts]
+    expected = {
+        later: earlier
+        for earlier, later in brute_force.links(sets)
+        if set(brute_force.runs_of_words(texts[later], 5)[::45]) <= sets[earlier]
+    }
+    assert len(expected) == variants
+    # With so many hashes, every repeat shares a signature with its source.
+    found = cut(spark, texts, PassageSearch(bands=8, hashes_per_band=1))
+    gone = {row.doc_id: row.removed_spans[0].source_id for row in found if not row.kept_text}
+    assert gone == expected
+    assert all(row.kept_text == row.text for row in found[:variants])
+
+
 def test_odd_rows(spark):
     masks = brute_force.repeated_passages(odd_rows())
     found = remove_repeated_passages(cluttered(documents(spark, odd_rows()))).collect()

@@ -52,14 +52,14 @@ class PassageSearch:
     """What counts as a repeated passage, and how hard to look for inexact ones.
 
     A shortest passage with similarity ``s`` to its source shares a signature with it with a chance
-    of ``1 - (1 - s ** hashes_per_band) ** bands``: 95% at the threshold. Longer ones have more
+    of ``1 - (1 - s ** hashes_per_band) ** bands``: 99.4% at the threshold. Longer ones have more
     tries.
     """
 
     min_words: int = 50
     threshold: float = 0.8
     shingle_words: int = SHINGLE_WORDS
-    bands: int = 3
+    bands: int = 5
     hashes_per_band: int = 2
 
     def __post_init__(self):

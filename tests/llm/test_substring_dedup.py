@@ -56,6 +56,14 @@ def test_edited_passages_go_if_they_are_similar_enough(spark):
     assert all(row.kept_text == row.text for row in found[:100] + found[200:])
 
 
+def test_nearly_all_shortest_passages_with_one_changed_word_go(spark):
+    sources = [words(50, n) for n in range(2000)]
+    edits = [[*source[:25], "changed", *source[26:]] for source in sources]
+    found = cut(spark, map(" ".join, sources + edits))
+    assert sum(not row.kept_text for row in found[2000:]) >= 1975
+    assert all(row.kept_text == row.text for row in found[:2000])
+
+
 @pytest.mark.parametrize("bands", [1, 3])
 def test_no_exact_repeat_hides_behind_earlier_holders_of_its_signatures(spark, bands):
     chance = random.Random(bands)

@@ -30,6 +30,14 @@ NAMES = {
     "public-domain": ["CC0 1.0", "CC0 license", "Creative Commons Zero"],
 }
 
+# Copyright lines say this even right before they grant a licence.
+RESERVATIONS = [
+    "All rights reserved",
+    "Alle Rechte vorbehalten",
+    "Todos los derechos reservados",
+    "Tous droits réservés",
+]
+
 # Sentences by which a family is known without its name: the openings of the standard texts.
 NOTICES = {
     "Apache": [
@@ -45,10 +53,7 @@ NOTICES = {
         "software and associated documentation files",
     ],
     "proprietary": [
-        "All rights reserved",
-        "Alle Rechte vorbehalten",
-        "Todos los derechos reservados",
-        "Tous droits réservés",
+        *RESERVATIONS,
         "Proprietary and confidential",
         "No part of this publication may be reproduced without prior written permission",
     ],

@@ -1,15 +1,17 @@
 """Licence scans by a trained paragraph classifier.
 
-A logistic regression on word unigrams and bigrams gives each paragraph a licence family or
-"unknown". It learns the families from `license_templates` and the unknown class from the corpus
-itself, and its probabilities are calibrated on held-out examples. A prediction stands only if the
-paragraph also holds most of the word pairs of one of that family's templates.
+A logistic regression on word unigrams and bigrams tells the licence families and "unknown" apart.
+It learns the families from `license_templates` and the unknown class from the corpus itself, and
+its probabilities are calibrated on held-out examples. A family stands only if the paragraph also
+holds most of the word pairs of one of its templates. Each such family is scored by itself against
+"unknown", without the wording of the others, so a paragraph may have any number of them.
 
 Fitting works on a bounded sample. Scanning uses only SQL functions: n-grams meet the vocabulary in
 a broadcast join, so only the numbers of known n-grams are shuffled, never text.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -44,7 +46,8 @@ class LicenseModel:
     grams: list[int]
     # For each feature, and last for the bias, a weight per family.
     weights: list[list[float]]
-    # For each family, its templates: their ``text`` and the features of their word ``pairs``.
+    # For each family, its templates: their ``text``, and the features of their whole ``wording``
+    # and of its word ``pairs``.
     templates: list[list[dict]]
 
 
@@ -74,8 +77,13 @@ def train_license_model(
     prose = prose[coverage.max(axis=1) < MIN_COVERAGE]
     labels = np.array([FAMILIES.index(family) for family, _ in written])
     by_family = [[] for _ in FAMILIES]
-    for (family, text), own in zip(known, pairs, strict=True):
-        template = {"text": text, "pairs": np.flatnonzero(own).tolist()}
+    for (family, text), own in zip(known, holds[len(written) :], strict=True):
+        wording = np.flatnonzero(own)
+        template = {
+            "text": text,
+            "pairs": wording[is_pair[wording]].tolist(),
+            "wording": wording.tolist(),
+        }
         by_family[FAMILIES.index(family)].append(template)
     return LicenseModel(grams, _fit(holds[: len(written)], labels, prose).tolist(), by_family)
 
@@ -90,19 +98,23 @@ def scan_licenses(
 
     A notice has the number of its ``paragraph``, from 0, its ``family`` and ``probability``, and
     the ``template`` that confirms it with the ``coverage`` of that template's word pairs. A
-    paragraph has at most one family; ties go to the first in `FAMILIES`. Both lists are empty where
+    paragraph has a notice for each family that it names. A name within a more specific one does not
+    count, nor does a mere "All rights reserved" next to a licence. Both lists are empty where
     nothing is found, as for null and empty texts. Other odd rows follow `corpus`.
     """
     corpus = Corpus(docs)
     paragraphs = corpus.texts.select(*KEY, _paragraphs().alias("number", "paragraph"))
     described = _features(paragraphs, [*KEY, "number"], model.grams)
-    # Through generators, so that the filters below do not compute these again.
-    predicted = described.select("*", F.inline(_prediction(model))).where(
-        (F.col("label") > 0) & (F.col("probability") >= min_probability)
-    )
-    confirmed = predicted.select("*", F.inline(_closest_template(model))).where(
-        F.col("coverage") >= min_coverage
-    )
+    if min_coverage > 0:
+        pairs = sorted({pair for own in model.templates for one in own for pair in one["pairs"]})
+        described = described.where(F.exists("features", lambda feature: feature.isin(pairs)))
+    # Through generators, so that the steps after them do not compute these again.
+    named = described.select("*", F.explode(F.array(_named(model, min_coverage))).alias("named"))
+    likely = F.filter(_scored(model), lambda one: one.probability >= min_probability)
+    scored = named.select(*KEY, "number", F.explode(F.array(likely)).alias("likely"))
+    is_alone = F.size("likely") == 1
+    standing = F.filter("likely", lambda one: one.is_binding | is_alone)
+    confirmed = scored.select(*KEY, "number", F.inline(standing))
     family = constant(FAMILIES, "array<string>")[F.col("label")].alias("family")
     notice = F.struct(
         F.col("number").alias("paragraph"), family, "probability", "template", "coverage"
@@ -137,31 +149,54 @@ def _features(paragraphs: DataFrame, keys: list[str], grams: list[int]) -> DataF
     return uses.groupBy(*keys).agg(F.sort_array(F.collect_set("feature")).alias("features"))
 
 
-def _prediction(model: LicenseModel) -> Column:
-    """A list with the likeliest family's ``label`` and ``probability``."""
-    weights = constant(model.weights, "array<array<double>>")
-
-    def add(sums: Column, feature: Column) -> Column:
-        return F.zip_with(sums, weights[feature], lambda total, weight: total + weight)
+def _named(model: LicenseModel, min_coverage: float) -> Column:
+    """The templates that a paragraph covers, but for those within one of another family."""
 
-    def likeliest(logits: Column) -> Column:
-        top = F.array_max(logits)
-        odds = F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
-        label = (F.array_position(logits, top) - 1).cast("int")
-        return F.array(F.struct(label.alias("label"), (1 / odds).alias("probability")))
+    def compared(template: Column) -> Column:
+        held = F.array_intersect(template.pairs, "features")
+        return F.struct(
+            (~template.text.isin(templates.RESERVATIONS)).alias("is_binding"),
+            (F.size(held) / F.size(template.pairs)).alias("coverage"),
+            template.text.alias("template"),
+            template.label.alias("label"),
+            template.wording.alias("wording"),
+            held.alias("held"),
+        )
+
+    def lies_within(one: Column, other: Column) -> Column:
+        is_shorter = (one.label != other.label) & (F.size(one.held) < F.size(other.held))
+        return is_shorter & (F.size(F.array_except(one.held, other.held)) == 0)
+
+    def most_specific(covered: Column) -> Column:
+        return F.filter(covered, lambda one: ~F.exists(covered, partial(lies_within, one)))
+
+    known = constant(
+        [{**one, "label": label} for label, own in enumerate(model.templates) for one in own],
+        "array<struct<text: string, pairs: array<int>, wording: array<int>, label: int>>",
+    )
+    covered = F.filter(F.transform(known, compared), lambda one: one.coverage >= min_coverage)
+    return F.transform(F.array(covered), most_specific)[0]
 
-    return F.aggregate("features", constant(model.weights[-1], "array<double>"), add, likeliest)
 
+def _scored(model: LicenseModel) -> Column:
+    """The best of the ``named`` templates of each family, with that family's ``probability``."""
+    over_unknown = [[weight - row[0] for weight in row] for row in model.weights]
+    weights = constant(over_unknown, "array<array<double>>")
 
-def _closest_template(model: LicenseModel) -> Column:
-    """A list with the predicted family's best ``coverage`` and its ``template``."""
+    def is_best(one: Column) -> Column:
+        return one == F.array_max(F.filter("named", lambda other: other.label == one.label))
 
-    def compared(template: Column) -> Column:
-        coverage = F.size(F.array_intersect(template.pairs, "features")) / F.size(template.pairs)
-        return F.struct(coverage.alias("coverage"), template.text.alias("template"))
+    def scored(one: Column) -> Column:
+        own = F.flatten(F.filter("named", lambda other: other.label == one.label).wording)
+        features = F.array_except("features", F.array_except(F.flatten("named.wording"), own))
+        logit = F.aggregate(
+            features,
+            weights[len(model.grams)][one.label],
+            lambda total, feature: total + weights[feature][one.label],
+        )
+        return one.withField("probability", 1 / (1 + F.exp(-logit)))
 
-    by_family = constant(model.templates, "array<array<struct<text: string, pairs: array<int>>>>")
-    return F.array(F.array_max(F.transform(by_family[F.col("label")], compared)))
+    return F.transform(F.filter("named", is_best), scored)
 
 
 def _template_texts() -> list[tuple[str, str]]:

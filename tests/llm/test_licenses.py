@@ -1,7 +1,10 @@
 """Notices in words that the classifier has not seen get their family; other text gets none."""
 
+from itertools import permutations
+
 import pytest
 
+from pacehouse.llm.license_templates import NAMES
 from pacehouse.llm.licenses import scan_licenses, train_license_model
 from pacehouse.llm.queries import document_licenses
 from tests.llm.samples import cluttered, documents, odd_rows, prose, sample_rows
@@ -63,6 +66,26 @@ def test_each_paragraph_is_judged_by_itself(spark, model):
     assert all(0.8 < notice.probability < 1 for notice in row.notices)
 
 
+def test_a_paragraph_has_every_family_that_it_names(spark, model):
+    # Made-up notices.
+    notices = {
+        "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: GPL-2.0": ["GPL", "MIT"],
+        "Choose among MPL-2.0, GPL-2.0 and LGPL-2.1.": ["GPL", "LGPL", "MPL"],
+        "Mozilla and the Apache Software people put Apache tools under the MIT License.": ["MIT"],
+        "Copyright Example Press. All rights reserved. Released under the BSD License.": ["BSD"],
+        "Proprietary and confidential, with parts under the MIT License.": ["MIT", "proprietary"],
+    }
+    assert families(spark, model, notices) == list(notices.values())
+
+
+def test_any_two_families_can_share_a_sentence(spark, model):
+    pairs = list(permutations(NAMES, 2))
+    # Made-up notices.
+    texts = [f"Use it under the {NAMES[one][0]} or the {NAMES[other][0]}." for one, other in pairs]
+    found = families(spark, model, texts)
+    assert sum(both == sorted(pair) for both, pair in zip(found, pairs, strict=True)) == len(pairs)
+
+
 def test_odd_rows(spark, model):
     rows = odd_rows() + [(None, "MIT License"), (9, "MIT License"), (9, "MIT License")]
     scanned = scan_licenses(cluttered(documents(spark, rows)), model).collect()

@@ -30,7 +30,6 @@ from pacehouse.operators.joins import lookup
 THRESHOLD = 0.5
 MAX_CONFIRMED = 5_000
 MAX_UNLABELLED = 20_000
-MAX_FEATURES = 1024
 SKETCH_HASHES = 3
 
 # Beginnings of these lengths let the forms of a word share their evidence.
@@ -153,7 +152,10 @@ def _drawn(sketched: DataFrame, size: int) -> DataFrame:
 
 
 def _telling_features(sample: DataFrame, prior: float) -> np.ndarray:
-    """The features that are most clearly commoner in confirmed than in unlabelled texts."""
+    """All features that are clearly commoner in confirmed than in unlabelled texts.
+
+    Each occurs in the confirmed sample, which therefore bounds their number.
+    """
 
     def count(batches: Batches) -> Batches:
         for chunk in arrays.text_chunks(batches, 4 * arrays.CHUNK_BYTES):
@@ -180,8 +182,9 @@ def _telling_features(sample: DataFrame, prior: float) -> np.ndarray:
     telling = judged.where(
         f"support >= {MIN_SUPPORT} AND evidence >= {MIN_EVIDENCE} AND precision >= {MIN_PRECISION}"
     )
-    best = telling.orderBy(F.desc("evidence"), "feature").limit(MAX_FEATURES)
-    return np.array([row.feature for row in best.collect()], np.int64)
+    found = telling.select("evidence", "feature").toArrow()
+    ranked = found.sort_by([("evidence", "descending"), ("feature", "ascending")])
+    return ranked["feature"].to_numpy()
 
 
 def _examples(sample: DataFrame, features: np.ndarray) -> pa.Table:

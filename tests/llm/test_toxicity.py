@@ -1,6 +1,7 @@
 """The model learns from confirmed texts alone, and is right on texts whose labels it never saw."""
 
 import random
+import string
 import zlib
 
 import pyarrow.parquet as pq
@@ -55,6 +56,19 @@ def test_small_samples_and_a_crowd_of_toxic_near_copies(spark):
     assert mistakes(spark, model) <= 8
 
 
+def test_every_word_of_a_large_toxic_vocabulary_counts(spark):
+    # Made-up insults of random letters, each in six confirmed texts.
+    insults = ["".join(random.Random(n).choices(string.ascii_lowercase, k=10)) for n in range(300)]
+
+    def text(seed: int) -> str:
+        return " ".join(words(10, seed) + [insults[seed // 8 % 300]] * 3 * (seed % 8 == 0))
+
+    rows = [(n, text(n)) for n in range(14_400)]
+    model = trained(spark, rows, [(n, 1) for n, _ in rows[::8]], prior=1 / 8)
+    unseen = documents(spark, [(n, text(n)) for n in range(14_400, 16_800)])
+    assert score_toxicity(unseen, model).where("predicted != int(doc_id % 8 = 0)").count() == 0
+
+
 def test_the_model_does_not_depend_on_the_order_of_rows(spark, model):
     again = trained(spark, ROWS[::-1], prior=1 / 8)
     assert (again.weights.tolist(), again.bias) == (model.weights.tolist(), model.bias)

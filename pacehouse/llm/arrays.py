@@ -87,6 +87,31 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def equal_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last row of each run of rows that are equal in all columns."""
+    changed = changes(*columns)
+    return np.flatnonzero(changed), np.flatnonzero(np.roll(changed, -1))
+
+
+def twins(values: np.ndarray) -> np.ndarray:
+    """The ascending positions of the values that occur more than once."""
+    order = np.argsort(values)
+    changed = changes(values[order])
+    return np.sort(order[~(changed & np.roll(changed, -1))])
+
+
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """The stable order of numbers from 0 up. It takes linear time if they are small."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+
+
+def row_order(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The stable order of rows by all their columns. Nulls come first, as they do in Spark."""
+    keys = [(name, "ascending") for name in rows.column_names]
+    order = pc.sort_indices(rows, sort_keys=keys, null_placement="at_start")
+    return order.to_numpy().view(np.int64)
+
+
 def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and the exclusive ends of the runs of true values."""
     edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))

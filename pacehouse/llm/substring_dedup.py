@@ -13,12 +13,13 @@ token in 23 has a window that is wide enough for a passage.
 4. Where the earliest holders of a passage's signatures turn out not to have it, some other document
    may. Those few passages are compared by content, so that no exact repeat is missed.
 5. Stretches that could still lose a word go on to the other distinct earlier holders of their
-   signature, in ever larger batches, until those words are cut or no holder is left.
+   signature, in ever larger batches, until those words are cut or no holder is left. They meet in
+   blocks of documents, so that a text is shuffled once per block and not once per pair.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +29,26 @@ from pyspark.sql import functions as F
 
 from pacehouse.llm import arrays
 from pacehouse.llm.arrays import Batches
-from pacehouse.llm.corpus import KEY, KEY_COLUMNS, Corpus, repeated
+from pacehouse.llm.corpus import KEY, KEY_COLUMNS, Corpus
+from pacehouse.llm.occurrences import earliest_rows, shared_rows, shuffle_partitions
 from pacehouse.llm.scratch import Store, scratch, stored
 from pacehouse.llm.spans import cut_spans, islands, merged_spans
 from pacehouse.llm.words import SHINGLE_WORDS, Words
-from pacehouse.operators.joins import lookup, matching
+from pacehouse.operators.joins import lookup
 
 SOURCE_KEY = ["source_id", "source_variant"]
 # The first batch of a signature's holders has about so many, and each next one so many times more.
 BATCH_GROWTH = 16
+# A block has about so many bytes of text. Each document counts as `_DOCUMENT_BYTES` more.
+BLOCK_BYTES = 1 << 21
 
 _STRETCH_COLUMNS = f"{KEY_COLUMNS}, signature bigint, start int, end int"
+_SPAN_COLUMNS = f"{KEY_COLUMNS}, start int, end int, source_id bigint"
+
+# Bounds the pairs between two blocks of short texts.
+_DOCUMENT_BYTES = 1 << 12
+# So many matches or words are worked on at a time, which bounds the working memory.
+_SLICE_SIZE = 1 << 17
 
 # Multiplying by it shuffles 32-bit positions, and multiplying by its inverse brings them back.
 _SHUFFLE = 0x9E3779B1
@@ -88,101 +98,113 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = Non
     repeats both id and text is not a repeat of its twin. Other odd rows follow `corpus`.
     """
     corpus, search = Corpus(docs), search or PassageSearch()
-    stretches = corpus.texts.mapInArrow(partial(_signed_stretches, search=search), _STRETCH_COLUMNS)
+    sign = partial(_signed_stretches, search=search)
     with scratch() as store:
-        shared = store(repeated(stretches, "signature"))
+        shared = store(shared_rows(corpus.texts, sign, _STRETCH_COLUMNS, "signature"))
         with scratch() as store_briefly:
             candidates = store_briefly(_candidates(_with_earliest_holder(shared)))
             sourced = store_briefly(_with_sources(candidates, corpus.texts))
             findings = store_briefly(_compared(sourced, corpus.texts, search))
             settled = _settled_by_content(findings.where("unsettled IS NOT NULL"))
             removed = store(_merged(_verified(findings).unionByName(settled)))
-        crowded = shared.where("occurrences > 2")
-        removed = stored(_with_other_holders(removed, crowded, corpus.texts, search, store))
+        removed = stored(_with_other_holders(removed, shared, corpus.texts, search, store))
     cut = cut_spans(corpus, removed, into="kept_text")
     return cut.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
 def _with_earliest_holder(stretches: DataFrame) -> DataFrame:
     """All stretches but the earliest of each signature, with that one as their ``source``."""
-    place = F.struct(*KEY, "start", "end")
-    firsts = stretches.groupBy("signature").agg(F.min(place).alias("source"))
-    return lookup(stretches, firsts, ["signature"]).where(place != F.col("source"))
+    source = F.struct(*KEY, "start", "end").alias("source")
+    firsts = stretches.where("occurrences > 0").select("signature", source)
+    return lookup(stretches.where("occurrences = 0"), firsts.hint("shuffle_hash"), ["signature"])
 
 
 def _with_other_holders(
     removed: DataFrame, stretches: DataFrame, texts: DataFrame, search: PassageSearch, store: Store
 ) -> DataFrame:
     """The ``removed_spans``, with those added that any earlier holder of a signature confirms."""
-    held = store(lookup(texts, _contested(stretches, removed).hint("shuffle_hash"), KEY, "inner"))
-    shingles = held.mapInArrow(
-        partial(_held_shingles, search=search), f"{KEY_COLUMNS}, token bigint, word int"
-    )
-    firsts = shingles.groupBy("token").agg(F.min(F.struct(*KEY)).alias("first"))
-    known = lookup(shingles, firsts, ["token"]).where(F.struct(*KEY) != F.col("first"))
-    opened = store(
-        lookup(_marked(held, known), removed, KEY).mapInArrow(
-            partial(_open_stretches, search=search),
-            f"{_STRETCH_COLUMNS}, uncut array<int>, tokens array<bigint>",
-        )
-    )
+    held = store(_excerpts(texts, store(_contested(stretches, removed))))
+    shingles = partial(_held_shingles, search=search)
+    firsts = earliest_rows(held, shingles, f"{KEY_COLUMNS}, token bigint, word int", "token")
+    new = firsts.groupBy(*KEY).agg(F.collect_list("word").alias("new"))
+    marked = lookup(lookup(held, new.hint("shuffle_hash"), KEY), removed.hint("shuffle_hash"), KEY)
+    columns = f"{held.schema.toDDL()}, uncut array<int>"
+    opened = store(marked.mapInArrow(partial(_open_documents, search=search), columns))
     if opened.isEmpty():
         return removed
 
-    sought = matching(shingles, opened.select(F.explode("tokens").alias("token")), ["token"])
-    contents = _marked(held, sought).mapInArrow(
-        partial(_stretch_contents, search=search), f"{_STRETCH_COLUMNS}, content bigint"
+    # Documents whose most frequent signature has the same origin need much the same holders.
+    families = opened.withColumn("family", F.array_max("stretches").origin)
+    opened = _dealt(families, _part_counts(families, "family"), "family")
+    opened = store(opened.withColumn("block", F.xxhash64("family", "part")).drop("family", "part"))
+    holders = store(_holders(held, opened)).withColumn("block", F.explode("blocks")).drop("blocks")
+    counts = store(_part_counts(holders, "block"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    opened = lookup(opened, counts, ["block"], "inner").withColumn("part", every_part)
+    lot = F.pmod(F.xxhash64(*KEY), F.lit(1 << 30)) / (1 << 30)
+    holders = _dealt(holders, counts, "block").withColumn("lot", lot)
+    # Blocks take long for their size, so their partitions must not be merged.
+    own, other = (
+        rows.repartition(shuffle_partitions(rows), "block", "part").groupBy("block", "part")
+        for rows in (opened, holders)
     )
-    alike = matching(contents, opened, ["signature"]).groupBy("signature", "content")
-    holders = store(alike.agg(F.min(F.struct(*KEY, "start", "end")).alias("source")))
-    sizes = holders.groupBy("signature").agg(F.count("*").alias("holders"))
-    # Turns go by lot, since ranking would put all holders of a signature into one task.
-    lot = F.pmod(F.xxhash64("source.doc_id", "source.variant"), F.lit(1 << 30)) / (1 << 30)
-    holders = lookup(holders, sizes, ["signature"]).withColumn("turn", lot * F.col("holders"))
-    pending = lookup(opened.drop("tokens"), sizes, ["signature"])
-
-    spans, tried, limit = removed.select(*KEY, F.inline("removed_spans")), 0, BATCH_GROWTH
-    while True:
-        batch = holders.where(f"turn >= {tried} AND turn < {limit}").select("signature", "source")
-        matches = lookup(pending.drop("uncut"), batch, ["signature"], "inner").where(
-            F.struct("source.doc_id", "source.variant") < F.struct(*KEY)
-        )
-        own = held.select(*KEY, "text")
-        sourced = _with_sources(_candidates(matches), own, parts=limit // BATCH_GROWTH)
-        found = store(_merged(_verified(_compared(sourced, own, search))))
-        spans = spans.unionByName(found.select(*KEY, F.inline("removed_spans")))
-        pending = store(_still_open(pending.where(F.col("holders") > limit), found))
-        if pending.isEmpty():
-            return _merged(spans)
-        tried, limit = limit, limit * BATCH_GROWTH
+
+    def compare(opened: pa.Table, holders: pa.Table) -> pa.Table:
+        return pa.table(_confirmed_in_block(opened, holders, search))
+
+    found = store(own.cogroup(other).applyInArrow(compare, _SPAN_COLUMNS))
+    return _merged(removed.select(*KEY, F.inline("removed_spans")).unionByName(found))
 
 
 def _contested(stretches: DataFrame, removed: DataFrame) -> DataFrame:
-    """Each document's ``stretches`` that are uncut repeats of a signature, or come before one."""
+    """Each document's ``stretches`` that are uncut repeats of a signature, or come before one.
+
+    Each has the ``occurrences`` of its signature, and a hash of the earliest holder, ``origin``.
+    """
     key = F.struct(*KEY)
-    uncut = F.when(~_is_removed(F.col("start"), F.col("end")), key)
-    extremes = (
-        lookup(stretches, removed, KEY)
-        .groupBy("signature")
-        .agg(F.min(key).alias("first"), F.max(uncut).alias("last"))
-        .where(F.col("first") < F.col("last"))
+    later = lookup(stretches.where("occurrences = 0"), removed.hint("shuffle_hash"), KEY)
+    uncut = later.where(~_is_removed(F.col("start"), F.col("end")))
+    lasts = uncut.groupBy("signature").agg(F.max(key).alias("last"))
+    crowded = lookup(stretches.where("occurrences > 2"), lasts, ["signature"], "inner")
+    crowded = crowded.where(key < F.col("last")).select(
+        "signature", "occurrences", "last", F.hash(*KEY).alias("origin")
     )
-    needed = lookup(stretches, extremes, ["signature"], "inner").where(key <= F.col("last"))
-    stretch = F.struct("signature", "start", "end")
+    needed = lookup(
+        stretches.drop("occurrences"), crowded.hint("shuffle_hash"), ["signature"], "inner"
+    ).where(key <= F.col("last"))
+    stretch = F.struct("occurrences", "origin", "signature", "start", "end")
     return needed.groupBy(*KEY).agg(F.collect_list(stretch).alias("stretches"))
 
 
-def _marked(held: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The documents that have any of the shingles, with the words where they start, ``marked``."""
-    marked = shingles.groupBy(*KEY).agg(F.collect_list("word").alias("marked"))
-    return lookup(held, marked, KEY, "inner")
+def _excerpts(texts: DataFrame, contested: DataFrame) -> DataFrame:
+    """The ``text`` from a document's first stretch to its last, with ``offset`` and ``size``."""
+    start, end = F.array_min("stretches.start"), F.array_max("stretches.end")
+    contested = contested.withColumns({"offset": start, "size": end - start})
+    excerpt = F.col("text").cast("binary").substr(F.col("offset") + 1, F.col("size"))
+    held = lookup(texts, contested.hint("shuffle_hash"), KEY, "inner")
+    return held.withColumn("text", excerpt.cast("string"))
+
+
+def _holders(held: DataFrame, opened: DataFrame) -> DataFrame:
+    """The documents that have a signature of an open stretch, with the ``blocks`` of all those."""
+    signature = F.explode(F.array_distinct("stretches.signature")).alias("signature")
+    wanted = opened.select("block", signature).groupBy("signature")
+    wanted = wanted.agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+    found = lookup(held.select(*KEY, signature), wanted, ["signature"], "inner").groupBy(*KEY)
+    found = found.agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
+    return lookup(held, found.hint("shuffle_hash"), KEY, "inner")
 
 
-def _still_open(stretches: DataFrame, removed: DataFrame) -> DataFrame:
-    """The stretches that have ``uncut`` words outside the removed spans, with only those."""
-    uncut = F.filter("uncut", lambda start: ~_is_removed(start, start + 1))
-    left = lookup(stretches, removed, KEY).withColumn("uncut", uncut)
-    return left.where(F.size("uncut") > 0).drop("removed_spans")
+def _part_counts(docs: DataFrame, group: str) -> DataFrame:
+    """How many ``parts`` of a block's size each group of documents makes."""
+    size = F.sum(F.col("size").cast("bigint") + _DOCUMENT_BYTES)
+    return docs.groupBy(group).agg(F.ceil(size / BLOCK_BYTES).cast("int").alias("parts"))
+
+
+def _dealt(docs: DataFrame, counts: DataFrame, group: str) -> DataFrame:
+    """The documents, each with one ``part`` of its group."""
+    part = F.pmod(F.hash(*KEY), "parts")
+    return lookup(docs, counts, [group], "inner").withColumn("part", part).drop("parts")
 
 
 def _is_removed(start: Column, end: Column) -> Column:
@@ -215,8 +237,8 @@ def _candidates(matches: DataFrame) -> DataFrame:
     )
 
 
-def _with_sources(candidates: DataFrame, texts: DataFrame, parts: int = 1) -> DataFrame:
-    """Each document's ``candidates`` with the ``passage`` of their source, in ``parts`` rows."""
+def _with_sources(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each document's ``candidates`` with the ``passage`` of their source."""
     sourced = lookup(candidates, texts.toDF(*SOURCE_KEY, "text"), SOURCE_KEY, "inner")
     passage = F.expr(
         "if(doc_id <=> source_id AND variant = source_variant, '',"
@@ -224,13 +246,12 @@ def _with_sources(candidates: DataFrame, texts: DataFrame, parts: int = 1) -> Da
     )
     candidate = F.struct("start", "end", "stretches", "source_id", passage.alias("passage"))
     # Cut out before the aggregate, or the join would hold a copy of the source per candidate.
-    part = F.pmod(F.hash(*SOURCE_KEY), F.lit(parts)).alias("part")
-    narrow = sourced.select(*KEY, part, candidate.alias("candidate")).groupBy(*KEY, "part")
-    return narrow.agg(F.collect_list("candidate").alias("candidates")).drop("part")
+    narrow = sourced.select(*KEY, candidate.alias("candidate"))
+    return narrow.groupBy(*KEY).agg(F.collect_list("candidate").alias("candidates"))
 
 
 def _compared(sourced: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    columns = f"{KEY_COLUMNS}, start int, end int, source_id bigint, unsettled bigint"
+    columns = f"{_SPAN_COLUMNS}, unsettled bigint"
     return lookup(texts, sourced, KEY, "inner").mapInArrow(partial(_verify, search=search), columns)
 
 
@@ -309,18 +330,19 @@ def _verify(batches: Batches, search: PassageSearch) -> Batches:
         sources = _Tokenized(candidates.field("passage"), search)
         rows = arrays.owners(arrays.list_lengths(chunk["candidates"]))
 
+        bounds = sources.words.bounds
+        pairs = np.stack([*own.word_ranges(rows, candidates), bounds[:-1], bounds[1:]])
         is_copy, spans = np.zeros(len(own.words.starts) + 1, bool), []
-        for number, (start, end) in enumerate(zip(*own.word_ranges(rows, candidates), strict=True)):
-            tokens, passages = own.between(start, end)
-            source_tokens, source_passages = sources.between(*sources.words.bounds[number:][:2])
-            copied = _places(passages, source_passages) >= 0
-            is_copy[start : start + len(copied)] |= copied
-            if not copied.all():
-                for first, last in _similar_ranges(tokens, source_tokens, search):
-                    spans.append((number, start + first, start + last + search.shingle_words))
-            for first, stop in zip(*arrays.true_runs(copied), strict=True):
-                spans.append((number, start + first, start + stop - 1 + search.min_words))
-        numbers, starts, ends = np.array(spans, np.int64).reshape(-1, 3).T
+        uncopied = pairs[1] - pairs[0] - search.min_words + 1
+        for numbers, hits, _ in _hits(own.passages, sources.passages, pairs, search.min_words):
+            is_copy[hits] = True
+            uncopied -= np.bincount(numbers, minlength=len(uncopied))
+            first, last = arrays.equal_runs(numbers, hits - np.arange(len(hits)))
+            spans.append(np.stack([numbers[first], hits[first], hits[last] + search.min_words]))
+        inexact = np.flatnonzero(uncopied)
+        for numbers, starts, ends in _similar_ranges(own, sources, pairs[:, inexact], search):
+            spans.append(np.stack([inexact[numbers], starts, ends]))
+        numbers, starts, ends = np.concatenate(spans, axis=1)
         source_ids = candidates.field("source_id").take(numbers)
         yield _findings(own.located(chunk, starts, ends), source_ids, None)
 
@@ -345,29 +367,60 @@ def _candidate_chunks(batches: Batches) -> Batches:
             yield batch[rows]
 
 
+def _hits(
+    values: np.ndarray, source: np.ndarray, pairs: np.ndarray, width: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The hashes of ``width`` words that ranges share with their sources, a few pairs at a time.
+
+    The four rows of ``pairs`` hold the start and end of a range of words, and those of its source.
+    A hit has the number of its pair, its place, and its first place in the source's range.
+    """
+    lengths = np.maximum(pairs[1::2] - pairs[::2] - width + 1, 0)
+    for part in arrays.slices(lengths.sum(axis=0), _SLICE_SIZE):
+        numbers, (own, other) = np.arange(part.start, part.stop), lengths[:, part]
+        ours, theirs = arrays.ranges(pairs[0, part], own), arrays.ranges(pairs[2, part], other)
+        salts = arrays.mix(numbers.view(np.uint64))
+        places = _places(values[ours] + salts.repeat(own), source[theirs] + salts.repeat(other))
+        is_hit = places >= 0
+        yield numbers.repeat(own)[is_hit], ours[is_hit], theirs[places[is_hit]]
+
+
 def _similar_ranges(
-    tokens: np.ndarray, source: np.ndarray, search: PassageSearch
-) -> Iterator[tuple[int, int]]:
-    """The first and last token of each long range that is similar to a range of the source.
+    own: "_Tokenized", source: "_Tokenized", pairs: np.ndarray, search: PassageSearch
+) -> Iterator[np.ndarray]:
+    """The pair, start and end of each long range of words that is similar to one of its source.
 
-    It starts with all that the two share, and cuts a range that fails where they differ most.
+    It starts with all that the two share, and cuts a range that fails where they differ most. That
+    is between two runs of hits that are consecutive in both texts. All pairs are cut together.
     """
-    places = _places(tokens, source)
-    pending = [np.flatnonzero(places >= 0)]
-    while pending:
-        hits = pending.pop()
-        if not len(hits) or hits[-1] - hits[0] + 1 < search.min_tokens:
-            continue
-        theirs = places[hits]
-        own = set(tokens[hits[0] : hits[-1] + 1].tolist())
-        other = set(source[theirs.min() : theirs.max() + 1].tolist())
-        shared = len(own & other)
-        if shared / (len(own) + len(other) - shared) >= search.threshold:
-            yield hits[0], hits[-1]
-        else:
-            gaps = np.diff(hits) + np.abs(np.diff(theirs))
-            off_centre = np.abs(np.linspace(-0.5, 0.5, len(gaps)))
-            pending += np.split(hits, [np.argmax(gaps - off_centre) + 1])
+    for numbers, hits, theirs in _hits(own.tokens, source.tokens, pairs, search.shingle_words):
+        steps = np.arange(len(hits))
+        heads, tails = arrays.equal_runs(numbers, hits - steps, theirs - steps)
+        gaps = hits[heads[1:]] - hits[tails[:-1]] + np.abs(theirs[heads[1:]] - theirs[tails[:-1]])
+        repeats = _Repeats(own.repeats.previous[hits])
+        first, last = arrays.equal_runs(numbers[heads])
+        while (is_long := hits[tails[last]] - hits[heads[first]] + 1 >= search.min_tokens).any():
+            first, last = first[is_long], last[is_long]
+            starts, ends = hits[heads[first]], hits[tails[last]] + 1
+            runs = arrays.ranges(first, last - first + 1)
+            bounds = arrays.bounds_of(last - first + 1)[:-1]
+            low = np.minimum.reduceat(theirs[heads[runs]], bounds)
+            high = np.maximum.reduceat(theirs[tails[runs]], bounds) + 1
+            shared = repeats.distinct(heads[first], tails[last] + 1, since=starts)
+            sizes = own.repeats.distinct(starts, ends, since=starts)
+            sizes += source.repeats.distinct(low, high, since=low)
+            is_similar = shared / (sizes - shared) >= search.threshold
+            spans = np.stack([numbers[heads[first]], starts, ends + search.shingle_words - 1])
+            yield spans[:, is_similar]
+
+            first, last = first[~is_similar], last[~is_similar]
+            runs, owners = arrays.ranges(first, last - first), arrays.owners(last - first)
+            step = 1 / np.maximum(tails[last] - heads[first] - 1, 1)
+            scores = gaps[runs] - np.abs((tails[runs] - heads[first][owners]) * step[owners] - 0.5)
+            highest = np.maximum.reduceat(scores, arrays.bounds_of(last - first)[:-1])
+            best = np.flatnonzero(scores == highest[owners])
+            cuts = runs[best[arrays.changes(owners[best])]]
+            first, last = _interleaved(first, cuts + 1), _interleaved(cuts, last)
 
 
 def _held_shingles(batches: Batches, search: PassageSearch) -> Batches:
@@ -385,15 +438,17 @@ def _held_shingles(batches: Batches, search: PassageSearch) -> Batches:
         )
 
 
-def _open_stretches(batches: Batches, search: PassageSearch) -> Batches:
-    """The stretches that could still lose words, with the bytes where those start, ``uncut``.
+def _open_documents(batches: Batches, search: PassageSearch) -> Batches:
+    """The documents that could still lose words, ``uncut``, with only the stretches around those.
 
-    The marked shingles are those that an earlier document has. They are a stretch's ``tokens``.
+    The shingles at the ``new`` words are in no earlier document. All others are known.
     """
     for chunk in arrays.text_chunks(batches):
         text = _Stretched(chunk, search)
-        known, is_held = text.marked_words(), text.held_tokens()
-        new = np.setdiff1d(np.flatnonzero(is_held), known, assume_unique=True)
+        is_held, own_tokens = text.held_tokens(), text.own_tokens()
+        held = np.flatnonzero(is_held)
+        is_new = _places(own_tokens[held], own_tokens[text.listed_words(chunk["new"])]) >= 0
+        known, new = held[~is_new], held[is_new]
         gains = np.zeros(len(is_held))
         # Similarity is between sets, so a token that repeats the one before it adds nothing.
         gains[known] = (1 - search.threshold) * arrays.changes(text.tokens)[known]
@@ -406,14 +461,16 @@ def _open_stretches(batches: Batches, search: PassageSearch) -> Batches:
         is_cut = text.within(*text.word_ranges(rows, chunk["removed_spans"].flatten()))
         uncut = np.flatnonzero(text.within(*np.concatenate(reach, axis=1)) & ~is_cut)
 
-        is_open = np.searchsorted(uncut, text.starts) < np.searchsorted(uncut, text.ends)
-        starts, ends = text.starts[is_open], text.ends[is_open]
-        offsets = text.located(chunk, uncut, uncut + 1)["start"].to_numpy()
-        tokens = text.tokens[known].view(np.int64)
+        is_open = text.stretches_with(uncut)
+        bounds = np.searchsorted(text.rows[is_open], np.arange(len(chunk) + 1))
+        stretches = arrays.lists(chunk["stretches"].flatten().filter(is_open), bounds)
+        bounds = np.searchsorted(uncut, text.words.bounds)
+        words = uncut - np.repeat(text.words.bounds[:-1], np.diff(bounds))
+        docs = chunk.drop_columns(["new", "removed_spans"])
         yield (
-            text.stretches.filter(is_open)
-            .append_column("uncut", _listed(offsets, uncut, starts, ends))
-            .append_column("tokens", _listed(tokens, known, starts, ends))
+            docs.set_column(docs.column_names.index("stretches"), "stretches", stretches)
+            .append_column("uncut", arrays.lists(words.astype(np.int32), bounds))
+            .filter(arrays.list_lengths(stretches) > 0)
         )
 
 
@@ -431,46 +488,159 @@ def _possible_ranges(hits: np.ndarray, gains: np.ndarray, search: PassageSearch)
     return np.stack([hits, lasts + search.shingle_words])[:, lasts - hits + 1 >= search.min_tokens]
 
 
-def _stretch_contents(batches: Batches, search: PassageSearch) -> Batches:
-    """The stretches with a hash, ``content``, of their tokens from the first to the last marked.
+def _confirmed_in_block(
+    opened: pa.Table, holders: pa.Table, search: PassageSearch
+) -> pa.RecordBatch:
+    """The spans of a block of open documents that a block of holders confirms."""
+    opened, holders = _in_order(opened), _in_order(holders)
+    own, sources = _Stretched(opened, search), _Stretched(holders, search)
+    keys = pa.table({name: pa.chunked_array([opened[name], holders[name]]) for name in KEY})
+    # For each open document, how many of the holders come before it.
+    earlier = np.flatnonzero(arrays.row_order(keys) < len(opened)) - np.arange(len(opened))
+
+    distinct = _distinct_holders(own, sources)
+    _, counts = np.unique(sources.signatures[distinct], return_counts=True)
+    turns = holders["lot"].to_numpy()[sources.rows[distinct]] * counts.repeat(counts)
+    uncut, pending = own.listed_words(opened["uncut"]), np.lexsort([own.ends, own.starts])
+    # Of the spans that start at each word, the greatest end and the earliest source.
+    reach = np.zeros(len(own.words.starts), np.int64)
+    source = np.full(len(reach), len(holders))
+    tried, limit = 0, BATCH_GROWTH
+    while len(pending) and (turns >= tried).any():
+        batch = distinct[(tried <= turns) & (turns < limit)]
+        for pairs in _paired_ranges(own, pending, sources, batch, earlier):
+            for numbers, starts, ends in _similar_ranges(own, sources, pairs[:4], search):
+                np.maximum.at(reach, starts, ends)
+                np.minimum.at(source, starts, pairs[4, numbers])
+        uncut = uncut[np.maximum.accumulate(reach)[uncut] <= uncut]
+        pending = pending[own.stretches_with(uncut)[pending]]
+        tried, limit = limit, limit * BATCH_GROWTH
+    starts = np.flatnonzero(reach)
+    spans = own.located(opened, starts, reach[starts])
+    return spans.append_column("source_id", holders["doc_id"].take(source[starts]))
+
+
+def _in_order(docs: pa.Table) -> pa.RecordBatch:
+    docs = docs.take(arrays.row_order(docs.select(KEY)))
+    return pa.record_batch({name: docs[name].combine_chunks() for name in docs.column_names})
+
 
-    The marked shingles are those that open stretches have. What lies around them matches nothing,
-    so the copies of a passage count as one holder even in different surroundings.
+def _distinct_holders(own: "_Stretched", sources: "_Stretched") -> np.ndarray:
+    """The sources' earliest stretch of each open signature and content, by signature.
+
+    The content runs from the first to the last token that open stretches have. What lies around it
+    matches nothing, so the copies of a passage count as one holder even in different surroundings.
     """
-    for chunk in arrays.text_chunks(batches):
-        text = _Stretched(chunk, search)
-        sought = text.marked_words()
-        first, stop = np.searchsorted(sought, [text.starts, text.ends - search.shingle_words + 1])
-        has_any = first < stop
-        starts = sought[first[has_any]]
-        lengths = sought[stop[has_any] - 1] + 1 - starts
-        contents = np.zeros(len(starts), np.uint64)
-        for step in range(lengths.max(initial=0)):
-            longer = lengths > step
-            contents[longer] = arrays.mix(contents[longer] + text.tokens[starts[longer] + step])
-        contents = pa.array(contents.view(np.int64))
-        yield text.stretches.filter(has_any).append_column("content", contents)
+    wanted = np.flatnonzero(_places(sources.signatures, own.signatures) >= 0)
+    held = np.flatnonzero(sources.held_tokens(wanted))
+    sought = held[_places(sources.tokens[held], own.tokens[np.flatnonzero(own.held_tokens())]) >= 0]
+    first, stop = np.searchsorted(sought, [sources.starts[wanted], sources.token_ends[wanted]])
+    wanted, first, stop = (values[first < stop] for values in (wanted, first, stop))
+    starts, lengths = sought[first], sought[stop - 1] + 1 - sought[first]
+
+    # Two windows of the same power of two cover a content.
+    contents, windows, width = lengths.astype(np.uint64), sources.tokens, 1
+    while width <= lengths.max(initial=0):
+        at = np.flatnonzero(lengths // width == 1)
+        for place in (starts[at], starts[at] + lengths[at] - width):
+            contents[at] = arrays.mix(contents[at] + windows[place])
+        windows, width = arrays.window_hashes(windows, 2 * width, width), 2 * width
+    order = np.lexsort([sources.starts[wanted], contents, sources.signatures[wanted]])
+    wanted = wanted[order]
+    return wanted[arrays.changes(sources.signatures[wanted], contents[order])]
+
+
+def _paired_ranges(
+    own: "_Stretched",
+    pending: np.ndarray,
+    sources: "_Stretched",
+    batch: np.ndarray,
+    earlier: np.ndarray,
+) -> Iterator[np.ndarray]:
+    """Like `_candidates`, for the pending stretches of a block and a batch of their holders.
+
+    The rows are those that `_hits` takes, and a fifth with the number of the source.
+    """
+    batch = batch[np.lexsort([sources.starts[batch], sources.signatures[batch]])]
+    first, stop = (
+        np.searchsorted(sources.signatures[batch], own.signatures[pending], side)
+        for side in ("left", "right")
+    )
+    carried = np.zeros((5, 0), np.int64)
+    for part in arrays.slices(stop - first, _SLICE_SIZE):
+        counts = stop[part] - first[part]
+        ours, theirs = pending[part].repeat(counts), batch[arrays.ranges(first[part], counts)]
+        is_earlier = sources.rows[theirs] < earlier[own.rows[ours]]
+        ours, theirs = ours[is_earlier], theirs[is_earlier]
+        matches = [own.starts[ours], own.ends[ours], sources.starts[theirs], sources.ends[theirs]]
+        matches = np.concatenate([carried, [*matches, sources.rows[theirs]]], axis=1)
+        starts, ends, lows, highs, rows = matches.take(arrays.stable_order(matches[4]), axis=1)
+        breaks = arrays.changes(rows)
+        breaks[1:] |= starts[1:] >= ends[:-1]
+        breaks[1:] |= (lows[1:] >= highs[:-1]) | (highs[1:] <= lows[:-1])
+        heads = np.flatnonzero(breaks)
+        starts, lows, rows = (np.minimum.reduceat(row, heads) for row in (starts, lows, rows))
+        ends, highs = (np.maximum.reduceat(row, heads) for row in (ends, highs))
+        pairs = np.stack([starts, ends, lows, highs, rows])
+        # The last candidate of each source may go on in the next slice.
+        is_last = np.roll(arrays.changes(rows), -1)
+        carried = pairs[:, is_last]
+        yield pairs[:, ~is_last]
+    yield carried
+
+
+class _Repeats:
+    """For each item of a sequence, the place of its ``previous`` occurrence, or -1."""
+
+    def __init__(self, previous: np.ndarray):
+        self.previous = previous
+        self._again = np.flatnonzero(previous >= 0)
+
+    def distinct(self, starts: np.ndarray, ends: np.ndarray, since: np.ndarray) -> np.ndarray:
+        """How many items of each range occur for the first time ``since`` a place."""
+        first, stop = np.searchsorted(self._again, [starts, ends])
+        previous = self.previous[self._again[arrays.ranges(first, stop - first)]]
+        repeats = arrays.bounds_of(previous >= since.repeat(stop - first))
+        return ends - starts - np.diff(repeats[arrays.bounds_of(stop - first)])
 
 
 class _Tokenized:
-    """Texts as ``words``, with a hash of the shingle and of the shortest passage at each word."""
+    """Texts as ``words``, with a hash of the shingle and of the shortest passage at each word.
 
-    def __init__(self, texts: pa.Array, search: PassageSearch):
+    ``offsets`` are the bytes of their documents at which the texts begin.
+    """
+
+    def __init__(self, texts: pa.Array, search: PassageSearch, offsets: np.ndarray | int = 0):
         self._search = search
         self.words = Words(pc.ascii_lower(texts))
         self.tokens = arrays.window_hashes(self.words.hashes, search.shingle_words)
-        self.passages = arrays.window_hashes(self.tokens, search.min_words, search.shingle_words)
-
-    def between(self, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens and the shortest passages that lie within a range of words."""
-        token_end = max(start, end - self._search.shingle_words + 1)
-        passage_end = max(start, end - self._search.min_words + 1)
-        return self.tokens[start:token_end], self.passages[start:passage_end]
+        self._origins = self.words.text_starts[:-1] - offsets
+
+    @cached_property
+    def passages(self) -> np.ndarray:
+        """A hash of the shortest passage at each word."""
+        return arrays.window_hashes(self.tokens, self._search.min_words, self._search.shingle_words)
+
+    @cached_property
+    def repeats(self) -> _Repeats:
+        """Where each token occurred last in its own text."""
+        tokens = self.own_tokens()
+        twins = arrays.twins(tokens)
+        twins = twins[np.argsort(tokens[twins], kind="stable")]
+        again = np.flatnonzero(~arrays.changes(tokens[twins]))
+        previous = np.full(len(tokens), -1)
+        previous[twins[again]] = twins[again - 1]
+        return _Repeats(previous)
+
+    def own_tokens(self) -> np.ndarray:
+        """The tokens, changed so that those of different texts differ."""
+        salts = arrays.mix(np.arange(len(self.words.counts), dtype=np.uint64))
+        return self.tokens + salts.repeat(self.words.counts)[: len(self.tokens)]
 
     def located(self, chunk: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray):
         """Ranges of words as the keys of their documents and spans of bytes."""
         rows = np.searchsorted(self.words.bounds, starts, "right") - 1
-        origins = self.words.text_starts[rows]
+        origins = self._origins[rows]
         return pa.record_batch(
             {
                 **{name: chunk[name].take(rows) for name in KEY},
@@ -482,20 +652,19 @@ class _Tokenized:
     def word_ranges(self, rows: np.ndarray, spans: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
         """The inverse of `located`."""
         edges = [spans.field(name).to_numpy() for name in ("start", "end")]
-        return tuple(np.searchsorted(self.words.starts, edges + self.words.text_starts[rows]))
+        return tuple(np.searchsorted(self.words.starts, edges + self._origins[rows]))
 
 
 class _Stretched(_Tokenized):
-    """Texts with their ``stretches``, and the words at which those have ``starts`` and ``ends``."""
+    """Excerpts, and their stretches' ``rows``, ``signatures``, ``starts`` and ``ends``."""
 
     def __init__(self, chunk: pa.RecordBatch, search: PassageSearch):
-        super().__init__(chunk["text"], search)
-        self._chunk = chunk
+        super().__init__(chunk["text"], search, chunk["offset"].to_numpy())
         flat = chunk["stretches"].flatten()
-        rows = arrays.owners(arrays.list_lengths(chunk["stretches"]))
-        self.starts, self.ends = self.word_ranges(rows, flat)
-        places = self.located(chunk, self.starts, self.ends)
-        self.stretches = places.add_column(len(KEY), "signature", flat.field("signature"))
+        self.rows = arrays.owners(arrays.list_lengths(chunk["stretches"]))
+        self.signatures = flat.field("signature").to_numpy()
+        self.starts, self.ends = self.word_ranges(self.rows, flat)
+        self.token_ends = self.ends - search.shingle_words + 1
 
     def within(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Whether each word lies in any of some ranges."""
@@ -503,23 +672,20 @@ class _Stretched(_Tokenized):
         steps = np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)
         return np.cumsum(steps)[:-1] > 0
 
-    def held_tokens(self) -> np.ndarray:
-        """Whether each word lies in a stretch and starts a shingle."""
+    def held_tokens(self, stretches: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Whether each word lies in one of the stretches and starts a shingle."""
         text_ends = np.repeat(self.words.bounds[1:], self.words.counts)
         fits = np.arange(len(text_ends)) + self._search.shingle_words <= text_ends
-        return self.within(self.starts, self.ends) & fits
-
-    def marked_words(self) -> np.ndarray:
-        """The ``marked`` words of all texts, in order."""
-        marked = self._chunk["marked"]
-        origins = np.repeat(self.words.bounds[:-1], arrays.list_lengths(marked))
-        return np.sort(origins + marked.flatten().to_numpy())
+        return self.within(self.starts[stretches], self.ends[stretches]) & fits
 
+    def listed_words(self, lists: pa.Array) -> np.ndarray:
+        """The words of all texts that a list per text names, in order."""
+        origins = np.repeat(self.words.bounds[:-1], arrays.list_lengths(lists))
+        return np.sort(origins + lists.flatten().to_numpy())
 
-def _listed(values: np.ndarray, places: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-    """For each range, a list of the values whose ascending places lie in it."""
-    first, stop = np.searchsorted(places, [starts, ends])
-    return arrays.lists(values[arrays.ranges(first, stop - first)], arrays.bounds_of(stop - first))
+    def stretches_with(self, words: np.ndarray) -> np.ndarray:
+        """Whether each stretch has any of some ascending words."""
+        return np.searchsorted(words, self.starts) < np.searchsorted(words, self.ends)
 
 
 def _findings(spans: pa.RecordBatch, source_ids: pa.Array | None, unsettled: pa.Array | None):

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from pacehouse.llm import substring_dedup
 from pacehouse.llm.queries import repeated_passages
 from pacehouse.llm.substring_dedup import PassageSearch, compact_windows, remove_repeated_passages
 from tests.llm import brute_force
@@ -100,6 +101,34 @@ def test_no_near_repeat_hides_behind_earlier_variants_of_a_template(spark, varia
     assert all(row.kept_text == row.text for row in found[:variants])
 
 
+def almost_similar(count: int) -> list[str]:
+    """Made-up variants of one passage, of which any two have a similarity of 40/52."""
+    form = words(50, "form")
+    return [" ".join([*form[:24], f"left{n}", f"right{n}", *form[26:]]) for n in range(count)]
+
+
+def test_a_crowd_of_almost_similar_passages_is_not_joined_in_pairs(spark, monkeypatch):
+    lookup, sizes = substring_dedup.lookup, []
+
+    def counted(*arguments):
+        joined = lookup(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(substring_dedup, "lookup", counted)
+    assert all(row.kept_text == row.text for row in cut(spark, almost_similar(300)))
+    assert max(sizes) <= 300 * PassageSearch().bands
+
+
+def test_a_repeat_finds_its_only_source_in_any_block_of_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 10_000)
+    sources = almost_similar(25)
+    repeats = [" ".join([*text.split()[:10], "changed", *text.split()[11:]]) for text in sources]
+    found = cut(spark, sources + repeats, PassageSearch(bands=8, hashes_per_band=1))
+    assert [row.kept_text for row in found] == sources + [""] * 25
+    assert [row.removed_spans[0].source_id for row in found[25:]] == list(range(25))
+
+
 def test_odd_rows(spark):
     masks = brute_force.repeated_passages(odd_rows())
     found = remove_repeated_passages(cluttered(documents(spark, odd_rows()))).collect()

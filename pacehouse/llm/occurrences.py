@@ -1,8 +1,8 @@
 """Counts and earliest holders of the many hashes that texts give rise to.
 
 A text has a hash every few words, and most of them occur once. So they are shuffled in bundles, one
-row of lists per chunk of texts and bucket of hashes, and only those that matter become rows. Each
-chunk counts its own hashes first, so any hash may be frequent.
+row per chunk of texts and bucket of hashes, and only those that matter become rows. Each chunk
+counts its own hashes first, so any hash may be frequent. All columns must be integers.
 """
 
 from collections.abc import Callable
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pacehouse.llm import arrays
@@ -44,17 +45,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def _counted_rows(texts: DataFrame, find: Finder, columns: str, by: str, without: int) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // BUCKET_BYTES + 4 * shuffle_partitions(texts)
+    buckets = max(size // BUCKET_BYTES, 4 * shuffle_partitions(texts))
     schema = StructType.fromDDL(f"{columns}, occurrences bigint")
-    lists = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in schema)
+    packed = ", ".join(f"{name} binary, {name}_nulls binary" for name in schema.names)
+    fields = list(to_arrow_schema(schema))
 
     def count_bucket(bundles: pa.Table) -> pa.Table:
-        flat = {name: pc.list_flatten(bundles[name]).combine_chunks() for name in schema.names}
+        flat = {field.name: _unpacked(bundles, field) for field in fields}
         rows = _counted(pa.record_batch(flat), by)
         return pa.table(rows.filter(pc.not_equal(rows["occurrences"], without)))
 
     bundle = partial(_bundled, find=find, by=by, buckets=buckets, only_earliest=without == 0)
-    bundles = texts.mapInArrow(bundle, f"bucket bigint, {lists}")
+    bundles = texts.mapInArrow(bundle, f"bucket bigint, {packed}")
     return bundles.groupBy("bucket").applyInArrow(count_bucket, schema)
 
 
@@ -70,8 +72,22 @@ def _bundled(batches: Batches, find: Finder, by: str, buckets: int, only_earlies
         rows = rows.take(arrays.stable_order(bucket))
         sizes = np.bincount(bucket)
         bounds = arrays.bounds_of(sizes[sizes > 0])
-        lists = {name: arrays.lists(rows[name], bounds) for name in rows.column_names}
-        yield pa.record_batch({"bucket": np.flatnonzero(sizes), **lists})
+        bundles = {"bucket": np.flatnonzero(sizes)}
+        for name, column in zip(rows.column_names, rows.columns, strict=True):
+            values = column.fill_null(0).to_numpy()
+            nulls = column.is_null().to_numpy(zero_copy_only=False)
+            bundles[name] = arrays.binaries(values, bounds * values.itemsize)
+            bundles[f"{name}_nulls"] = arrays.binaries(nulls, bounds)
+        yield pa.record_batch(bundles)
+
+
+def _unpacked(bundles: pa.Table, field: pa.Field) -> pa.Array:
+    """One column of the bundled rows. It travels as bytes, which Spark copies whole."""
+    values, nulls = (
+        arrays.flat_bytes(bundles[name].combine_chunks())[0]
+        for name in (field.name, f"{field.name}_nulls")
+    )
+    return pa.array(values.view(field.type.to_pandas_dtype()), mask=nulls.view(bool))
 
 
 def _counted(rows: pa.RecordBatch, by: str) -> pa.RecordBatch:

@@ -24,7 +24,7 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacehouse.llm import arrays
@@ -32,7 +32,7 @@ from pacehouse.llm.arrays import Batches
 from pacehouse.llm.corpus import KEY, KEY_COLUMNS, Corpus
 from pacehouse.llm.occurrences import earliest_rows, shared_rows, shuffle_partitions
 from pacehouse.llm.scratch import Store, scratch, stored
-from pacehouse.llm.spans import cut_spans, islands, merged_spans
+from pacehouse.llm.spans import cut_spans, merged_spans
 from pacehouse.llm.words import SHINGLE_WORDS, Words
 from pacehouse.operators.joins import lookup
 
@@ -102,28 +102,43 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = Non
     with scratch() as store:
         shared = store(shared_rows(corpus.texts, sign, _STRETCH_COLUMNS, "signature"))
         with scratch() as store_briefly:
-            candidates = store_briefly(_candidates(_with_earliest_holder(shared)))
+            candidates = store_briefly(_candidates(shared))
             sourced = store_briefly(_with_sources(candidates, corpus.texts))
             findings = store_briefly(_compared(sourced, corpus.texts, search))
             settled = _settled_by_content(findings.where("unsettled IS NOT NULL"))
             removed = store(_merged(_verified(findings).unionByName(settled)))
-        removed = stored(_with_other_holders(removed, shared, corpus.texts, search, store))
+            contested = store(_contested(shared, candidates, removed))
+        held = store(_excerpts(corpus.texts, contested))
+        removed = stored(_with_other_holders(removed, held, search, store))
     cut = cut_spans(corpus, removed, into="kept_text")
     return cut.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
-def _with_earliest_holder(stretches: DataFrame) -> DataFrame:
-    """All stretches but the earliest of each signature, with that one as their ``source``."""
-    source = F.struct(*KEY, "start", "end").alias("source")
-    firsts = stretches.where("occurrences > 0").select("signature", source)
-    return lookup(stretches.where("occurrences = 0"), firsts.hint("shuffle_hash"), ["signature"])
+def _candidates(stretches: DataFrame) -> DataFrame:
+    """Ranges of a document and of its source, the earliest holder of their ``signatures``.
+
+    The stretches that they match on have ``starts`` and ``ends``.
+    """
+    source = [*SOURCE_KEY, "source_start", "source_end"]
+    places = stretches.select("signature", *KEY, "start", "end", "occurrences")
+    firsts = places.where("occurrences > 0").drop("occurrences").toDF("signature", *source)
+    later = places.where("occurrences = 0").drop("occurrences")
+    matches = lookup(later, firsts.hint("shuffle_hash"), ["signature"])
+    buckets = max(stretches.count() // _SLICE_SIZE, 4 * shuffle_partitions(stretches))
+    pair = F.xxhash64(*KEY, *SOURCE_KEY)
+    matches = matches.withColumns({"pair": pair, "bucket": F.pmod(pair, F.lit(buckets))})
+    return matches.groupBy("bucket").applyInArrow(
+        _joined_matches,
+        f"{KEY_COLUMNS}, source_id bigint, source_variant bigint, start int, end int,"
+        " source_start int, source_end int,"
+        " signatures array<bigint>, starts array<int>, ends array<int>",
+    )
 
 
 def _with_other_holders(
-    removed: DataFrame, stretches: DataFrame, texts: DataFrame, search: PassageSearch, store: Store
+    removed: DataFrame, held: DataFrame, search: PassageSearch, store: Store
 ) -> DataFrame:
     """The ``removed_spans``, with those added that any earlier holder of a signature confirms."""
-    held = store(_excerpts(texts, store(_contested(stretches, removed))))
     shingles = partial(_held_shingles, search=search)
     firsts = earliest_rows(held, shingles, f"{KEY_COLUMNS}, token bigint, word int", "token")
     new = firsts.groupBy(*KEY).agg(F.collect_list("word").alias("new"))
@@ -156,15 +171,16 @@ def _with_other_holders(
     return _merged(removed.select(*KEY, F.inline("removed_spans")).unionByName(found))
 
 
-def _contested(stretches: DataFrame, removed: DataFrame) -> DataFrame:
+def _contested(stretches: DataFrame, candidates: DataFrame, removed: DataFrame) -> DataFrame:
     """Each document's ``stretches`` that are uncut repeats of a signature, or come before one.
 
     Each has the ``occurrences`` of its signature, and a hash of the earliest holder, ``origin``.
     """
-    key = F.struct(*KEY)
-    later = lookup(stretches.where("occurrences = 0"), removed.hint("shuffle_hash"), KEY)
-    uncut = later.where(~_is_removed(F.col("start"), F.col("end")))
-    lasts = uncut.groupBy("signature").agg(F.max(key).alias("last"))
+    key, is_uncut = F.struct(*KEY), ~_is_removed(F.col("start"), F.col("end"))
+    uncut = lookup(candidates, removed.hint("shuffle_hash"), KEY).where(is_uncut)
+    matched = F.inline(F.arrays_zip("signatures", "starts", "ends"))
+    uncut = uncut.select(*KEY, "removed_spans", matched.alias("signature", "start", "end"))
+    lasts = uncut.where(is_uncut).groupBy("signature").agg(F.max(key).alias("last"))
     crowded = lookup(stretches.where("occurrences > 2"), lasts, ["signature"], "inner")
     crowded = crowded.where(key < F.col("last")).select(
         "signature", "occurrences", "last", F.hash(*KEY).alias("origin")
@@ -216,27 +232,6 @@ def _merged(spans: DataFrame) -> DataFrame:
     return merged_spans(spans, F.min("source_id").alias("source_id"))
 
 
-def _candidates(matches: DataFrame) -> DataFrame:
-    """Ranges of a document and of its source, with the ``stretches`` that they match on."""
-    matches = matches.select(*KEY, "start", "end", "source.*").toDF(
-        *KEY, "start", "end", *SOURCE_KEY, "source_start", "source_end"
-    )
-    in_order = Window.partitionBy(*KEY, *SOURCE_KEY).orderBy("start", "end")
-    breaks = (
-        (F.col("start") > F.lag("end").over(in_order))
-        | (F.col("source_start") > F.lag("source_end").over(in_order))
-        | (F.col("source_end") < F.lag("source_start").over(in_order))
-    )
-    return islands(
-        matches,
-        [*KEY, *SOURCE_KEY],
-        breaks,
-        F.min("source_start").alias("source_start"),
-        F.max("source_end").alias("source_end"),
-        F.collect_list(F.struct("start", "end")).alias("stretches"),
-    )
-
-
 def _with_sources(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Each document's ``candidates`` with the ``passage`` of their source."""
     sourced = lookup(candidates, texts.toDF(*SOURCE_KEY, "text"), SOURCE_KEY, "inner")
@@ -244,7 +239,7 @@ def _with_sources(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         "if(doc_id <=> source_id AND variant = source_variant, '',"
         " string(substring(binary(text), source_start + 1, source_end - source_start)))"
     )
-    candidate = F.struct("start", "end", "stretches", "source_id", passage.alias("passage"))
+    candidate = F.struct("start", "end", "starts", "ends", "source_id", passage.alias("passage"))
     # Cut out before the aggregate, or the join would hold a copy of the source per candidate.
     narrow = sourced.select(*KEY, candidate.alias("candidate"))
     return narrow.groupBy(*KEY).agg(F.collect_list("candidate").alias("candidates"))
@@ -322,6 +317,38 @@ def compact_windows(
     return nodes[:, np.argsort(nodes[1])]
 
 
+def _joined_matches(matches: pa.Table) -> pa.Table:
+    """The candidates that the matches of some pairs of documents make."""
+    starts, ends, pairs = (matches[name].to_numpy() for name in ("start", "end", "pair"))
+    order = np.argsort(starts.astype(np.int64) << 32 | ends)
+    numbers = pa.array(pairs).dictionary_encode().indices.to_numpy()
+    matches = _taken(matches, order[arrays.stable_order(numbers[order])])
+    edges = ["start", "end", "source_start", "source_end"]
+    heads, ranges = _islands(np.stack([matches[name].to_numpy() for name in [*edges, "pair"]]))
+    bounds, listed = np.append(heads, len(matches)), ("signature", "start", "end")
+    return pa.table(
+        {
+            **{name: matches[name].take(heads) for name in [*KEY, *SOURCE_KEY]},
+            **dict(zip(edges, ranges[:4].astype(np.int32), strict=True)),
+            **{f"{name}s": arrays.lists(matches[name], bounds) for name in listed},
+        }
+    )
+
+
+def _islands(matches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join each match to the one before it if they overlap in both texts. Also the first of each.
+
+    The rows hold a start and an end, those in the source, and a number that tells sources apart.
+    """
+    starts, ends, lows, highs, sources = matches
+    breaks = arrays.changes(sources)
+    breaks[1:] |= (starts[1:] >= ends[:-1]) | (lows[1:] >= highs[:-1]) | (highs[1:] <= lows[:-1])
+    heads = np.flatnonzero(breaks)
+    starts, lows = (np.minimum.reduceat(row, heads) for row in (starts, lows))
+    ends, highs = (np.maximum.reduceat(row, heads) for row in (ends, highs))
+    return heads, np.stack([starts, ends, lows, highs, sources[heads]])
+
+
 def _verify(batches: Batches, search: PassageSearch) -> Batches:
     """The confirmed spans with their ``source_id``, and the ``unsettled`` shortest passages."""
     for chunk in _candidate_chunks(batches):
@@ -347,9 +374,9 @@ def _verify(batches: Batches, search: PassageSearch) -> Batches:
         yield _findings(own.located(chunk, starts, ends), source_ids, None)
 
         # An exact repeat, and its original if that was not the source, have a match in every band.
-        stretches = candidates.field("stretches")
-        rows = np.repeat(rows, arrays.list_lengths(stretches))
-        starts, ends = own.word_ranges(rows, stretches.flatten())
+        rows = np.repeat(rows, arrays.list_lengths(candidates.field("starts")))
+        edges = [candidates.field(name).flatten() for name in ("starts", "ends")]
+        starts, ends = own.word_ranges(rows, pa.StructArray.from_arrays(edges, ["start", "end"]))
         opened = np.bincount(starts, minlength=len(is_copy))
         closed = np.bincount(ends - search.min_words + 1, minlength=len(is_copy))
         starts = np.flatnonzero((np.cumsum(opened - closed) == search.bands) & ~is_copy)
@@ -492,7 +519,8 @@ def _confirmed_in_block(
     opened: pa.Table, holders: pa.Table, search: PassageSearch
 ) -> pa.RecordBatch:
     """The spans of a block of open documents that a block of holders confirms."""
-    opened, holders = _in_order(opened), _in_order(holders)
+    opened = _taken(opened, arrays.row_order(opened.select(KEY)))
+    holders = _taken(holders, arrays.row_order(holders.select(KEY)))
     own, sources = _Stretched(opened, search), _Stretched(holders, search)
     keys = pa.table({name: pa.chunked_array([opened[name], holders[name]]) for name in KEY})
     # For each open document, how many of the holders come before it.
@@ -520,11 +548,6 @@ def _confirmed_in_block(
     return spans.append_column("source_id", holders["doc_id"].take(source[starts]))
 
 
-def _in_order(docs: pa.Table) -> pa.RecordBatch:
-    docs = docs.take(arrays.row_order(docs.select(KEY)))
-    return pa.record_batch({name: docs[name].combine_chunks() for name in docs.column_names})
-
-
 def _distinct_holders(own: "_Stretched", sources: "_Stretched") -> np.ndarray:
     """The sources' earliest stretch of each open signature and content, by signature.
 
@@ -574,16 +597,9 @@ def _paired_ranges(
         ours, theirs = ours[is_earlier], theirs[is_earlier]
         matches = [own.starts[ours], own.ends[ours], sources.starts[theirs], sources.ends[theirs]]
         matches = np.concatenate([carried, [*matches, sources.rows[theirs]]], axis=1)
-        starts, ends, lows, highs, rows = matches.take(arrays.stable_order(matches[4]), axis=1)
-        breaks = arrays.changes(rows)
-        breaks[1:] |= starts[1:] >= ends[:-1]
-        breaks[1:] |= (lows[1:] >= highs[:-1]) | (highs[1:] <= lows[:-1])
-        heads = np.flatnonzero(breaks)
-        starts, lows, rows = (np.minimum.reduceat(row, heads) for row in (starts, lows, rows))
-        ends, highs = (np.maximum.reduceat(row, heads) for row in (ends, highs))
-        pairs = np.stack([starts, ends, lows, highs, rows])
+        _, pairs = _islands(matches.take(arrays.stable_order(matches[4]), axis=1))
         # The last candidate of each source may go on in the next slice.
-        is_last = np.roll(arrays.changes(rows), -1)
+        is_last = np.roll(arrays.changes(pairs[4]), -1)
         carried = pairs[:, is_last]
         yield pairs[:, ~is_last]
     yield carried
@@ -695,6 +711,11 @@ def _findings(spans: pa.RecordBatch, source_ids: pa.Array | None, unsettled: pa.
     return spans
 
 
+def _taken(rows: pa.Table, order: np.ndarray) -> pa.RecordBatch:
+    whole = {name: rows[name].combine_chunks() for name in rows.column_names}
+    return pa.record_batch(whole).take(order)
+
+
 def _places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     """Where each value first occurs among others, or -1."""
     return pc.index_in(values, pa.array(among)).fill_null(-1).to_numpy()

Return stream state changes as maps instead of JSON

Symptom: stream_monthly_summary took 781 CPU seconds per input GB, mostly in the stage that updates its state.
Evidence: That stage used 22 of the 29 JVM CPU seconds on 0.07 GB. Python wrote the slots of every changed activity as JSON text, and Spark parsed each text again.
Fix: changing_extremes hands the slots back as a typed map. The saved state keeps its format, and the three other streams that use it give the same rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 677 -> 639 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2708 -> 1992 s, shuffle 3.79 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 676 -> 567 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -19,6 +19,8 @@ KEYS_PER_ROW = 256
 MIN_ROWS = 512
 
 EVENT_COLUMNS = ("key", "slot", "value")
+# Slots leave Python as a map. Parsing them from JSON, key by key, costs more than the sums do.
+_CHANGES = "key string, sign bigint, slots map<string, array<string>>"
 
 _DIGITS = 16
 FEED_ORDER_DIGITS = 2 * _DIGITS
@@ -62,7 +64,7 @@ def changing_extremes(events: DataFrame, expected_keys: int) -> DataFrame:
                 old = slots.get(slot, [least, greatest])
                 slots[slot] = [min(old[0], least), max(old[1], greatest)]
         changes = [
-            (key, sign, json.dumps(slots))
+            (key, sign, slots)
             for key, old in former.items()
             if old != held[key]
             for sign, slots in ((-1, old), (1, held[key]))
@@ -72,21 +74,20 @@ def changing_extremes(events: DataFrame, expected_keys: int) -> DataFrame:
             state.update((json.dumps(held),))
             yield pd.DataFrame(changes, columns=["key", "sign", "slots"])
 
-    # A mark in front tells the null key from the empty one.
-    marked = events.selectExpr("coalesce('=' || key, '') AS key", "slot", "value")
+    # A mark in front tells the null key from the empty one. A map needs a name for every slot.
+    marked = events.selectExpr(
+        "coalesce('=' || key, '') AS key", "coalesce(slot, 'null') AS slot", "value"
+    )
     row = F.pmod(F.xxhash64("key"), F.lit(max(MIN_ROWS, expected_keys // KEYS_PER_ROW)))
     return (
         marked.mapInArrow(combine, "key string, slot string, value_min string, value_max string")
         .withColumn("row", row)
         .groupBy("row")
-        .applyInPandasWithState(
-            update, "key string, sign bigint, slots string", "held string", "update", "NoTimeout"
-        )
+        .applyInPandasWithState(update, _CHANGES, "held string", "update", "NoTimeout")
         .selectExpr(
             "if(key = '', NULL, substr(key, 2)) AS key",
             "sign",
             """transform_values(
-                from_json(slots, 'map<string, array<string>>'),
-                (slot, ends) -> struct(ends[0] AS least, ends[1] AS greatest)) AS slots""",
+                slots, (slot, ends) -> struct(ends[0] AS least, ends[1] AS greatest)) AS slots""",
         )
     )

@@ -9,7 +9,10 @@ import pytest
 
 from pacehouse.catalog import jobs
 from pacehouse.parallel import side_by_side
+from pacehouse.sources.inputs import stream_input
+from pacehouse.streaming.extremes import EVENT_COLUMNS, changing_extremes
 from pacehouse.streaming.ingest import ExportLoad, PageIngest
+from pacehouse.streaming.live_tables import LiveMonthlySummary
 from pacehouse.streaming.request_metrics import RequestBursts
 from pacehouse.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
@@ -102,6 +105,38 @@ def test_huge_distances_are_counted_and_taken_back_without_residue(spark, source
         assert values(summary, "total_miles_ran") == [miles]
 
 
+def test_changes_of_the_state_are_not_parsed_from_json(warehouse, source, capsys):
+    land(source, activities=[activity("1")])
+    LiveMonthlySummary(warehouse).output.explain(extended=True)
+    plan = capsys.readouterr().out
+    assert "FlatMapGroupsInPandasWithState" in plan and "from_json" not in plan
+
+
+def test_odd_keys_and_slots_come_back_unchanged_and_repeats_report_nothing(spark, source, root):
+    def changes(*events: tuple) -> dict:
+        feed = [message(key, "2023-01-11", type=slot, name=value) for key, slot, value in events]
+        stream = stream_input(spark, land(source, activity_feed=feed), "activity_feed")
+        changed, found = changing_extremes(stream["id", "type", "name"].toDF(*EVENT_COLUMNS), 0), []
+        writer = changed.writeStream.foreachBatch(lambda rows, _: found.extend(rows.collect()))
+        writer = writer.outputMode("update").trigger(availableNow=True)
+        writer.start(checkpointLocation=root).awaitTermination()
+        return {(row.key, row.sign): row.slots for row in found}
+
+    # Made up to hold what a text format has to escape.
+    odd = '"\\,\n\x00é🏃'
+    first = [(None, "", "b"), ("", None, ""), (odd, odd, odd), (odd, odd, "z")] * 2
+    assert changes(*first) == {
+        (None, 1): {"": ("b", "b")},
+        ("", 1): {"null": ("", "")},
+        (odd, 1): {odd: (odd, "z")},
+    }
+    assert changes(*first) == {}
+    assert changes(*first, (None, "", "a")) == {
+        (None, -1): {"": ("b", "b")},
+        (None, 1): {"": ("a", "b")},
+    }
+
+
 @pytest.mark.parametrize("name", ["monthly_summary", "drift_alerts", "kudos_gains"])
 def test_a_micro_batch_reads_neither_production_nor_earlier_days(spark, source, root, name):
     history = [activity(str(n), kudos_count=n) for n in range(50)]

@@ -16,6 +16,7 @@ from pacehouse.functions.measures import (
     total_miles,
 )
 from pacehouse.operators.joins import lookup
+from pacehouse.operators.reuse import materialized
 from pacehouse.operators.sampling import stratified_sample
 from pacehouse.parallel import side_by_side
 from pacehouse.reports.maps import LEVEL, MAP_TABLE, tiles_by_level
@@ -35,11 +36,12 @@ FILTERS = {"activity_year": "all_years", "type": "all_types", "location_country"
 def country_months(activities: DataFrame) -> DataFrame:
     """Kudos by month and country, ignoring the country's case and outer spaces.
 
-    The country is free text, so a month's total is joined in rather than taken over a window.
+    The country is free text, so a month's total is joined in rather than taken over a window. It is
+    summed from the countries' rows, which are stored so that the activities are read only once.
     """
     dated = activities.where(is_dated()).withColumn("activity_month", month_start("start_date"))
     country = F.nullif(F.lower(F.trim("location_country")), F.lit(""))
-    countries = (
+    countries = materialized(
         dated.withColumn("country", country)
         .groupBy("country", "activity_month")
         .agg(
@@ -49,7 +51,7 @@ def country_months(activities: DataFrame) -> DataFrame:
             F.avg("kudos_count").alias("avg_kudos"),
         )
     )
-    months = dated.groupBy("activity_month").agg(F.sum("kudos_count").alias("month_kudos"))
+    months = countries.groupBy("activity_month").agg(F.sum("total_kudos").alias("month_kudos"))
     return lookup(countries, months, ["activity_month"]).select(
         *countries.columns, F.try_divide("total_kudos", "month_kudos").alias("kudos_share")
     )

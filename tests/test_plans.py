@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pacehouse.catalog import jobs
 from pacehouse.operators.joins import lookup
 from pacehouse.operators.upsert import upsert
+from pacehouse.reports.dashboard import country_months
 from pacehouse.warehouse.production import ProductionTable
-from tests.support.compare import assert_same_rows, specified
-from tests.support.rows import land
+from tests.support.compare import assert_same_rows, specified, values
+from tests.support.rows import activity, frame, land
 from tests.support.settings import settings
 from tests.support.skewed import skewed_tables
 
@@ -81,6 +82,37 @@ def test_a_load_reads_stored_production_once_and_never_shuffles_it(
     assert "ShuffledHashJoin" in above and not {"Exchange", "Sort"} & set(above)
 
 
+def test_countries_and_their_shares_of_a_month_take_one_pass(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [
+        *[activity("1", location_country=" PERU ", kudos_count=3)] * 2,
+        activity(None, location_country="", kudos_count=2),
+        activity("2"),
+        activity("3", "2022-07-01", location_country="Peru"),
+        activity("4", "2022-08-01", location_country="Peru", kudos_count=1),
+        activity("5", "2022-08-01", kudos_count=-1),
+        activity("6", None, location_country="Peru", kudos_count=9),
+    ]
+    activities = frame(spark, rows)
+    months = country_months(activities.mapInArrow(counted, activities.schema))
+    months = months.withColumn("month", F.month("activity_month"))
+    assert values(months, "month", "country", "activity_count", "total_kudos", "kudos_share") == [
+        (6, None, 2, 2, 0.25),
+        (6, "peru", 2, 6, 0.75),
+        (7, "peru", 1, 0, None),
+        (8, None, 1, -1, None),
+        (8, "peru", 1, 1, None),
+    ]
+    assert read.value == len(rows)
+    assert country_months(frame(spark, [])).isEmpty()
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir, final_plan):
     plan = final_plan(jobs()["weekly_kudos_change_by_week_start"](spark, data_dir / "sf0.001"))
     assert "EqualTo(type,Run)" in plan and "LessThan(start_date,2023-01-01" in plan

Shuffle production once when a load puts it into buckets

Symptom: weekly_batch_restart wrote and read 613 MB of shuffle for 68 MB of input.
Evidence: Each attempt at the load shuffled production's full rows twice, 136 MB to delete the staged ids and 135 MB into buckets. Spark had moved the anti join below the repartition.
Fix: Delete with a left join and a null filter, on partitions that suit both the join and the buckets. Their number grows with the table and nothing is broadcast. A first load writes more, smaller files, which the next load merges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 684 -> 822 s, shuffle 6.24 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.15 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 302 -> 285 MB; at 6 GB of input CPU 2584 -> 2275 s, shuffle 35.91 -> 19.44 GB, spill 9.20 -> 0.00 GB, read 12.27 -> 12.28 GB, longest task 37 -> 27 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 711 -> 800 s, shuffle 6.21 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.17 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 302 -> 285 MB.

@@ -5,6 +5,7 @@ rows past it. Kept by month instead, a load rewrites only the months that lose r
 """
 
 import logging
+import math
 from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import replace
@@ -56,7 +57,13 @@ def joined_by_id(keyed: DataFrame, how: str) -> Change:
 
 
 def _without_ids(others: DataFrame) -> Change:
-    return joined_by_id(others.select("id").distinct(), "left_anti")
+    # Spark would do an anti join before the rows are dealt into buckets, with a shuffle of its own.
+    marked = joined_by_id(others.select("id").distinct().withColumn("_found", F.lit(True)), "left")
+    return lambda rows: marked(rows).where(F.isnull("_found")).drop("_found")
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class ProductionTable(VersionedTable):
@@ -120,7 +127,9 @@ class ProductionTable(VersionedTable):
         busy = _busy_ids(stacked(*(rows.select("id") for rows in (added, *loose))))
         is_busy = F.coalesce(F.col("id").isin(busy - {None}), F.lit(False))
         is_busy = is_busy | (F.isnull("id") & F.lit(None in busy))
-        new, *dealt = (rows.where(~is_busy).repartition(buckets, "id") for rows in (added, *loose))
+        parts = buckets if change is _unchanged else self._join_partitions(buckets)
+        dealt = (rows.where(~is_busy).repartition(parts, "id") for rows in loose)
+        new = added.where(~is_busy).repartition(buckets, "id")
         rows = stacked(*map(change, chain(settled, dealt)), new)
         folders = self.write(rows, *by, label=bucket_label(buckets))
         if busy:
@@ -164,8 +173,18 @@ class ProductionTable(VersionedTable):
         present = max(map(buckets_of, base.folders), default=0)
         return present if 4 * present > wanted else wanted
 
+    def _join_partitions(self, buckets: int) -> int:
+        """A number of partitions with which one shuffle serves both a join and the buckets.
+
+        A join accepts no fewer than the session's, and in a multiple of the buckets each task fills
+        one file. A task holds its ids as well as its rows, so it gets half a bucket at most.
+        """
+        initial = self.spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+        least = int(initial or self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return buckets * max(math.ceil(least / buckets), 2)
+
     def _copied(self, base: Version) -> list[str]:
-        return self.write_by_id(base, lambda rows: rows, self.scan([], base.schema))
+        return self.write_by_id(base, _unchanged, self.scan([], base.schema))
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         if buckets_of(path):

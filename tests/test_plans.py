@@ -1,6 +1,7 @@
 """The plans have the shapes that large and skewed tables need."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,17 @@ def skewed(tmp_path_factory) -> str:
     return land(tmp_path_factory.mktemp("skewed"), **skewed_tables())
 
 
+def steps_above(plan: str, detail: str) -> list[str]:
+    """What the rows go through after the one scan that is described with this detail."""
+    nodes = re.findall(r"^(\W*)(\w+)(.*)", plan, re.MULTILINE)
+    (scan,) = (at for at, node in enumerate(nodes) if detail in node[2])
+    depth, above = len(nodes[scan][0]), []
+    for indent, kind, _ in reversed(nodes[:scan]):
+        if len(indent) < depth:
+            depth, above = len(indent), [*above, kind]
+    return above
+
+
 def test_a_hot_key_is_split_between_two_aggregates_by_that_key(spark, hot_rows, final_plan):
     means = hot_rows.groupBy("key").agg(F.avg("value").alias("mean"))
     with settings(spark, NOTHING_IS_SMALL):
@@ -73,15 +85,42 @@ def test_a_load_reads_stored_production_once_and_never_shuffles_it(
     with settings(spark, NOTHING_IS_SMALL):
         jobs()[name](spark, data_dir / "sf0.001", root)
 
-    nodes = re.findall(r"^(\W*)(\w+)(.*)", capsys.readouterr().out, re.MULTILINE)
-    (scan,) = (at for at, node in enumerate(nodes) if "SelectedBucketsCount" in node[2])
-    depth, above = len(nodes[scan][0]), []
-    for indent, kind, _ in reversed(nodes[:scan]):
-        if len(indent) < depth:
-            depth, above = len(indent), [*above, kind]
+    above = steps_above(capsys.readouterr().out, "SelectedBucketsCount")
     assert "ShuffledHashJoin" in above and not {"Exchange", "Sort"} & set(above)
 
 
+@pytest.mark.parametrize(
+    "partitions",
+    [
+        {"spark.sql.shuffle.partitions": 1},
+        {"spark.sql.shuffle.partitions": 7},
+        {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": 11},
+    ],
+    ids=["fewer than buckets", "no multiple of them", "adaptive"],
+)
+def test_a_first_load_shuffles_production_once(spark, warehouse, monkeypatch, capsys, partitions):
+    write = ProductionTable.write
+
+    def explained(table, rows, *by, **options):
+        rows.explain()
+        return write(table, rows, *by, **options)
+
+    kept = [None, None, "twice", "twice", *map(str, range(100))]
+    loaded = [None, "", "edited", "edited", "new"]
+    stored = [activity(id, kudos_count=0) for id in [*kept, "", *["edited"] * 3]]
+    land(warehouse.source, activities=stored)
+    monkeypatch.setattr(ProductionTable, "write", explained)
+    with settings(spark, NOTHING_IS_SMALL | partitions):
+        warehouse.production.load(frame(spark, [activity(id, kudos_count=1) for id in loaded]))
+
+    rows = warehouse.activities()
+    assert Counter(values(rows.where("kudos_count = 0"), "id")) == Counter(kept)
+    assert Counter(values(rows.where("kudos_count = 1"), "id")) == Counter(loaded)
+    writers = [re.search(r"/part-(\d+)", file)[1] for file in rows.inputFiles()]
+    assert len(set(writers)) == len(writers)
+    assert steps_above(capsys.readouterr().out, "Format: Parquet").count("Exchange") == 1
+
+
 def test_countries_and_their_shares_of_a_month_take_one_pass(spark):
     read = spark.sparkContext.accumulator(0)
 
